@@ -41,7 +41,12 @@ def edge_fault(line: Column) -> Column:
     )
 
 
-def or_fail(valid: Column, problem: str | Column, line: Column) -> Column:
-    """A filter that passes valid rows and fails the job, quoting the line, at any other."""
+def or_fail(value: Column, valid: Column, problem: str | Column, line: Column) -> Column:
+    """``value`` where it is valid; anywhere else the job fails and quotes the line."""
     message = F.concat(F.lit(problem), F.lit(": '"), F.coalesce(line, F.lit("")), F.lit("'"))
-    return F.when(valid, True).otherwise(F.raise_error(message))
+    return F.when(valid, value).otherwise(F.raise_error(message))
+
+
+def evaluated_once(value: Column) -> Column:
+    """``value`` behind a generator. A projection would be copied into every later filter."""
+    return F.explode(F.array(value))

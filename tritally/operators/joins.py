@@ -14,7 +14,7 @@ MAX_HOT_KEYS = 100_000
 MAX_PIECES = 65_536
 
 # Hot keys are found in a sample that shows a key at the limit about this many times.
-SIGHTINGS_PER_HOT_KEY = 200
+SIGHTINGS_PER_HOT_KEY = 50
 
 
 class HotKeys:
@@ -40,23 +40,34 @@ class HotKeys:
         return cls(seen, F.col("token"), F.col("count") / fraction)
 
     def join(
-        self, rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+        self,
+        rows: DataFrame,
+        table: DataFrame,
+        keys: Sequence[str],
+        how: str = "inner",
+        hot_on: Sequence[str] | None = None,
     ) -> DataFrame:
-        """Deal the rows of each hot key over its pieces, and copy its table rows to each piece."""
+        """Deal the rows of each hot key over its pieces, and copy its table rows to each piece.
+
+        ``hot_on`` names the columns that the hot keys were measured on, if not all of ``keys``.
+        """
         # The partition id spreads even identical rows. Unlike a random number, it gives a row
         # the same salt when a lost task is computed again.
         dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.col("_pieces"))
         salt = F.when(F.col("_pieces") > 1, dealt.cast("int")).otherwise(0)
         every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_pieces") - 1, F.lit(0))))
-        left, right = self._salted(rows, keys, salt), self._salted(table, keys, every_salt)
-        return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
-
-    def _salted(self, rows: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:
-        return (
-            rows.withColumn("_token", F.xxhash64(*keys))
-            .join(F.broadcast(self._pieces), "_token", "left")
-            .select(*rows.columns, salt.alias("_salt"))
-        )
+        # Equal numbers hash alike only if they have the same type.
+        token = F.xxhash64(*(F.col(c).try_cast(rows.schema[c].dataType) for c in hot_on or keys))
+
+        def salted(side: DataFrame, salts: Column) -> DataFrame:
+            return (
+                side.withColumn("_token", token)
+                .join(F.broadcast(self._pieces), "_token", "left")
+                .select(*side.columns, salts.alias("_salt"))
+            )
+
+        copies = salted(table, every_salt).hint("merge")
+        return salted(rows, salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 class Lookup:

@@ -85,18 +85,18 @@ def closing_suggestions(edges: DataFrame, min_common: int) -> DataFrame:
     require_positive(min_common=min_common)
     sightings = min(min_common, SIGHTINGS_PER_CANDIDATE)
     left_out = min_common - sightings
-    graph = RankedGraph(edges, hub_degree=min_common - 1)
-    eligible = degrees(graph.edges()).where(F.col("degree") >= min_common).select("vertex")
+    graph = RankedGraph(edges)
+    eligible = degrees(graph.edges()).where(f"degree >= {min_common}").select("vertex")
     eligible = Lookup(materialize(eligible), "vertex")
     lists = eligible.join(graph.lists, "left_semi").toDF("one", "higher")
 
-    later = eligible.join(tails(graph.lists.drop("vertex"), "forward", "vertex", "forward"))
-    below = later.selectExpr("vertex AS one", "explode(forward) AS other")
-    between = graph.with_lists(lists.selectExpr("one", "explode(higher) AS vertex")).selectExpr(
-        "one", "explode(forward) AS other"
-    )
-    counted = below.union(between).selectExpr(
-        "least(one, other) AS src", "greatest(one, other) AS dst", "1 AS lower"
+    later = tails(graph.lists.drop("vertex"), "forward", "vertex", "forward")
+    below = eligible.join(later, "left_semi").toDF("one", "forward")
+    between = graph.with_lists(lists.selectExpr("one", "explode(higher) AS vertex"))
+    counted = (
+        below.union(between.select("one", "forward"))
+        .selectExpr("one", "explode(forward) AS other")
+        .selectExpr("least(one, other) AS src", "greatest(one, other) AS dst", "1 AS lower")
     )
     prefixes = lists.selectExpr(
         "one", f"explode(slice(higher, 1, greatest(size(higher) - {left_out}, 0))) AS center"
@@ -105,17 +105,17 @@ def closing_suggestions(edges: DataFrame, min_common: int) -> DataFrame:
         stack([counted, co_members(prefixes, "center", "one")])
         .groupBy("src", "dst")
         .agg(total("lower").alias("lower"), F.count("*").alias("sightings"))
-        .where(F.col("sightings") >= sightings)
+        .where(f"sightings >= {sightings}")
     )
     for end in ("src", "dst"):
         with_list = graph.with_lists(candidates.withColumn("vertex", F.col(end)), "left")
-        candidates = with_list.select(
-            *candidates.columns, F.coalesce("forward", F.array()).alias(f"{end}_list")
+        candidates = with_list.selectExpr(
+            *candidates.columns, f"coalesce(forward, array()) AS {end}_list"
         )
     return (
         candidates.where("NOT array_contains(src_list, dst) AND NOT array_contains(dst_list, src)")
         .selectExpr(
             "src", "dst", "lower + size(array_intersect(src_list, dst_list)) AS common_neighbors"
         )
-        .where(F.col("common_neighbors") >= min_common)
+        .where(f"common_neighbors >= {min_common}")
     )

@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 
 from tritally.operators.graph import degrees, ordered_edges
 from tritally.operators.joins import HotKeys, Lookup, tails
-from tritally.settings import HOT_KEY_ROWS
+from tritally.settings import BROADCAST_ROWS, HOT_KEY_ROWS
 from tritally.sources.scratch import checkpoint, materialize
 
-# Vertices up to this degree are ranked by id alone. Their lists are short in any order, and
-# leaving them out makes the table of degrees that is joined onto the edges far smaller.
-HUB_DEGREE = 32
+# Every order of the vertices gives the same triangles; a rough one is as fast as the exact one.
+# So the degrees that decide the order are estimated from this share of the rows.
+RANKING_SHARE = 1 / 4
+
+# Vertices up to a cutoff degree are ranked by id alone, since their lists are short in any order.
+# The cutoff is the first of these that leaves few enough hubs to broadcast.
+HUB_CUTOFFS = (16, 32, 64, 128, 256)
 
 
 class RankedGraph:
@@ -34,38 +38,29 @@ class RankedGraph:
             rank order. A vertex without any has no row.
     """
 
-    def __init__(self, edges: DataFrame, by: Sequence[str] = (), hub_degree: int = HUB_DEGREE):
+    def __init__(self, edges: DataFrame, by: Sequence[str] = ()):
         self.by = list(by)
         self._keys = ["vertex", *by]
         pairs = ordered_edges(edges, by)
-        # Repeated rows inflate these degrees. Any order is correct, and this one needs no
-        # shuffle of the edges.
-        hubs = checkpoint(degrees(pairs, by).where(F.col("degree") > hub_degree))
-        hub_count, top_degree = hubs.agg(F.count("*"), F.max("degree")).first()
-        self._hot = None
-        if hub_count and top_degree > HOT_KEY_ROWS.of(edges.sparkSession):
-            self._hot = HotKeys(hubs, F.xxhash64(*self._keys), F.col("degree"))
-        weighed = Lookup(hubs, *self._keys, size=hub_count).attach(
-            pairs, src=["src", *by], dst=["dst", *by]
-        )
-        self.lists = materialize(self._forward_lists(weighed))
-
-    def _forward_lists(self, weighed: DataFrame) -> DataFrame:
+        hubs, self._hot = _find_hubs(pairs)
         src_is_lower = "coalesce(src_degree, 0) <= coalesce(dst_degree, 0)"
-        oriented = weighed.select(
-            *self.by,
+        oriented = hubs.attach(pairs, src="src", dst="dst").select(
+            *by,
             F.expr(f"if({src_is_lower}, src, dst) AS vertex"),
             F.expr(f"if({src_is_lower}, dst, src) AS neighbor"),
             F.expr("greatest(src_degree, dst_degree, 0) AS weight"),
         )
-        in_rank_order = F.sort_array(F.collect_set(F.struct("weight", "neighbor")))
-        return oriented.groupBy(*self._keys).agg(in_rank_order["neighbor"].alias("forward"))
+        if self._hot is None:
+            # No edge is repeated often, so merging repeats before the shuffle would not pay.
+            oriented = oriented.repartition(*self._keys)
+        forward = F.expr("sort_array(collect_set(struct(weight, neighbor))).neighbor AS forward")
+        self.lists = materialize(oriented.groupBy(*self._keys).agg(forward))
 
     def with_lists(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join each row's ``vertex`` with its ``forward`` list, splitting the rows of hubs."""
         if self._hot is None:
             return rows.join(self.lists.hint("merge"), self._keys, how)
-        return self._hot.join(rows, self.lists, self._keys, how)
+        return self._hot.join(rows, self.lists, self._keys, how, hot_on=["vertex"])
 
     def edges(self) -> DataFrame:
         """Each edge once: ``(by..., src, dst)`` with ``src < dst``."""
@@ -121,3 +116,23 @@ class RankedGraph:
             .groupBy(*self.by, "vertex")
             .agg(F.sum("degree").alias("degree"), F.sum("triangles").alias("triangles"))
         )
+
+
+def _find_hubs(pairs: DataFrame) -> tuple[Lookup, HotKeys | None]:
+    """The estimated ``degree`` of each hub, repeats included, and the hubs that need splitting.
+
+    One huge hub needs no splitting: it ranks highest and so receives no work. It takes two, as
+    does an edge that is repeated very often.
+    """
+    spark = pairs.sparkSession
+    estimates = degrees(pairs.sample(RANKING_SHARE, seed=0)).selectExpr(
+        "vertex", f"bigint(degree / {RANKING_SHARE}D) AS degree"
+    )
+    hubs = checkpoint(estimates.where(f"degree > {HUB_CUTOFFS[0]}"))
+    *sizes, hot_count = hubs.selectExpr(
+        *(f"count_if(degree > {limit})" for limit in (*HUB_CUTOFFS, HOT_KEY_ROWS.of(spark)))
+    ).first()
+    choices, limit = list(zip(HUB_CUTOFFS, sizes)), BROADCAST_ROWS.of(spark)
+    cutoff, size = next((choice for choice in choices if choice[1] <= limit), choices[0])
+    hot = HotKeys(hubs, F.xxhash64("vertex"), F.col("degree")) if hot_count > 1 else None
+    return Lookup(hubs.where(f"degree > {cutoff}"), "vertex", size=size), hot

@@ -31,7 +31,7 @@ class Limit:
 BROADCAST_ROWS = Limit("spark.tritally.broadcastRows", 1_000_000)
 
 # Rows of one join key beyond which the key is split over several tasks.
-HOT_KEY_ROWS = Limit("spark.tritally.hotKeyRows", 200_000)
+HOT_KEY_ROWS = Limit("spark.tritally.hotKeyRows", 50_000)
 
 # Members of a group beyond which its pairs are formed tile by tile.
 TILE_ROWS = Limit("spark.tritally.tileRows", 1_000)

@@ -7,7 +7,7 @@ folder ``dataset=NAME`` under the input path instead.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tritally.functions.parsing import edge_fault, or_fail, parse_edge
+from tritally.functions.parsing import edge_fault, evaluated_once, or_fail, parse_edge
 from tritally.sources.files import Location
 from tritally.sources.scratch import checkpoint
 from tritally.sources.store import Store, Table
@@ -47,13 +47,13 @@ def is_edge() -> Column:
 
 def parse_edge_lines(lines: DataFrame, skip_bad_lines: bool = False) -> DataFrame:
     """Add ``src`` and ``dst`` to lines. A bad line fails the job, or stays with a null end."""
-    # A generator evaluates the parser once per line, where a projection would be copied into
-    # every later filter.
-    parsed = lines.select("*", F.inline(F.array(parse_edge(F.col("raw_line")))))
-    if skip_bad_lines:
-        return parsed
-    problem = F.concat(F.lit("bad edge line in "), "dataset")
-    return parsed.where(or_fail(is_edge(), problem, F.col("raw_line")))
+    line, edge = F.col("raw_line"), F.col("_edge")
+    parsed = lines.withColumn("_edge", evaluated_once(parse_edge(line)))
+    if not skip_bad_lines:
+        whole = edge["src"].isNotNull() & edge["dst"].isNotNull()
+        problem = F.concat(F.lit("bad edge line in "), "dataset")
+        parsed = parsed.withColumn("_edge", evaluated_once(or_fail(edge, whole, problem, line)))
+    return parsed.select(*lines.columns, "_edge.*")
 
 
 def read_edges(spark: SparkSession, path: str, skip_bad_lines: bool = False) -> DataFrame:

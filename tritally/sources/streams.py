@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tritally.functions.parsing import or_fail, parse_item
+from tritally.functions.parsing import evaluated_once, or_fail, parse_item
 from tritally.settings import require_positive
 from tritally.sources.files import Location
 from tritally.sources.scratch import scratch_path
@@ -38,10 +38,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_item_stream(lines: DataFrame, skip_bad_lines: bool = False) -> DataFrame:
     """Turn ``raw_line`` into ``item``. A bad line fails the job unless skipping is asked for."""
-    parsed = lines.withColumn("item", F.explode(F.array(parse_item(F.col("raw_line")))))
-    valid = F.col("item").isNotNull()
-    keep = valid if skip_bad_lines else or_fail(valid, "bad item line", F.col("raw_line"))
-    return parsed.where(keep).drop("raw_line")
+    line, item = F.col("raw_line"), F.col("item")
+    parsed = lines.withColumn("item", evaluated_once(parse_item(line)))
+    if not skip_bad_lines:
+        checked = or_fail(item, item.isNotNull(), "bad item line", line)
+        parsed = parsed.withColumn("item", evaluated_once(checked))
+    return parsed.where(item.isNotNull()).drop("raw_line")
 
 
 def batch_ranges(archive: DataFrame, deliveries: int) -> list[tuple[int, int]]:
