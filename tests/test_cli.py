@@ -42,6 +42,7 @@ def saved(spark, tmp_path):
         "stream 5 64 1 9 --socket 8886",
         "run no_such_job tables",
         "run triangle_trials tables colours=3",
+        "run live_socket_frequency_report tables port=8886",
     ],
 )
 def test_bad_arguments_are_refused(command):

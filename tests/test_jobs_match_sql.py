@@ -50,7 +50,7 @@ def test_with_cluster_plans(spark, cluster_plans, hostile_dir, name):
     assert_matches_sql(JOBS[name](spark, hostile_dir), hostile_dir, STATEMENTS[name])
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", [name for name in JOBS if "socket" not in name])
 def test_on_empty_tables(spark, empty_dir, name):
     result = JOBS[name](spark, empty_dir)
     if name in STATEMENTS:

@@ -48,7 +48,7 @@ def test_link_prediction(spark, medium_dir, tmp_path, caplog):
     )
     assert_beats_baselines(scored, truth.fetchall(), slack=0.02)
     assert "baseline_auc" in caplog.text
-    assert PipelineModel.load(str(tmp_path / "model")).stages[-1].numClasses == 2
+    assert PipelineModel.load(str(tmp_path / "model")).stages[-1].numFeatures == 9
 
     swapped_and_relabeled = read_table(spark, medium_dir, "link_labels").selectExpr(
         "pair_id", "dst AS src", "src AS dst", "if(pair_id % 5 = 0, NOT linked, linked) AS linked"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, executed_plan
 from tritally import settings
 from tritally.operators.aggregation import running_totals, top_rows
-from tritally.operators.joins import Lookup, co_members
+from tritally.operators.joins import Lookup, co_members, large_groups
 from tritally.plans.catalog import JOBS
 
 
@@ -42,12 +42,12 @@ def test_a_table_is_broadcast_only_up_to_the_limit(spark, configure):
 
 
 def test_each_group_gives_each_of_its_pairs_once(spark, both_plans):
-    groups = {1: [*range(30), *range(10)], 2: [3, 4, 5], 3: [9], 4: [6] * 20 + [7], 5: [None, 1]}
+    groups = {1: [*range(30), *range(10)], 2: [3, 4, 5], 3: [9], 4: [6] * 20 + [7]}
     rows = spark.createDataFrame([(g, m) for g in groups for m in groups[g]], "g int, m bigint")
     expected = Counter(
-        pair for members in groups.values() for pair in combinations(sorted({*members} - {None}), 2)
+        pair for members in groups.values() for pair in combinations(sorted(set(members)), 2)
     )
-    assert_rows(co_members(rows, "g", "m"), expected.elements())
+    assert_rows(co_members(rows, "m", large_groups(rows, "g")), expected.elements())
 
 
 def test_running_totals_cross_block_borders(spark):

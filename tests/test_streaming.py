@@ -193,7 +193,7 @@ def test_a_live_stream_waits_for_input_and_stops_at_the_threshold(spark, tmp_pat
     assert not spark.streams.active
 
 
-def test_the_socket_report_reads_its_source_live(spark, tmp_path, monkeypatch):
+def test_the_socket_report_reads_its_source_live(spark, small_dir, tmp_path, monkeypatch):
     # Text files stand in for the server, so that the test opens no port.
     lines = socket_lines(spark, "localhost", 9)
     assert lines.isStreaming and lines.dtypes == [("raw_line", "string")]
@@ -202,9 +202,10 @@ def test_the_socket_report_reads_its_source_live(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(
         "tritally.streaming.admission.socket_lines", lambda _, *address: stand_in[address]
     )
-    job = StreamFrequencyReport(spark, str(tmp_path / "state"), HASHES[:3], 4, 1, 5, threshold=12)
-    job.run_socket("example.invalid", 8886)
-    assert_rows(job.report(), [(12, 10, 4, 5, 0.3, 0.3)])
+    report = jobs.live_socket_frequency_report(
+        spark, small_dir, host="example.invalid", port=8886, left=1, right=5, threshold=12
+    )
+    assert_rows(report, [(12, 10, 4, 5, 0.3, 0.3)])
 
 
 def test_only_an_admitted_bad_line_fails_a_strict_report(spark, tmp_path):

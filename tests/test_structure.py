@@ -123,9 +123,9 @@ def test_labels_within_a_task(edges):
 @settings(deadline=None)
 def test_one_band_that_holds_everything_settles_to_the_core_numbers(edges):
     degree = {vertex: len(others) for vertex, others in brute_force.neighbors(edges).items()}
-    cells = {"band": [0] * len(edges)}
+    cells = {}
     for member, ids in zip(("src", "dst"), zip(*edges)):
         values = [degree[vertex] for vertex in ids]
-        cells |= {member: ids, f"{member}_value": values, f"{member}_band": cells["band"]}
+        cells |= {member: ids, f"{member}_value": values, f"{member}_inside": [True] * len(edges)}
     changes = settle_band(pa.table(cells), ["src", "dst"]).to_pydict()
     assert degree | dict(zip(changes["id"], changes["value"])) == brute_force.core_numbers(edges)

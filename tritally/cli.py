@@ -33,9 +33,10 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         return
     if args.command == "run":
-        accepted = JOBS[args.job].__kwdefaults__ or {}
-        if unknown := [name for name, _ in args.options if name not in accepted]:
-            parser.error(f"{args.job} has no option {unknown[0]}; it takes {accepted or 'none'}")
+        try:
+            inspect.signature(JOBS[args.job]).bind(None, args.data_dir, **dict(args.options))
+        except TypeError as problem:
+            parser.error(f"{args.job}: {problem}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tritally").setLevel(logging.INFO)
     spark = build_session()

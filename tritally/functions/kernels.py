@@ -1,6 +1,7 @@
 """Two small array routines that finish bounded pieces of iterative jobs inside a task."""
 
 import sys
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,8 @@ from pyspark import cloudpickle
 # Shipped with the tasks, so that executors need numpy and Arrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+LOW_HALF = 2**32 - 1
+
 
 def _dense_codes(table: pa.Table, columns: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ids in some columns, and each column as a row of indexes into them."""
@@ -33,37 +36,42 @@ def label_components(links: pa.Table) -> pa.Table:
 def settle_band(cells: pa.Table, members: list[str]) -> pa.Table:
     """Lower the values of one band until each is backed by as many cells at least that high.
 
-    ``cells`` holds every cell of the band's elements, with the id, ``_value`` and ``_band`` of
-    each member; members of other bands keep their values. Returns ``(id, value)`` for the
-    elements that changed.
+    ``cells`` holds every cell of the band's elements, with the id and ``_value`` of each member
+    and whether it is ``_inside`` the band; the others keep their values. Returns ``(id, value)``
+    for the elements that changed.
     """
     ids, codes = _dense_codes(cells, members)
-    value = np.zeros(len(ids), np.int64)
+    value = np.zeros(len(ids), np.int32)
     inside = np.zeros(len(ids), bool)
+    memberships = []
     for code, member in zip(codes, members):
         value[code] = cells[f"{member}_value"].to_numpy()
-        inside[code] = cells[f"{member}_band"].to_numpy() == cells["band"][0].as_py()
+        rows = np.flatnonzero(cells[f"{member}_inside"].to_numpy())
+        inside[code[rows]] = True
+        # Sorting one integer that packs two is several times faster than sorting by two keys.
+        memberships.append(code[rows].astype(np.int64) << 32 | rows)
     initial = value.copy()
-
-    # Sorting one integer that packs two is several times faster than sorting by two keys.
-    slots, rows = np.nonzero(inside[codes])
-    owners = codes[slots, rows].astype(np.int64)
-    cells_by_owner = np.sort(owners << 32 | rows) & 0xFFFFFFFF
-    cell_counts = np.bincount(owners, minlength=len(ids))
+    memberships = np.sort(np.concatenate(memberships))
+    cell_members = np.ascontiguousarray(codes.T).take(memberships & LOW_HALF, axis=0)
+    cell_counts = np.bincount(memberships >> 32, minlength=len(ids))
     first_cell = np.cumsum(cell_counts) - cell_counts
 
     pending = np.flatnonzero(inside)
     while pending.size:
         counts = cell_counts[pending]
         owner = np.repeat(np.arange(len(pending)), counts)
-        place = np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
-        mates = codes[:, cells_by_owner[first_cell[pending][owner] + place]]
-        level = value[mates].min(axis=0)
-        descending = ~np.sort(owner << 32 | ~level & 0xFFFFFFFF) & 0xFFFFFFFF
+        place = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+        mates = cell_members.take(np.repeat(first_cell[pending], counts) + place, axis=0)
+        level = reduce(np.minimum, value.take(mates).T)
+        descending = ~np.sort(owner << 32 | ~level.astype(np.uint32)) & LOW_HALF
         backed = np.bincount(owner[descending > place], minlength=len(pending))
         value[pending] = backed
+        # A cell that sank has stopped backing those members that stood at its former level.
+        sunk = np.flatnonzero(level > np.repeat(backed, counts))
+        mates, standing = mates[sunk], value.take(mates[sunk])
+        let_down = (standing <= level[sunk, None]) & (standing > backed[owner[sunk], None])
         shaken = np.zeros(len(ids), bool)
-        shaken[mates[:, level > backed[owner]]] = True
+        shaken[mates[let_down]] = True
         pending = np.flatnonzero(shaken & inside)
     changed = value < initial
     return pa.table({"id": ids[changed], "value": value[changed]})

@@ -9,6 +9,9 @@ See Sariyüce, Seshadhri and Pinar, "Local algorithms for hierarchical dense sub
 (2018).
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,12 +24,15 @@ from tritally.operators.triangles import SIDES, attach_sides, number_sides, side
 from tritally.settings import BAND_ROWS
 from tritally.sources.scratch import RollingTable, materialize
 
+# A core number this high would take more than 10^18 edges.
+UNREACHABLE = 2**31 - 1
+
 
 def core_numbers(edges: DataFrame) -> DataFrame:
     """``(vertex, core)``: the largest ``k`` with the vertex in a subgraph of least degree ``k``."""
     simple = materialize(canonical_edges(edges))
     start = materialize(degrees(simple).toDF("id", "value"))
-    return _peeling_numbers(simple, start).selectExpr("id AS vertex", "int(value) AS core")
+    return _peeling_numbers(simple, start).toDF("vertex", "core")
 
 
 def truss_numbers(edges: DataFrame) -> DataFrame:
@@ -37,7 +43,7 @@ def truss_numbers(edges: DataFrame) -> DataFrame:
     return (
         stack([graph.edges(), sides.join(numbers, "id")])
         .groupBy("src", "dst")
-        .agg(F.expr("int(coalesce(max(value), 0) + 2) AS truss"))
+        .agg(F.expr("coalesce(max(value), 0) + 2 AS truss"))
     )
 
 
@@ -75,8 +81,9 @@ def _peeling_numbers(cells: DataFrame, start: DataFrame) -> DataFrame:
     spark = cells.sparkSession
     members = cells.columns
     state, changes = RollingTable(spark), RollingTable(spark)
+    start = start.selectExpr("id", f"int(least(value, {UNREACHABLE})) AS value")
     cells = Lookup(start, "id").attach(cells, **{member: member for member in members})
-    cells = state.advance(cells.withColumn("previous_level", F.lit(2**63 - 1)))
+    cells = state.advance(cells.withColumn("previous_level", F.lit(UNREACHABLE)))
     while (lowered := _lower_values(cells, members)) is not None:
         changed = Lookup(changes.advance(lowered).withColumnRenamed("value", "new"), "id")
         if not changed.size:
@@ -126,6 +133,7 @@ def _lower_values(cells: DataFrame, members: list[str]) -> DataFrame | None:
         .where("shaken")
         .collect()
     )
+    bands.sort(key=lambda row: -row.rows)
     limit = BAND_ROWS.of(cells.sparkSession)
     steps = []
     if small := [row.band for row in bands if row.rows <= limit]:
@@ -136,15 +144,19 @@ def _lower_values(cells: DataFrame, members: list[str]) -> DataFrame | None:
 
 
 def _settle_bands(cells: DataFrame, members: list[str], bands: list[int]) -> DataFrame:
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from settle_band(pa.Table.from_batches(batches), members).to_batches()
+
     member_bands = {f"{member}_band": _band(f"{member}_value") for member in members}
+    inside = {f"{member}_inside": F.expr(f"{member}_band = band") for member in members}
     return (
-        cells.drop("previous_level")
-        .withColumns(member_bands)
+        cells.withColumns(member_bands)
         .select("*", F.posexplode(F.lit(bands)).alias("task", "band"))
-        .where(f"band IN ({', '.join(member_bands)})")
+        .withColumns(inside)
+        .where(" OR ".join(inside))
+        .drop("previous_level", "band", *member_bands)
         .repartitionById(len(bands), "task")
-        .groupBy("task")
-        .applyInArrow(lambda table: settle_band(table, members), "id long, value long")
+        .mapInArrow(settle, "id long, value int")
     )
 
 

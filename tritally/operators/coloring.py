@@ -8,6 +8,8 @@ See Pagh and Tsourakakis, "Colorful triangle counting and a MapReduce implementa
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +18,15 @@ from tritally.functions.hashing import HashFamily
 from tritally.functions.numeric import total
 from tritally.operators.aggregation import groups_of, side_by_side, stack
 from tritally.operators.graph import complete_edges, edge_ends, ordered_edges
-from tritally.operators.ranked_graph import RankedGraph
-from tritally.operators.triangles import triangle_count
+from tritally.operators.triangles import CORNERS, list_triangles, triangle_count
 from tritally.settings import require_positive
 
 METHODS = ("approx", "exact")
 TRIPLE = ("c1", "c2", "c3")
 
+# A filter spells out this many runs. Beyond that its code would be too long for the JIT compiler.
+COMPILED_RUNS = 12
+
 
 def _color(vertex: str, colors: int, hashes: HashFamily) -> Column:
     require_positive(colors=colors)
@@ -58,16 +62,23 @@ def monochrome_edges(edges: DataFrame, colors: int, hashes: HashFamily) -> DataF
     return kept.select(color.alias("color"), "src", "dst")
 
 
-def color_samples(edges: DataFrame, colors: int, hashes: HashFamily) -> DataFrame:
-    """The single-color edges of every run, from one scan: the rows of ``edges`` plus ``run``."""
+def color_sample(edges: DataFrame, colors: int, hashes: HashFamily) -> DataFrame:
+    """The rows whose ends share a color in at least one run.
+
+    This one graph holds the single-color triangles of every run, which ``single_color_runs``
+    then tells apart. It has fewer edges than the runs' samples together, and never more than the
+    whole graph, so no number of runs makes an estimate dearer than the exact count.
+    """
     require_positive(colors=colors)
-    member = F.col("_member")
-    src_color, dst_color = (hashes.slot(member, F.col(end), colors) for end in ("src", "dst"))
-    return (
-        edges.withColumn("_member", F.explode(hashes.members()))
-        .where(src_color == dst_color)
-        .select(*edges.columns, member["j"].alias("run"))
-    )
+
+    def same_color(member: Column) -> Column:
+        src_color, dst_color = (hashes.slot(member, F.col(end), colors) for end in ("src", "dst"))
+        return src_color == dst_color
+
+    tests = [same_color(hashes[run:].first()) for run in range(len(hashes[:COMPILED_RUNS]))]
+    if len(hashes) > COMPILED_RUNS:
+        tests.append(F.exists(hashes[COMPILED_RUNS:].members(), same_color))
+    return edges.where(reduce(or_, tests))
 
 
 def replicate_edges(edges: DataFrame, colors: int, hashes: HashFamily) -> DataFrame:
@@ -84,14 +95,18 @@ def replicate_edges(edges: DataFrame, colors: int, hashes: HashFamily) -> DataFr
 
 def triangles_per_color(edges: DataFrame, colors: int, hashes: HashFamily) -> DataFrame:
     """The triangles within each color, 0 if none: ``(color, triangles)``."""
-    found = RankedGraph(monochrome_edges(edges, colors, hashes), ["color"]).triangle_totals()
+    found = (
+        list_triangles(monochrome_edges(edges, colors, hashes))
+        .groupBy(_color("v1", colors, hashes).alias("color"))
+        .agg(F.count("*").alias("triangles"))
+    )
     palette = edges.sparkSession.range(colors).selectExpr("int(id) AS color")
     return side_by_side([palette, found], ["color"]).fillna({"triangles": 0})
 
 
 def _found_per_triple(edges: DataFrame, colors: int, hashes: HashFamily) -> DataFrame:
-    corner_colors = [_color(v, colors, hashes).alias(v) for v in ("v1", "v2", "v3")]
-    colored = RankedGraph(edges).triangles().select(*corner_colors)
+    corner_colors = [_color(v, colors, hashes).alias(v) for v in CORNERS]
+    colored = list_triangles(edges).select(*corner_colors)
     return colored.groupBy(*_sorted_triple("v1", "v2", "v3")).agg(F.count("*").alias("triangles"))
 
 
@@ -132,12 +147,11 @@ def triangle_trials(
     if method == "exact":
         counted = triangle_count(edges, by)
         return counted.select(*by, every_run(hashes), F.col("triangles").alias("estimate"))
-    keys = [*by, "run"]
-    samples = color_samples(ordered_edges(edges, by), colors, hashes)
-    found = RankedGraph(samples, keys).triangle_totals()
+    triangles = list_triangles(color_sample(edges, colors, hashes), by)
+    found = single_color_runs(triangles, colors, hashes).select(*by, "run", F.lit(1).alias("found"))
     runs = groups_of(edges, by).select(*by, every_run(hashes))
-    estimate = (total("triangles") * colors**2).alias("estimate")
-    return stack([runs, found]).groupBy(*keys).agg(estimate)
+    estimate = (total("found") * colors**2).alias("estimate")
+    return stack([runs, found]).groupBy(*by, "run").agg(estimate)
 
 
 def approx_triangles_by_color(
@@ -153,36 +167,54 @@ def summarize_trials(trials: DataFrame, column: str, by: Sequence[str] = ()) ->
     return trials.groupBy(*by).agg(F.median(column).alias("median"), F.avg(column).alias("mean"))
 
 
+def under_colorings(
+    rows: DataFrame, vertices: Sequence[str], hashes: HashFamily, runs_by_colors: dict[int, int]
+) -> DataFrame:
+    """Repeat each row for every coloring that gives all of its ``vertices`` one ``color``.
+
+    ``runs_by_colors`` says how many of the family's first members to try with each number of
+    colors. The added columns ``colors`` and ``position``, counted from 0, name the coloring.
+    """
+    most_runs = max(runs_by_colors.values())
+    palettes = [
+        [colors for colors, runs in runs_by_colors.items() if position < runs]
+        for position in range(most_runs)
+    ]
+    member = F.col("_member")
+    codes = {f"_{name}_code": hashes.code(member, F.col(name)) for name in vertices}
+    first, *others = (F.pmod(code, "colors") for code in codes)
+    colored = (
+        rows.withColumn("_member", F.explode(hashes[:most_runs].members()))
+        .withColumns(codes | {"position": member["position"]})
+        .withColumn("colors", F.explode(F.lit(palettes)[F.col("position")]))
+    )
+    for other in others:
+        colored = colored.where(first == other)
+    return colored.select(*rows.columns, "colors", "position", first.alias("color"))
+
+
+def single_color_runs(triangles: DataFrame, colors: int, hashes: HashFamily) -> DataFrame:
+    """Repeat each triangle ``(v1, v2, v3)`` for every ``run`` that gives it one color."""
+    found = under_colorings(triangles, CORNERS, hashes, {colors: len(hashes)})
+    return found.select(*triangles.columns, hashes.members()["j"][F.col("position")].alias("run"))
+
+
 def single_color_totals(
     triangles: DataFrame, hashes: HashFamily, runs_by_colors: dict[int, int]
 ) -> DataFrame:
     """Try many colorings on one pass over listed triangles: ``(colors, position, triangles)``.
 
-    ``runs_by_colors`` says how many of the family's first members to try with each number of
-    colors, and ``position`` counts those members from 0. Where the exact count is wanted anyway
-    this is far cheaper than sampling edges. A coloring that finds nothing has no row.
+    Where the exact count is wanted anyway, this is far cheaper than sampling edges. A coloring
+    that finds nothing has no row.
     """
-    palettes = (
-        ", ".join(str(colors) for colors, runs in runs_by_colors.items() if position < runs)
-        for position in range(max(runs_by_colors.values()))
-    )
-    palette = F.expr(f"array({', '.join(f'array({choices})' for choices in palettes)})[position]")
-    member = F.col("member")
-    codes = [hashes.code(member, F.col(v)).alias(v) for v in ("v1", "v2", "v3")]
-    return (
-        triangles.withColumn("member", F.explode(hashes[: max(runs_by_colors.values())].members()))
-        .select("member.position", *codes)
-        .withColumn("colors", F.explode(palette))
-        .where("pmod(v1, colors) = pmod(v2, colors) AND pmod(v1, colors) = pmod(v3, colors)")
-        .groupBy("colors", "position")
-        .agg(F.count("*").alias("triangles"))
-    )
+    found = under_colorings(triangles, CORNERS, hashes, runs_by_colors)
+    return found.groupBy("colors", "position").agg(F.count("*").alias("triangles"))
 
 
 def approx_vertex_triangles(edges: DataFrame, colors: int, hashes: HashFamily) -> DataFrame:
     """Each vertex's triangles, estimated as the mean over the runs: ``(vertex, estimate)``."""
     pairs = ordered_edges(edges)
-    triangles = RankedGraph(color_samples(pairs, colors, hashes), ["run"]).triangles()
-    corners = triangles.selectExpr("explode(array(v1, v2, v3)) AS vertex", "1 AS found")
+    found = single_color_runs(list_triangles(color_sample(pairs, colors, hashes)), colors, hashes)
+    corners = found.selectExpr("explode(array(v1, v2, v3)) AS vertex", "1 AS found")
     estimate = total("found") * colors**2 / len(hashes)
     return stack([edge_ends(pairs), corners]).groupBy("vertex").agg(estimate.alias("estimate"))

@@ -39,6 +39,18 @@ class HotKeys:
         seen = rows.sample(fraction, seed=0).select(tokens).groupBy("token").count()
         return cls(seen, F.col("token"), F.col("count") / fraction)
 
+    def separate(self, rows: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
+        """The rows that hold a hot key in every one of the columns, and all other rows."""
+        flagged = rows.withColumn("_all_hot", F.lit(True))
+        for column in columns:
+            flagged = (
+                flagged.withColumn("_token", F.xxhash64(column))
+                .join(F.broadcast(self._pieces), "_token", "left")
+                .select(*rows.columns, F.expr("_all_hot AND _pieces IS NOT NULL AS _all_hot"))
+            )
+        hot, others = (flagged.where(test).drop("_all_hot") for test in ("_all_hot", "NOT _all_hot"))
+        return hot, others
+
     def join(
         self,
         rows: DataFrame,
@@ -132,43 +144,48 @@ def tails(lists: DataFrame, members: str, head: str, tail: str, *keep: str) -> D
     )
 
 
-def co_members(rows: DataFrame, group: str, member: str) -> DataFrame:
+def _tile_counts(rows: DataFrame, group: str) -> DataFrame:
+    tiles = F.ceil(F.count("*") / TILE_ROWS.of(rows.sparkSession))
+    return rows.groupBy(group).agg(tiles.alias("tiles"))
+
+
+def large_groups(rows: DataFrame, group: str) -> Lookup:
+    """The groups with more than ``TILE_ROWS`` rows."""
+    return Lookup(checkpoint(_tile_counts(rows, group).where("tiles > 1").select(group)), group)
+
+
+def co_members(rows: DataFrame, member: str, large: Lookup) -> DataFrame:
     """One row ``(src, dst)``, with ``src < dst``, per group that two members share.
 
-    A large group is cut into tiles of about ``TILE_ROWS`` members and each pair of tiles is a
-    separate piece of work, so no row holds a whole group and no task expands one.
+    ``rows`` holds a group and a non-null member, and ``large`` are its ``large_groups``. Those
+    are cut into tiles of about ``TILE_ROWS`` members and each pair of tiles is a separate piece
+    of work, so no row holds a whole group and no task expands one.
     """
-    tile_rows = TILE_ROWS.of(rows.sparkSession)
-    rows = rows.select(F.col(group).alias("group"), F.col(member).alias("member")).dropna()
-    members = F.sort_array(F.collect_set("member")).alias("members")
+    (group,) = large.keys
+    members = F.sort_array(F.collect_set(member)).alias("members")
 
     def within(lists: DataFrame) -> DataFrame:
         return tails(lists, "members", "src", "later").selectExpr("src", "explode(later) AS dst")
 
-    def tile_counts(counted: DataFrame) -> DataFrame:
-        tiles = F.ceil(F.count("*") / tile_rows).alias("tiles")
-        return counted.groupBy("group").agg(tiles)
-
-    large = Lookup(checkpoint(tile_counts(rows).where("tiles > 1")), "group")
     if not large.size:
-        return within(rows.repartition("group").groupBy("group").agg(members))
+        return within(rows.repartition(group).groupBy(group).agg(members))
 
-    small = large.join(rows, "left_anti").repartition("group").groupBy("group").agg(members)
+    small = large.join(rows, "left_anti").repartition(group).groupBy(group).agg(members)
     crowded = materialize(large.join(rows, "left_semi").distinct())
     tiled = materialize(
-        Lookup(tile_counts(crowded), "group", size=large.size)
+        Lookup(_tile_counts(crowded, group), group, size=large.size)
         .join(crowded)
-        .groupBy("group", "tiles", F.expr("pmod(xxhash64(member), tiles)").alias("tile"))
+        .groupBy(group, "tiles", F.pmod(F.xxhash64(member), "tiles").alias("tile"))
         .agg(members)
     )
-    earlier = tiled.where("tile < tiles - 1").selectExpr(
-        "group", "members AS others", "explode(sequence(tile + 1, tiles - 1)) AS tile"
+    earlier = tiled.where("tile < tiles - 1").select(
+        group, F.col("members").alias("others"), F.expr("explode(sequence(tile + 1, tiles - 1)) tile")
     )
     # An explicit partition count keeps adaptive execution from merging these few, potent rows.
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     across = (
-        earlier.join(tiled.hint("merge"), ["group", "tile"])
-        .repartition(partitions, "group", "tile", F.expr("others[0]"))
+        earlier.join(tiled.hint("merge"), [group, "tile"])
+        .repartition(partitions, group, "tile", F.expr("others[0]"))
         .selectExpr("explode(members) AS one", "others")
         .selectExpr("one", "explode(others) AS other")
         .selectExpr("least(one, other) AS src", "greatest(one, other) AS dst")

@@ -3,10 +3,9 @@
 import logging
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -115,11 +114,11 @@ def _train_and_score(
     )
     stages = [
         VectorAssembler(inputCols=list(features), outputCol="features"),
-        LogisticRegression(regParam=1e-3, maxIter=50),
+        # With few features, Newton steps need a fifth of the passes that gradient steps do.
+        GeneralizedLinearRegression(family="binomial", regParam=1e-3, predictionCol="score"),
     ]
     Pipeline(stages=stages).fit(training.union(prior)).save(model_path)
     scored = PipelineModel.load(model_path).transform(examples)
-    scored = scored.withColumn("score", vector_to_array(F.col("probability"))[1])
     log.info("held-out quality of %s: %s", model_path, held_out_quality(scored))
     return scored.select(key, "held_out", "score")
 

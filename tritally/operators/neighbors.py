@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tritally.functions.numeric import total
 from tritally.operators.aggregation import stack
 from tritally.operators.graph import canonical_edges, degrees, ordered_edges
-from tritally.operators.joins import Lookup, co_members, tails
+from tritally.operators.joins import Lookup, co_members, large_groups, tails
 from tritally.operators.ranked_graph import RankedGraph
 from tritally.operators.triangles import attach_sides, triangles_around
 from tritally.settings import require_positive
@@ -102,7 +102,7 @@ def closing_suggestions(edges: DataFrame, min_common: int) -> DataFrame:
         "one", f"explode(slice(higher, 1, greatest(size(higher) - {left_out}, 0))) AS center"
     )
     candidates = (
-        stack([counted, co_members(prefixes, "center", "one")])
+        stack([counted, co_members(prefixes, "one", large_groups(prefixes, "center"))])
         .groupBy("src", "dst")
         .agg(total("lower").alias("lower"), F.count("*").alias("sightings"))
         .where(f"sightings >= {sightings}")

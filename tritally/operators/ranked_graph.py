@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tritally.functions.numeric import total
 from tritally.operators.graph import degrees, ordered_edges
 from tritally.operators.joins import HotKeys, Lookup, tails
 from tritally.settings import BROADCAST_ROWS, HOT_KEY_ROWS
@@ -26,6 +27,8 @@ RANKING_SHARE = 1 / 4
 # The cutoff is the first of these that leaves few enough hubs to broadcast.
 HUB_CUTOFFS = (16, 32, 64, 128, 256)
 
+HIGHS = "array_intersect(forward, later)"
+
 
 class RankedGraph:
     """A simple undirected graph, stored as forward lists in the shared scratch folder.
@@ -43,6 +46,10 @@ class RankedGraph:
         self._keys = ["vertex", *by]
         pairs = ordered_edges(edges, by)
         hubs, self._hot = _find_hubs(pairs)
+        if self._hot is not None:
+            # Only an edge between two hot vertices can be repeated too often for one task.
+            between_hubs, others = self._hot.separate(pairs, "src", "dst")
+            pairs = between_hubs.distinct().union(others)
         src_is_lower = "coalesce(src_degree, 0) <= coalesce(dst_degree, 0)"
         oriented = hubs.attach(pairs, src="src", dst="dst").select(
             *by,
@@ -50,11 +57,9 @@ class RankedGraph:
             F.expr(f"if({src_is_lower}, dst, src) AS neighbor"),
             F.expr("greatest(src_degree, dst_degree, 0) AS weight"),
         )
-        if self._hot is None:
-            # No edge is repeated often, so merging repeats before the shuffle would not pay.
-            oriented = oriented.repartition(*self._keys)
+        # A scan task sees few edges of any one vertex, so partial lists would not pay.
         forward = F.expr("sort_array(collect_set(struct(weight, neighbor))).neighbor AS forward")
-        self.lists = materialize(oriented.groupBy(*self._keys).agg(forward))
+        self.lists = materialize(oriented.repartition(*self._keys).groupBy(*self._keys).agg(forward))
 
     def with_lists(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join each row's ``vertex`` with its ``forward`` list, splitting the rows of hubs."""
@@ -70,21 +75,18 @@ class RankedGraph:
             F.greatest("vertex", "neighbor").alias("dst"),
         )
 
-    def closures(self) -> DataFrame:
-        """All triangles in packed form: ``(by..., low, middle, highs)``, one per entry of highs."""
+    def _closures(self, highs: str) -> DataFrame:
+        """``(by..., low, middle)`` and an expression over the ``HIGHS`` that close triangles."""
         lists = self.lists.withColumnRenamed("vertex", "low")
         probes = tails(lists, "forward", "vertex", "later", *self.by, "low")
         return self.with_lists(probes).select(
-            *self.by,
-            "low",
-            F.col("vertex").alias("middle"),
-            F.array_intersect("forward", "later").alias("highs"),
+            *self.by, "low", F.col("vertex").alias("middle"), F.expr(highs)
         )
 
     def triangles(self) -> DataFrame:
         """Each triangle once: ``(by..., v1, v2, v3)`` with ``v1 < v2 < v3``."""
-        corners = self.closures().withColumn("high", F.explode("highs"))
-        return corners.select(
+        # Exploding a named column instead would make Spark infer filters that intersect again.
+        return self._closures(f"explode({HIGHS}) AS high").select(
             *self.by,
             F.expr("least(low, middle, high) AS v1"),
             F.expr("greatest(least(low, middle), least(greatest(low, middle), high)) AS v2"),
@@ -93,8 +95,8 @@ class RankedGraph:
 
     def triangle_totals(self) -> DataFrame:
         """``(by..., triangles)``. A group in which no triangle could close may have no row."""
-        found = F.expr("coalesce(sum(size(highs)), 0) AS triangles")
-        return self.closures().groupBy(*self.by).agg(found)
+        found = self._closures(f"size({HIGHS}) AS found")
+        return found.groupBy(*self.by).agg(total("found").alias("triangles"))
 
     def vertex_triangles(self) -> DataFrame:
         """``(by..., vertex, degree, triangles)`` for every vertex."""
@@ -107,7 +109,7 @@ class RankedGraph:
             F.lit(0).alias("triangles"),
         )
         corners = (
-            self.closures()
+            self._closures(f"{HIGHS} AS highs")
             .selectExpr("*", "posexplode(concat(array(low, middle), highs)) AS (slot, vertex)")
             .select(*self.by, "vertex", F.lit(0), F.expr("if(slot < 2, size(highs), 1)"))
         )

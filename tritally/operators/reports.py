@@ -3,6 +3,7 @@
 import logging
 import time
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,21 +48,14 @@ def triangle_estimates_report(
     ``hashes`` the colorings are drawn from ``seed``.
     """
     hashes = _colorings(colors, runs, hashes, seed)
-    edges = _load(spark, path, skip_bad_lines)
-    by_color = _timed(
-        "vertex coloring",
-        runs,
-        lambda: approx_triangles_by_color(edges, colors, hashes, ["dataset"]),
+    files = _EdgeFiles(spark, path, skip_bad_lines)
+    by_color = partial(approx_triangles_by_color, colors=colors, hashes=hashes)
+    by_bucket = partial(approx_triangles_by_bucket, buckets=colors, seed=seed)
+    return files.report(
+        {"colors": colors, "runs": runs},
+        color_estimate=files.measure(by_color, "vertex coloring", runs),
+        bucket_estimate=files.measure(by_bucket, "edge buckets"),
     )
-    by_bucket = _timed(
-        "edge buckets", 1, lambda: approx_triangles_by_bucket(edges, colors, seed, ["dataset"])
-    )
-    columns = [
-        _heading(edges, colors, runs),
-        by_color.toDF("dataset", "color_estimate"),
-        by_bucket.toDF("dataset", "bucket_estimate"),
-    ]
-    return side_by_side(columns, ["dataset"])
 
 
 def triangle_count_report(
@@ -84,18 +78,13 @@ def triangle_count_report(
     if exact_flag not in (0, 1):
         raise ValueError(f"exact_flag must be 0 or 1, got {exact_flag!r}")
     hashes = _colorings(colors, runs, hashes, seed)
-    edges = _load(spark, path, skip_bad_lines)
+    files = _EdgeFiles(spark, path, skip_bad_lines)
     if exact_flag:
-        counts = _timed("exact count", 1, lambda: triangle_count(edges, ["dataset"]))
+        method, counts = "exact", files.measure(triangle_count, "exact count")
     else:
-        counts = _timed(
-            "vertex coloring",
-            runs,
-            lambda: approx_triangles_by_color(edges, colors, hashes, ["dataset"]),
-        )
-    method = F.lit("exact" if exact_flag else "approx")
-    heading = _heading(edges, colors, runs).withColumn("method", method)
-    return side_by_side([heading, counts.toDF("dataset", "triangles")], ["dataset"])
+        by_color = partial(approx_triangles_by_color, colors=colors, hashes=hashes)
+        method, counts = "approx", files.measure(by_color, "vertex coloring", runs)
+    return files.report({"colors": colors, "runs": runs, "method": method}, triangles=counts)
 
 
 def frequency_report(
@@ -118,24 +107,36 @@ def _colorings(colors: int, runs: int, hashes: HashFamily | None, seed: int) ->
     return hashes[:runs]
 
 
-def _load(spark: SparkSession, path: str, skip_bad_lines: bool) -> DataFrame:
-    """Parse the files once. A skipped line stays as a row with a null end, to be counted."""
-    parsed = parse_edge_lines(read_edge_lines(spark, path), skip_bad_lines)
-    return materialize(parsed.select("dataset", "src", "dst"))
+class _EdgeFiles:
+    """Edge files, parsed once for all the measures of a report."""
 
-
-def _heading(edges: DataFrame, colors: int, runs: int) -> DataFrame:
-    return edges.groupBy("dataset").agg(
-        F.count_if(is_edge()).alias("edges"),
-        F.count_if(~is_edge()).alias("bad_lines"),
-        F.lit(colors).alias("colors"),
-        F.lit(runs).alias("runs"),
-    )
-
-
-def _timed(label: str, runs: int, compute: Callable[[], DataFrame]) -> DataFrame:
-    started = time.perf_counter()
-    result = checkpoint(compute())
-    elapsed = time.perf_counter() - started
-    log.info("%s: %d run(s) in %.3f s, a mean of %.3f s per run", label, runs, elapsed, elapsed / runs)
-    return result
+    def __init__(self, spark: SparkSession, path: str, skip_bad_lines: bool):
+        # A skipped line stays as a row with a null end, to be counted.
+        parsed = parse_edge_lines(read_edge_lines(spark, path), skip_bad_lines)
+        self._edges = materialize(parsed.select("dataset", "src", "dst"))
+        self._sizes = checkpoint(
+            self._edges.groupBy("dataset").agg(
+                F.count_if(is_edge()).alias("edges"), F.count_if(~is_edge()).alias("bad_lines")
+            )
+        )
+        names = self._sizes.take(2)
+        self._only_name = names[0].dataset if len(names) == 1 else None
+
+    def measure(self, count: Callable[..., DataFrame], label: str, runs: int = 1) -> DataFrame:
+        """Compute ``(dataset, triangles)`` with an operator, and log the time that it takes."""
+        started = time.perf_counter()
+        if self._only_name is None:
+            counts = count(self._edges, by=["dataset"])
+        else:
+            # Without the name in the keys, every sort is a radix sort on the vertex.
+            counts = count(self._edges).select(F.lit(self._only_name), "*")
+        counts = checkpoint(counts.toDF("dataset", "triangles"))
+        seconds = time.perf_counter() - started
+        log.info("%s: %d run(s) in %.3f s, %.3f s per run", label, runs, seconds, seconds / runs)
+        return counts
+
+    def report(self, arguments: dict[str, object], **measures: DataFrame) -> DataFrame:
+        """Each dataset's sizes, followed by the arguments and the measures."""
+        heading = self._sizes.withColumns({name: F.lit(value) for name, value in arguments.items()})
+        named = (counts.toDF("dataset", name) for name, counts in measures.items())
+        return side_by_side([heading, *named], ["dataset"])

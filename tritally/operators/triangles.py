@@ -11,6 +11,8 @@ from tritally.operators.joins import Lookup
 from tritally.operators.ranked_graph import RankedGraph
 from tritally.sources.scratch import checkpoint, materialize
 
+CORNERS = ("v1", "v2", "v3")
+
 # The three sides of a triangle v1 < v2 < v3, each as a canonical edge.
 SIDES = {"side1": ("v2", "v3"), "side2": ("v1", "v3"), "side3": ("v1", "v2")}
 
@@ -28,19 +30,15 @@ def list_triangles(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return RankedGraph(edges, by).triangles()
 
 
-def triangles_around(edges: DataFrame, focus: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def triangles_around(edges: DataFrame, focus: DataFrame) -> DataFrame:
     """The triangles with at least two corners among the ends of the ``focus`` edges.
 
     These include every triangle that has a focus edge as a side. Only edges that touch one of
-    those ends are shuffled, so the cost follows the focus rather than the whole graph.
+    those ends are ranked and joined, so the cost follows the focus rather than the whole graph.
     """
-    ends = edge_ends(focus, by).distinct().withColumn("in_focus", F.lit(True))
-    nearby = (
-        Lookup(checkpoint(ends), "vertex", *by)
-        .attach(edges, src=["src", *by], dst=["dst", *by])
-        .where("src_in_focus OR dst_in_focus")
-    )
-    return list_triangles(nearby, by)
+    ends = edge_ends(focus).distinct().withColumn("in_focus", F.lit(True))
+    flagged = Lookup(checkpoint(ends), "vertex").attach(edges, src="src", dst="dst")
+    return list_triangles(flagged.where("src_in_focus OR dst_in_focus"))
 
 
 def attach_sides(triangles: DataFrame, edge_values: Lookup) -> DataFrame:

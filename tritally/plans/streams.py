@@ -44,6 +44,28 @@ def stream_frequency_report(
     return job.report()
 
 
+def live_socket_frequency_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    host: str,
+    port: int,
+    depth: int = DEPTH,
+    width: int = WIDTH,
+    left: int = LEFT,
+    right: int = RIGHT,
+    threshold: int = DEFAULT_THRESHOLD,
+    skip_bad_lines: bool = False,
+    output: str | None = None,
+) -> DataFrame:
+    """Make the same report on the lines of a live text socket, in 100 ms batches."""
+    path = output or scratch_path(spark, "frequency-report")
+    hashes = read_hashes(spark, data_dir, depth)
+    job = StreamFrequencyReport(spark, path, hashes, width, left, right, threshold, skip_bad_lines)
+    job.run_socket(host, port)
+    return job.report()
+
+
 def stream_batch_admission(
     spark: SparkSession,
     data_dir: str,

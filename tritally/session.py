@@ -7,7 +7,9 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every expression slows plan construction tenfold.
+    # Iterative and streaming jobs run the same plans again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression slows plan construction.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

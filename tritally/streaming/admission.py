@@ -2,17 +2,16 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tritally.functions.hashing import HashFamily
 from tritally.functions.parsing import parse_item
-from tritally.operators.aggregation import running_totals
 from tritally.operators.count_sketch import CELL_SCHEMA, CountSketch, add_cells, class_moments
 from tritally.operators.frequencies import mask_range, tally
 from tritally.operators.reports import FREQUENCY_REPORT
 from tritally.settings import require_positive
-from tritally.sources.scratch import checkpoint, materialize
+from tritally.sources.scratch import materialize
 from tritally.sources.store import Table
 from tritally.sources.streams import socket_lines
 from tritally.streaming.job import StreamJob, new_source
@@ -65,25 +64,20 @@ class BatchAdmission(StreamJob):
 
     def _admit(self, sizes: DataFrame) -> int | None:
         """Log the admitted ones of batches ``(batch_id, size)``; return the last id, if any."""
-        sizes = checkpoint(sizes.toDF("batch_id", "batch_size"))
-        totals = running_totals(
-            sizes.withColumn("items_seen", F.col("batch_size")), "batch_id", ["items_seen"]
-        )
-        admitted = checkpoint(
-            totals.withColumn("items_seen", F.col("items_seen") + self.items_seen).where(
-                F.col("items_seen") - F.col("batch_size") < self.threshold
-            )
+        # The window holds one row for each batch of this micro-batch, as does the printed log.
+        so_far = self.items_seen + F.sum("batch_size").over(Window.orderBy("batch_id"))
+        totals = sizes.toDF("batch_id", "batch_size").withColumn("items_seen", so_far)
+        admitted = self.store.append(
+            self.LOG, totals.where(f"items_seen - batch_size < {self.threshold}")
         )
         marks, last = self.store.marks, None
-        for last in admitted.orderBy("batch_id").toLocalIterator():
-            if "batch_id" in marks and last.batch_id <= marks["batch_id"]:
-                raise ValueError(f"batch {last.batch_id} arrived after batch {marks['batch_id']}")
-            log.info("batch %d has %d lines", last.batch_id, last.batch_size)
-            marks.update(batch_id=last.batch_id, items_seen=last.items_seen)
-        if last is None:
-            return None
-        self.store.append(self.LOG, admitted)
-        return last.batch_id
+        for batch in admitted.coalesce(1).sortWithinPartitions("batch_id").toLocalIterator():
+            if "batch_id" in marks and batch.batch_id <= marks["batch_id"]:
+                raise ValueError(f"batch {batch.batch_id} arrived after batch {marks['batch_id']}")
+            log.info("batch %d has %d lines", batch.batch_id, batch.batch_size)
+            last = batch.batch_id
+            marks.update(batch_id=last, items_seen=batch.items_seen)
+        return last
 
 
 class StreamFrequencyReport(BatchAdmission):

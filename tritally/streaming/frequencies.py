@@ -66,8 +66,8 @@ class TopItems(StreamJob):
 
     output_mode = "update"
     session_defaults = LARGE_STATE
-    # A row with a null item holds its port's total.
-    LEADERS = Table("leaders", "port bigint, item bigint, freq bigint")
+    # The row at place 0 has no item and holds its port's total.
+    LEADERS = Table("leaders", "port bigint, place int, item bigint, freq bigint, share double")
 
     def __init__(self, spark: SparkSession, path: str, count: int):
         require_positive(count=count)
@@ -81,15 +81,16 @@ class TopItems(StreamJob):
     def absorb(self, batch: DataFrame) -> None:
         # The total outranks every item, ties included, so it takes one extra place.
         risers = top_items(batch, self.count + 1, ["port"]).drop("place")
-        contenders = _latest_counts(risers.unionByName(self.store.read(self.LEADERS)))
-        self.store.replace(self.LEADERS, top_items(contenders, self.count + 1, ["port"]))
+        contenders = risers.union(self.store.read(self.LEADERS).select(*risers.columns))
+        share = F.col("freq") / F.max("freq").over(Window.partitionBy("port"))
+        leaders = top_items(_latest_counts(contenders), self.count + 1, ["port"])
+        self.store.replace(
+            self.LEADERS, leaders.withColumns({"place": F.col("place") - 1, "share": share})
+        )
 
     def leaders(self) -> DataFrame:
         """``(port, place, item, freq, share)`` as of the last micro-batch."""
-        port_total = F.max("freq").over(Window.partitionBy("port"))
-        shares = self.store.read(self.LEADERS).withColumn("share", F.col("freq") / port_total)
-        ranked = top_items(shares.where("item IS NOT NULL"), self.count, ["port"])
-        return ranked.select("port", "place", "item", "freq", "share")
+        return self.store.read(self.LEADERS).where("place > 0")
 
 
 _GROWING = ("items_seen", "items_in_range", "distinct_items", "f2")
@@ -114,6 +115,11 @@ class RunningMoments(StreamJob):
         " f2 decimal(38,0), largest_item bigint",
         _merge_steps,
     )
+    MOMENTS = Table(
+        "moments",
+        "batch_id bigint, items_seen bigint, items_in_range bigint, distinct_items bigint,"
+        " largest_item bigint, f2_normalized double",
+    )
 
     def __init__(self, spark: SparkSession, path: str, left: int, right: int):
         super().__init__(spark, path, left=left, right=right)
@@ -137,6 +143,9 @@ class RunningMoments(StreamJob):
             )
         seen = counts.selectExpr("batch_id", "freq AS items_seen")
         self.store.append(self.STEPS, _merge_steps(stack([seen, self._revisions(history)])))
+        totals = running_totals(self.store.read(self.STEPS), "batch_id", _GROWING, ["largest_item"])
+        ratio = normalized(F.col("f2"), F.col("items_in_range"))
+        self.store.replace(self.MOMENTS, totals.withColumn("f2_normalized", ratio))
 
     @staticmethod
     def _revisions(history: DataFrame) -> DataFrame:
@@ -158,10 +167,8 @@ class RunningMoments(StreamJob):
         )
 
     def moments(self) -> DataFrame:
-        """``(batch_id, items_seen, items_in_range, distinct_items, largest_item, f2_normalized)``."""
-        totals = running_totals(self.store.read(self.STEPS), "batch_id", _GROWING, ["largest_item"])
-        ratio = normalized(F.col("f2"), F.col("items_in_range"))
-        return totals.withColumn("f2_normalized", ratio).drop("f2")
+        """One row of ``MOMENTS`` per batch, as of the last micro-batch."""
+        return self.store.read(self.MOMENTS)
 
 
 def _latest_hours(rows: DataFrame) -> DataFrame:

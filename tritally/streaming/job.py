@@ -13,6 +13,7 @@ from tritally.sources.scratch import materialize, scratch_scope
 from tritally.sources.store import Store
 from tritally.sources.streams import as_stream, batch_ranges
 
+MAIN_SOURCE = "main"
 LIVE_TRIGGER = "100 milliseconds"
 POLL_SECONDS = 0.05
 
@@ -53,7 +54,7 @@ class StreamJob(ABC):
         """Whether the job wants no more input."""
         return False
 
-    def run(self, stream: DataFrame, live: bool = False, source: str = "main") -> None:
+    def run(self, stream: DataFrame, live: bool = False, source: str = MAIN_SOURCE) -> None:
         """Consume a stream until the job is finished or, unless ``live``, the source is drained.
 
         Progress is saved under the name ``source``, so several streams can feed one job in turn.
@@ -78,6 +79,8 @@ class StreamJob(ABC):
                 self._consume(stream, False, new_source(), {"replayed_through": last})
 
     def _consume(self, stream: DataFrame, live: bool, source: str, marks: dict) -> None:
+        if self.output_mode != "append" and source != MAIN_SOURCE:
+            raise ValueError("a job whose state Spark keeps can follow a single stream only")
         done = self.finished()
         if done:
             return

@@ -6,15 +6,13 @@ An edge that turns out to have come in an earlier batch than was known moves its
 so rows may arrive in any order.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tritally.functions.hashing import HashFamily
 from tritally.functions.numeric import total
 from tritally.operators.aggregation import running_totals, stack
-from tritally.operators.coloring import color_samples, every_run, summarize_trials
+from tritally.operators.coloring import color_sample, every_run, single_color_runs, summarize_trials
 from tritally.operators.graph import ordered_edges
 from tritally.operators.joins import Lookup
 from tritally.operators.ranked_graph import RankedGraph
@@ -25,124 +23,141 @@ from tritally.sources.store import Table
 from tritally.streaming.job import StreamJob
 
 
-class _GrowingGraphs(StreamJob):
-    """One growing graph per group of ``by``."""
+def _earliest(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("src", "dst").agg(F.min("since").alias("since"))
+
+
+def _sum_steps(steps: DataFrame) -> DataFrame:
+    sums = (total(name).alias(name) for name in ("edges", "triangles"))
+    return steps.groupBy("run", "batch_id").agg(*sums)
+
 
-    def __init__(self, spark: SparkSession, path: str, by: Sequence[str], **parameters: object):
-        super().__init__(spark, path, **parameters)
-        self._by = list(by)
-        self._edge = ["src", "dst", *by]
-        edge_schema = ", ".join(f"{name} bigint" for name in self._edge)
-        step_schema = ", ".join(f"{c} bigint" for c in (*by, "batch_id", "edges", "triangles"))
-        self._initial = Table("initial", edge_schema)
-        self._arrived = Table("arrived", f"{edge_schema}, since bigint", self._earliest)
-        self._steps = Table("steps", step_schema, self._sum_steps)
+def _moves(rows: DataFrame, counter: str) -> DataFrame:
+    """Add each row to its batch ``since``, and take it out of the batch that it ``was`` in."""
+    moves = f"stack(2, since, 1, was, -1) AS (batch_id, {counter})"
+    return rows.selectExpr("run", moves).where("batch_id IS NOT NULL")
+
+
+class _GrowingGraph(StreamJob):
+    """A growing graph whose triangles are tallied per ``run``; by default all in one."""
+
+    INITIAL = Table("initial", "src bigint, dst bigint")
+    ARRIVED = Table("arrived", "src bigint, dst bigint, since bigint", _earliest)
+    # The step without a batch_id is the initial graph.
+    STEPS = Table("steps", "run bigint, batch_id bigint, edges bigint, triangles bigint", _sum_steps)
+    PUBLISHED: Table
 
     def start(self, edges: DataFrame) -> None:
         """Count the graph that precedes the stream, unless the job has begun already."""
         if self.store.version:
             return
-        graph = RankedGraph(self._remembered(ordered_edges(edges)), self._by)
+        graph = RankedGraph(self._remembered(edges))
+        counts = [
+            self._in_every_run(graph.lists.selectExpr("size(forward) AS edges")),
+            self._in_their_runs(graph.triangles()).selectExpr("run", "1 AS triangles"),
+        ]
+        opening = _sum_steps(stack(counts).withColumn("batch_id", F.lit(None).cast("bigint")))
         with self.store.transaction():
-            stored = self.store.append(self._initial, graph.edges())
-            counts = stack([stored.withColumn("edges", F.lit(1)), graph.triangle_totals()])
-            opening = counts.withColumn("batch_id", F.lit(None).cast("bigint"))
-            self.store.append(self._steps, self._sum_steps(opening))
+            self.store.append(self.INITIAL, graph.edges())
+            self.store.append(self.STEPS, opening)
 
     def absorb(self, batch: DataFrame) -> None:
-        steps = [self._per_graph(batch.selectExpr("batch_id", "0 AS edges", "0 AS triangles"))]
+        steps = [self._in_every_run(batch.selectExpr("batch_id", "0 AS edges", "0 AS triangles"))]
         news = materialize(self._news(batch))
         if not news.isEmpty():
-            steps += [self._moves(news, "edges"), self._moves(self._triangles(news), "triangles")]
-            self.store.append(self._arrived, news)
-        self.store.append(self._steps, self._sum_steps(stack(steps)))
+            steps.append(_moves(self._in_every_run(news), "edges"))
+            steps.append(_moves(self._in_their_runs(self._moved_triangles(news)), "triangles"))
+            self.store.append(self.ARRIVED, news)
+        self.store.append(self.STEPS, _sum_steps(stack(steps)))
+        history = self.store.read(self.STEPS).withColumn("new_triangles", F.col("triangles"))
+        totals = running_totals(history, "batch_id", ["edges", "triangles"], by=["run"])
+        self.store.replace(self.PUBLISHED, self._summary(totals.where("batch_id IS NOT NULL")))
 
     def _remembered(self, edges: DataFrame) -> DataFrame:
-        """The edges that each graph keeps, with the ``by`` columns."""
+        """The edges that the job has to keep."""
         return edges
 
-    def _per_graph(self, rows: DataFrame) -> DataFrame:
-        """A copy of the rows for each graph."""
-        return rows
+    def _in_every_run(self, rows: DataFrame) -> DataFrame:
+        """A copy of the rows for each ``run``."""
+        return rows.withColumn("run", F.lit(0))
+
+    def _in_their_runs(self, triangles: DataFrame) -> DataFrame:
+        """A copy of each triangle for each ``run`` that counts it."""
+        return self._in_every_run(triangles)
 
-    def _totals(self) -> DataFrame:
-        """``(by..., batch_id, edges, triangles, new_triangles)`` after each batch."""
-        steps = self.store.read(self._steps).withColumn("new_triangles", F.col("triangles"))
-        totals = running_totals(steps, "batch_id", ["edges", "triangles"], by=self._by)
-        return totals.where("batch_id IS NOT NULL")
+    def _summary(self, totals: DataFrame) -> DataFrame:
+        """What to publish of ``(run, batch_id, edges, triangles, new_triangles)``."""
+        return totals
 
     def _news(self, batch: DataFrame) -> DataFrame:
         """The edges that are new, or older than was known: their batch ``since``, and ``was``."""
-        rows = self._remembered(ordered_edges(batch, ["batch_id"]))
-        offered = Lookup(
-            materialize(self._earliest(rows.withColumnRenamed("batch_id", "since"))), *self._edge
-        )
-        known = offered.join(self.store.read_unmerged(self._arrived), "left_semi")
+        rows = ordered_edges(self._remembered(batch), ["batch_id"]).toDF("since", "src", "dst")
+        offered = Lookup(materialize(_earliest(rows)), "src", "dst")
+        known = _earliest(offered.join(self.store.read_unmerged(self.ARRIVED), "left_semi"))
         return (
-            offered.absent_from(self.store.read(self._initial))
-            .join(self._earliest(known).withColumnRenamed("since", "was"), self._edge, "left")
+            offered.absent_from(self.store.read(self.INITIAL))
+            .join(known.withColumnRenamed("since", "was"), ["src", "dst"], "left")
             .where("was IS NULL OR since < was")
         )
 
-    def _triangles(self, news: DataFrame) -> DataFrame:
-        """The triangles around those edges, each with the batch it belongs to now and did before."""
-        arrived = self.store.read_unmerged(self._arrived).withColumn("was", F.col("since"))
+    def _moved_triangles(self, news: DataFrame) -> DataFrame:
+        """The triangles whose batch those edges change, with their own ``since`` and ``was``."""
+        arrived = self.store.read_unmerged(self.ARRIVED).withColumn("was", F.col("since"))
         dated = materialize(
             stack([arrived, news])
-            .groupBy(*self._edge)
+            .groupBy("src", "dst")
             .agg(F.min("since").alias("since"), F.min("was").alias("was"))
             .withColumn("new", F.col("was").isNull())
         )
-        graph = stack([self.store.read(self._initial), dated]).select(*self._edge)
-        sides = attach_sides(triangles_around(graph, news, self._by), Lookup(dated, *self._edge))
+        edges = self.store.read(self.INITIAL).union(dated.select("src", "dst"))
+        sides = attach_sides(triangles_around(edges, news), Lookup(dated, "src", "dst"))
         # The sides from the initial graph are null throughout, and greatest() skips them.
         return sides.selectExpr(
-            *self._by,
+            "v1",
+            "v2",
+            "v3",
             "greatest(side1_since, side2_since, side3_since) AS since",
             "if(side1_new OR side2_new OR side3_new, NULL,"
             " greatest(side1_was, side2_was, side3_was)) AS was",
-        )
-
-    def _moves(self, rows: DataFrame, counter: str) -> DataFrame:
-        """Add each row to its batch ``since``, and take it out of the batch it ``was`` in."""
-        moves = f"stack(2, since, 1, was, -1) AS (batch_id, {counter})"
-        return rows.selectExpr(*self._by, moves).where("batch_id IS NOT NULL")
-
-    def _earliest(self, edges: DataFrame) -> DataFrame:
-        return edges.groupBy(*self._edge).agg(F.min("since").alias("since"))
+        ).where("since IS DISTINCT FROM was")
 
-    def _sum_steps(self, steps: DataFrame) -> DataFrame:
-        sums = (total(name).alias(name) for name in ("edges", "triangles"))
-        return steps.groupBy(*self._by, "batch_id").agg(*sums)
 
-
-class RunningTriangleCount(_GrowingGraphs):
+class RunningTriangleCount(_GrowingGraph):
     """The exact number of triangles after each batch."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, by=())
+    PUBLISHED = Table(
+        "counts", "batch_id bigint, edges bigint, triangles bigint, new_triangles bigint"
+    )
 
     def counts(self) -> DataFrame:
-        """``(batch_id, edges, triangles, new_triangles)``."""
-        return self._totals()
+        """``(batch_id, edges, triangles, new_triangles)`` as of the last micro-batch."""
+        return self.store.read(self.PUBLISHED)
 
 
-class RunningTriangleEstimate(_GrowingGraphs):
+class RunningTriangleEstimate(_GrowingGraph):
     """The median coloring estimate after each batch. Only single-color edges are remembered."""
 
+    PUBLISHED = Table("estimates", "batch_id bigint, estimate bigint")
+
     def __init__(self, spark: SparkSession, path: str, colors: int, hashes: HashFamily):
         require_positive(colors=colors)
-        super().__init__(spark, path, by=["run"], colors=colors, hashes=hashes.describe())
+        super().__init__(spark, path, colors=colors, hashes=hashes.describe())
         self.colors, self.hashes = colors, hashes
 
     def estimates(self) -> DataFrame:
-        """``(batch_id, estimate)``."""
-        runs = self._totals().withColumn("estimate", F.col("triangles") * self.colors**2)
+        """``(batch_id, estimate)`` as of the last micro-batch."""
+        return self.store.read(self.PUBLISHED)
+
+    def _summary(self, totals: DataFrame) -> DataFrame:
+        runs = totals.withColumn("estimate", F.col("triangles") * self.colors**2)
         medians = summarize_trials(runs, "estimate", ["batch_id"])
         return medians.select("batch_id", F.floor("median").alias("estimate"))
 
     def _remembered(self, edges: DataFrame) -> DataFrame:
-        return color_samples(edges, self.colors, self.hashes)
+        return color_sample(edges, self.colors, self.hashes)
 
-    def _per_graph(self, rows: DataFrame) -> DataFrame:
+    def _in_every_run(self, rows: DataFrame) -> DataFrame:
         return rows.select("*", every_run(self.hashes))
+
+    def _in_their_runs(self, triangles: DataFrame) -> DataFrame:
+        return single_color_runs(triangles, self.colors, self.hashes)
