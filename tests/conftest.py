@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tests import made_up_tables
-from tritally import settings
+from tests.support import CLUSTER_PLANS
 from tritally.session import build_session
 
 
@@ -44,17 +44,7 @@ def configure(spark):
 
 @pytest.fixture
 def cluster_plans(configure):
-    """Lower every size limit so far that tiny inputs take the plans meant for huge ones."""
-    configure(
-        {
-            settings.BROADCAST_ROWS.key: 1,
-            settings.HOT_KEY_ROWS.key: 8,
-            settings.TILE_ROWS.key: 4,
-            settings.REMAINDER_ROWS.key: 3,
-            settings.BAND_ROWS.key: 60,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-        }
-    )
+    configure(CLUSTER_PLANS)
 
 
 @pytest.fixture(params=["default limits", "cluster plans"])

@@ -23,12 +23,14 @@ ARROW_TYPES = {
 # Deliberately malformed and borderline lines.
 ODD_EDGE_LINES = [
     *[None, "", " \t ", "7", "1;2", "1\t2", "src,dst", "# note, more", "1,", ",1,2", "1,2.0"],
-    *['"1","2"', "1,2e3", " 1,2", "﻿1,2", "1,2 ", "1,2\x0b", "١,2", "+-1,2"],
+    *['"1","2"', "1,2e3", "+-1,2", "1,2\x0b", "\N{ARABIC-INDIC DIGIT ONE},2"],
+    *["\N{NO-BREAK SPACE}1,2", "\N{BYTE ORDER MARK}1,2", "1,2\N{LINE SEPARATOR}"],
     *[f"{HIGHEST + 1},1", f"1,{LOWEST - 1}", f"{'9' * 400},1", f"x,{'9' * 30}", "1 2,3"],
     *[" +001 ,\t2\t", f"{'0' * 400}1,3,extra,", "2,3," + "x" * 5000, "-0,0", "007,7"],
 ]
 ODD_ITEM_LINES = [
-    *[None, "", " ", "-", "11.0", "1e2", "11 11", "11,11", "​11", "11\u0085", "\x0c11", "ten"],
+    *[None, "", " ", "-", "11.0", "1e2", "11 11", "11,11", "ten"],
+    *["\N{ZERO WIDTH SPACE}11", "11\N{NEXT LINE}", "\N{FORM FEED}11"],
     *[str(HIGHEST + 1), str(LOWEST - 1), "1" * 3000, str(HIGHEST), str(LOWEST)],
     *["011", "+11", " 11\t", "9", "10", "100000000", "100000001", "-11"],
 ]
@@ -57,8 +59,9 @@ def parameters() -> dict[str, list[tuple]]:
             for j in [*pick.sample(range(-20, 500), 30), HIGHEST, LOWEST]
         ],
         "triangle_settings": [
-            *[(1, 1, 1, 0), (2, 2, 32, 0), (3, 3, 2, 0), (4, 3, 2, 0), (5, 5, 4, 1), (6, 300, 2, 0)],
-            *[(7, 8192, 1, 0), (8, 4, 33, 0), (9, None, 1, 0), (-1, 6, 1, None), (11, -2, 0, 2)],
+            *[(1, 1, 1, 0), (2, 2, 32, 0), (3, 3, 2, 0), (4, 3, 2, 0), (5, 5, 4, 1)],
+            *[(6, 300, 2, 0), (7, 8192, 1, 0), (8, 4, 33, 0), (9, None, 1, 0)],
+            *[(-1, 6, 1, None), (11, -2, 0, 2)],
         ],
         "sketch_settings": [
             (1, 5, 16, LOWEST, HIGHEST, 3, 1),
@@ -99,11 +102,12 @@ def hostile() -> dict[str, list[tuple]]:
     vertices = [LOWEST, HIGHEST, None, *range(-10, 70)]
     batches = [LOWEST, -7, 0, 1, 65535, 65536, 2**40, HIGHEST]
 
-    files = [("a b=%20+ü.txt", f"{src},{dst}") for src, dst in graph]
+    files = [("a b=%20+\u00fc.txt", f"{src},{dst}") for src, dst in graph]
     files += [(name, line) for name in ("007", "_odd") for line in ODD_EDGE_LINES]
-    files += [("bom", "﻿1,2"), ("only bad", None), ("", "1,2")]
+    files += [("bom", "\ufeff1,2"), ("only bad", None), ("", "1,2")]
 
-    items = [LOWEST, HIGHEST, -1, -8192, None, 9, 10, 8201, 16392, 10**8, *range(20, 60), *[11] * 25]
+    items = [LOWEST, HIGHEST, -1, -8192, None, 9, 10, 8201, 16392, 10**8, *range(20, 60)]
+    items += [11] * 25
     texts = ODD_ITEM_LINES + [str(pick.choice(items)) for _ in range(300)]
     lines = [(3 * n - 50, pick.choice(batches[1:]), text) for n, text in enumerate(texts)]
     lines += [(LOWEST, LOWEST, "no item yet"), *pick.sample(lines, 30), *[lines[-1]] * 100]
@@ -128,14 +132,15 @@ def hostile() -> dict[str, list[tuple]]:
     arrivals = [(pick.choice(batches), *pair()) for _ in range(400)]
     arrivals += [(pick.choice(batches), dst, src) for _, src, dst in arrivals[:150]] + [(5, 9, 9)]
     baskets = [(pick.randrange(40), pick.choice(vertices)) for _ in range(160)]
+    verdicts = [True, False, None]
     return parameters() | {
         "edge_lines": [(n, *line) for n, line in enumerate(files)],
         "graph_edges": graph,
         "edge_arrivals": arrivals,
         "stream_lines": lines,
         "stream_items": records,
-        "link_labels": [(n - 20, *pair(), pick.choice([True, False, None])) for n in range(400)]
+        "link_labels": [(n - 20, *pair(), pick.choice(verdicts)) for n in range(400)]
         + [(1000, 0, HIGHEST, True), (1001, HIGHEST, 0, None)],
-        "vertex_labels": [(pick.randrange(-10, 70), pick.choice([True, False, None])) for _ in range(60)],
+        "vertex_labels": [(pick.randrange(-10, 70), pick.choice(verdicts)) for _ in range(60)],
         "lineitem": baskets + [(99, pick.choice(vertices[:30])) for _ in range(80)],
     }

@@ -6,9 +6,20 @@ from datetime import UTC, datetime
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from tritally import settings
 from tritally.functions.hashing import Coefficients, LinearHashes
 from tritally.sources.tables import SCHEMAS, table_path
 
+# Size limits so low that tiny inputs take the plans meant for huge ones.
+CLUSTER_PLANS = {
+    settings.BROADCAST_ROWS.key: 1,
+    settings.HOT_KEY_ROWS.key: 8,
+    settings.TILE_ROWS.key: 4,
+    settings.REMAINDER_ROWS.key: 3,
+    settings.BAND_ROWS.key: 60,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 # The coefficients for which the expected values in the tests were worked out.
 HASHES = LinearHashes(
     (

@@ -54,7 +54,8 @@ def test_bad_arguments_are_refused(command):
 def test_jobs_are_listed_with_their_purpose(capsys):
     main(["jobs"])
     lines = capsys.readouterr().out.splitlines()
-    assert len(lines) == len(JOBS) and "triangle_count: Count the graph's triangles exactly." in lines
+    assert len(lines) == len(JOBS)
+    assert "triangle_count: Count the graph's triangles exactly." in lines
 
 
 def test_estimate_prints_its_report(spark, k5_file, capsys):

@@ -72,7 +72,8 @@ def test_reports_log_their_running_times(spark, tmp_path, caplog):
     caplog.set_level("INFO", "tritally")
     path = tmp_path / "k10.txt"
     path.write_text(K10)
-    assert_rows(triangle_estimates_report(spark, str(path), 1, 3), [("k10.txt", 45, 0, 1, 3, 120, 120)])
+    estimates = triangle_estimates_report(spark, str(path), 1, 3)
+    assert_rows(estimates, [("k10.txt", 45, 0, 1, 3, 120, 120)])
     assert "vertex coloring: 3 run(s)" in caplog.text and "edge buckets: 1 run(s)" in caplog.text
     approx = triangle_count_report(spark, str(path), 2, 1, 0, hashes=HASHES)
     assert_rows(approx, [("k10.txt", 45, 0, 2, 1, "approx", 80)])

@@ -85,6 +85,7 @@ def test_every_vertex_is_scored_even_if_a_class_is_missing(spark, tmp_path, verd
 
 
 def test_measures_of_pairs_outside_the_graph_are_zero(spark):
-    pairs = spark.createDataFrame([(1, 0, 777777), (2, 5, 5), (3, None, 5)], "id int, src long, dst long")
+    rows = [(1, 0, 777777), (2, 5, 5), (3, None, 5)]
+    pairs = spark.createDataFrame(rows, "id int, src long, dst long")
     (row,) = learning.link_measures(edge_frame(spark, awkward_graph()), pairs).collect()
     assert (row.id, row.dst_degree, row.common, row.adamic_adar, row.is_edge) == (1, 0, 0, 0, False)

@@ -15,7 +15,7 @@ from tritally.plans.catalog import JOBS
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, cluster_plans, how):
-    rows = spark.range(300).selectExpr("if(id % 3 = 0, 1, nullif(id % 20, 5)) AS key", "id % 7 AS x")
+    rows = spark.range(300).selectExpr("if(id % 3 = 0, 1, nullif(id % 20, 5)) AS key", "id % 7 x")
     table = spark.range(14).selectExpr("id % 10 AS key", "id AS y")
     assert_rows(Lookup(table, "key").join(rows, how), rows.join(table, "key", how).collect())
 

@@ -92,7 +92,9 @@ def test_merged_sketches_equal_the_sketch_of_all_items(spark):
     assert_rows(parts[0].merge(parts[1]).cells, whole.cells.collect())
 
 
-@pytest.mark.parametrize(("hashes", "width"), [(HASHES, 8), (HASHES[:4], 4), (MixedHashes.draw(5), 4)])
+@pytest.mark.parametrize(
+    ("hashes", "width"), [(HASHES, 8), (HASHES[:4], 4), (MixedHashes.draw(5), 4)]
+)
 def test_sketches_of_another_shape_are_refused(spark, tmp_path, hashes, width):
     items, path = item_frame(spark, TINY), str(tmp_path)
     save_sketches(CountSketch.of_items(items, HASHES, 4), path)
@@ -165,8 +167,9 @@ def assert_heavy_hitters(rows: list[tuple], histograms: dict[int, Counter]) -> N
         freq = histograms[port][item]
         assert length == histograms[port].total()
         assert freq >= length / 400 and abs(estimate - freq) <= length / 400
-    due = {(p, x) for p, h in histograms.items() for x, _ in h.most_common(200) if h[x] >= h.total() / 200}
-    assert due <= {row[:2] for row in rows}
+    for port, freqs in histograms.items():
+        due = {item for item, freq in freqs.most_common(200) if freq >= freqs.total() / 200}
+        assert due <= {row[1] for row in rows if row[0] == port}
 
 
 def test_heavy_hitters(spark, folder, histograms):

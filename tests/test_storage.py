@@ -14,7 +14,9 @@ from tritally.sources.scratch import RollingTable, materialize, scratch_scope, s
 from tritally.sources.store import Store, Table
 from tritally.sources.tables import read_graph, read_table
 
-TOTALS = Table("totals", "key bigint, n bigint", lambda rows: rows.groupBy("key").sum("n").toDF("key", "n"))
+TOTALS = Table(
+    "totals", "key bigint, n bigint", lambda rows: rows.groupBy("key").sum("n").toDF("key", "n")
+)
 
 
 def one_more(spark, key: int):
@@ -58,6 +60,17 @@ def test_compaction_keeps_few_parts_and_deletes_only_its_own(spark, tmp_path, mo
     assert inherited.exists() and len(list((tmp_path / "totals").iterdir())) == 3
 
 
+def test_large_parts_are_not_rewritten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "PARTS_PER_GENERATION", 2)
+    monkeypatch.setattr(store_module, "LARGE_PART_BYTES", 1)
+    store, table = Store(spark, str(tmp_path)), Table("log", TOTALS.schema)
+    with store.transaction():
+        for key in range(2):
+            store.append(table, one_more(spark, key))
+    assert len(list((tmp_path / "log").iterdir())) == 2
+    assert_rows(store.read(table), [(0, 1), (1, 1)])
+
+
 def test_foreign_paths_are_never_deleted(spark, tmp_path):
     OwnFiles(spark).discard(str(tmp_path))
     assert tmp_path.exists()

@@ -106,21 +106,26 @@ def test_shuffled_deliveries_with_crashes(spark, hostile_dir, tmp_path, monkeypa
         job.run(spark.readStream.schema(SCHEMAS[case.table]).parquet(str(inbox)))
         return job
 
+    def fail() -> None:
+        raise RuntimeError("made-up crash")
+
     def crash_before_the_commit(job: StreamJob, batch) -> None:
         absorb(job, batch)
-        raise RuntimeError("made-up crash")
+        fail()
 
     def crash_after_the_commit(job: StreamJob, batch) -> None:
         absorb(job, batch)
-        job.finished = lambda: crash_before_the_commit(None, None)
+        # This is the first call after the commit, before Spark records its own progress.
+        job.finished = fail
 
     absorb = case.job.absorb
     for part, crash in enumerate([None, crash_before_the_commit, crash_after_the_commit]):
         pq.write_table(rows.take(order[part::3]), inbox / f"{part}.parquet")
         if crash:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            with monkeypatch.context() as patch:
                 patch.setattr(case.job, "absorb", crash)
-                resume()
+                with pytest.raises(StreamingQueryException, match="made-up crash"):
+                    resume()
         job = resume()
         assert job.store.version == part + 1 + bool(case.start)
     assert_matches_sql(case.result(job), hostile_dir, getattr(streams_sql, name.upper()))
@@ -224,8 +229,9 @@ def test_only_an_admitted_bad_line_fails_a_strict_report(spark, tmp_path):
 def test_batches_out_of_order_are_refused(spark, tmp_path):
     deliver_texts(tmp_path / "inbox", ["5\n", "4\n"])
     lines = text_lines(spark, tmp_path / "inbox", maxFilesPerTrigger=1)
+    batches = lines.selectExpr("bigint(raw_line) AS batch_id")
     with pytest.raises(StreamingQueryException, match="batch 4 arrived after batch 5"):
-        BatchAdmission(spark, str(tmp_path / "state")).run(lines.selectExpr("bigint(raw_line) batch_id"))
+        BatchAdmission(spark, str(tmp_path / "state")).run(batches)
 
 
 @pytest.mark.parametrize(
@@ -252,3 +258,9 @@ def test_a_job_leaves_the_session_options_as_they_were(spark, hostile_dir):
     before = dict(spark.conf.getAll)
     jobs.running_frequencies(spark, hostile_dir)
     assert dict(spark.conf.getAll) == before
+
+
+def test_state_that_spark_keeps_cannot_move_to_another_stream(spark, tmp_path):
+    lines = spark.sql("SELECT 1L AS batch_id, '12' AS raw_line")
+    with pytest.raises(ValueError, match="a single stream only"):
+        RunningFrequencies(spark, str(tmp_path), LEFT, RIGHT).replay(lines, deliveries=1)

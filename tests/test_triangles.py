@@ -66,8 +66,8 @@ def test_random_graphs_match_brute_force(spark):
     ]
     rows = [(number, *edge) for number, edges in enumerate(graphs) for edge in edges]
     listed = list_triangles(spark.createDataFrame(rows, "g int, src int, dst int"), ["g"])
-    expected = [(n, *found) for n, edges in enumerate(graphs) for found in brute_force.triangles(edges)]
-    assert_rows(listed, expected)
+    expected = enumerate(map(brute_force.triangles, graphs))
+    assert_rows(listed, [(number, *corners) for number, found in expected for corners in found])
 
 
 def test_a_hub_has_no_long_list(spark):
@@ -79,8 +79,9 @@ def test_adjacency_pages_split_hubs_and_lose_nothing(spark, both_plans):
     pages = graph.adjacency_pages(edge_frame(spark, awkward_graph()), page_size=8)
     expected = brute_force.neighbors(awkward_graph())
     entries = pages.withColumn("neighbor", F.explode("neighbors"))
+    assert entries.where("page != pmod(xxhash64(neighbor), pages)").isEmpty()
     assert_rows(
-        entries.where("page = pmod(xxhash64(neighbor), pages)").select("vertex", "pages", "neighbor"),
+        entries.select("vertex", "pages", "neighbor"),
         [(v, math.ceil(len(others) / 8), w) for v, others in expected.items() for w in others],
     )
     assert all(row.neighbors == sorted(row.neighbors)[:24] for row in pages.collect())
@@ -175,6 +176,15 @@ def test_copurchase_counts(spark, small_dir):
     assert_rows(counted, [(8899, 125968, 126448)])
 
 
+def test_a_huge_basket_is_counted_without_listing_it(spark):
+    size = 100_000
+    huge = spark.range(size).selectExpr("0 AS basket", "id AS item")
+    outsider = spark.createDataFrame([(1, -1), (1, 0), (1, 1), (2, -1), (2, 2)])
+    counted = basket_triangles(huge.union(outsider), "basket", "item", 1, HASHES)
+    triangles = math.comb(size, 3) + 3
+    assert_rows(counted, [(math.comb(size, 2) + 3, triangles, triangles)])
+
+
 def test_buckets_are_even_and_their_counts_exact(spark, medium_dir, medium_edges):
     dealt = rows_of(jobs.bucket_edges(spark, medium_dir))
     assert sorted(row[1:] for row in dealt) == sorted(brute_force.simple(medium_edges))

@@ -59,7 +59,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     hashing = argparse.ArgumentParser(add_help=False)
     hashing.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of all random draws")
-    hashing.add_argument("--prime", type=_positive, help="hash by (a*x + b) mod PRIME, not xxhash64")
+    hashing.add_argument("--prime", type=_positive, help="hash by (a*x + b) mod PRIME")
     hashing.add_argument(
         "--coefficients", metavar="PATH", help="take a, b, c and d from a Parquet table, by j"
     )
@@ -89,10 +89,10 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("left", type=int, help="smallest item to keep")
     stream.add_argument("right", type=int, help="largest item to keep")
     stream.add_argument("--threshold", type=_positive, default=DEFAULT_THRESHOLD)
-    stream.add_argument("--state", metavar="PATH", help="folder to save progress in and resume from")
+    stream.add_argument("--state", metavar="PATH", help="folder to save to and resume from")
     source = stream.add_mutually_exclusive_group(required=True)
     source.add_argument("--socket", type=_address, metavar="HOST:PORT", help="a live text socket")
-    source.add_argument("--watch", metavar="PATH", help="a folder in which text files keep arriving")
+    source.add_argument("--watch", metavar="PATH", help="a folder where text files keep arriving")
     source.add_argument("--text", metavar="PATH", help="a folder of text files, read to its end")
     source.add_argument("--archive", metavar="PATH", help="a Parquet table (batch_id, raw_line)")
 

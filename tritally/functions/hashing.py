@@ -23,6 +23,9 @@ LARGE_PRIME = 2**31 - 1
 
 DEFAULT_SEED = 42
 
+# Most runs or sketch rows of one family, which keeps its literal small.
+MAX_MEMBERS = 10_000
+
 
 class Coefficients(NamedTuple):
     """Member ``j`` of a linear family: ``a*x + b`` picks the slot and ``c*x + d`` the sign."""
@@ -49,8 +52,10 @@ class HashFamily(ABC):
     rows: tuple[Coefficients | Seeds, ...]
 
     def __post_init__(self) -> None:
-        if not self.rows or len(set(self.ids)) < len(self.rows):
-            raise ValueError("a hash family needs at least one member, and a distinct j for each")
+        if not 1 <= len(self.rows) <= MAX_MEMBERS:
+            raise ValueError(f"a hash family must have from 1 to {MAX_MEMBERS} members")
+        if len(set(self.ids)) < len(self.rows):
+            raise ValueError("each member of a hash family needs its own j")
 
     def __len__(self) -> int:
         return len(self.rows)
@@ -135,11 +140,10 @@ class LinearHashes(HashFamily):
         cls, table: DataFrame, count: int | None = None, prime: int = TABLE_PRIME
     ) -> LinearHashes:
         """The ``count`` rows of lowest ``j``, or all, of a parameter table ``(j, a, b, c, d)``."""
-        table = table.select(*Coefficients._fields)
         if count is not None:
             require_positive(count=count)
-            table = table.orderBy("j").limit(count)
-        rows = sorted(Coefficients(*row) for row in table.collect())
+        lowest = table.select(*Coefficients._fields).orderBy("j").take(count or MAX_MEMBERS + 1)
+        rows = [Coefficients(*row) for row in lowest]
         if count is not None and len(rows) < count:
             raise ValueError(f"{count} coefficient rows are needed, the table has {len(rows)}")
         return cls(tuple(rows), prime)

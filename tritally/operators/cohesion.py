@@ -20,7 +20,7 @@ from tritally.operators.aggregation import stack
 from tritally.operators.graph import canonical_edges, degrees
 from tritally.operators.joins import Lookup
 from tritally.operators.ranked_graph import RankedGraph
-from tritally.operators.triangles import SIDES, attach_sides, number_sides, side_support
+from tritally.operators.triangles import attach_sides, number_sides, side_support
 from tritally.settings import BAND_ROWS
 from tritally.sources.scratch import RollingTable, materialize
 

@@ -31,21 +31,26 @@ CELL_SCHEMA = "row_id bigint, col_id int, counter bigint, occurrences bigint"
 FOLDABLE_CLASSES = 2**16
 
 
+def _require_width(width: int | str) -> None:
+    if not isinstance(width, str):
+        require_positive(width=width)
+
+
 def sketch_coordinates(
     items: DataFrame, hashes: HashFamily, width: int | str, depth: str | None = None
 ) -> DataFrame:
-    """Repeat each row once per sketch row, with the ``row_id``, ``col_id`` and ``sign`` of its item.
+    """Repeat each row per sketch row, with the ``row_id``, ``col_id`` and ``sign`` of its item.
 
     For sketches of several shapes at once, ``width`` and ``depth`` may name columns.
     """
-    if not isinstance(width, str):
-        require_positive(width=width)
+    _require_width(width)
+    slots = F.col(width) if isinstance(width, str) else width
     member, item = F.col("_member"), F.col("item")
     members = hashes.members() if depth is None else F.slice(hashes.members(), 1, depth)
     return items.withColumn("_member", F.explode(members)).select(
         *items.columns,
         member["j"].alias("row_id"),
-        hashes.slot(member, item, F.col(width) if isinstance(width, str) else width).alias("col_id"),
+        hashes.slot(member, item, slots).alias("col_id"),
         hashes.sign(member, item).alias("sign"),
     )
 
@@ -262,7 +267,6 @@ def approx_f2(
     depth: str | None = None,
 ) -> DataFrame:
     """Sketch a histogram and return ``CountSketch.beside_exact``, reading the histogram once."""
-    if not isinstance(width, str):
-        require_positive(width=width)
+    _require_width(width)
     classes = materialize(class_moments(freqs, hashes, by))
     return sketch_classes(classes, hashes, width, by, depth).beside_exact(classes)

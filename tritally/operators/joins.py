@@ -48,8 +48,8 @@ class HotKeys:
                 .join(F.broadcast(self._pieces), "_token", "left")
                 .select(*rows.columns, F.expr("_all_hot AND _pieces IS NOT NULL AS _all_hot"))
             )
-        hot, others = (flagged.where(test).drop("_all_hot") for test in ("_all_hot", "NOT _all_hot"))
-        return hot, others
+        hot, others = flagged.where("_all_hot"), flagged.where("NOT _all_hot")
+        return hot.drop("_all_hot"), others.drop("_all_hot")
 
     def join(
         self,
@@ -179,7 +179,9 @@ def co_members(rows: DataFrame, member: str, large: Lookup) -> DataFrame:
         .agg(members)
     )
     earlier = tiled.where("tile < tiles - 1").select(
-        group, F.col("members").alias("others"), F.expr("explode(sequence(tile + 1, tiles - 1)) tile")
+        group,
+        F.col("members").alias("others"),
+        F.expr("explode(sequence(tile + 1, tiles - 1)) AS tile"),
     )
     # An explicit partition count keeps adaptive execution from merging these few, potent rows.
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

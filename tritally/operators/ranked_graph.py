@@ -9,6 +9,7 @@ See Suri and Vassilvitskii, "Counting triangles and the curse of the last reduce
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,13 +46,13 @@ class RankedGraph:
         self.by = list(by)
         self._keys = ["vertex", *by]
         pairs = ordered_edges(edges, by)
-        hubs, self._hot = _find_hubs(pairs)
-        if self._hot is not None:
+        self._hubs = _Hubs(pairs)
+        if self._hubs.hot_count > 1:
             # Only an edge between two hot vertices can be repeated too often for one task.
-            between_hubs, others = self._hot.separate(pairs, "src", "dst")
+            between_hubs, others = self._hubs.hot.separate(pairs, "src", "dst")
             pairs = between_hubs.distinct().union(others)
         src_is_lower = "coalesce(src_degree, 0) <= coalesce(dst_degree, 0)"
-        oriented = hubs.attach(pairs, src="src", dst="dst").select(
+        oriented = self._hubs.degrees.attach(pairs, src="src", dst="dst").select(
             *by,
             F.expr(f"if({src_is_lower}, src, dst) AS vertex"),
             F.expr(f"if({src_is_lower}, dst, src) AS neighbor"),
@@ -59,13 +60,17 @@ class RankedGraph:
         )
         # A scan task sees few edges of any one vertex, so partial lists would not pay.
         forward = F.expr("sort_array(collect_set(struct(weight, neighbor))).neighbor AS forward")
-        self.lists = materialize(oriented.repartition(*self._keys).groupBy(*self._keys).agg(forward))
+        by_vertex = oriented.repartition(*self._keys).groupBy(*self._keys)
+        self.lists = materialize(by_vertex.agg(forward))
 
     def with_lists(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join each row's ``vertex`` with its ``forward`` list, splitting the rows of hubs."""
-        if self._hot is None:
-            return rows.join(self.lists.hint("merge"), self._keys, how)
-        return self._hot.join(rows, self.lists, self._keys, how, hot_on=["vertex"])
+        return self._join_lists(rows, how, salted=self._hubs.hot_count > 0)
+
+    def _join_lists(self, rows: DataFrame, how: str, salted: bool) -> DataFrame:
+        if salted:
+            return self._hubs.hot.join(rows, self.lists, self._keys, how, hot_on=["vertex"])
+        return rows.join(self.lists.hint("merge"), self._keys, how)
 
     def edges(self) -> DataFrame:
         """Each edge once: ``(by..., src, dst)`` with ``src < dst``."""
@@ -79,7 +84,8 @@ class RankedGraph:
         """``(by..., low, middle)`` and an expression over the ``HIGHS`` that close triangles."""
         lists = self.lists.withColumnRenamed("vertex", "low")
         probes = tails(lists, "forward", "vertex", "later", *self.by, "low")
-        return self.with_lists(probes).select(
+        # The highest-ranked vertex is never a middle one, so a lone hub receives nothing.
+        return self._join_lists(probes, "inner", salted=self._hubs.hot_count > 1).select(
             *self.by, "low", F.col("vertex").alias("middle"), F.expr(highs)
         )
 
@@ -120,21 +126,27 @@ class RankedGraph:
         )
 
 
-def _find_hubs(pairs: DataFrame) -> tuple[Lookup, HotKeys | None]:
-    """The estimated ``degree`` of each hub, repeats included, and the hubs that need splitting.
+class _Hubs:
+    """The vertices of high degree, where repeated rows count again.
 
-    One huge hub needs no splitting: it ranks highest and so receives no work. It takes two, as
-    does an edge that is repeated very often.
+    Attributes:
+        degrees: the estimated ``degree`` of each ``vertex`` above the cutoff.
+        hot_count: how many of them have more rows than one task should take.
     """
-    spark = pairs.sparkSession
-    estimates = degrees(pairs.sample(RANKING_SHARE, seed=0)).selectExpr(
-        "vertex", f"bigint(degree / {RANKING_SHARE}D) AS degree"
-    )
-    hubs = checkpoint(estimates.where(f"degree > {HUB_CUTOFFS[0]}"))
-    *sizes, hot_count = hubs.selectExpr(
-        *(f"count_if(degree > {limit})" for limit in (*HUB_CUTOFFS, HOT_KEY_ROWS.of(spark)))
-    ).first()
-    choices, limit = list(zip(HUB_CUTOFFS, sizes)), BROADCAST_ROWS.of(spark)
-    cutoff, size = next((choice for choice in choices if choice[1] <= limit), choices[0])
-    hot = HotKeys(hubs, F.xxhash64("vertex"), F.col("degree")) if hot_count > 1 else None
-    return Lookup(hubs.where(f"degree > {cutoff}"), "vertex", size=size), hot
+
+    def __init__(self, pairs: DataFrame):
+        spark = pairs.sparkSession
+        estimates = degrees(pairs.sample(RANKING_SHARE, seed=0)).selectExpr(
+            "vertex", f"bigint(degree / {RANKING_SHARE}D) AS degree"
+        )
+        self._table = checkpoint(estimates.where(f"degree > {HUB_CUTOFFS[0]}"))
+        *sizes, self.hot_count = self._table.selectExpr(
+            *(f"count_if(degree > {limit})" for limit in (*HUB_CUTOFFS, HOT_KEY_ROWS.of(spark)))
+        ).first()
+        choices, limit = list(zip(HUB_CUTOFFS, sizes)), BROADCAST_ROWS.of(spark)
+        cutoff, size = next((choice for choice in choices if choice[1] <= limit), choices[0])
+        self.degrees = Lookup(self._table.where(f"degree > {cutoff}"), "vertex", size=size)
+
+    @cached_property
+    def hot(self) -> HotKeys:
+        return HotKeys(self._table, F.xxhash64("vertex"), F.col("degree"))

@@ -17,7 +17,7 @@ from tritally.operators.frequencies import mask_range, tally
 from tritally.operators.triangles import triangle_count
 from tritally.settings import require_positive
 from tritally.sources.edge_files import is_edge, parse_edge_lines, read_edge_lines
-from tritally.sources.scratch import checkpoint, materialize
+from tritally.sources.scratch import checkpoint, materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -48,14 +48,15 @@ def triangle_estimates_report(
     ``hashes`` the colorings are drawn from ``seed``.
     """
     hashes = _colorings(colors, runs, hashes, seed)
-    files = _EdgeFiles(spark, path, skip_bad_lines)
     by_color = partial(approx_triangles_by_color, colors=colors, hashes=hashes)
     by_bucket = partial(approx_triangles_by_bucket, buckets=colors, seed=seed)
-    return files.report(
-        {"colors": colors, "runs": runs},
-        color_estimate=files.measure(by_color, "vertex coloring", runs),
-        bucket_estimate=files.measure(by_bucket, "edge buckets"),
-    )
+    with scratch_scope(spark):
+        files = _EdgeFiles(spark, path, skip_bad_lines)
+        return files.report(
+            {"colors": colors, "runs": runs},
+            color_estimate=files.measure(by_color, "vertex coloring", runs),
+            bucket_estimate=files.measure(by_bucket, "edge buckets"),
+        )
 
 
 def triangle_count_report(
@@ -78,12 +79,13 @@ def triangle_count_report(
     if exact_flag not in (0, 1):
         raise ValueError(f"exact_flag must be 0 or 1, got {exact_flag!r}")
     hashes = _colorings(colors, runs, hashes, seed)
-    files = _EdgeFiles(spark, path, skip_bad_lines)
-    if exact_flag:
-        method, counts = "exact", files.measure(triangle_count, "exact count")
-    else:
-        by_color = partial(approx_triangles_by_color, colors=colors, hashes=hashes)
-        method, counts = "approx", files.measure(by_color, "vertex coloring", runs)
+    with scratch_scope(spark):
+        files = _EdgeFiles(spark, path, skip_bad_lines)
+        if exact_flag:
+            method, counts = "exact", files.measure(triangle_count, "exact count")
+        else:
+            by_color = partial(approx_triangles_by_color, colors=colors, hashes=hashes)
+            method, counts = "approx", files.measure(by_color, "vertex coloring", runs)
     return files.report({"colors": colors, "runs": runs, "method": method}, triangles=counts)
 
 
@@ -108,7 +110,7 @@ def _colorings(colors: int, runs: int, hashes: HashFamily | None, seed: int) ->
 
 
 class _EdgeFiles:
-    """Edge files, parsed once for all the measures of a report."""
+    """Edge files, parsed once for all measures. A report depends on small checkpoints only."""
 
     def __init__(self, spark: SparkSession, path: str, skip_bad_lines: bool):
         # A skipped line stays as a row with a null end, to be counted.

@@ -62,8 +62,9 @@ def sketch_accuracy_grid(items: DataFrame, settings: DataFrame, hashes: HashFami
     Returns ``(setting_id, items_in_range, f2_normalized, f2_estimate, f2_estimate_normalized)``.
     """
     settings = usable_settings(settings, _shape_rules(hashes))
+    (deepest,) = settings.agg(F.max("sketch_depth")).first()
     freqs = _histogram_per_setting(items, settings)
-    found = approx_f2(freqs, hashes, "sketch_width", SHAPE, "sketch_depth").select(
+    found = approx_f2(freqs, hashes[:deepest], "sketch_width", SHAPE, "sketch_depth").select(
         "setting_id", "items_in_range", "f2_normalized", "f2_estimate", "f2_estimate_normalized"
     )
     grid = side_by_side([settings.select("setting_id"), found], ["setting_id"])
@@ -71,10 +72,14 @@ def sketch_accuracy_grid(items: DataFrame, settings: DataFrame, hashes: HashFami
 
 
 def top_k_sketch_error(items: DataFrame, settings: DataFrame, hashes: HashFamily) -> DataFrame:
-    """Each setting's ``top_k`` items: ``(setting_id, item, freq, freq_estimate, relative_error)``."""
+    """The ``top_k`` most frequent items of every usable setting, and its sketch's error on them.
+
+    Returns ``(setting_id, item, freq, freq_estimate, relative_error)``.
+    """
     rules = _shape_rules(hashes) | {"top_k must be positive": F.col("top_k") >= 1}
     settings = usable_settings(settings, rules)
-    (longest,) = settings.agg(F.max("top_k")).first()
+    longest, deepest = settings.agg(F.max("top_k"), F.max("sketch_depth")).first()
+    hashes = hashes[:deepest]
     freqs = materialize(
         _histogram_per_setting(items, settings)
         .where("item IS NOT NULL")

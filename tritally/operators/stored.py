@@ -13,7 +13,7 @@ from tritally.operators.graph import canonical_edges, edge_ends, ordered_edges
 from tritally.operators.joins import Lookup
 from tritally.operators.ranked_graph import RankedGraph
 from tritally.operators.triangles import attach_sides, triangles_around
-from tritally.sources.scratch import checkpoint, materialize
+from tritally.sources.scratch import checkpoint, materialize, scratch_scope
 from tritally.sources.store import Store, Table
 
 
@@ -37,7 +37,7 @@ class EdgeTable:
     def merge(self, arrivals: DataFrame) -> None:
         """Upsert whole deliveries ``(batch_id, src, dst)``; those applied before are skipped."""
         offered = checkpoint(arrivals.select("batch_id").distinct())
-        due = Lookup(offered.subtract(self._store.read(self.APPLIED)), "batch_id")
+        due = Lookup(offered.join(self._store.read(self.APPLIED), "batch_id", "anti"), "batch_id")
         if due.size:
             rows = ordered_edges(due.join(arrivals, "left_semi"), ["batch_id"])
             with self._store.transaction():
@@ -74,16 +74,24 @@ class VertexTriangleTable:
         """Count the starting graph, unless the table exists already."""
         if self._store.version:
             return
-        graph = RankedGraph(edges)
-        counts = graph.vertex_triangles().selectExpr(
-            "vertex", "triangles AS triangles_before", "triangles AS triangles_after"
-        )
-        with self._store.transaction():
+        with scratch_scope(self._store.spark), self._store.transaction():
+            graph = RankedGraph(edges)
+            counts = graph.vertex_triangles().selectExpr(
+                "vertex", "triangles AS triangles_before", "triangles AS triangles_after"
+            )
             self._store.append(self.EDGES, graph.edges())
             self._store.replace(self.COUNTS, counts)
 
     def add(self, arrivals: DataFrame) -> None:
         """Add edges. Those that the graph has already change nothing."""
+        with scratch_scope(self._store.spark):
+            self._add(arrivals)
+
+    def read(self) -> DataFrame:
+        """``(vertex, triangles_before, triangles_after)``."""
+        return self._store.read(self.COUNTS)
+
+    def _add(self, arrivals: DataFrame) -> None:
         known = self._store.read(self.EDGES)
         offered = Lookup(materialize(canonical_edges(arrivals)), "src", "dst")
         fresh = materialize(offered.absent_from(known))
@@ -104,10 +112,6 @@ class VertexTriangleTable:
             self._store.replace(self.COUNTS, counts)
             self._store.append(self.EDGES, fresh)
 
-    def read(self) -> DataFrame:
-        """``(vertex, triangles_before, triangles_after)``."""
-        return self._store.read(self.COUNTS)
-
 
 def save_sketches(sketch: CountSketch, path: str, replace_by: Sequence[str] = ()) -> None:
     """Save sketches with their width and coefficients; a folder that has others refuses them.

@@ -29,7 +29,10 @@ def _per_lane(items: DataFrame, by: Sequence[str], *aggregates: Column) -> DataF
 
 
 def approx_distinct_items(items: DataFrame, day: str, by: Sequence[str] = ()) -> DataFrame:
-    """Distinct items per date and up to it: ``(by..., day, distinct_on_date, distinct_to_date)``."""
+    """Distinct items on and up to each date: ``(by..., day, distinct_on_date, distinct_to_date)``.
+
+    The window that merges the days holds one summary per date.
+    """
     summary = F.hll_sketch_agg("item", DISTINCT_LOG_REGISTERS).alias("summary")
     daily = (
         _per_lane(items, [*by, day], summary)

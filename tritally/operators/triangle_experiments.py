@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tritally.functions.hashing import DEFAULT_SEED, TABLE_PRIME, HashFamily
 from tritally.functions.numeric import total
-from tritally.operators.aggregation import side_by_side, stack, top_rows
+from tritally.operators.aggregation import stack, top_rows
 from tritally.operators.bucketing import single_bucket_totals
 from tritally.operators.coloring import single_color_totals, triangle_trials
 from tritally.operators.graph import arcs, canonical_edges
@@ -41,7 +41,7 @@ def color_choices(settings: DataFrame) -> list[int]:
 
 
 def _each(choices: Sequence[int], name: str) -> Column:
-    return F.explode(F.expr(f"array({', '.join(map(str, choices))})").cast("array<int>")).alias(name)
+    return F.expr(f"explode(cast(array({', '.join(map(str, choices))}) AS array<int>)) AS {name}")
 
 
 def triangle_accuracy_grid(edges: DataFrame, settings: DataFrame, hashes: HashFamily) -> DataFrame:

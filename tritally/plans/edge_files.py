@@ -1,19 +1,25 @@
 """Jobs on edge text files, whose lines the table ``edge_lines`` archives."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tritally.functions.hashing import DEFAULT_SEED, MixedHashes
 from tritally.operators import coloring, reports
 from tritally.plans.defaults import COLORS, RUNS
 from tritally.sources import edge_files
-from tritally.sources.scratch import materialize, scratch_path
+from tritally.sources.scratch import materialize, scratch_path, scratch_scope
 from tritally.sources.tables import read_hashes, read_table
 
 
-def _restore_files(spark: SparkSession, data_dir: str) -> str:
-    path = scratch_path(spark, "edge-files")
-    edge_files.write_edge_lines(read_table(spark, data_dir, "edge_lines"), path)
-    return path
+@contextmanager
+def _restored_files(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """The archived lines as text files, for the length of the block."""
+    with scratch_scope(spark):
+        path = scratch_path(spark, "edge-files")
+        edge_files.write_edge_lines(read_table(spark, data_dir, "edge_lines"), path)
+        yield path
 
 
 def triangle_estimates_report(
@@ -21,9 +27,10 @@ def triangle_estimates_report(
 ) -> DataFrame:
     """Compare the coloring and the bucket estimate of each file's triangles."""
     hashes = read_hashes(spark, data_dir, runs)
-    return reports.triangle_estimates_report(
-        spark, _restore_files(spark, data_dir), colors, runs, hashes=hashes, skip_bad_lines=True
-    )
+    with _restored_files(spark, data_dir) as path:
+        return reports.triangle_estimates_report(
+            spark, path, colors, runs, hashes=hashes, skip_bad_lines=True
+        )
 
 
 def triangle_count_report_approx(
@@ -31,24 +38,27 @@ def triangle_count_report_approx(
 ) -> DataFrame:
     """Estimate each file's triangles as the median of several colorings."""
     hashes = read_hashes(spark, data_dir, runs)
-    return reports.triangle_count_report(
-        spark, _restore_files(spark, data_dir), colors, runs, 0, hashes=hashes, skip_bad_lines=True
-    )
+    with _restored_files(spark, data_dir) as path:
+        return reports.triangle_count_report(
+            spark, path, colors, runs, exact_flag=0, hashes=hashes, skip_bad_lines=True
+        )
 
 
 def triangle_count_report_exact(
     spark: SparkSession, data_dir: str, *, colors: int = COLORS, runs: int = 3
 ) -> DataFrame:
     """Count each file's triangles exactly."""
-    return reports.triangle_count_report(
-        spark, _restore_files(spark, data_dir), colors, runs, 1, skip_bad_lines=True
-    )
+    with _restored_files(spark, data_dir) as path:
+        return reports.triangle_count_report(
+            spark, path, colors, runs, exact_flag=1, skip_bad_lines=True
+        )
 
 
 def edge_file_load(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Load the files into a typed edge table for later jobs, and quarantine their bad lines."""
     archive = edge_files.EdgeArchive(spark, output or scratch_path(spark, "edge-archive"))
-    archive.load(_restore_files(spark, data_dir), skip_bad_lines=True)
+    with _restored_files(spark, data_dir) as path:
+        archive.load(path, skip_bad_lines=True)
     return archive.edges()
 
 

@@ -12,7 +12,7 @@ from tritally.sources.files import Location
 from tritally.sources.scratch import checkpoint
 from tritally.sources.store import Store, Table
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_edge_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -19,6 +19,10 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files under this path."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The names of the files and folders that this path matches as a glob pattern."""
         return [status.getPath().getName() for status in self._system.globStatus(self._path) or []]

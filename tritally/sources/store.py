@@ -23,6 +23,9 @@ from tritally.sources.files import Location, OwnFiles
 # table holds a logarithmic number of parts however long a stream runs.
 PARTS_PER_GENERATION = 16
 
+# A part of this size is rewritten only if merging can shrink it.
+LARGE_PART_BYTES = 2**30
+
 # Superseded parts stay for this many commits, for readers that are still using them.
 RETAINED_VERSIONS = 16
 
@@ -150,12 +153,14 @@ class Store:
         return table.merge(rows) if table.merge and len(parts) > 1 else rows
 
     def _swap(
-        self, table: Table, old: list[dict], rows: DataFrame, generation: int = 0
+        self, table: Table, old: list[dict], rows: DataFrame, generation: int | None = 0
     ) -> DataFrame:
         if self._superseded is None:
             raise RuntimeError("a store can be written only inside transaction()")
         folder = self._files.new_folder(f"{self.path}/{table.name}", "part")
         rows.to(self._scan(table, []).schema).write.parquet(folder)
+        if table.merge is None and Location(self.spark, folder).size() >= LARGE_PART_BYTES:
+            generation = None
         part = {"folder": folder.removeprefix(f"{self.path}/"), "generation": generation}
         kept = [other for other in self._parts(table) if other not in old]
         self._state["tables"][table.name] = [*kept, part]

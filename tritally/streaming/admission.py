@@ -110,7 +110,7 @@ class StreamFrequencyReport(BatchAdmission):
         self.skip_bad_lines = skip_bad_lines
 
     def absorb(self, batch: DataFrame) -> None:
-        items = self._numbered(batch).select("batch_id", parse_item(F.col("raw_line")).alias("item"))
+        items = self._numbered(batch).withColumn("item", parse_item(F.col("raw_line")))
         flagged = items.withColumn("bad", F.col("item").isNull())
         counts = materialize(tally(mask_range(flagged, self.left, self.right), ["batch_id", "bad"]))
         last = self._admit(counts.groupBy("batch_id").sum("freq"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tritally.functions.calendar import HOUR, period_start
+from tritally.functions.calendar import HOUR
 from tritally.functions.numeric import normalized, total, wide_product
 from tritally.functions.parsing import parse_item
 from tritally.operators.aggregation import running_totals, stack
@@ -136,8 +136,11 @@ class RunningMoments(StreamJob):
         history = kept.selectExpr("item", "batch_id", "0L AS before", "freq AS after")
         if self.store.version:
             related = Lookup(materialize(kept.select("item").distinct()), "item").join(earlier)
+            # The steps before the micro-batch's first batch stay, so one total per item will do.
+            (first,) = counts.agg(F.min("batch_id")).first()
+            revised = F.when(F.col("batch_id") >= first, F.col("batch_id"))
             history = (
-                history.union(related.select("item", "batch_id", "freq", "freq"))
+                history.union(related.select("item", revised, "freq", "freq"))
                 .groupBy("item", "batch_id")
                 .agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
             )
@@ -151,14 +154,14 @@ class RunningMoments(StreamJob):
     def _revisions(history: DataFrame) -> DataFrame:
         """How the steps change, from each item's count per batch before and after the new rows."""
         # An item has one row per batch here, however many lines it fills.
-        so_far = Window.partitionBy("item").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
+        so_far = Window.partitionBy("item").orderBy("batch_id")
         firsts, squares = [], []
         for name in ("before", "after"):
             count, running = F.col(name), F.col(f"{name}_so_far")
             history = history.withColumn(f"{name}_so_far", F.sum(count).over(so_far))
             firsts.append(((count > 0) & (count == running)).cast("int"))
             squares.append(wide_product(count, 2 * running - count))
-        return history.select(
+        return history.where("batch_id IS NOT NULL").select(
             "batch_id",
             F.expr("after - before AS items_in_range"),
             (firsts[1] - firsts[0]).alias("distinct_items"),
@@ -189,9 +192,8 @@ class HourlyMoments(StreamJob):
         "late",
         "record_id bigint, port bigint, item bigint, sent_at timestamp, received_at timestamp",
     )
-    COUNTS = Table(
-        "counts", "port bigint, hour_start timestamp, item bigint, freq bigint", _summed_counts
-    )
+    # Hours are numbered from the epoch here, so that Parquet statistics can skip old ones.
+    COUNTS = Table("counts", "port bigint, hour bigint, item bigint, freq bigint", _summed_counts)
     HOURS = Table(
         "hours",
         "port bigint, hour_start timestamp, item_count bigint, distinct_items bigint,"
@@ -207,20 +209,24 @@ class HourlyMoments(StreamJob):
         return stream.where("item IS NOT NULL AND sent_at IS NOT NULL")
 
     def absorb(self, batch: DataFrame) -> None:
-        resumed = self.store.has(self.SEEN)
-        records = first_sightings(batch, "record_id", self.store.read(self.SEEN) if resumed else None)
+        seen = self.store.read(self.SEEN) if self.store.version else None
+        records = first_sightings(batch, "record_id", seen)
         delay = F.unix_micros("received_at") - F.unix_micros("sent_at")
         too_late = delay > self.max_delay_seconds * 10**6
         self.store.append(self.SEEN, records)
         self.store.append(self.LATE, records.where(too_late))
 
-        keys = ["port", "hour_start"]
-        timely = records.where(~too_late).withColumn("hour_start", period_start(F.col("sent_at"), HOUR))
-        freqs = self.store.append(self.COUNTS, tally(timely, keys))
-        if resumed:
-            touched = Lookup(checkpoint(freqs.select(*keys).distinct()), *keys)
-            freqs = _summed_counts(touched.join(self.store.read_unmerged(self.COUNTS), "left_semi"))
-        hours = frequency_moments(freqs, keys).withColumnRenamed("items_in_range", "item_count")
+        keys = ["port", "hour"]
+        hourly = records.withColumn("hour", F.floor(F.unix_seconds("sent_at") / HOUR))
+        freqs = self.store.append(self.COUNTS, tally(hourly.where(~too_late), keys))
+        if self.store.version:
+            touched = checkpoint(freqs.select(*keys).distinct())
+            size, earliest = touched.agg(F.count("*"), F.min("hour")).first()
+            recent = self.store.read_unmerged(self.COUNTS).where(F.col("hour") >= earliest)
+            freqs = _summed_counts(Lookup(touched, *keys, size=size).join(recent, "left_semi"))
+        hours = frequency_moments(freqs, keys).selectExpr(
+            "*", f"timestamp_seconds(hour * {HOUR}) AS hour_start", "items_in_range AS item_count"
+        )
         self.store.append(self.HOURS, hours)
 
     def hours(self) -> DataFrame:

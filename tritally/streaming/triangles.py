@@ -18,7 +18,7 @@ from tritally.operators.joins import Lookup
 from tritally.operators.ranked_graph import RankedGraph
 from tritally.operators.triangles import attach_sides, triangles_around
 from tritally.settings import require_positive
-from tritally.sources.scratch import materialize
+from tritally.sources.scratch import materialize, scratch_scope
 from tritally.sources.store import Table
 from tritally.streaming.job import StreamJob
 
@@ -44,22 +44,24 @@ class _GrowingGraph(StreamJob):
     INITIAL = Table("initial", "src bigint, dst bigint")
     ARRIVED = Table("arrived", "src bigint, dst bigint, since bigint", _earliest)
     # The step without a batch_id is the initial graph.
-    STEPS = Table("steps", "run bigint, batch_id bigint, edges bigint, triangles bigint", _sum_steps)
+    STEPS = Table(
+        "steps", "run bigint, batch_id bigint, edges bigint, triangles bigint", _sum_steps
+    )
     PUBLISHED: Table
 
     def start(self, edges: DataFrame) -> None:
         """Count the graph that precedes the stream, unless the job has begun already."""
         if self.store.version:
             return
-        graph = RankedGraph(self._remembered(edges))
-        counts = [
-            self._in_every_run(graph.lists.selectExpr("size(forward) AS edges")),
-            self._in_their_runs(graph.triangles()).selectExpr("run", "1 AS triangles"),
-        ]
-        opening = _sum_steps(stack(counts).withColumn("batch_id", F.lit(None).cast("bigint")))
-        with self.store.transaction():
+        with scratch_scope(self.spark), self.store.transaction():
+            graph = RankedGraph(self._remembered(edges))
+            counts = [
+                self._in_every_run(graph.lists.selectExpr("size(forward) AS edges")),
+                self._in_their_runs(graph.triangles()).selectExpr("run", "1 AS triangles"),
+            ]
+            opening = stack(counts).withColumn("batch_id", F.lit(None).cast("bigint"))
             self.store.append(self.INITIAL, graph.edges())
-            self.store.append(self.STEPS, opening)
+            self.store.append(self.STEPS, _sum_steps(opening))
 
     def absorb(self, batch: DataFrame) -> None:
         steps = [self._in_every_run(batch.selectExpr("batch_id", "0 AS edges", "0 AS triangles"))]
