@@ -88,6 +88,13 @@ def test_suggestions_miss_no_pair_that_shares_only_hubs(spark, min_common):
     assert_rows(neighbors.closing_suggestions(edge_frame(spark, edges), min_common), expected)
 
 
+def test_suggestions_do_not_pair_the_followers_of_nine_hubs(spark):
+    # 5 billion pairs of followers fall one short; only the 36 pairs of hubs qualify.
+    follows = spark.range(100_000).selectExpr("id AS src", "explode(sequence(-9L, -1L)) AS dst")
+    expected = [(*hubs, 100_000) for hubs in combinations(range(-9, 0), 2)]
+    assert_rows(neighbors.closing_suggestions(follows, 10), expected)
+
+
 @pytest.mark.parametrize("tables", ["medium_dir", "hostile_dir"])
 def test_sampled_clustering_is_close_and_repeatable(spark, request, tables):
     folder = request.getfixturevalue(tables)

@@ -8,9 +8,11 @@ value that it refuses, so a pattern decides first and the cast sees well-formed
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = r"[ \t]*+[+-]?+[0-9]++[ \t]*+"
+_ANY_INTEGER = r"[ \t]*+[+-]?+[0-9]++[ \t]*+"
+_INTEGER = r"[ \t]*+[+-]?+(?>0*[0-9]{1,19})[ \t]*+"
 _ITEM_LINE = rf"\A{_INTEGER}\z"
 _EDGE_LINE = rf"\A{_INTEGER},{_INTEGER}(?:,|\z)"
+_TWO_INTEGERS = rf"\A{_ANY_INTEGER},{_ANY_INTEGER}(?:,|\z)"
 _BLANK_LINE = r"\A[ \t]*+\z"
 
 
@@ -22,8 +24,7 @@ def parse_item(line: Column) -> Column:
 def parse_edge(line: Column) -> Column:
     """A struct ``(src, dst)`` of the first two comma-separated fields; others are ignored.
 
-    The struct is null unless both fields are written as integers, and a field is null if its
-    value is beyond 64 bits.
+    For a line that is not an edge, the struct or one of its fields is null.
     """
     first = F.substring_index(line, ",", 1)
     second = F.substring_index(F.substring_index(line, ",", 2), ",", -1)
@@ -36,7 +37,7 @@ def edge_fault(line: Column) -> Column:
     return (
         F.when(line.isNull() | line.rlike(_BLANK_LINE), "blank")
         .when(~line.contains(","), "one_field")
-        .when(~line.rlike(_EDGE_LINE), "not_integer")
+        .when(~line.rlike(_TWO_INTEGERS), "not_integer")
         .otherwise("overflow")
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tritally.functions.numeric import total
+from tritally.functions.numeric import square, total
 from tritally.operators.aggregation import stack
 from tritally.operators.graph import canonical_edges, degrees, ordered_edges
 from tritally.operators.joins import Lookup, co_members, large_groups, tails
@@ -12,8 +12,8 @@ from tritally.operators.triangles import attach_sides, triangles_around
 from tritally.settings import require_positive
 from tritally.sources.scratch import materialize
 
-# A suggested pair must have been seen at this many neighbors before its full lists are compared.
-SIGHTINGS_PER_CANDIDATE = 4
+# A pair must have met at up to this many neighbors before its full lists are compared.
+MAX_SIGHTINGS = 4
 
 
 class PairNeighborhoods:
@@ -83,8 +83,6 @@ def closing_suggestions(edges: DataFrame, min_common: int) -> DataFrame:
     See Bayardo, Ma and Srikant, "Scaling up all pairs similarity search" (2007).
     """
     require_positive(min_common=min_common)
-    sightings = min(min_common, SIGHTINGS_PER_CANDIDATE)
-    left_out = min_common - sightings
     graph = RankedGraph(edges)
     eligible = degrees(graph.edges()).where(f"degree >= {min_common}").select("vertex")
     eligible = Lookup(materialize(eligible), "vertex")
@@ -98,9 +96,7 @@ def closing_suggestions(edges: DataFrame, min_common: int) -> DataFrame:
         .selectExpr("one", "explode(forward) AS other")
         .selectExpr("least(one, other) AS src", "greatest(one, other) AS dst", "1 AS lower")
     )
-    prefixes = lists.selectExpr(
-        "one", f"explode(slice(higher, 1, greatest(size(higher) - {left_out}, 0))) AS center"
-    )
+    prefixes, sightings = _prefixes(lists, min_common)
     candidates = (
         stack([counted, co_members(prefixes, "one", large_groups(prefixes, "center"))])
         .groupBy("src", "dst")
@@ -119,3 +115,26 @@ def closing_suggestions(edges: DataFrame, min_common: int) -> DataFrame:
         )
         .where(f"common_neighbors >= {min_common}")
     )
+
+
+def _prefixes(lists: DataFrame, min_common: int) -> tuple[DataFrame, int]:
+    """The list entries ``(one, center)`` that nominate pairs, and how often a pair must meet.
+
+    Each further entry that is kept raises that number by one, which spares comparisons, but may
+    let a hub back in. So entries are kept only while the pairs that they add, counted beforehand,
+    stay within the work that is done anyway.
+    """
+    entries = lists.selectExpr(
+        "one", "size(higher) AS work", "posexplode(reverse(higher)) AS (above, center)"
+    )
+    choices = range(1, min(min_common, MAX_SIGHTINGS) + 1)
+    kept = {sightings: F.col("above") >= min_common - sightings for sightings in choices}
+    sizes = (F.count_if(keep).alias(f"kept_{sightings}") for sightings, keep in kept.items())
+    work, *pairs = (
+        entries.groupBy("center")
+        .agg(F.sum("work").alias("work"), *sizes)
+        .agg(total("work"), *(total(square(F.col(f"kept_{sightings}"))) for sightings in choices))
+        .first()
+    )
+    sightings = max(choice for choice, cost in zip(choices, pairs) if cost <= pairs[0] + work)
+    return entries.where(kept[sightings]).select("one", "center"), sightings
