@@ -16,7 +16,13 @@ from tritally.functions.calendar import HOUR
 from tritally.plans import streams as jobs
 from tritally.plans import streams_sql
 from tritally.plans.defaults import LEFT, RIGHT
-from tritally.sources.streams import read_item_stream, socket_lines, text_lines
+from tritally.sources.streams import (
+    as_stream,
+    read_item_stream,
+    socket_lines,
+    stream_table,
+    text_lines,
+)
 from tritally.sources.tables import SCHEMAS, read_graph, read_hashes, read_items, table_path
 from tritally.streaming.admission import BatchAdmission, StreamFrequencyReport
 from tritally.streaming.frequencies import (
@@ -116,7 +122,7 @@ def test_shuffled_deliveries_with_crashes(spark, hostile_dir, tmp_path, monkeypa
     def crash_after_the_commit(job: StreamJob, batch) -> None:
         absorb(job, batch)
         # This is the first call after the commit, before Spark records its own progress.
-        job.finished = fail
+        job.rows_wanted = fail
 
     absorb = case.job.absorb
     for part, crash in enumerate([None, crash_before_the_commit, crash_after_the_commit]):
@@ -167,11 +173,16 @@ def test_an_interrupted_replay_resumes(spark, small_dir, tmp_path, monkeypatch,
         assert_matches_sql(resumed, small_dir, getattr(streams_sql, name.upper()))
 
 
-def test_a_report_stops_inside_a_delivery(spark, small_dir):
+def test_a_report_stops_at_its_threshold(spark, small_dir, tmp_path):
     statement = streams_sql.STREAM_FREQUENCY_REPORT.replace("< 10000000)", "< 700)")
-    report = jobs.stream_frequency_report(spark, small_dir, threshold=700)
-    assert_matches_sql(report, small_dir, statement)
-    assert 700 <= report.first().items_seen < 1000
+    replayed = jobs.stream_frequency_report(spark, small_dir, threshold=700)
+    assert_matches_sql(replayed, small_dir, statement)
+    assert 700 <= replayed.first().items_seen < 1000
+
+    hashes = read_hashes(spark, small_dir, 5)
+    all_at_once = StreamFrequencyReport(spark, str(tmp_path), hashes, 1024, LEFT, RIGHT, 700, True)
+    all_at_once.run(stream_table(spark, small_dir, "stream_lines"))
+    assert_matches_sql(all_at_once.report(), small_dir, statement)
 
 
 @pytest.mark.parametrize(("threshold", "admitted"), [(4, 1), (5, 2), (100, 3)])
@@ -198,6 +209,13 @@ def test_a_live_stream_waits_for_input_and_stops_at_the_threshold(spark, tmp_pat
     assert not spark.streams.active
 
 
+def test_a_live_stream_that_falls_silent_ends_below_the_threshold(spark, tmp_path):
+    deliver_texts(tmp_path / "inbox", TINY_BATCHES)
+    job = BatchAdmission(spark, str(tmp_path / "state"))
+    job.run(text_lines(spark, tmp_path / "inbox"), live=True, idle_seconds=4)
+    assert_rows(job.batches(), [(0, 12, 12)])
+
+
 def test_the_socket_report_reads_its_source_live(spark, small_dir, tmp_path, monkeypatch):
     # Text files stand in for the server, so that the test opens no port.
     lines = socket_lines(spark, "localhost", 9)
@@ -216,7 +234,7 @@ def test_the_socket_report_reads_its_source_live(spark, small_dir, tmp_path, mon
 def test_only_an_admitted_bad_line_fails_a_strict_report(spark, tmp_path):
     lines = spark.createDataFrame([(1, "3"), (1, "4"), (2, "x")], "batch_id long, raw_line string")
     early = StreamFrequencyReport(spark, str(tmp_path / "early"), HASHES, 4, 1, 5, threshold=2)
-    early.replay(lines, deliveries=1)
+    early.run(as_stream(lines))
     assert rows_of(early.report())[0][:4] == (2, 2, 2, 4)
     late = StreamFrequencyReport(spark, str(tmp_path / "late"), HASHES, 4, 1, 5, threshold=3)
     with pytest.raises(StreamingQueryException, match="batch 2 has 1 bad item line"):

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from tritally.functions.hashing import (
 )
 from tritally.operators import reports
 from tritally.plans.catalog import JOBS
+from tritally.plans.defaults import DELIVERIES
 from tritally.session import build_session
 from tritally.sources.edge_files import EdgeArchive
 from tritally.sources.scratch import scratch_path, scratch_scope
@@ -90,6 +92,9 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("right", type=int, help="largest item to keep")
     stream.add_argument("--threshold", type=_positive, default=DEFAULT_THRESHOLD)
     stream.add_argument("--state", metavar="PATH", help="folder to save to and resume from")
+    stream.add_argument(
+        "--idle-seconds", type=_positive, default=math.inf, help="end a live stream that is silent"
+    )
     source = stream.add_mutually_exclusive_group(required=True)
     source.add_argument("--socket", type=_address, metavar="HOST:PORT", help="a live text socket")
     source.add_argument("--watch", metavar="PATH", help="a folder where text files keep arriving")
@@ -151,12 +156,12 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         args.skip_bad_lines,
     )
     if args.socket:
-        job.run_socket(*args.socket)
+        job.run_socket(*args.socket, args.idle_seconds)
     elif args.archive:
         lines = spark.read.schema("batch_id bigint, raw_line string").parquet(args.archive)
-        job.replay(lines, deliveries=8)
+        job.replay(lines, DELIVERIES)
     else:
-        job.run(text_lines(spark, args.watch or args.text), live=bool(args.watch))
+        job.run(text_lines(spark, args.watch or args.text), bool(args.watch), args.idle_seconds)
     return job.report()
 
 

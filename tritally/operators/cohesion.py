@@ -20,7 +20,7 @@ from tritally.operators.aggregation import stack
 from tritally.operators.graph import canonical_edges, degrees
 from tritally.operators.joins import Lookup
 from tritally.operators.ranked_graph import RankedGraph
-from tritally.operators.triangles import attach_sides, number_sides, side_support
+from tritally.operators.triangles import CORNERS, attach_sides, number_sides, side_support
 from tritally.settings import BAND_ROWS
 from tritally.sources.scratch import RollingTable, materialize
 
@@ -50,27 +50,35 @@ def truss_numbers(edges: DataFrame) -> DataFrame:
 def k_truss(edges: DataFrame, k: int) -> DataFrame:
     """The largest edge set whose edges all lie in ``k - 2`` of its triangles.
 
-    Returns ``(src, dst, support)``. Triangles are listed once. Each step shuffles only the sides
-    of triangles that have lost an edge, and there are fewer than ``k`` of those per lost edge.
+    Returns ``(src, dst, support)``. Triangles are listed once. While few edges have been removed,
+    a step looks them up in a scan and shuffles only the triangles that they break. Once they are
+    many, the tables are rewritten without them and the list starts afresh.
     """
     if k < 3:
         raise ValueError(f"k must be at least 3, got {k}")
-    triangles = materialize(RankedGraph(edges).triangles())
-    initial = materialize(side_support(triangles))
+    removals, supports, survivors = (RollingTable(edges.sparkSession) for _ in range(3))
+    triangles = survivors.advance(RankedGraph(edges).triangles())
+    stored = current = supports.advance(side_support(triangles))
     is_weak = F.col("support") < k - 2
-    removals = RollingTable(edges.sparkSession)
-    remaining, removed_count = initial, 0
+    is_broken = F.expr("coalesce(side1_gone, side2_gone, side3_gone, false)")
+    removed_before = 0
     while True:
-        weak = remaining.where(is_weak).selectExpr("src", "dst", "true AS gone")
+        weak = current.where(is_weak).selectExpr("src", "dst", "true AS gone")
         removed = Lookup(removals.advance(weak), "src", "dst")
-        broken = attach_sides(triangles, removed).where("side1_gone OR side2_gone OR side3_gone")
-        losses = side_support(broken).withColumnRenamed("support", "lost")
-        remaining = initial.join(losses, ["src", "dst"], "left").selectExpr(
+        flagged = attach_sides(triangles, removed)
+        # An edge is removed with at most k - 3 triangles left, each of which has three sides.
+        lost = side_support(flagged.where(is_broken)).withColumnRenamed("support", "lost")
+        losses = Lookup(lost, "src", "dst", size=3 * (k - 3) * removed.size)
+        current = losses.join(stored, "left").selectExpr(
             "src", "dst", "support - coalesce(lost, 0) AS support"
         )
-        if removed.size == removed_count:
-            return remaining.where(~is_weak)
-        removed_count = removed.size
+        if removed.size == removed_before:
+            return current.where(~is_weak)
+        removed_before = removed.size
+        if not losses.is_broadcast:
+            stored = current = supports.advance(current.where("support > 0"))
+            triangles = survivors.advance(flagged.where(~is_broken).select(*CORNERS))
+            removed_before = 0
 
 
 def _peeling_numbers(cells: DataFrame, start: DataFrame) -> DataFrame:

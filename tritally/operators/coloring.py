@@ -176,17 +176,18 @@ def under_colorings(
     colors. The added columns ``colors`` and ``position``, counted from 0, name the coloring.
     """
     most_runs = max(runs_by_colors.values())
-    palettes = [
-        [colors for colors, runs in runs_by_colors.items() if position < runs]
+    palettes = (
+        ", ".join(str(colors) for colors, runs in runs_by_colors.items() if position < runs)
         for position in range(most_runs)
-    ]
+    )
+    by_position = ", ".join(f"array({palette})" for palette in palettes)
     member = F.col("_member")
     codes = {f"_{name}_code": hashes.code(member, F.col(name)) for name in vertices}
     first, *others = (F.pmod(code, "colors") for code in codes)
     colored = (
         rows.withColumn("_member", F.explode(hashes[:most_runs].members()))
         .withColumns(codes | {"position": member["position"]})
-        .withColumn("colors", F.explode(F.lit(palettes)[F.col("position")]))
+        .withColumn("colors", F.expr(f"explode(array({by_position})[position])"))
     )
     for other in others:
         colored = colored.where(first == other)

@@ -95,7 +95,7 @@ class Lookup:
         self.table = table
         self.keys = list(keys)
         self.size = table.count() if size is None else size
-        self._small = self.size <= BROADCAST_ROWS.of(table.sparkSession)
+        self.is_broadcast = self.size <= BROADCAST_ROWS.of(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` (on the left) with the table on the columns named like its keys."""
@@ -117,7 +117,7 @@ class Lookup:
         A small table narrows ``known`` down in its scan, so a long history is never shuffled.
         """
         known = known.select(*self.keys)
-        if self._small:
+        if self.is_broadcast:
             wanted = F.broadcast(self.table.select(*self.keys))
             known = F.broadcast(known.join(wanted, self.keys, "left_semi"))
         return self.table.join(known, self.keys, "left_anti")
@@ -125,7 +125,7 @@ class Lookup:
     def _join(
         self, rows: DataFrame, sides: list[tuple[DataFrame, list[str]]], how: str
     ) -> DataFrame:
-        hot = None if self._small else HotKeys.among(rows, *(keys for _, keys in sides))
+        hot = None if self.is_broadcast else HotKeys.among(rows, *(keys for _, keys in sides))
         for table, keys in sides:
             if hot is None:
                 rows = rows.join(F.broadcast(table), keys, how)

@@ -8,7 +8,7 @@ from tritally.operators.aggregation import stack
 from tritally.operators.graph import canonical_edges, degrees, ordered_edges
 from tritally.operators.joins import Lookup, co_members, large_groups, tails
 from tritally.operators.ranked_graph import RankedGraph
-from tritally.operators.triangles import attach_sides, triangles_around
+from tritally.operators.triangles import Surroundings, attach_sides
 from tritally.settings import require_positive
 from tritally.sources.scratch import materialize
 
@@ -40,7 +40,7 @@ class PairNeighborhoods:
     def shared(self) -> DataFrame:
         """``(src, dst, neighbor)`` for every vertex adjacent to both ends of a pair."""
         widened = self._edges.union(self.pairs.where("NOT is_edge").drop("is_edge"))
-        triangles = attach_sides(triangles_around(widened, self.pairs), self._lookup)
+        triangles = attach_sides(Surroundings(self.pairs).triangles(widened), self._lookup)
         # A side's flag is null if nobody asked about it, and then the side is a real edge.
         return (
             triangles.selectExpr(

@@ -12,7 +12,7 @@ from tritally.operators.count_sketch import CountSketch
 from tritally.operators.graph import canonical_edges, edge_ends, ordered_edges
 from tritally.operators.joins import Lookup
 from tritally.operators.ranked_graph import RankedGraph
-from tritally.operators.triangles import attach_sides, triangles_around
+from tritally.operators.triangles import Surroundings, attach_sides
 from tritally.sources.scratch import checkpoint, materialize, scratch_scope
 from tritally.sources.store import Store, Table
 
@@ -99,7 +99,7 @@ class VertexTriangleTable:
         if not marks.size:
             return
         corners = (
-            attach_sides(triangles_around(known.union(fresh), fresh), marks)
+            attach_sides(Surroundings(fresh).triangles(known.union(fresh)), marks)
             .where("side1_new OR side2_new OR side3_new")
             .selectExpr("explode(array(v1, v2, v3)) AS vertex", "1 AS triangles_after")
         )

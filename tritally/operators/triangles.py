@@ -30,15 +30,25 @@ def list_triangles(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return RankedGraph(edges, by).triangles()
 
 
-def triangles_around(edges: DataFrame, focus: DataFrame) -> DataFrame:
-    """The triangles with at least two corners among the ends of the ``focus`` edges.
+class Surroundings:
+    """The part of a graph that touches the ends of some ``focus`` edges.
 
-    These include every triangle that has a focus edge as a side. Only edges that touch one of
-    those ends are ranked and joined, so the cost follows the focus rather than the whole graph.
+    It holds every triangle that has a focus edge as a side. Only that part is ranked and joined,
+    so the cost follows the focus rather than the whole graph.
     """
-    ends = edge_ends(focus).distinct().withColumn("in_focus", F.lit(True))
-    flagged = Lookup(checkpoint(ends), "vertex").attach(edges, src="src", dst="dst")
-    return list_triangles(flagged.where("src_in_focus OR dst_in_focus"))
+
+    def __init__(self, focus: DataFrame):
+        ends = edge_ends(focus).distinct().withColumn("in_focus", F.lit(True))
+        self._ends = Lookup(checkpoint(ends), "vertex")
+
+    def edges(self, edges: DataFrame) -> DataFrame:
+        """The rows of ``edges`` that lie in the part."""
+        flagged = self._ends.attach(edges, src="src", dst="dst")
+        return flagged.where("src_in_focus OR dst_in_focus").select(*edges.columns)
+
+    def triangles(self, edges: DataFrame) -> DataFrame:
+        """The triangles ``(v1, v2, v3)`` that lie in the part."""
+        return list_triangles(self.edges(edges))
 
 
 def attach_sides(triangles: DataFrame, edge_values: Lookup) -> DataFrame:

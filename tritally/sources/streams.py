@@ -46,16 +46,6 @@ def read_item_stream(lines: DataFrame, skip_bad_lines: bool = False) -> DataFram
     return parsed.where(item.isNotNull()).drop("raw_line")
 
 
-def batch_ranges(archive: DataFrame, deliveries: int) -> list[tuple[int, int]]:
-    """Cut an archive's span of ``batch_id`` into ascending closed ranges of equal length."""
-    require_positive(deliveries=deliveries)
-    first, last = archive.agg(F.min("batch_id"), F.max("batch_id")).first()
-    if first is None:
-        return []
-    span = (last - first) // deliveries + 1
-    return [(start, min(start + span - 1, last)) for start in range(first, last + 1, span)]
-
-
 def as_stream(rows: DataFrame) -> DataFrame:
     """Copy rows to a scratch folder and return it as a stream of one micro-batch."""
     folder = scratch_path(rows.sparkSession, "delivery")

@@ -1,6 +1,7 @@
 """Consume a stream of lines batch by batch until a threshold is reached, and report on it."""
 
 import logging
+import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,8 +48,8 @@ class BatchAdmission(StreamJob):
         """The rows admitted so far."""
         return self.store.marks.get("items_seen", 0)
 
-    def finished(self) -> bool:
-        return self.items_seen >= self.threshold
+    def rows_wanted(self) -> int:
+        return self.threshold - self.items_seen
 
     def absorb(self, batch: DataFrame) -> None:
         self._admit(self._numbered(batch).groupBy("batch_id").count())
@@ -129,6 +130,10 @@ class StreamFrequencyReport(BatchAdmission):
         classes = class_moments(self.store.read(self.HISTOGRAM), self.hashes)
         return sketch.beside_exact(classes).select(*FREQUENCY_REPORT)
 
-    def run_socket(self, host: str, port: int) -> None:
-        """Consume the lines that a TCP server sends, in 100 ms batches, up to the threshold."""
-        self.run(socket_lines(self.spark, host, port), live=True, source=new_source())
+    def run_socket(self, host: str, port: int, idle_seconds: float = math.inf) -> None:
+        """Consume the lines that a TCP server sends, in 100 ms batches, up to the threshold.
+
+        Spark does not tell when a server hangs up; ``idle_seconds`` ends the wait in that case.
+        """
+        lines = socket_lines(self.spark, host, port)
+        self.run(lines, live=True, idle_seconds=idle_seconds, source=new_source())

@@ -1,5 +1,7 @@
 """What all streaming jobs share: exactly-once commits, restarts and stopping."""
 
+import math
+import time
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
@@ -8,13 +10,16 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tritally.operators.aggregation import running_totals
 from tritally.operators.joins import Lookup
+from tritally.settings import require_positive
 from tritally.sources.scratch import materialize, scratch_scope
 from tritally.sources.store import Store
-from tritally.sources.streams import as_stream, batch_ranges
+from tritally.sources.streams import as_stream
 
 MAIN_SOURCE = "main"
 LIVE_TRIGGER = "100 milliseconds"
+UNTIL_DRAINED = {"availableNow": True}
 POLL_SECONDS = 0.05
 
 # For jobs whose state grows with the distinct items: keep it on disk rather than on the heap.
@@ -50,72 +55,107 @@ class StreamJob(ABC):
     def absorb(self, batch: DataFrame) -> None:
         """Write one micro-batch of the prepared stream to the store."""
 
-    def finished(self) -> bool:
-        """Whether the job wants no more input."""
-        return False
-
-    def run(self, stream: DataFrame, live: bool = False, source: str = MAIN_SOURCE) -> None:
-        """Consume a stream until the job is finished or, unless ``live``, the source is drained.
-
-        Progress is saved under the name ``source``, so several streams can feed one job in turn.
+    def rows_wanted(self) -> float:
+        """How many more rows the job needs before it stops for good."""
+        return math.inf
+
+    def run(
+        self,
+        stream: DataFrame,
+        live: bool = False,
+        idle_seconds: float = math.inf,
+        source: str = MAIN_SOURCE,
+    ) -> None:
+        """Consume a stream until the job needs no more rows or the source is drained.
+
+        A ``live`` source counts as drained only after ``idle_seconds`` without input. Progress
+        is saved under the name ``source``, so several streams can feed one job in turn.
         """
-        self._consume(stream, live, source, {})
+        if live:
+            self._consume(stream, source, {"processingTime": LIVE_TRIGGER}, {}, idle_seconds)
+        else:
+            self._consume(stream, source, UNTIL_DRAINED, {})
 
     def replay(self, archive: DataFrame, deliveries: int) -> None:
         """Consume a table as a stream of whole batches by ascending ``batch_id``.
 
         Each delivery is a filtered copy of one range of batches, so a huge batch stays spread
-        over tasks, and a job that finishes early never pays for the rest. The stream stops after
-        each delivery. A later replay skips the batches that were consumed before.
+        over tasks, and rows that the job has no need for are never copied. The stream stops
+        after each delivery. A later replay skips the batches that were consumed before.
         """
+        require_positive(deliveries=deliveries)
         batch_id = F.col("batch_id")
         if "replayed_through" in self.store.marks:
             archive = archive.where(batch_id > self.store.marks["replayed_through"])
-        for first, last in batch_ranges(archive, deliveries):
-            if self.finished():
-                break
+        for first, last in _batch_ranges(archive, deliveries, self.rows_wanted()):
             with scratch_scope(self.spark):
                 stream = as_stream(archive.where(batch_id.between(first, last)))
-                self._consume(stream, False, new_source(), {"replayed_through": last})
-
-    def _consume(self, stream: DataFrame, live: bool, source: str, marks: dict) -> None:
+                self._consume(stream, new_source(), UNTIL_DRAINED, {"replayed_through": last})
+
+    def _consume(
+        self,
+        stream: DataFrame,
+        source: str,
+        trigger: dict,
+        marks: dict,
+        idle_seconds: float = math.inf,
+    ) -> None:
+        """Run one streaming query; ``marks`` are committed with each of its micro-batches."""
         if self.output_mode != "append" and source != MAIN_SOURCE:
             raise ValueError("a job whose state Spark keeps can follow a single stream only")
-        done = self.finished()
+        done = self.rows_wanted() <= 0
         if done:
             return
         position = f"micro_batch/{source}"
+        give_up_at = time.monotonic() + idle_seconds
 
         def commit(batch: DataFrame, number: int) -> None:
-            nonlocal done
+            nonlocal done, give_up_at
             if done:
                 return
+            give_up_at = math.inf
             if number <= self.store.marks.get(position, -1):
                 # Spark's own state still has to see the rows of a replayed micro-batch.
                 batch.write.format("noop").mode("append").save()
-                return
-            with scratch_scope(self.spark), self.store.transaction():
-                self.absorb(batch)
-                self.store.marks.update(marks | {position: number})
-            done = self.finished()
+            else:
+                with scratch_scope(self.spark), self.store.transaction():
+                    self.absorb(batch)
+                    self.store.marks.update(marks | {position: number})
+            done, give_up_at = self.rows_wanted() <= 0, time.monotonic() + idle_seconds
 
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.store.path}/progress/{source}")
-            .trigger(**({"processingTime": LIVE_TRIGGER} if live else {"availableNow": True}))
+            .trigger(**trigger)
             .foreachBatch(commit)
         )
         with _defaults(stream.sparkSession, self.session_defaults):
             query = writer.start()
         try:
             while not query.awaitTermination(POLL_SECONDS):
-                if done:
+                if done or time.monotonic() > give_up_at:
                     break
         finally:
             query.stop()
 
 
+def _batch_ranges(archive: DataFrame, count: int, rows_wanted: float) -> list[tuple[int, int]]:
+    """Up to ``count`` ascending ranges of ``batch_id`` that share the wanted rows about evenly."""
+    rows = math.ceil(min(archive.count(), rows_wanted) / count)
+    if rows <= 0:
+        return []
+    sizes = archive.groupBy("batch_id").count().withColumn("so_far", F.col("count"))
+    ranges = (
+        running_totals(sizes, "batch_id", ["so_far"])
+        .withColumn("number", F.expr(f"(so_far - count) DIV {rows}"))
+        .where(f"number < {count}")
+        .groupBy("number")
+        .agg(F.min("batch_id"), F.max("batch_id"))
+    )
+    return sorted((first, last) for _, first, last in ranges.collect())
+
+
 def new_source() -> str:
     """A name for a stream that cannot be read a second time, and so has no position to resume."""
     return uuid.uuid4().hex

@@ -16,7 +16,7 @@ from tritally.operators.coloring import color_sample, every_run, single_color_ru
 from tritally.operators.graph import ordered_edges
 from tritally.operators.joins import Lookup
 from tritally.operators.ranked_graph import RankedGraph
-from tritally.operators.triangles import attach_sides, triangles_around
+from tritally.operators.triangles import Surroundings, attach_sides
 from tritally.settings import require_positive
 from tritally.sources.scratch import materialize, scratch_scope
 from tritally.sources.store import Table
@@ -105,14 +105,15 @@ class _GrowingGraph(StreamJob):
     def _moved_triangles(self, news: DataFrame) -> DataFrame:
         """The triangles whose batch those edges change, with their own ``since`` and ``was``."""
         arrived = self.store.read_unmerged(self.ARRIVED).withColumn("was", F.col("since"))
+        nearby = Surroundings(news)
         dated = materialize(
-            stack([arrived, news])
+            stack([nearby.edges(arrived), news])
             .groupBy("src", "dst")
             .agg(F.min("since").alias("since"), F.min("was").alias("was"))
             .withColumn("new", F.col("was").isNull())
         )
         edges = self.store.read(self.INITIAL).union(dated.select("src", "dst"))
-        sides = attach_sides(triangles_around(edges, news), Lookup(dated, "src", "dst"))
+        sides = attach_sides(nearby.triangles(edges), Lookup(dated, "src", "dst"))
         # The sides from the initial graph are null throughout, and greatest() skips them.
         return sides.selectExpr(
             "v1",
