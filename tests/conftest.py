@@ -1,6 +1,7 @@
 """One local Spark session and the folders of tables that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -16,6 +17,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -72,3 +74,49 @@ def hostile_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return made_up_tables.write(tmp_path_factory.mktemp("empty"), made_up_tables.parameters())
+
+
+@pytest.fixture(scope="session")
+def open_scenario(spark, small_dir, hostile_dir, empty_dir):
+    """Give a scenario's name, and get a session of its own and its folder of tables."""
+    scenarios = {
+        "sample": (small_dir, {}),
+        "hostile": (hostile_dir, {"spark.sql.session.timeZone": "America/St_Johns"}),
+        "cluster plans": (hostile_dir, CLUSTER_PLANS),
+        "empty": (empty_dir, {}),
+    }
+
+    def open_one(name: str):
+        folder, options = scenarios[name]
+        session = spark.newSession()
+        for key, value in options.items():
+            session.conf.set(key, value)
+        return session, folder
+
+    return open_one
+
+
+@pytest.fixture(scope="session")
+def started_checks(spark):
+    pool = ThreadPoolExecutor(5)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def concurrently(request, started_checks):
+    """Call a check with this test's parameters, and pass or fail with it.
+
+    Tiny jobs leave most cores idle, so the first case of a test also starts its other selected
+    cases, which then only wait for their outcome.
+    """
+    pool, started = started_checks
+
+    def run(check, *arguments) -> None:
+        if request.node.nodeid not in started:
+            for item in request.session.items:
+                if item.function is request.function:
+                    started[item.nodeid] = pool.submit(check, *arguments, **item.callspec.params)
+        started[request.node.nodeid].result()
+
+    return run

@@ -122,6 +122,7 @@ def hostile() -> dict[str, list[tuple]]:
         records.append((record_id, pick.choice([1, 1, -2]), pick.choice(items), sent, received))
     before_epoch = datetime(1969, 12, 31, 22, 30, tzinfo=UTC)
     records += [(-1, 3, None, midnight, midnight), (-2, HIGHEST, 77, before_epoch, before_epoch)]
+    records += [(-year, 1, 5, midnight.replace(year=year), midnight) for year in (3, 1500, 9000)]
     records += pick.sample(records, 40)
     for rows in (lines, records):
         pick.shuffle(rows)

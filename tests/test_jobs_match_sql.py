@@ -3,12 +3,11 @@
 On empty tables the other jobs run too, and must return no rows or only zeros.
 """
 
-from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
-from tests.support import CLUSTER_PLANS, assert_matches_sql
+from tests.support import assert_matches_sql
 from tritally.plans.catalog import JOBS
 
 STATEMENTS = {
@@ -37,45 +36,26 @@ SIZE_DEPENDENT = [
     "stream_triangle_count",
 ]
 
-ODD_TIME_ZONE = {"spark.sql.session.timeZone": "America/St_Johns"}
-
-# Each scenario's tables, session options and jobs.
-SCENARIOS = {
-    "sample": ("small_dir", {}, STATEMENTS),
-    "hostile": ("hostile_dir", ODD_TIME_ZONE, STATEMENTS),
-    "cluster plans": ("hostile_dir", CLUSTER_PLANS, SIZE_DEPENDENT),
-    "empty": ("empty_dir", {}, [name for name in JOBS if "socket" not in name]),
+JOBS_BY_SCENARIO = {
+    "cluster plans": SIZE_DEPENDENT,
+    "sample": STATEMENTS,
+    "hostile": STATEMENTS,
+    "empty": [name for name in JOBS if "socket" not in name],
 }
 
 
-@pytest.fixture(scope="module")
-def checks(request, spark):
-    """Run the selected checks a few at a time, since tiny jobs leave most cores idle."""
-
-    def check(name: str, folder: str, options: dict) -> None:
-        session = spark.newSession()
-        for key, value in options.items():
-            session.conf.set(key, value)
-        result = JOBS[name](session, folder)
-        if name in STATEMENTS:
-            assert_matches_sql(result, folder, STATEMENTS[name])
-        else:
-            assert all(row[-1] == 0 for row in result.collect())
-
-    pool, started = ThreadPoolExecutor(4), {}
-    for item in request.session.items:
-        if item.module is request.module:
-            scenario, name = (item.callspec.params[key] for key in ("scenario", "name"))
-            tables, options, _ = SCENARIOS[scenario]
-            folder = request.getfixturevalue(tables)
-            started[scenario, name] = pool.submit(check, name, folder, options)
-    yield started
-    pool.shutdown(cancel_futures=True)
+def check_job(open_scenario, scenario: str, name: str) -> None:
+    session, folder = open_scenario(scenario)
+    result = JOBS[name](session, folder)
+    if name in STATEMENTS:
+        assert_matches_sql(result, folder, STATEMENTS[name])
+    else:
+        assert all(row[-1] == 0 for row in result.collect())
 
 
 @pytest.mark.parametrize(
     ("scenario", "name"),
-    [(scenario, name) for scenario, (*_, names) in SCENARIOS.items() for name in names],
+    [(scenario, name) for scenario, names in JOBS_BY_SCENARIO.items() for name in names],
 )
-def test_job(checks, scenario, name):
-    checks[scenario, name].result()
+def test_job(concurrently, open_scenario, scenario, name):
+    concurrently(check_job, open_scenario)

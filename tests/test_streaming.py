@@ -5,6 +5,7 @@ import random
 import threading
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -96,45 +97,51 @@ def deliver_texts(inbox: Path, batches: list[str], first: int = 0) -> None:
         draft.rename(inbox / f"{number}.txt")
 
 
-@pytest.mark.parametrize("name", CASES)
-def test_shuffled_deliveries_with_crashes(spark, hostile_dir, tmp_path, monkeypatch, name):
-    case = CASES[name]
-    rows = pq.read_table(table_path(hostile_dir, case.table))
-    order = random.Random(7).sample(range(len(rows)), len(rows))
-    inbox = tmp_path / "inbox"
-    inbox.mkdir()
-    arguments = case.arguments(read_hashes(spark, hostile_dir, 5))
+def fail() -> None:
+    raise RuntimeError("made-up crash")
 
-    def resume() -> StreamJob:
-        job = case.job(spark, str(tmp_path / "state"), *arguments)
-        if case.start:
-            job.start(case.start(spark, hostile_dir))
-        job.run(spark.readStream.schema(SCHEMAS[case.table]).parquet(str(inbox)))
-        return job
 
-    def fail() -> None:
-        raise RuntimeError("made-up crash")
+def crash_before_the_commit(job: StreamJob, batch) -> None:
+    type(job).absorb(job, batch)
+    fail()
+
 
-    def crash_before_the_commit(job: StreamJob, batch) -> None:
-        absorb(job, batch)
-        fail()
+def crash_after_the_commit(job: StreamJob, batch) -> None:
+    type(job).absorb(job, batch)
+    # This is the first call after the commit, before Spark records its own progress.
+    job.rows_wanted = fail
 
-    def crash_after_the_commit(job: StreamJob, batch) -> None:
-        absorb(job, batch)
-        # This is the first call after the commit, before Spark records its own progress.
-        job.rows_wanted = fail
 
-    absorb = case.job.absorb
-    for part, crash in enumerate([None, crash_before_the_commit, crash_after_the_commit]):
+def check_shuffled_deliveries(open_scenario, scratch: Path, name: str) -> None:
+    session, folder = open_scenario("hostile")
+    case, inbox = CASES[name], scratch / name / "inbox"
+    rows = pq.read_table(table_path(folder, case.table))
+    order = random.Random(7).sample(range(len(rows)), len(rows))
+    arguments = case.arguments(read_hashes(session, folder, 5))
+    inbox.mkdir(parents=True)
+
+    def resume(crash: Callable | None = None) -> StreamJob:
+        job = case.job(session, str(scratch / name / "state"), *arguments)
+        if crash:
+            job.absorb = partial(crash, job)
+        if case.start:
+            job.start(case.start(session, folder))
+        job.run(session.readStream.schema(SCHEMAS[case.table]).parquet(str(inbox)))
+        return job
+
+    for part, crash in enumerate([None, crash_after_the_commit, crash_before_the_commit]):
         pq.write_table(rows.take(order[part::3]), inbox / f"{part}.parquet")
         if crash:
-            with monkeypatch.context() as patch:
-                patch.setattr(case.job, "absorb", crash)
-                with pytest.raises(StreamingQueryException, match="made-up crash"):
-                    resume()
+            with pytest.raises(StreamingQueryException, match="made-up crash"):
+                resume(crash)
         job = resume()
         assert job.store.version == part + 1 + bool(case.start)
-    assert_matches_sql(case.result(job), hostile_dir, getattr(streams_sql, name.upper()))
+    assert_matches_sql(case.result(job), folder, getattr(streams_sql, name.upper()))
+
+
+@pytest.mark.parametrize("name", CASES)
+def test_shuffled_deliveries_with_crashes(concurrently, open_scenario, tmp_path, name):
+    concurrently(check_shuffled_deliveries, open_scenario, tmp_path)
 
 
 def test_every_line_ends_in_the_table_or_the_quarantine(spark, hostile_dir, tmp_path):

@@ -21,46 +21,43 @@ small_graphs = st.lists(st.tuples(st.integers(-9, 9), st.integers(-9, 9)), max_s
 )
 
 
-@pytest.fixture(params=["sample", "hostile", "hostile with cluster plans"])
-def folder(request):
-    if "cluster" in request.param:
-        request.getfixturevalue("cluster_plans")
-    return request.getfixturevalue("small_dir" if request.param == "sample" else "hostile_dir")
-
-
-@pytest.fixture
-def edges(folder):
-    return duck(folder).sql("FROM graph_edges").fetchall()
+def component_rows(edges) -> list[tuple]:
+    component = brute_force.components(edges)
+    sizes = Counter(component.values())
+    links = Counter(component[src] for src, _ in brute_force.simple(edges))
+    closed = Counter(component[first] for first, *_ in brute_force.triangles(edges))
+    return [(name, size, links[name], closed[name]) for name, size in sizes.items()]
 
 
-def test_core_numbers(spark, folder, edges):
-    assert_rows(jobs.core_numbers(spark, folder), brute_force.core_numbers(edges).items())
+def community_rows(edges) -> list[tuple]:
+    sides = (combinations(triangle, 2) for triangle in brute_force.triangles(edges))
+    community = brute_force.components(pair for three in sides for pair in combinations(three, 2))
+    return [(*edge, *smallest) for edge, smallest in community.items()]
 
 
-def test_truss_numbers(spark, folder, edges):
-    expected = [(*edge, k) for edge, k in brute_force.truss_numbers(edges).items()]
-    assert_rows(jobs.truss_numbers(spark, folder), expected)
+def edge_rows(values: dict) -> list[tuple]:
+    return [(*edge, value) for edge, value in values.items()]
 
 
-def test_k_truss(spark, folder, edges):
-    expected = [(*edge, support) for edge, support in brute_force.k_truss(edges, 4).items()]
-    assert_rows(jobs.k_truss(spark, folder), expected)
+EXPECTED = {
+    "core_numbers": lambda edges: brute_force.core_numbers(edges).items(),
+    "truss_numbers": lambda edges: edge_rows(brute_force.truss_numbers(edges)),
+    "k_truss": lambda edges: edge_rows(brute_force.k_truss(edges, 4)),
+    "component_triangles": component_rows,
+    "triangle_communities": community_rows,
+}
 
 
-def test_component_triangles(spark, folder, edges):
-    component = brute_force.components(edges)
-    sizes = Counter(component.values())
-    links = Counter(component[src] for src, _ in brute_force.simple(edges))
-    closed = Counter(component[first] for first, *_ in brute_force.triangles(edges))
-    expected = [(name, size, links[name], closed[name]) for name, size in sizes.items()]
-    assert_rows(jobs.component_triangles(spark, folder), expected)
+def check_iterative_job(open_scenario, scenario: str, name: str) -> None:
+    session, folder = open_scenario(scenario)
+    edges = duck(folder).sql("FROM graph_edges").fetchall()
+    assert_rows(getattr(jobs, name)(session, folder), EXPECTED[name](edges))
 
 
-def test_triangle_communities(spark, folder, edges):
-    sides = (combinations(triangle, 2) for triangle in brute_force.triangles(edges))
-    community = brute_force.components(pair for three in sides for pair in combinations(three, 2))
-    expected = [(*edge, *smallest) for edge, smallest in community.items()]
-    assert_rows(jobs.triangle_communities(spark, folder), expected)
+@pytest.mark.parametrize("name", EXPECTED)
+@pytest.mark.parametrize("scenario", ["cluster plans", "sample", "hostile"])
+def test_iterative_job(concurrently, open_scenario, scenario, name):
+    concurrently(check_iterative_job, open_scenario)
 
 
 def test_a_long_chain_unravels_completely(spark):
@@ -71,7 +68,7 @@ def test_a_long_chain_unravels_completely(spark):
 
 @pytest.mark.parametrize("k", [3, 9, 40])
 def test_other_trusses(spark, k):
-    expected = [(*edge, n) for edge, n in brute_force.k_truss(awkward_graph(), k).items()]
+    expected = edge_rows(brute_force.k_truss(awkward_graph(), k))
     assert_rows(cohesion.k_truss(edge_frame(spark, awkward_graph()), k), expected)
 
 

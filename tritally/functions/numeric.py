@@ -1,4 +1,6 @@
-"""Arithmetic on counts that may be far too large to multiply in 64 bits."""
+"""Medians, ordering, and arithmetic on counts too large to multiply in 64 bits."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,3 +31,11 @@ def median_of_sorted(values: Column) -> Column:
     size = F.size(values)
     lower, upper = F.get(values, F.shiftright(size - 1, 1)), F.get(values, F.shiftright(size, 1))
     return (lower.cast("double") + upper) / 2
+
+
+def sort_three(columns: Sequence[str], names: Sequence[str]) -> list[Column]:
+    """Three columns in ascending order under new names, without building an array per row."""
+    x, y, z = columns
+    middle = F.greatest(F.least(x, y), F.least(F.greatest(x, y), z))
+    ordered = (F.least(x, y, z), middle, F.greatest(x, y, z))
+    return [column.alias(name) for column, name in zip(ordered, names, strict=True)]

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tritally.functions.hashing import HashFamily
-from tritally.functions.numeric import total
+from tritally.functions.numeric import sort_three, total
 from tritally.operators.aggregation import groups_of, side_by_side, stack
 from tritally.operators.graph import complete_edges, edge_ends, ordered_edges
 from tritally.operators.triangles import CORNERS, list_triangles, triangle_count
@@ -33,17 +33,6 @@ def _color(vertex: str, colors: int, hashes: HashFamily) -> Column:
     return hashes.slot(hashes.first(), F.col(vertex), colors)
 
 
-def _sorted_triple(x: str, y: str, z: str) -> list[Column]:
-    middle = F.greatest(F.least(x, y), F.least(F.greatest(x, y), z))
-    return [F.least(x, y, z).alias("c1"), middle.alias("c2"), F.greatest(x, y, z).alias("c3")]
-
-
-def require_method(method: str) -> None:
-    """Raise ``ValueError`` unless ``method`` is one of ``METHODS``."""
-    if method not in METHODS:
-        raise ValueError(f"method must be one of {METHODS}, got {method!r}")
-
-
 def every_run(hashes: HashFamily) -> Column:
     """A generator of one row ``run`` per member of the family."""
     return F.explode(hashes.members()["j"]).alias("run")
@@ -67,7 +56,7 @@ def color_sample(edges: DataFrame, colors: int, hashes: HashFamily) -> DataFrame
 
     This one graph holds the single-color triangles of every run, which ``single_color_runs``
     then tells apart. It has fewer edges than the runs' samples together, and never more than the
-    whole graph, so no number of runs makes an estimate dearer than the exact count.
+    whole graph, so no number of runs makes an estimate shuffle more than the exact count.
     """
     require_positive(colors=colors)
 
@@ -90,7 +79,7 @@ def replicate_edges(edges: DataFrame, colors: int, hashes: HashFamily) -> DataFr
         {f"{end}_color": _color(end, colors, hashes) for end in ("src", "dst")}
     )
     copies = colored.withColumn("third", F.explode(F.sequence(F.lit(0), F.lit(colors - 1))))
-    return copies.select(*_sorted_triple("src_color", "dst_color", "third"), "src", "dst")
+    return copies.select(*sort_three(["src_color", "dst_color", "third"], TRIPLE), "src", "dst")
 
 
 def triangles_per_color(edges: DataFrame, colors: int, hashes: HashFamily) -> DataFrame:
@@ -107,7 +96,7 @@ def triangles_per_color(edges: DataFrame, colors: int, hashes: HashFamily) -> Da
 def _found_per_triple(edges: DataFrame, colors: int, hashes: HashFamily) -> DataFrame:
     corner_colors = [_color(v, colors, hashes).alias(v) for v in CORNERS]
     colored = list_triangles(edges).select(*corner_colors)
-    return colored.groupBy(*_sorted_triple("v1", "v2", "v3")).agg(F.count("*").alias("triangles"))
+    return colored.groupBy(*sort_three(CORNERS, TRIPLE)).agg(F.count("*").alias("triangles"))
 
 
 def triangles_per_color_triple(edges: DataFrame, colors: int, hashes: HashFamily) -> DataFrame:
@@ -143,7 +132,8 @@ def triangle_trials(
     All runs share one set of shuffles. Exact runs all agree, so the graph is counted once.
     """
     require_positive(colors=colors)
-    require_method(method)
+    if method not in METHODS:
+        raise ValueError(f"method must be one of {METHODS}, got {method!r}")
     if method == "exact":
         counted = triangle_count(edges, by)
         return counted.select(*by, every_run(hashes), F.col("triangles").alias("estimate"))
@@ -157,7 +147,7 @@ def triangle_trials(
 def approx_triangles_by_color(
     edges: DataFrame, colors: int, hashes: HashFamily, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The median of the runs, without any half: ``(by..., estimate)``."""
+    """The median of the runs, truncated to an integer: ``(by..., estimate)``."""
     summary = summarize_trials(triangle_trials(edges, colors, hashes, by), "estimate", by)
     return summary.select(*by, F.floor("median").alias("estimate"))
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tritally.functions.numeric import normalized, square, total
 from tritally.operators.aggregation import top_rows
+from tritally.operators.joins import Lookup
 from tritally.settings import require_positive
-from tritally.sources.scratch import materialize
+from tritally.sources.scratch import checkpoint, materialize
 
 
 def filter_range(items: DataFrame, left: int, right: int) -> DataFrame:
@@ -116,6 +117,7 @@ def heavy_changers(items: DataFrame, day: str, share: float) -> DataFrame:
         .agg(F.sum(squared).alias("squares"), F.expr("least(max(today), max(yesterday)) AS both"))
         .where("both > 0 AND squares > 0")
     )
-    # An inner join can be split by adaptive execution, should the calendar outgrow a broadcast.
-    listed = changes.join(lengths, day).where(squared >= F.col("squares") * share**2 * (1 - 1e-12))
-    return listed.select(day, "item", "change")
+    # The margin keeps an item that is exactly at the share from being lost to rounding.
+    large_enough = squared >= F.col("squares") * share**2 * (1 - 1e-12)
+    measured = Lookup(checkpoint(lengths), day).join(changes)
+    return measured.where(large_enough).select(day, "item", "change")

@@ -120,7 +120,8 @@ def _train_and_score(
     Pipeline(stages=stages).fit(training.union(prior)).save(model_path)
     scored = PipelineModel.load(model_path).transform(examples)
     log.info("held-out quality of %s: %s", model_path, held_out_quality(scored))
-    return scored.select(key, "held_out", "score")
+    # The last digits of a fit depend on the order in which its tasks finish.
+    return scored.select(key, "held_out", F.round("score", 9).alias("score"))
 
 
 def held_out_quality(scored: DataFrame) -> dict[str, float]:

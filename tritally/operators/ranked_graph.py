@@ -14,20 +14,22 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tritally.functions.numeric import total
+from tritally.functions.numeric import sort_three, total
 from tritally.operators.graph import degrees, ordered_edges
 from tritally.operators.joins import HotKeys, Lookup, tails
 from tritally.settings import BROADCAST_ROWS, HOT_KEY_ROWS
 from tritally.sources.scratch import checkpoint, materialize
 
 # Every order of the vertices gives the same triangles; a rough one is as fast as the exact one.
-# So the degrees that decide the order are estimated from this share of the rows.
+# So the degrees that decide the order are estimated from this share of the rows. The lists
+# themselves are built from all rows.
 RANKING_SHARE = 1 / 4
 
 # Vertices up to a cutoff degree are ranked by id alone, since their lists are short in any order.
 # The cutoff is the first of these that leaves few enough hubs to broadcast.
 HUB_CUTOFFS = (16, 32, 64, 128, 256)
 
+# The third corners of the triangles on one edge (low, middle).
 HIGHS = "array_intersect(forward, later)"
 
 
@@ -92,12 +94,8 @@ class RankedGraph:
     def triangles(self) -> DataFrame:
         """Each triangle once: ``(by..., v1, v2, v3)`` with ``v1 < v2 < v3``."""
         # Exploding a named column instead would make Spark infer filters that intersect again.
-        return self._closures(f"explode({HIGHS}) AS high").select(
-            *self.by,
-            F.expr("least(low, middle, high) AS v1"),
-            F.expr("greatest(least(low, middle), least(greatest(low, middle), high)) AS v2"),
-            F.expr("greatest(low, middle, high) AS v3"),
-        )
+        found = self._closures(f"explode({HIGHS}) AS high")
+        return found.select(*self.by, *sort_three(["low", "middle", "high"], ["v1", "v2", "v3"]))
 
     def triangle_totals(self) -> DataFrame:
         """``(by..., triangles)``. A group in which no triangle could close may have no row."""
