@@ -1,6 +1,7 @@
 """The command line."""
 
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 
@@ -58,6 +59,11 @@ def test_jobs_are_listed_with_their_purpose(capsys):
     assert "triangle_count: Count the graph's triangles exactly." in lines
 
 
+def test_every_job_is_documented():
+    manual = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name in JOBS if f"| `{name}` |" not in manual] == []
+
+
 def test_estimate_prints_its_report(spark, k5_file, capsys):
     main(["estimate", "1", "2", k5_file, "--prime", "8191"])
     assert "|k5.txt|10|0|1|2|10|10|" in capsys.readouterr().out.replace(" ", "")

@@ -279,10 +279,16 @@ def test_a_restart_with_other_parameters_is_refused(
             job(spark, folder, output=str(tmp_path), **options)
 
 
-def test_a_job_leaves_the_session_options_as_they_were(spark, hostile_dir):
+def test_state_is_laid_out_by_its_size_and_the_session_stays_as_it_was(
+    spark, configure, hostile_dir, tmp_path
+):
+    configure({"spark.sql.shuffle.partitions": 12})
     before = dict(spark.conf.getAll)
-    jobs.running_frequencies(spark, hostile_dir)
+    jobs.running_frequencies(spark, hostile_dir, output=str(tmp_path / "large"))
+    jobs.running_count_sketch(spark, hostile_dir, output=str(tmp_path / "small"))
     assert dict(spark.conf.getAll) == before
+    assert len(list((tmp_path / "large").rglob("1.changelog"))) == 12
+    assert len(list((tmp_path / "small").rglob("1.delta"))) == 8
 
 
 def test_state_that_spark_keeps_cannot_move_to_another_stream(spark, tmp_path):

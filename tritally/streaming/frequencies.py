@@ -20,7 +20,7 @@ from tritally.settings import require_positive
 from tritally.sources.scratch import checkpoint, materialize
 from tritally.sources.store import Table
 from tritally.sources.streams import read_item_stream
-from tritally.streaming.job import LARGE_STATE, StreamJob, first_sightings
+from tritally.streaming.job import StreamJob, first_sightings, large_state
 
 
 def _latest_counts(rows: DataFrame) -> DataFrame:
@@ -38,13 +38,15 @@ class RunningFrequencies(StreamJob):
     """The histogram of the items from ``left`` to ``right`` in a stream of ``raw_line``."""
 
     output_mode = "update"
-    session_defaults = LARGE_STATE
     COUNTS = Table("counts", "item bigint, freq bigint", _latest_counts)
 
     def __init__(self, spark: SparkSession, path: str, left: int, right: int):
         super().__init__(spark, path, left=left, right=right)
         self.left, self.right = left, right
 
+    def query_options(self) -> dict[str, str]:
+        return large_state(self.spark)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         items = read_item_stream(stream, skip_bad_lines=True)
         return item_frequencies(filter_range(items, self.left, self.right))
@@ -65,7 +67,6 @@ class TopItems(StreamJob):
     """
 
     output_mode = "update"
-    session_defaults = LARGE_STATE
     # The row at place 0 has no item and holds its port's total.
     LEADERS = Table("leaders", "port bigint, place int, item bigint, freq bigint, share double")
 
@@ -74,6 +75,9 @@ class TopItems(StreamJob):
         super().__init__(spark, path, count=count)
         self.count = count
 
+    def query_options(self) -> dict[str, str]:
+        return large_state(self.spark)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         items = stream.where("item IS NOT NULL")
         return tally(items.selectExpr("port", "explode(array(item, NULL)) AS item"), ["port"])

@@ -22,14 +22,29 @@ LIVE_TRIGGER = "100 milliseconds"
 UNTIL_DRAINED = {"availableNow": True}
 POLL_SECONDS = 0.05
 
-# For jobs whose state grows with the distinct items: keep it on disk rather than on the heap.
-LARGE_STATE = {
+ROCKSDB_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+SMALL_STATE_PARTITIONS = 8
+
+
+def large_state(spark: SparkSession) -> dict[str, str]:
+    """Options for state that grows with the distinct items: off the heap, unless set otherwise."""
+    return {key: spark.conf.get(key, None) or value for key, value in ROCKSDB_STATE.items()}
+
+
+def small_state(spark: SparkSession) -> dict[str, str]:
+    """Options for state of a few thousand rows.
+
+    Spark commits one state store per shuffle partition in every micro-batch, and a session that
+    is sized for large shuffles has more of those than a sketch has counters.
+    """
+    key = "spark.sql.shuffle.partitions"
+    return {key: str(min(int(spark.conf.get(key)), SMALL_STATE_PARTITIONS))}
 
 
 class StreamJob(ABC):
@@ -41,7 +56,6 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
-    session_defaults: dict[str, str] = {}
 
     def __init__(self, spark: SparkSession, path: str, **parameters: object):
         self.spark = spark
@@ -51,6 +65,10 @@ class StreamJob(ABC):
         """The streaming part of the plan, including any state that Spark keeps."""
         return stream
 
+    def query_options(self) -> dict[str, str]:
+        """Session options that apply to this job's query only."""
+        return {}
+
     @abstractmethod
     def absorb(self, batch: DataFrame) -> None:
         """Write one micro-batch of the prepared stream to the store."""
@@ -130,7 +148,7 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(commit)
         )
-        with _defaults(stream.sparkSession, self.session_defaults):
+        with _session_options(stream.sparkSession, self.query_options()):
             query = writer.start()
         try:
             while not query.awaitTermination(POLL_SECONDS):
@@ -162,16 +180,19 @@ def new_source() -> str:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
-    """Set the options that the session leaves unset, while a query copies its configuration."""
-    unset = {key: value for key, value in options.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
+def _session_options(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
+    """Set options for the moment in which a starting query copies its session's configuration."""
+    previous = {key: spark.conf.get(key, None) for key in options}
+    for key, value in options.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def first_sightings(batch: DataFrame, key: str, seen: DataFrame | None) -> DataFrame:

@@ -10,7 +10,7 @@ from tritally.operators.frequencies import filter_range
 from tritally.settings import require_positive
 from tritally.sources.store import Table
 from tritally.sources.streams import read_item_stream
-from tritally.streaming.job import StreamJob
+from tritally.streaming.job import StreamJob, small_state
 
 
 class RunningCountSketch(StreamJob):
@@ -29,6 +29,9 @@ class RunningCountSketch(StreamJob):
         super().__init__(spark, path, hashes=hashes.describe(), width=width, left=left, right=right)
         self.hashes, self.width, self.left, self.right = hashes, width, left, right
 
+    def query_options(self) -> dict[str, str]:
+        return small_state(self.spark)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         items = filter_range(read_item_stream(stream, skip_bad_lines=True), self.left, self.right)
         return CountSketch.of_items(items, self.hashes, self.width).cells
@@ -83,6 +86,9 @@ class SlidingSecondMoment(StreamJob):
         self.hashes, self.width = hashes, width
         self.window_seconds, self.slide_seconds = window_seconds, slide_seconds
 
+    def query_options(self) -> dict[str, str]:
+        return small_state(self.spark)
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         pane = period_start(F.col("received_at"), self.slide_seconds).alias("pane_start")
         items = stream.select(pane, "item")
