@@ -15,7 +15,7 @@ CLUSTER_PLANS = {
     settings.BROADCAST_ROWS.key: 1,
     settings.HOT_KEY_ROWS.key: 8,
     settings.TILE_ROWS.key: 4,
-    settings.REMAINDER_ROWS.key: 3,
+    settings.PIECE_ROWS.key: 40,
     settings.BAND_ROWS.key: 60,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }

@@ -1,3 +1,10 @@
 """Triangle counts of large graphs and frequency statistics of integer streams, on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Task code travels with the tasks, so executors need numpy and Arrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

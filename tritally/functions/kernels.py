@@ -1,14 +1,10 @@
 """Two small array routines that finish bounded pieces of iterative jobs inside a task."""
 
-import sys
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-
-# Shipped with the tasks, so that executors need numpy and Arrow but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LOW_HALF = 2**32 - 1
 
@@ -20,17 +16,41 @@ def _dense_codes(table: pa.Table, columns: list[str]) -> tuple[np.ndarray, np.nd
     return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().reshape(len(columns), -1)
 
 
-def label_components(links: pa.Table) -> pa.Table:
-    """``(vertex, label)`` for links ``(src, dst)``; a label is a vertex of the same component."""
-    ids, ends = _dense_codes(links, ["src", "dst"])
-    root = np.arange(len(ids))
+def component_roots(ends: np.ndarray, size: int) -> np.ndarray:
+    """The smallest index in the component of each of ``size`` indexes; ``ends`` has two rows."""
+    root = np.arange(size)
     while ends.size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(root, above := root[root]):
             root = above
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
-    return pa.table({"vertex": ids, "label": ids[root]})
+    return root
+
+
+def pick_in_pieces(links: Iterable[pa.RecordBatch], piece_rows: int) -> Iterator[pa.RecordBatch]:
+    """``(vertex, label, draw)``: the lowest draw that each vertex reaches within a piece of links.
+
+    A link is ``(src, dst, src_draw, dst_draw)``, and a piece is about ``piece_rows`` of them.
+    """
+    for piece in _pieces(links, piece_rows):
+        ids, ends = _dense_codes(piece, ["src", "dst"])
+        draws = np.empty(len(ids), np.int64)
+        draws[ends] = [piece["src_draw"].to_numpy(), piece["dst_draw"].to_numpy()]
+        order = np.argsort(draws)
+        picks = order[component_roots(np.argsort(order)[ends], len(ids))]
+        yield pa.record_batch({"vertex": ids[order], "label": ids[picks], "draw": draws[picks]})
+
+
+def _pieces(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def settle_band(cells: pa.Table, members: list[str]) -> pa.Table:

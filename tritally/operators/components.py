@@ -1,61 +1,62 @@
 """Connected components, of vertices and of triangles that share edges."""
 
-from itertools import count
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tritally.functions.hashing import seeded_hash
-from tritally.functions.kernels import label_components
+from tritally.functions.kernels import pick_in_pieces
 from tritally.operators.graph import arcs, canonical_edges
 from tritally.operators.joins import Lookup
 from tritally.operators.ranked_graph import RankedGraph
 from tritally.operators.triangles import number_sides
-from tritally.settings import REMAINDER_ROWS
+from tritally.settings import PIECE_ROWS
 from tritally.sources.scratch import RollingTable, materialize
 
 
 def component_labels(links: DataFrame) -> DataFrame:
     """``(vertex, label)`` for links between different vertices; a component shares one label.
 
-    Each step merges every vertex into the random pick of its neighborhood. That shrinks any
-    graph, long chains included, by a constant factor, so the steps are logarithmic in number and
-    the first few do nearly all of the work. Once at most ``REMAINDER_ROWS`` links remain between
-    the merged vertices, a task finishes them.
+    In each step every vertex draws a random number, and merges into the vertex with the lowest one
+    that it reaches within any piece of about ``PIECE_ROWS`` links. However the links are divided,
+    that covers its neighbors, which shrinks any graph, long chains included, by a constant factor.
+    So the steps are logarithmic in number, and the first few do nearly all of the work.
 
     See Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
     """
-    spark = links.sparkSession
-    contracted = RollingTable(spark)
+    piece_rows = PIECE_ROWS.of(links.sparkSession)
+    contracted = RollingTable(links.sparkSession)
     levels = []
-    for step in count():
-        levels.append(Lookup(materialize(_random_picks(links, step)), "vertex"))
+    while remaining := links.count():
+        pieces = links.coalesce(-(-remaining // piece_rows))
+        levels.append(Lookup(materialize(_picks(pieces, piece_rows, len(levels))), "vertex"))
         merged = levels[-1].attach(links, src="src", dst="dst")
         links = contracted.advance(
             canonical_edges(merged.selectExpr("src_label AS src", "dst_label AS dst"))
         )
-        remaining = links.count()
-        if remaining <= REMAINDER_ROWS.of(spark):
-            break
+    if not levels:
+        return links.selectExpr("src AS vertex", "dst AS label")
 
-    labels = links.groupBy(F.lit(True)).applyInArrow(label_components, "vertex long, label long")
-    size = 2 * remaining
+    labels = levels.pop()
     for level in reversed(levels):
-        labels = (
-            Lookup(materialize(labels), "vertex", size=size)
-            .attach(level.table, final="label")
-            .select("vertex", F.coalesce("final_label", "label").alias("label"))
+        resolved = labels.attach(level.table, final="label").select(
+            "vertex", F.coalesce("final_label", "label").alias("label")
         )
-        size = level.size
-    return labels
+        labels = Lookup(materialize(resolved), "vertex", size=level.size)
+    return labels.table
 
 
-def _random_picks(links: DataFrame, seed: int) -> DataFrame:
-    """For each vertex, the one with the lowest hash among itself and its neighbors."""
-    lowest = F.min_by("neighbor", seeded_hash(seed, "neighbor")).alias("neighbor")
-    keeps_own = seeded_hash(seed, "vertex") < seeded_hash(seed, "neighbor")
-    label = F.when(keeps_own, F.col("vertex")).otherwise(F.col("neighbor"))
-    return arcs(links).groupBy("vertex").agg(lowest).select("vertex", label.alias("label"))
+def _picks(links: DataFrame, piece_rows: int, seed: int) -> DataFrame:
+    draws = (seeded_hash(seed, end).alias(f"{end}_draw") for end in ("src", "dst"))
+    return (
+        links.select("src", "dst", *draws)
+        .mapInArrow(
+            partial(pick_in_pieces, piece_rows=piece_rows), "vertex long, label long, draw long"
+        )
+        .groupBy("vertex")
+        .agg(F.min_by("label", "draw").alias("label"))
+    )
 
 
 def component_triangles(edges: DataFrame) -> DataFrame:

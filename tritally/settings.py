@@ -36,8 +36,8 @@ HOT_KEY_ROWS = Limit("spark.tritally.hotKeyRows", 50_000)
 # Members of a group beyond which its pairs are formed tile by tile.
 TILE_ROWS = Limit("spark.tritally.tileRows", 1_000)
 
-# Most links of a contracted graph whose components are finished in one task.
-REMAINDER_ROWS = Limit("spark.tritally.remainderRows", 300_000)
+# Rows of one piece of a graph that an iterative job works through inside a task.
+PIECE_ROWS = Limit("spark.tritally.pieceRows", 500_000)
 
 # Most rows of one band of core or truss values that is settled in one task.
 BAND_ROWS = Limit("spark.tritally.bandRows", 5_000_000)
