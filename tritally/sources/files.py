@@ -27,6 +27,12 @@ class Location:
         """The names of the files and folders that this path matches as a glob pattern."""
         return [status.getPath().getName() for status in self._system.globStatus(self._path) or []]
 
+    def create_folder(self) -> str:
+        """Create this folder, which must not exist yet, and return its fully qualified path."""
+        if self.exists() or not self._system.mkdirs(self._path):
+            raise FileExistsError(self._path.toString())
+        return self._system.makeQualified(self._path).toString()
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
