@@ -11,6 +11,14 @@ def wide_product(left: Column, right: Column) -> Column:
     return left.cast("decimal(19,0)") * right.cast("decimal(19,0)")
 
 
+def choose(count: Column, size: int) -> Column:
+    """In how many ways ``size`` of ``count`` things can be chosen, as an exact decimal."""
+    ways = count.cast("decimal(38,0)")
+    for chosen in range(1, size):
+        ways = (ways * (count - chosen) / (chosen + 1)).cast("decimal(38,0)")
+    return ways
+
+
 def square(value: Column) -> Column:
     """The square of a count as a double, which is exact up to 2^53."""
     return value.cast("double") * value

@@ -9,7 +9,7 @@ See Pagh and Tsourakakis, "Colorful triangle counting and a MapReduce implementa
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import or_
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from tritally.functions.hashing import HashFamily
 from tritally.functions.numeric import sort_three, total
 from tritally.operators.aggregation import groups_of, side_by_side, stack
 from tritally.operators.graph import complete_edges, edge_ends, ordered_edges
+from tritally.operators.ranked_graph import RankedGraph
 from tritally.operators.triangles import CORNERS, list_triangles, triangle_count
 from tritally.settings import require_positive
 
@@ -27,6 +28,9 @@ TRIPLE = ("c1", "c2", "c3")
 # A filter spells out this many runs. Beyond that its code would be too long for the JIT compiler.
 COMPILED_RUNS = 12
 
+# This many runs share one pass, each as a bit of a 64-bit integer.
+MASK_BITS = 62
+
 
 def _color(vertex: str, colors: int, hashes: HashFamily) -> Column:
     require_positive(colors=colors)
@@ -54,9 +58,8 @@ def monochrome_edges(edges: DataFrame, colors: int, hashes: HashFamily) -> DataF
 def color_sample(edges: DataFrame, colors: int, hashes: HashFamily) -> DataFrame:
     """The rows whose ends share a color in at least one run.
 
-    This one graph holds the single-color triangles of every run, which ``single_color_runs``
-    then tells apart. It has fewer edges than the runs' samples together, and never more than the
-    whole graph, so no number of runs makes an estimate shuffle more than the exact count.
+    This one graph holds the single-color triangles of every run. It has fewer edges than the
+    runs' samples together, and never more than the whole graph.
     """
     require_positive(colors=colors)
 
@@ -94,15 +97,31 @@ def triangles_per_color(edges: DataFrame, colors: int, hashes: HashFamily) -> Da
 
 
 def _found_per_triple(edges: DataFrame, colors: int, hashes: HashFamily) -> DataFrame:
-    corner_colors = [_color(v, colors, hashes).alias(v) for v in CORNERS]
-    colored = list_triangles(edges).select(*corner_colors)
-    return colored.groupBy(*sort_three(CORNERS, TRIPLE)).agg(F.count("*").alias("triangles"))
+    return triple_tallies(RankedGraph(edges, min_pieces=colors), colors, hashes, TRIPLE)
+
+
+def triple_tallies(
+    graph: RankedGraph, colors: int, hashes: HashFamily, names: Sequence[str]
+) -> DataFrame:
+    """``(by..., names..., triangles)`` for each sorted triple of colors that has a triangle."""
+    require_positive(colors=colors)
+
+    def color_pair(*ends: Column) -> Column:
+        lower, higher = (hashes.slot(hashes.first(), end, colors).cast("long") for end in ends)
+        return lower * colors + higher
+
+    corners = (f"first DIV {colors}", f"first % {colors}", f"second % {colors}")
+    colored = graph.tallies(color_pair).withColumns(
+        {name: F.expr(f"int({color})") for name, color in zip(CORNERS, corners)}
+    )
+    triples = colored.groupBy(*graph.by, *sort_three(CORNERS, names))
+    return triples.agg(F.sum("triangles").alias("triangles"))
 
 
 def triangles_per_color_triple(edges: DataFrame, colors: int, hashes: HashFamily) -> DataFrame:
     """The triangles of each sorted color triple, 0 if none: ``(c1, c2, c3, triangles)``.
 
-    Triangles are colored as they are found. That gives the counts of the pieces of
+    Triangles are tallied by color where they are found. That gives the counts of the pieces of
     ``replicate_edges`` without shuffling ``colors`` copies of the graph.
     """
     found = _found_per_triple(edges, colors, hashes)
@@ -137,11 +156,37 @@ def triangle_trials(
     if method == "exact":
         counted = triangle_count(edges, by)
         return counted.select(*by, every_run(hashes), F.col("triangles").alias("estimate"))
-    triangles = list_triangles(color_sample(edges, colors, hashes), by)
-    found = single_color_runs(triangles, colors, hashes).select(*by, "run", F.lit(1).alias("found"))
+    waves = (hashes[first : first + MASK_BITS] for first in range(0, len(hashes), MASK_BITS))
+    found = [_found_per_run(edges, colors, wave, by) for wave in waves]
     runs = groups_of(edges, by).select(*by, every_run(hashes))
-    estimate = (total("found") * colors**2).alias("estimate")
-    return stack([runs, found]).groupBy(*by, "run").agg(estimate)
+    estimate = (total("triangles") * colors**2).alias("estimate")
+    return stack([runs, *found]).groupBy(*by, "run").agg(estimate)
+
+
+def _found_per_run(
+    edges: DataFrame, colors: int, hashes: HashFamily, by: Sequence[str]
+) -> DataFrame:
+    """Partial counts ``(by..., run, triangles)``. Each edge carries one bit per run that has it."""
+
+    def runs_with(one: Column, other: Column) -> Column:
+        def bit(member: Column) -> Column:
+            same = hashes.slot(member, one, colors) == hashes.slot(member, other, colors)
+            return same.cast("long") * F.pow(2, member["position"]).cast("long")
+
+        members = hashes.members()
+        bits = reduce(add, (bit(members[run]) for run in range(len(hashes[:COMPILED_RUNS]))))
+        if len(hashes) <= COMPILED_RUNS:
+            return bits
+        others = F.slice(members, COMPILED_RUNS + 1, len(hashes))
+        return F.aggregate(others, bits, lambda so_far, member: so_far + bit(member))
+
+    sample = RankedGraph(color_sample(edges, colors, hashes), by)
+    return (
+        sample.tallies(runs_with, masked=True)
+        .select("*", F.posexplode(hashes.members()["j"]).alias("_bit", "run"))
+        .where("getbit(first, _bit) = 1")
+        .select(*by, "run", "triangles")
+    )
 
 
 def approx_triangles_by_color(

@@ -2,125 +2,170 @@
 
 Vertices are ranked by degree, and each edge is stored once, at its lower-ranked end. Those
 *forward lists* are short even at hubs: a vertex has at most about ``sqrt(2m)`` neighbors that
-outrank it. A triangle ``low < middle < high`` is then found exactly once, by sending the part of
-``low``'s list that follows ``middle`` to ``middle`` and intersecting it with the list there.
+outrank it. A triangle ``low < middle < high`` is then found exactly once, where ``low``'s list
+meets that of ``middle``.
+
+The vertices are divided into pieces, and a list travels once to each piece that holds any of its
+middles. So it is never sent more often than there are pieces, and wedges are never shuffled.
 
 See Suri and Vassilvitskii, "Counting triangles and the curse of the last reducer" (2011).
 """
 
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Callable, Sequence
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tritally.functions.closing import MAIL_COLUMNS, close_wedges, send_lists
 from tritally.functions.numeric import sort_three, total
-from tritally.operators.graph import degrees, ordered_edges
+from tritally.operators.graph import edge_ends, ordered_edges
 from tritally.operators.joins import HotKeys, Lookup, tails
-from tritally.settings import BROADCAST_ROWS, HOT_KEY_ROWS
-from tritally.sources.scratch import checkpoint, materialize
+from tritally.settings import BROADCAST_ROWS, HOT_KEY_ROWS, PIECE_EDGES
+from tritally.sources.scratch import materialize
 
 # Every order of the vertices gives the same triangles; a rough one is as fast as the exact one.
 # So the degrees that decide the order are estimated from this share of the rows. The lists
 # themselves are built from all rows.
-RANKING_SHARE = 1 / 4
+RANKING_SHARE = 1 / 16
 
 # Vertices up to a cutoff degree are ranked by id alone, since their lists are short in any order.
 # The cutoff is the first of these that leaves few enough hubs to broadcast.
-HUB_CUTOFFS = (16, 32, 64, 128, 256)
+HUB_CUTOFFS = (32, 64, 128, 256)
+
+# A smaller graph is still spread over the cores, unless that leaves fewer edges than this to each.
+SMALLEST_PIECE = 40_000
 
-# The third corners of the triangles on one edge (low, middle).
-HIGHS = "array_intersect(forward, later)"
+# An integer for each edge, from its lower-ranked and its higher-ranked end.
+EdgeLabel = Callable[[Column, Column], Column]
 
 
 class RankedGraph:
-    """A simple undirected graph, stored as forward lists in the shared scratch folder.
+    """A simple undirected graph whose vertices are ranked.
 
-    Building one runs Spark jobs. Null ends, loops, direction and repeats are ignored.
+    Building one runs Spark jobs, and each use reads the edges again, so they should be stored or
+    cheap to compute. Null ends, loops, direction and repeats are ignored.
 
     Attributes:
         by: the columns that tell separate graphs apart.
-        lists: ``(vertex, by..., forward)``; ``forward`` holds the higher-ranked neighbors, in
-            rank order. A vertex without any has no row.
     """
 
-    def __init__(self, edges: DataFrame, by: Sequence[str] = ()):
+    def __init__(self, edges: DataFrame, by: Sequence[str] = (), min_pieces: int = 1):
+        """More than the necessary pieces take less memory each, and more shuffling."""
+        spark = edges.sparkSession
         self.by = list(by)
         self._keys = ["vertex", *by]
-        pairs = ordered_edges(edges, by)
+        self._pairs = pairs = ordered_edges(edges, by)
         self._hubs = _Hubs(pairs)
         if self._hubs.hot_count > 1:
             # Only an edge between two hot vertices can be repeated too often for one task.
             between_hubs, others = self._hubs.hot.separate(pairs, "src", "dst")
             pairs = between_hubs.distinct().union(others)
-        src_is_lower = "coalesce(src_degree, 0) <= coalesce(dst_degree, 0)"
-        oriented = self._hubs.degrees.attach(pairs, src="src", dst="dst").select(
+        weighted = self._hubs.degrees.attach(pairs, src="src", dst="dst")
+        self._oriented = weighted.fillna(0, ["src_degree", "dst_degree"]).select(
             *by,
-            F.expr(f"if({src_is_lower}, src, dst) AS vertex"),
-            F.expr(f"if({src_is_lower}, dst, src) AS neighbor"),
-            F.expr("greatest(src_degree, dst_degree, 0) AS weight"),
+            F.expr("if(src_degree <= dst_degree, src, dst) AS vertex"),
+            F.expr("if(src_degree <= dst_degree, dst, src) AS neighbor"),
+            F.least("src_degree", "dst_degree").alias("vertex_weight"),
+            F.greatest("src_degree", "dst_degree").alias("neighbor_weight"),
         )
+        rows = self._hubs.edge_rows
+        busy_cores = min(spark.sparkContext.defaultParallelism, rows // SMALLEST_PIECE)
+        self.pieces = max(min_pieces, busy_cores, -(-rows // PIECE_EDGES.of(spark)))
+
+    @cached_property
+    def lists(self) -> DataFrame:
+        """Stored ``(vertex, by..., forward)``, with the higher-ranked neighbors in rank order."""
+        forward = "sort_array(collect_set(struct(neighbor_weight, neighbor))).neighbor AS forward"
         # A scan task sees few edges of any one vertex, so partial lists would not pay.
-        forward = F.expr("sort_array(collect_set(struct(weight, neighbor))).neighbor AS forward")
-        by_vertex = oriented.repartition(*self._keys).groupBy(*self._keys)
-        self.lists = materialize(by_vertex.agg(forward))
+        by_vertex = self._oriented.repartition(*self._keys).groupBy(*self._keys)
+        return materialize(by_vertex.agg(F.expr(forward)))
+
+    @cached_property
+    def _simple(self) -> DataFrame:
+        return materialize(self._pairs.distinct())
+
+    def edges(self) -> DataFrame:
+        """Each edge once, stored: ``(by..., src, dst)`` with ``src < dst``."""
+        return self._simple
 
     def with_lists(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join each row's ``vertex`` with its ``forward`` list, splitting the rows of hubs."""
-        return self._join_lists(rows, how, salted=self._hubs.hot_count > 0)
-
-    def _join_lists(self, rows: DataFrame, how: str, salted: bool) -> DataFrame:
-        if salted:
+        if self._hubs.hot_count:
             return self._hubs.hot.join(rows, self.lists, self._keys, how, hot_on=["vertex"])
         return rows.join(self.lists.hint("merge"), self._keys, how)
 
-    def edges(self) -> DataFrame:
-        """Each edge once: ``(by..., src, dst)`` with ``src < dst``."""
-        return self.lists.select(*self.by, "vertex", F.explode("forward").alias("neighbor")).select(
-            *self.by,
-            F.least("vertex", "neighbor").alias("src"),
-            F.greatest("vertex", "neighbor").alias("dst"),
+    def low_wedges(self, starts: Lookup | None = None) -> DataFrame:
+        """``(by..., src, dst)`` once per common neighbor that does not outrank both of them.
+
+        These are about as few as the wedges that close triangles. With ``starts``, a pair may be
+        left out unless that table holds both of its vertices.
+        """
+
+        def started(lists: DataFrame) -> DataFrame:
+            kept = lists if starts is None else starts.join(lists, "left_semi")
+            return kept.select(*self.by, F.col("vertex").alias("one"), "forward")
+
+        below = started(tails(self.lists.drop("vertex"), "forward", "vertex", "forward", *self.by))
+        steps = started(self.lists).select(*self.by, "one", F.explode("forward").alias("vertex"))
+        between = self.with_lists(steps).select(*below.columns)
+        ends = below.union(between).select(*self.by, "one", F.explode("forward").alias("other"))
+        return ordered_edges(ends.withColumnsRenamed({"one": "src", "other": "dst"}), self.by)
+
+    def mail(self, label: EdgeLabel | None = None) -> DataFrame:
+        """What the pieces send each other: ``(by..., piece, is_probe, content)``."""
+        edges = self._oriented.repartition(self.pieces, *self._keys)
+        if label:
+            edges = edges.withColumn("label", label(F.col("vertex"), F.col("neighbor")))
+        hot_rows = HOT_KEY_ROWS.of(edges.sparkSession)
+        send = partial(send_lists, by=self.by, pieces=self.pieces, hot_rows=hot_rows)
+        return edges.mapInArrow(send, self._schema(MAIL_COLUMNS))
+
+    def _schema(self, columns: str) -> StructType:
+        return StructType([*self._pairs.select(*self.by).schema, *StructType.fromDDL(columns)])
+
+    def _closed(self, label: EdgeLabel | None, listed: bool, masked: bool = False) -> DataFrame:
+        details = "middle long, high long" if listed else "triangles long"
+        return (
+            self.mail(label)
+            .repartitionById(self.pieces, "piece")
+            .sortWithinPartitions(*self.by, "is_probe")
+            .mapInArrow(
+                partial(close_wedges, by=self.by, listed=listed, masked=masked),
+                self._schema(f"first long, second long, {details}"),
+            )
         )
 
-    def _closures(self, highs: str) -> DataFrame:
-        """``(by..., low, middle)`` and an expression over the ``HIGHS`` that close triangles."""
-        lists = self.lists.withColumnRenamed("vertex", "low")
-        probes = tails(lists, "forward", "vertex", "later", *self.by, "low")
-        # The highest-ranked vertex is never a middle one, so a lone hub receives nothing.
-        return self._join_lists(probes, "inner", salted=self._hubs.hot_count > 1).select(
-            *self.by, "low", F.col("vertex").alias("middle"), F.expr(highs)
-        )
+    def _corners(self) -> DataFrame:
+        return self._closed(lambda lower, _: lower, listed=True).withColumnRenamed("first", "low")
 
     def triangles(self) -> DataFrame:
         """Each triangle once: ``(by..., v1, v2, v3)`` with ``v1 < v2 < v3``."""
-        # Exploding a named column instead would make Spark infer filters that intersect again.
-        found = self._closures(f"explode({HIGHS}) AS high")
-        return found.select(*self.by, *sort_three(["low", "middle", "high"], ["v1", "v2", "v3"]))
+        in_order = sort_three(["low", "middle", "high"], ["v1", "v2", "v3"])
+        return self._corners().select(*self.by, *in_order)
+
+    def tallies(self, label: EdgeLabel | None = None, masked: bool = False) -> DataFrame:
+        """Partial counts ``(by..., first, second, triangles)``, without listing any triangle.
+
+        ``first`` and ``second`` are the labels of the two sides at a triangle's lowest corner. If
+        ``masked``, labels are sets of bits: both columns hold the bits that the two sides share,
+        and a wedge whose sides share none is not even looked up.
+        """
+        return self._closed(label, listed=False, masked=masked)
 
     def triangle_totals(self) -> DataFrame:
-        """``(by..., triangles)``. A group in which no triangle could close may have no row."""
-        found = self._closures(f"size({HIGHS}) AS found")
-        return found.groupBy(*self.by).agg(total("found").alias("triangles"))
+        """``(by..., triangles)``. A group without a triangle has no row."""
+        return self.tallies().groupBy(*self.by).agg(total("triangles").alias("triangles"))
 
     def vertex_triangles(self) -> DataFrame:
         """``(by..., vertex, degree, triangles)`` for every vertex."""
-        ends = self.lists.selectExpr(
-            "*", "posexplode(concat(array(vertex), forward)) AS (slot, member)"
-        ).select(
-            *self.by,
-            F.col("member").alias("vertex"),
-            F.expr("if(slot = 0, size(forward), 1) AS degree"),
-            F.lit(0).alias("triangles"),
-        )
-        corners = (
-            self._closures(f"{HIGHS} AS highs")
-            .selectExpr("*", "posexplode(concat(array(low, middle), highs)) AS (slot, vertex)")
-            .select(*self.by, "vertex", F.lit(0), F.expr("if(slot < 2, size(highs), 1)"))
-        )
+        ends = edge_ends(self._pairs.distinct(), self.by).withColumn("is_corner", F.lit(False))
+        corner = F.explode(F.array("low", "middle", "high"))
         return (
-            ends.union(corners)
+            ends.union(self._corners().select(*self.by, corner, F.lit(True)))
             .groupBy(*self.by, "vertex")
-            .agg(F.sum("degree").alias("degree"), F.sum("triangles").alias("triangles"))
+            .agg(F.expr("count_if(NOT is_corner) degree"), F.expr("count_if(is_corner) triangles"))
         )
 
 
@@ -130,17 +175,21 @@ class _Hubs:
     Attributes:
         degrees: the estimated ``degree`` of each ``vertex`` above the cutoff.
         hot_count: how many of them have more rows than one task should take.
+        edge_rows: the estimated number of all rows.
     """
 
     def __init__(self, pairs: DataFrame):
         spark = pairs.sparkSession
-        estimates = degrees(pairs.sample(RANKING_SHARE, seed=0)).selectExpr(
-            "vertex", f"bigint(degree / {RANKING_SHARE}D) AS degree"
-        )
-        self._table = checkpoint(estimates.where(f"degree > {HUB_CUTOFFS[0]}"))
-        *sizes, self.hot_count = self._table.selectExpr(
-            *(f"count_if(degree > {limit})" for limit in (*HUB_CUTOFFS, HOT_KEY_ROWS.of(spark)))
+        # Every row also counts for the null vertex, which so gets the number of rows.
+        ends = pairs.sample(RANKING_SHARE, 0).selectExpr("explode(array(src, dst, NULL)) AS vertex")
+        estimates = ends.groupBy("vertex").agg(F.ceil(F.count("*") / RANKING_SHARE).alias("degree"))
+        estimates = materialize(estimates.where(f"degree > {HUB_CUTOFFS[0]}"))
+        limits = (*HUB_CUTOFFS, HOT_KEY_ROWS.of(spark))
+        self.edge_rows, *sizes, self.hot_count = estimates.selectExpr(
+            "coalesce(max(degree), 0)",
+            *(f"count(vertex) FILTER (WHERE degree > {limit})" for limit in limits),
         ).first()
+        self._table = estimates.where("vertex IS NOT NULL")
         choices, limit = list(zip(HUB_CUTOFFS, sizes)), BROADCAST_ROWS.of(spark)
         cutoff, size = next((choice for choice in choices if choice[1] <= limit), choices[0])
         self.degrees = Lookup(self._table.where(f"degree > {cutoff}"), "vertex", size=size)

@@ -73,8 +73,9 @@ def triangle_count_report(
     """Count the triangles of each edge file, and log the mean time per run.
 
     Returns ``(dataset, edges, bad_lines, colors, runs, method, triangles)``. With flag 0 that is
-    the median of ``runs`` colorings. With flag 1 it is the exact count, which depends on neither
-    colors nor runs and is therefore computed once.
+    the median of ``runs`` colorings. With flag 1 it is the exact count, computed once since all
+    runs would agree. The graph is then counted in at least ``colors`` pieces: more of them take
+    less memory each and more shuffling, and give the same count.
     """
     if exact_flag not in (0, 1):
         raise ValueError(f"exact_flag must be 0 or 1, got {exact_flag!r}")
@@ -82,7 +83,8 @@ def triangle_count_report(
     with scratch_scope(spark):
         files = _EdgeFiles(spark, path, skip_bad_lines)
         if exact_flag:
-            method, counts = "exact", files.measure(triangle_count, "exact count")
+            in_pieces = partial(triangle_count, min_pieces=colors)
+            method, counts = "exact", files.measure(in_pieces, "exact count")
         else:
             by_color = partial(approx_triangles_by_color, colors=colors, hashes=hashes)
             method, counts = "approx", files.measure(by_color, "vertex coloring", runs)

@@ -17,9 +17,9 @@ CORNERS = ("v1", "v2", "v3")
 SIDES = {"side1": ("v2", "v3"), "side2": ("v1", "v3"), "side3": ("v1", "v2")}
 
 
-def triangle_count(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def triangle_count(edges: DataFrame, by: Sequence[str] = (), min_pieces: int = 1) -> DataFrame:
     """The exact number of triangles of each graph, 0 if none: ``(by..., triangles)``."""
-    totals = RankedGraph(edges, by).triangle_totals()
+    totals = RankedGraph(edges, by, min_pieces).triangle_totals()
     if not by:
         return totals
     return side_by_side([groups_of(edges, by), totals], by).fillna({"triangles": 0})
@@ -62,10 +62,10 @@ def side_support(triangles: DataFrame) -> DataFrame:
     return triangle_sides(triangles).groupBy("src", "dst").agg(F.count("*").alias("support"))
 
 
-def triangle_sides(triangles: DataFrame) -> DataFrame:
-    """Three rows ``(src, dst)``, with ``src < dst``, per listed triangle."""
-    return triangles.selectExpr("*", "explode(array(1, 2, 3)) AS opposite").selectExpr(
-        "if(opposite = 1, v2, v1) AS src", "if(opposite = 3, v2, v3) AS dst"
+def triangle_sides(triangles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Three rows ``(by..., src, dst)``, with ``src < dst``, per listed triangle."""
+    return triangles.selectExpr("*", "explode(array(1, 2, 3)) AS opposite").select(
+        *by, F.expr("if(opposite = 1, v2, v1) AS src"), F.expr("if(opposite = 3, v2, v3) AS dst")
     )
 
 
