@@ -15,8 +15,8 @@ CLUSTER_PLANS = {
     settings.BROADCAST_ROWS.key: 1,
     settings.HOT_KEY_ROWS.key: 8,
     settings.TILE_ROWS.key: 4,
-    settings.PIECE_ROWS.key: 40,
-    settings.BAND_ROWS.key: 60,
+    settings.PIECE_ROWS.key: 300,
+    settings.PIECE_EDGES.key: 300,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 

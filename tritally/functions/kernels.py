@@ -1,19 +1,11 @@
-"""Two small array routines that finish bounded pieces of iterative jobs inside a task."""
+"""Two small array routines that work through bounded pieces of iterative jobs inside a task."""
 
-from collections.abc import Iterable, Iterator
-from functools import reduce
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
-LOW_HALF = 2**32 - 1
-
-
-def _dense_codes(table: pa.Table, columns: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in some columns, and each column as a row of indexes into them."""
-    ids = pa.array(np.concatenate([table[name].to_numpy() for name in columns]))
-    encoded = ids.dictionary_encode()
-    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().reshape(len(columns), -1)
+from tritally.functions.arrays import bounds_of, dense_codes, ranges, run_bounds
 
 
 def component_roots(ends: np.ndarray, size: int) -> np.ndarray:
@@ -34,7 +26,7 @@ def pick_in_pieces(links: Iterable[pa.RecordBatch], piece_rows: int) -> Iterator
     A link is ``(src, dst, src_draw, dst_draw)``, and a piece is about ``piece_rows`` of them.
     """
     for piece in _pieces(links, piece_rows):
-        ids, ends = _dense_codes(piece, ["src", "dst"])
+        ids, ends = dense_codes(piece, "src", "dst")
         draws = np.empty(len(ids), np.int64)
         draws[ends] = [piece["src_draw"].to_numpy(), piece["dst_draw"].to_numpy()]
         order = np.argsort(draws)
@@ -53,45 +45,55 @@ def _pieces(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def settle_band(cells: pa.Table, members: list[str]) -> pa.Table:
-    """Lower the values of one band until each is backed by as many cells at least that high.
+def settle_piece(
+    batches: Iterable[pa.RecordBatch], members: Sequence[str], floor: int
+) -> Iterator[pa.RecordBatch]:
+    """Lower values, but not below ``floor``, until each is backed by as many cells that high.
 
-    ``cells`` holds every cell of the band's elements, with the id and ``_value`` of each member
-    and whether it is ``_inside`` the band; the others keep their values. Returns ``(id, value)``
-    for the elements that changed.
+    The batches hold every cell of a piece's elements: the id and ``_value`` of each member, the
+    cell's ``level`` so far, and the ``count`` of such cells. A member outside the piece appears as
+    a repeat of one inside. Yields ``(id, value)`` for the elements that changed.
     """
-    ids, codes = _dense_codes(cells, members)
-    value = np.zeros(len(ids), np.int32)
-    inside = np.zeros(len(ids), bool)
-    memberships = []
-    for code, member in zip(codes, members):
+    if not (batches := list(batches)):
+        return
+    cells = pa.Table.from_batches(batches)
+    ids, codes = dense_codes(cells, *members)
+    value, memberships = np.zeros(len(ids), np.int32), []
+    for place, (code, member) in enumerate(zip(codes, members)):
         value[code] = cells[f"{member}_value"].to_numpy()
-        rows = np.flatnonzero(cells[f"{member}_inside"].to_numpy())
-        inside[code[rows]] = True
+        rows = np.flatnonzero((codes[:place] != code).all(axis=0))
         # Sorting one integer that packs two is several times faster than sorting by two keys.
         memberships.append(code[rows].astype(np.int64) << 32 | rows)
-    initial = value.copy()
     memberships = np.sort(np.concatenate(memberships))
-    cell_members = np.ascontiguousarray(codes.T).take(memberships & LOW_HALF, axis=0)
-    cell_counts = np.bincount(memberships >> 32, minlength=len(ids))
-    first_cell = np.cumsum(cell_counts) - cell_counts
+    cell_of, first_cell = memberships & 0xFFFFFFFF, run_bounds(memberships >> 32)
+    cell_members = np.ascontiguousarray(codes.T).take(cell_of, axis=0)
+    ceiling, weight = (cells[name].to_numpy().take(cell_of) for name in ("level", "count"))
 
-    pending = np.flatnonzero(inside)
+    initial, pending = value.copy(), np.arange(len(ids))
     while pending.size:
-        counts = cell_counts[pending]
-        owner = np.repeat(np.arange(len(pending)), counts)
-        place = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-        mates = cell_members.take(np.repeat(first_cell[pending], counts) + place, axis=0)
-        level = reduce(np.minimum, value.take(mates).T)
-        descending = ~np.sort(owner << 32 | ~level.astype(np.uint32)) & LOW_HALF
-        backed = np.bincount(owner[descending > place], minlength=len(pending))
-        value[pending] = backed
+        sizes = first_cell[pending + 1] - first_cell[pending]
+        rows = ranges(first_cell[pending], sizes)
+        mates = cell_members.take(rows, axis=0)
+        level = np.minimum.reduce([ceiling.take(rows), *value.take(mates).T])
+        value[pending] = backed = _backed(level, weight.take(rows), sizes, floor, value[pending])
         # A cell that sank has stopped backing those members that stood at its former level.
-        sunk = np.flatnonzero(level > np.repeat(backed, counts))
+        backed = np.repeat(backed, sizes)
+        sunk = np.flatnonzero(level > backed)
         mates, standing = mates[sunk], value.take(mates[sunk])
-        let_down = (standing <= level[sunk, None]) & (standing > backed[owner[sunk], None])
-        shaken = np.zeros(len(ids), bool)
-        shaken[mates[let_down]] = True
-        pending = np.flatnonzero(shaken & inside)
+        shaken = np.sort(mates[(standing <= level[sunk, None]) & (standing > backed[sunk, None])])
+        pending = shaken[run_bounds(shaken)[:-1]]
     changed = value < initial
-    return pa.table({"id": ids[changed], "value": value[changed]})
+    yield pa.record_batch({"id": ids[changed], "value": value[changed]})
+
+
+def _backed(
+    level: np.ndarray, weight: np.ndarray, sizes: np.ndarray, floor: int, value: np.ndarray
+) -> np.ndarray:
+    """Bisect for each element's largest ``k`` with ``k`` cells of level ``k`` or more."""
+    low, high, starts = np.full_like(value, floor), value, bounds_of(sizes)[:-1]
+    while (low < high).any():
+        middle = high - (high - low) // 2
+        enough = np.add.reduceat(weight * (level >= np.repeat(middle, sizes)), starts) >= middle
+        low = np.where(enough, middle, low)
+        high = np.where(enough, high, np.maximum(middle - 1, low))
+    return low

@@ -5,28 +5,39 @@ element's number is the largest ``k`` for which it has ``k`` cells whose members
 Every value starts at the element's cell count and is lowered until that holds everywhere. The
 outcome is the same in whatever order values are lowered.
 
+A change can only undermine nearby elements of a similar value. So the elements are divided into
+pieces of about ``PIECE_ROWS`` cells, by band of values and by zone of the graph. In each step, a
+task runs the cascades of one piece to their end, and only the changed values are exchanged.
+
 See Sariyüce, Seshadhri and Pinar, "Local algorithms for hierarchical dense subgraph discovery"
 (2018).
 """
 
-from collections.abc import Iterator
+import logging
+from functools import partial
+from itertools import accumulate
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tritally.functions.kernels import settle_band
+from tritally.functions.kernels import settle_piece
 from tritally.operators.aggregation import stack
+from tritally.operators.components import zone_labels
 from tritally.operators.graph import canonical_edges, degrees
 from tritally.operators.joins import Lookup
 from tritally.operators.ranked_graph import RankedGraph
-from tritally.operators.triangles import CORNERS, attach_sides, number_sides, side_support
-from tritally.settings import BAND_ROWS
+from tritally.operators.triangles import SIDES, number_sides
+from tritally.settings import PIECE_ROWS
 from tritally.sources.scratch import RollingTable, materialize
 
+log = logging.getLogger(__name__)
+
 # A core number this high would take more than 10^18 edges.
 UNREACHABLE = 2**31 - 1
 
+# Two bands for each doubling of a value up to that one.
+BANDS = 62
+
 
 def core_numbers(edges: DataFrame) -> DataFrame:
     """``(vertex, core)``: the largest ``k`` with the vertex in a subgraph of least degree ``k``."""
@@ -50,60 +61,57 @@ def truss_numbers(edges: DataFrame) -> DataFrame:
 def k_truss(edges: DataFrame, k: int) -> DataFrame:
     """The largest edge set whose edges all lie in ``k - 2`` of its triangles.
 
-    Returns ``(src, dst, support)``. Triangles are listed once. While few edges have been removed,
-    a step looks them up in a scan and shuffles only the triangles that they break. Once they are
-    many, the tables are rewritten without them and the list starts afresh.
+    Returns ``(src, dst, support)``. This is the peeling of ``truss_numbers`` with only two values
+    to tell apart: enough support, and too little.
     """
     if k < 3:
         raise ValueError(f"k must be at least 3, got {k}")
-    removals, supports, survivors = (RollingTable(edges.sparkSession) for _ in range(3))
-    triangles = survivors.advance(RankedGraph(edges).triangles())
-    stored = current = supports.advance(side_support(triangles))
-    is_weak = F.col("support") < k - 2
-    is_broken = F.expr("coalesce(side1_gone, side2_gone, side3_gone, false)")
-    removed_before = 0
-    while True:
-        weak = current.where(is_weak).selectExpr("src", "dst", "true AS gone")
-        removed = Lookup(removals.advance(weak), "src", "dst")
-        flagged = attach_sides(triangles, removed)
-        # An edge is removed with at most k - 3 triangles left, each of which has three sides.
-        lost = side_support(flagged.where(is_broken)).withColumnRenamed("support", "lost")
-        losses = Lookup(lost, "src", "dst", size=3 * (k - 3) * removed.size)
-        current = losses.join(stored, "left").selectExpr(
-            "src", "dst", "support - coalesce(lost, 0) AS support"
-        )
-        if removed.size == removed_before:
-            return current.where(~is_weak)
-        removed_before = removed.size
-        if not losses.is_broadcast:
-            stored = current = supports.advance(current.where("support > 0"))
-            triangles = survivors.advance(flagged.where(~is_broken).select(*CORNERS))
-            removed_before = 0
+    sides, triangles = number_sides(RankedGraph(edges))
+    start = sides.selectExpr("id", f"if(support < {k - 2}, {k - 3}, {k - 2}) AS value")
+    strong = _peeling_numbers(triangles, start).where(f"value = {k - 2}")
+    rated = Lookup(materialize(strong), "id").attach(triangles, **{side: side for side in SIDES})
+    support = rated.dropna().select(F.explode(F.array(*SIDES)).alias("id")).groupBy("id").count()
+    return sides.join(support, "id").selectExpr("src", "dst", "count AS support")
 
 
 def _peeling_numbers(cells: DataFrame, start: DataFrame) -> DataFrame:
-    """The final ``(id, value)`` of every element; each column of ``cells`` is one member's id.
+    """The final ``(id, value)`` of every element; each column of stored ``cells`` is a member's id.
 
     The cells carry their members' values, so a step joins them with the changed values only.
     """
-    spark = cells.sparkSession
-    members = cells.columns
-    state, changes = RollingTable(spark), RollingTable(spark)
-    start = start.selectExpr("id", f"int(least(value, {UNREACHABLE})) AS value")
-    cells = Lookup(start, "id").attach(cells, **{member: member for member in members})
+    spark, members = cells.sparkSession, cells.columns
+    as_members = {member: member for member in members}
+    piece_rows, state = PIECE_ROWS.of(spark), RollingTable(spark)
+    values = [start.selectExpr("id", f"int(least(value, {UNREACHABLE})) AS value")]
+    cells = Lookup(_with_zones(values[0], cells, piece_rows), "id").attach(cells, **as_members)
     cells = state.advance(cells.withColumn("previous_level", F.lit(UNREACHABLE)))
-    while (lowered := _lower_values(cells, members)) is not None:
-        changed = Lookup(changes.advance(lowered).withColumnRenamed("value", "new"), "id")
+    while bands := _shaken_bands(cells, members):
+        # No value can fall below the lowest cell that has just sunk, so lower ones are settled.
+        floor = min(band.lowest for band in bands)
+        pieces = {band.band: -(-band.rows // piece_rows) for band in bands}
+        values.append(materialize(_settle(cells, members, pieces, floor)))
+        changed = Lookup(values[-1].withColumnRenamed("value", "new"), "id")
         if not changed.size:
             break
+        lowered = {f"{m}_value": F.coalesce(f"{m}_new", f"{m}_value") for m in members}
         cells = state.advance(
-            changed.attach(cells, **{member: member for member in members}).select(
-                *members,
-                *(F.coalesce(f"{m}_new", f"{m}_value").alias(f"{m}_value") for m in members),
-                _level(members).alias("previous_level"),
-            )
+            changed.attach(cells.where(_level(members) > floor), **as_members)
+            .withColumns(lowered | {"previous_level": _level(members)})
+            .select(*cells.columns)
         )
-    return _memberships(cells, members).select("id", "value").distinct()
+    log.info("peeling took %d steps", len(values) - 1)
+    return stack(values).groupBy("id").agg(F.min("value").alias("value"))
+
+
+def _with_zones(elements: DataFrame, cells: DataFrame, piece_rows: int) -> DataFrame:
+    """Add a ``zone`` that neighboring elements share. What fits one piece is one zone."""
+    first, *others = members = cells.columns
+    if cells.count() * len(members) <= piece_rows:
+        return elements.withColumn("zone", F.lit(0))
+    links = cells.select(F.col(first).alias("src"), F.explode(F.array(*others)).alias("dst"))
+    weights = cells.select(F.explode(F.array(*members)).alias("vertex")).groupBy("vertex").count()
+    zones = zone_labels(links, materialize(weights.toDF("vertex", "weight")), piece_rows)
+    return materialize(elements.join(zones.selectExpr("vertex AS id", "hash(label) AS zone"), "id"))
 
 
 def _level(members: list[str]) -> Column:
@@ -114,71 +122,61 @@ def _band(value: str) -> Column:
     return F.expr(f"int(2 * log2({value}))")
 
 
-def _memberships(cells: DataFrame, members: list[str]) -> DataFrame:
-    """One row per cell and member; ``shaken`` tells that the cell just stopped backing it."""
-    pairs = ", ".join(f"{member}, {member}_value" for member in members)
-    return cells.select(
-        _level(members).alias("level"),
-        "previous_level",
-        F.expr(f"stack({len(members)}, {pairs}) AS (id, value)"),
-    ).withColumns(
-        {"band": _band("value"), "shaken": F.expr("level < value AND value <= previous_level")}
-    )
-
+def _is_shaken(value: str) -> Column:
+    """Whether the cell has just stopped backing a member of this value."""
+    return F.expr(f"level < {value} AND {value} <= previous_level")
 
-def _lower_values(cells: DataFrame, members: list[str]) -> DataFrame | None:
-    """One step's changes ``(id, value)``, or None if no element has lost any backing.
 
-    A change can only undermine elements of a similar value. So a band of similar values that
-    fits ``BAND_ROWS`` runs its whole cascade within a task, which saves most steps. In larger
-    bands, each shaken element is evaluated once per step by ordinary aggregation.
-    """
-    memberships = _memberships(cells, members)
-    # A 64-bit value has one of 127 bands.
-    bands = (
-        memberships.groupBy("band")
-        .agg(F.count("*").alias("rows"), F.max("shaken").alias("shaken"))
-        .where("shaken")
-        .collect()
-    )
-    bands.sort(key=lambda row: -row.rows)
-    limit = BAND_ROWS.of(cells.sparkSession)
-    steps = []
-    if small := [row.band for row in bands if row.rows <= limit]:
-        steps.append(_settle_bands(cells, members, small))
-    if large := [row.band for row in bands if row.rows > limit]:
-        steps.append(_reevaluate_shaken(memberships.where(F.col("band").isin(large))))
-    return stack(steps) if steps else None
-
-
-def _settle_bands(cells: DataFrame, members: list[str], bands: list[int]) -> DataFrame:
-    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from settle_band(pa.Table.from_batches(batches), members).to_batches()
-
-    member_bands = {f"{member}_band": _band(f"{member}_value") for member in members}
-    inside = {f"{member}_inside": F.expr(f"{member}_band = band") for member in members}
+def _shaken_bands(cells: DataFrame, members: list[str]) -> list:
+    """Each ``band`` that has lost backing, its ``rows``, and the ``lowest`` level of the loss."""
+    values = F.explode(F.array(*(f"{member}_value" for member in members))).alias("value")
+    lowest = F.min(F.when(_is_shaken("value"), F.col("level"))).alias("lowest")
     return (
-        cells.withColumns(member_bands)
-        .select("*", F.posexplode(F.lit(bands)).alias("task", "band"))
-        .withColumns(inside)
-        .where(" OR ".join(inside))
-        .drop("previous_level", "band", *member_bands)
-        .repartitionById(len(bands), "task")
-        .mapInArrow(settle, "id long, value int")
+        cells.select(_level(members).alias("level"), "previous_level", values)
+        .groupBy(_band("value").alias("band"))
+        .agg(F.count("*").alias("rows"), lowest)
+        .where("lowest IS NOT NULL")
+        .collect()
     )
 
 
-def _reevaluate_shaken(memberships: DataFrame) -> DataFrame:
-    shaken = Lookup(materialize(memberships.where("shaken").select("id").distinct()), "id")
-    # Counting cells per level first leaves even a hub with only a few rows in the window.
-    cells_at_or_above = F.sum("count").over(Window.partitionBy("id").orderBy(F.desc("level")))
+def _settle(cells: DataFrame, members: list[str], pieces: dict[int, int], floor: int) -> DataFrame:
+    """One step's changes ``(id, value)``, with this many ``pieces`` for each shaken band."""
+    counts = [pieces.get(band, 0) for band in range(BANDS)]
+    *firsts, piece_count = accumulate(counts, initial=0)
+    counts, firsts = (F.expr(f"array{tuple(numbers)}") for numbers in (counts, firsts))
+
+    def piece_of(member: str) -> Column:
+        band = _band(f"{member}_value")
+        is_open = (counts[band] > 0) & (F.col(f"{member}_value") > floor)
+        return F.when(is_open, firsts[band] + F.pmod(f"{member}_zone", counts[band]))
+
+    # A cell goes to each piece of its members, on behalf of the first member that lies there.
+    visits = []
+    for place, member in enumerate(members):
+        earlier = " OR ".join(["false", *(f"{member}_piece = {m}_piece" for m in members[:place])])
+        visits.append(f"if({earlier}, NULL, {member}_piece), {member}, {member}_value")
+    rows = (
+        cells.withColumns({f"{m}_piece": piece_of(m) for m in members} | {"level": _level(members)})
+        .selectExpr("*", f"stack({len(members)}, {', '.join(visits)}) AS (piece, own, own_value)")
+        .where("piece IS NOT NULL")
+        .selectExpr(
+            "piece",
+            "level",
+            "previous_level",
+            *(f"if({m}_piece = piece, {m}, own) AS {m}" for m in members),
+            *(f"if({m}_piece = piece, {m}_value, own_value) AS {m}_value" for m in members),
+        )
+    )
+    if piece_count > len(pieces):
+        shaken = rows.where(F.greatest(*(_is_shaken(f"{member}_value") for member in members)))
+        rows = Lookup(shaken.select("piece").distinct(), "piece", size=piece_count).join(rows)
+    # Cells with one member in the piece are merely counted per level, which keeps a hub small.
+    rows = rows.drop("previous_level")
+    is_border = F.greatest(*members) == F.least(*members)
+    counted = rows.where(is_border).groupBy(*rows.columns).count()
     return (
-        shaken.join(memberships, "left_semi")
-        .groupBy("id", "value", "level")
-        .count()
-        .withColumn("backed", F.least("level", cells_at_or_above))
-        .groupBy("id", "value")
-        .agg(F.max("backed").alias("backed"))
-        .where("backed < value")
-        .selectExpr("id", "backed AS value")
+        counted.union(rows.where(~is_border).withColumn("count", F.lit(1)))
+        .repartitionById(piece_count, "piece")
+        .mapInArrow(partial(settle_piece, members=members, floor=floor), "id long, value int")
     )

@@ -31,15 +31,46 @@ def component_labels(links: DataFrame) -> DataFrame:
     while remaining := links.count():
         pieces = links.coalesce(-(-remaining // piece_rows))
         levels.append(Lookup(materialize(_picks(pieces, piece_rows, len(levels))), "vertex"))
-        merged = levels[-1].attach(links, src="src", dst="dst")
-        links = contracted.advance(
-            canonical_edges(merged.selectExpr("src_label AS src", "dst_label AS dst"))
-        )
-    if not levels:
-        return links.selectExpr("src AS vertex", "dst AS label")
+        links = contracted.advance(_between_labels(links, levels[-1]))
+    return _resolved(levels) if levels else links.selectExpr("src AS vertex", "dst AS label")
+
+
+def zone_labels(links: DataFrame, weights: DataFrame, limit: int) -> DataFrame:
+    """``(vertex, label)`` for stored ``(vertex, weight)``: neighborhoods of up to ``limit`` weight.
+
+    Vertices merge by random picks as for components, but a merger over the limit is called off,
+    and a zone stops growing at half of it. A long chain so falls into few unbroken stretches,
+    whatever its ids.
+    """
+    contracted = RollingTable(links.sparkSession)
+    levels = [Lookup(weights.selectExpr("vertex", "vertex AS label"), "vertex")]
+    growing = weights.where(F.col("weight") <= limit / 2).selectExpr("vertex", "vertex AS label")
+    while True:
+        growing = Lookup(growing, "vertex", size=levels[-1].size)
+        links = contracted.advance(_between_labels(links, growing))
+        if links.isEmpty():
+            return _resolved(levels)
+        candidates = arcs(links).selectExpr("vertex", "explode(array(vertex, neighbor)) AS label")
+        lowest = F.min_by("label", seeded_hash(len(levels), "label")).alias("label")
+        picks = materialize(candidates.groupBy("vertex").agg(lowest).join(weights, "vertex"))
+        totals = picks.groupBy("label").agg(F.sum("weight").alias("total"))
+        totals = Lookup(totals.where(F.col("total") <= limit), "label", size=levels[-1].size)
+        merged = materialize(totals.join(picks))
+        levels.append(Lookup(merged.select("vertex", "label"), "vertex"))
+        weights = merged.selectExpr("label AS vertex", "total AS weight").distinct()
+        growing = merged.where(F.col("total") <= limit / 2).select("vertex", "label")
+
+
+def _between_labels(links: DataFrame, labels: Lookup) -> DataFrame:
+    """The links between different labels, without those of vertices that have none."""
+    merged = labels.attach(links, src="src", dst="dst")
+    return canonical_edges(merged.selectExpr("src_label AS src", "dst_label AS dst"))
+
 
-    labels = levels.pop()
-    for level in reversed(levels):
+def _resolved(levels: list[Lookup]) -> DataFrame:
+    """Follow each vertex of the first table of ``(vertex, label)`` through all later ones."""
+    labels = levels[-1]
+    for level in reversed(levels[:-1]):
         resolved = labels.attach(level.table, final="label").select(
             "vertex", F.coalesce("final_label", "label").alias("label")
         )

@@ -37,7 +37,7 @@ HOT_KEY_ROWS = Limit("spark.tritally.hotKeyRows", 50_000)
 TILE_ROWS = Limit("spark.tritally.tileRows", 1_000)
 
 # Rows of one piece of a graph that an iterative job works through inside a task.
-PIECE_ROWS = Limit("spark.tritally.pieceRows", 500_000)
+PIECE_ROWS = Limit("spark.tritally.pieceRows", 2_000_000)
 
-# Most rows of one band of core or truss values that is settled in one task.
-BAND_ROWS = Limit("spark.tritally.bandRows", 5_000_000)
+# Edges of one piece of a graph whose triangles a task closes.
+PIECE_EDGES = Limit("spark.tritally.pieceEdges", 4_000_000)
