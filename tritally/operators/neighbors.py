@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tritally.functions.numeric import square, total
 from tritally.operators.aggregation import stack
 from tritally.operators.graph import canonical_edges, degrees, ordered_edges
-from tritally.operators.joins import Lookup, co_members, large_groups, tails
+from tritally.operators.joins import Lookup, co_members, large_groups
 from tritally.operators.ranked_graph import RankedGraph
 from tritally.operators.triangles import Surroundings, attach_sides
 from tritally.settings import require_positive
@@ -88,17 +88,9 @@ def closing_suggestions(edges: DataFrame, min_common: int) -> DataFrame:
     eligible = Lookup(materialize(eligible), "vertex")
     lists = eligible.join(graph.lists, "left_semi").toDF("one", "higher")
 
-    later = tails(graph.lists.drop("vertex"), "forward", "vertex", "forward")
-    below = eligible.join(later, "left_semi").toDF("one", "forward")
-    between = graph.with_lists(lists.selectExpr("one", "explode(higher) AS vertex"))
-    counted = (
-        below.union(between.select("one", "forward"))
-        .selectExpr("one", "explode(forward) AS other")
-        .selectExpr("least(one, other) AS src", "greatest(one, other) AS dst", "1 AS lower")
-    )
-    prefixes, sightings = _prefixes(lists, min_common)
+    nominated, sightings = nominations(lists, min_common)
     candidates = (
-        stack([counted, co_members(prefixes, "one", large_groups(prefixes, "center"))])
+        stack([graph.low_wedges(eligible).withColumn("lower", F.lit(1)), nominated])
         .groupBy("src", "dst")
         .agg(total("lower").alias("lower"), F.count("*").alias("sightings"))
         .where(f"sightings >= {sightings}")
@@ -117,24 +109,53 @@ def closing_suggestions(edges: DataFrame, min_common: int) -> DataFrame:
     )
 
 
-def _prefixes(lists: DataFrame, min_common: int) -> tuple[DataFrame, int]:
-    """The list entries ``(one, center)`` that nominate pairs, and how often a pair must meet.
+def nominations(lists: DataFrame, min_common: int) -> tuple[DataFrame, int]:
+    """Pairs ``(src, dst)`` from lists ``(one, higher)``, and how often a good pair must be met.
+
+    Lists are paired under each ``center`` that could be the first of ``min_common`` shared entries.
+    Where that would cost much more than the work that is done anyway, a crowded center's key is
+    extended by every choice of further entries, provided those are fewer than its pairs. Lists
+    then meet there only if they do share enough. See Deng, Tao and Li, "Overlap set similarity
+    joins with theoretical guarantees" (2018).
 
-    Each further entry that is kept raises that number by one, which spares comparisons, but may
-    let a hub back in. So entries are kept only while the pairs that they add, counted beforehand,
-    stay within the work that is done anyway.
+    Otherwise each further entry that is kept raises the sightings by one, which spares
+    comparisons. Entries are kept while the pairs that they add stay within that same work.
     """
-    entries = lists.selectExpr(
-        "one", "size(higher) AS work", "posexplode(reverse(higher)) AS (above, center)"
-    )
+    entries = lists.selectExpr("*", "posexplode(reverse(higher)) AS (above, center)")
     choices = range(1, min(min_common, MAX_SIGHTINGS) + 1)
     kept = {sightings: F.col("above") >= min_common - sightings for sightings in choices}
-    sizes = (F.count_if(keep).alias(f"kept_{sightings}") for sightings, keep in kept.items())
-    work, *pairs = (
-        entries.groupBy("center")
-        .agg(F.sum("work").alias("work"), *sizes)
-        .agg(total("work"), *(total(square(F.col(f"kept_{sightings}"))) for sightings in choices))
-        .first()
+    extensions = F.expr(
+        f"aggregate(sequence(1, {min_common}), 1D,"
+        f" (ways, n) -> if(n < {min_common}, ways * (above - n + 1) / n, ways))"
+    )
+    centers = materialize(
+        entries.groupBy("center").agg(
+            F.sum(F.size("higher")).alias("work"),
+            total(F.when(kept[1], extensions * min_common)).alias("extended"),
+            *(square(F.count_if(keep)).alias(f"pairs_{n}") for n, keep in kept.items()),
+        )
     )
-    sightings = max(choice for choice, cost in zip(choices, pairs) if cost <= pairs[0] + work)
-    return entries.where(kept[sightings]).select("one", "center"), sightings
+    is_crowded = F.expr("pairs_1 > 2 * extended")
+    work, avoidable, *pairs = centers.agg(
+        total("work"),
+        total(F.when(is_crowded, F.col("pairs_1"))),
+        *(total(f"pairs_{sightings}") for sightings in choices),
+    ).first()
+    if avoidable <= work:
+        sightings = max(choice for choice, cost in zip(choices, pairs) if cost <= pairs[0] + work)
+        keys = entries.where(kept[sightings]).select("one", "center")
+    else:
+        sightings, firsts = 1, entries.where(kept[1])
+        crowded = Lookup(centers.where(is_crowded).select("center"), "center")
+        plain = crowded.join(firsts, "left_anti").select("one", "center")
+        keys = materialize(plain.union(_extended(crowded.join(firsts), min_common - 1)))
+    return co_members(keys, "one", large_groups(keys, "center")), sightings
+
+
+def _extended(entries: DataFrame, further: int) -> DataFrame:
+    """``(one, center)``, with a hash of the center and each choice of ``further`` later entries."""
+    for remaining in reversed(range(further)):
+        entries = entries.selectExpr(
+            "one", "higher", "center", f"explode(sequence({remaining}, above - 1)) AS above"
+        ).withColumn("center", F.expr("xxhash64(center, element_at(higher, -1 - above))"))
+    return entries.select("one", "center")
