@@ -11,64 +11,87 @@ from tritally.operators.aggregation import stack
 from tritally.operators.count_sketch import CountSketch
 from tritally.operators.graph import canonical_edges, edge_ends, ordered_edges
 from tritally.operators.joins import Lookup
+from tritally.operators.neighbor_index import NeighborIndex
 from tritally.operators.ranked_graph import RankedGraph
-from tritally.operators.triangles import Surroundings, attach_sides
-from tritally.sources.scratch import checkpoint, materialize, scratch_scope
+from tritally.sources.scratch import materialize, scratch_scope
 from tritally.sources.store import Store, Table
 
 
+def _merged_edges(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("src", "dst").agg(
+        F.sum("copies").alias("copies"),
+        F.min("is_new").alias("is_new"),
+        F.max("last_batch").alias("last_batch"),
+    )
+
+
 class EdgeTable:
-    """The distinct edges of a growing graph, with how often and when each was delivered."""
+    """The distinct edges of a growing graph, with how often and when each was delivered.
+
+    A merge appends only what it changes. That is combined with the older rows on reading, and
+    whenever the store compacts them.
+    """
 
     EDGES = Table(
-        "edges", "src bigint, dst bigint, copies bigint, is_new boolean, last_batch bigint"
+        "edges",
+        "src bigint, dst bigint, copies bigint, is_new boolean, last_batch bigint",
+        _merged_edges,
     )
-    APPLIED = Table("applied", "batch_id bigint")
+    APPLIED = Table("applied", "batch_id bigint, src bigint, dst bigint, copies bigint")
 
     def __init__(self, spark: SparkSession, path: str):
-        self._store = Store(spark, path, {"kind": "EdgeTable"})
+        self._store = Store(spark, path, {"kind": "EdgeTable", "layout": 2})
 
     def start(self, edges: DataFrame) -> None:
         """Write the starting graph, unless the table exists already."""
         if not self._store.version:
+            rows = ordered_edges(edges).selectExpr(
+                "*", "1 AS copies", "false AS is_new", "NULL AS last_batch"
+            )
             with self._store.transaction():
-                self._upsert(ordered_edges(edges).withColumn("is_new", F.lit(False)))
+                self._store.append(self.EDGES, _merged_edges(rows))
 
     def merge(self, arrivals: DataFrame) -> None:
-        """Upsert whole deliveries ``(batch_id, src, dst)``; those applied before are skipped."""
-        offered = checkpoint(arrivals.select("batch_id").distinct())
-        due = Lookup(offered.join(self._store.read(self.APPLIED), "batch_id", "anti"), "batch_id")
-        if due.size:
-            rows = ordered_edges(due.join(arrivals, "left_semi"), ["batch_id"])
-            with self._store.transaction():
-                self._upsert(rows.selectExpr("src", "dst", "true is_new", "batch_id last_batch"))
-                self._store.append(self.APPLIED, due.table)
+        """Upsert deliveries ``(batch_id, src, dst)``, each with all of its rows so far.
+
+        A delivery adds the copies of an edge that it has beyond those it brought before. Offering
+        it again therefore changes nothing, unless late rows have joined it, which are taken in.
+        """
+        keys = ["batch_id", "src", "dst"]
+        with scratch_scope(self._store.spark):
+            offered = materialize(ordered_edges(arrivals, ["batch_id"]).groupBy(*keys).count())
+            size, *span = offered.selectExpr("count(*)", "min(batch_id)", "max(batch_id)").first()
+            nearby = self._store.read(self.APPLIED).where(F.col("batch_id").between(*span))
+            applied = Lookup(offered.select(*keys), *keys, size=size).join(nearby, "left_semi")
+            surplus = (total("count") - total("copies")).alias("copies")
+            balance = stack([offered, applied]).groupBy(*keys).agg(surplus)
+            due = materialize(balance.where("copies > 0"))
+            if not due.isEmpty():
+                changes = due.selectExpr("*", "true AS is_new", "batch_id AS last_batch")
+                with self._store.transaction():
+                    self._store.append(self.EDGES, _merged_edges(changes))
+                    self._store.append(self.APPLIED, due)
 
     def read(self) -> DataFrame:
         """``(src, dst, copies, is_new, last_batch)``; ``is_new`` if the start lacked the edge."""
         return self._store.read(self.EDGES)
 
-    def _upsert(self, rows: DataFrame) -> None:
-        merged = (
-            stack([self.read(), rows.withColumn("copies", F.lit(1))])
-            .groupBy("src", "dst")
-            .agg(
-                F.sum("copies").alias("copies"),
-                F.min("is_new").alias("is_new"),
-                F.max("last_batch").alias("last_batch"),
-            )
-        )
-        self._store.replace(self.EDGES, merged)
+
+def _merged_counts(rows: DataFrame) -> DataFrame:
+    sums = (total(name).alias(name) for name in ("triangles_before", "triangles_after"))
+    return rows.groupBy("vertex").agg(*sums)
 
 
 class VertexTriangleTable:
-    """Each vertex's triangles at the start and now, updated from the new edges' surroundings."""
+    """Each vertex's triangles at the start and now. An update finds and appends only new ones."""
 
-    EDGES = Table("edges", "src bigint, dst bigint")
-    COUNTS = Table("counts", "vertex bigint, triangles_before bigint, triangles_after bigint")
+    COUNTS = Table(
+        "counts", "vertex bigint, triangles_before bigint, triangles_after bigint", _merged_counts
+    )
 
     def __init__(self, spark: SparkSession, path: str):
-        self._store = Store(spark, path, {"kind": "VertexTriangleTable"})
+        self._store = Store(spark, path, {"kind": "VertexTriangleTable", "layout": 2})
+        self._index = NeighborIndex(self._store)
 
     def start(self, edges: DataFrame) -> None:
         """Count the starting graph, unless the table exists already."""
@@ -79,39 +102,28 @@ class VertexTriangleTable:
             counts = graph.vertex_triangles().selectExpr(
                 "vertex", "triangles AS triangles_before", "triangles AS triangles_after"
             )
-            self._store.append(self.EDGES, graph.edges())
-            self._store.replace(self.COUNTS, counts)
+            self._index.add(graph.edges())
+            self._store.append(self.COUNTS, counts)
 
     def add(self, arrivals: DataFrame) -> None:
         """Add edges. Those that the graph has already change nothing."""
         with scratch_scope(self._store.spark):
-            self._add(arrivals)
+            offered = materialize(canonical_edges(arrivals))
+            fresh = materialize(offered.join(self._index.known(offered), ["src", "dst"], "anti"))
+            if fresh.isEmpty():
+                return
+            with self._store.transaction():
+                self._index.add(fresh)
+                corners = self._index.triangles_through(fresh).selectExpr(
+                    "explode(array(v1, v2, v3)) AS vertex", "1 AS triangles_after"
+                )
+                ends = edge_ends(fresh).withColumn("triangles_before", F.lit(0))
+                self._store.append(self.COUNTS, _merged_counts(stack([ends, corners])))
 
     def read(self) -> DataFrame:
         """``(vertex, triangles_before, triangles_after)``."""
         return self._store.read(self.COUNTS)
 
-    def _add(self, arrivals: DataFrame) -> None:
-        known = self._store.read(self.EDGES)
-        offered = Lookup(materialize(canonical_edges(arrivals)), "src", "dst")
-        fresh = materialize(offered.absent_from(known))
-        marks = Lookup(fresh.withColumn("new", F.lit(True)), "src", "dst")
-        if not marks.size:
-            return
-        corners = (
-            attach_sides(Surroundings(fresh).triangles(known.union(fresh)), marks)
-            .where("side1_new OR side2_new OR side3_new")
-            .selectExpr("explode(array(v1, v2, v3)) AS vertex", "1 AS triangles_after")
-        )
-        counts = (
-            stack([self.read(), edge_ends(fresh), corners])
-            .groupBy("vertex")
-            .agg(*(total(name).alias(name) for name in ("triangles_before", "triangles_after")))
-        )
-        with self._store.transaction():
-            self._store.replace(self.COUNTS, counts)
-            self._store.append(self.EDGES, fresh)
-
 
 def save_sketches(sketch: CountSketch, path: str, replace_by: Sequence[str] = ()) -> None:
     """Save sketches with their width and coefficients; a folder that has others refuses them.

@@ -1,7 +1,7 @@
 """Triangle counts that are kept up to date on a stream of edges ``(batch_id, src, dst)``.
 
 A triangle belongs to the batch that brought its last edge. The jobs store how many edges and
-triangles each batch added, and a micro-batch revises that from the surroundings of its own edges.
+triangles each batch added, and a micro-batch revises that from the triangles on its own edges.
 An edge that turns out to have come in an earlier batch than was known moves its triangles there,
 so rows may arrive in any order.
 """
@@ -15,18 +15,15 @@ from tritally.operators.aggregation import running_totals, stack
 from tritally.operators.coloring import color_sample, every_run, single_color_runs, summarize_trials
 from tritally.operators.graph import ordered_edges
 from tritally.operators.joins import Lookup
+from tritally.operators.neighbor_index import NeighborIndex
 from tritally.operators.ranked_graph import RankedGraph
-from tritally.operators.triangles import Surroundings, attach_sides
+from tritally.operators.triangles import attach_sides, triangle_sides
 from tritally.settings import require_positive
 from tritally.sources.scratch import materialize, scratch_scope
 from tritally.sources.store import Table
 from tritally.streaming.job import StreamJob
 
 
-def _earliest(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("src", "dst").agg(F.min("since").alias("since"))
-
-
 def _sum_steps(steps: DataFrame) -> DataFrame:
     sums = (total(name).alias(name) for name in ("edges", "triangles"))
     return steps.groupBy("run", "batch_id").agg(*sums)
@@ -41,14 +38,16 @@ def _moves(rows: DataFrame, counter: str) -> DataFrame:
 class _GrowingGraph(StreamJob):
     """A growing graph whose triangles are tallied per ``run``; by default all in one."""
 
-    INITIAL = Table("initial", "src bigint, dst bigint")
-    ARRIVED = Table("arrived", "src bigint, dst bigint, since bigint", _earliest)
     # The step without a batch_id is the initial graph.
     STEPS = Table(
         "steps", "run bigint, batch_id bigint, edges bigint, triangles bigint", _sum_steps
     )
     PUBLISHED: Table
 
+    def __init__(self, spark: SparkSession, path: str, **parameters: object):
+        super().__init__(spark, path, layout=2, **parameters)
+        self._index = NeighborIndex(self.store)
+
     def start(self, edges: DataFrame) -> None:
         """Count the graph that precedes the stream, unless the job has begun already."""
         if self.store.version:
@@ -56,20 +55,20 @@ class _GrowingGraph(StreamJob):
         with scratch_scope(self.spark), self.store.transaction():
             graph = RankedGraph(self._remembered(edges))
             counts = [
-                self._in_every_run(graph.lists.selectExpr("size(forward) AS edges")),
+                self._in_every_run(graph.edges().selectExpr("count(*) AS edges")),
                 self._in_their_runs(graph.triangles()).selectExpr("run", "1 AS triangles"),
             ]
             opening = stack(counts).withColumn("batch_id", F.lit(None).cast("bigint"))
-            self.store.append(self.INITIAL, graph.edges())
+            self._index.add(graph.edges())
             self.store.append(self.STEPS, _sum_steps(opening))
 
     def absorb(self, batch: DataFrame) -> None:
         steps = [self._in_every_run(batch.selectExpr("batch_id", "0 AS edges", "0 AS triangles"))]
         news = materialize(self._news(batch))
         if not news.isEmpty():
+            self._index.add_dated(news)
             steps.append(_moves(self._in_every_run(news), "edges"))
             steps.append(_moves(self._in_their_runs(self._moved_triangles(news)), "triangles"))
-            self.store.append(self.ARRIVED, news)
         self.store.append(self.STEPS, _sum_steps(stack(steps)))
         history = self.store.read(self.STEPS).withColumn("new_triangles", F.col("triangles"))
         totals = running_totals(history, "batch_id", ["edges", "triangles"], by=["run"])
@@ -93,27 +92,22 @@ class _GrowingGraph(StreamJob):
 
     def _news(self, batch: DataFrame) -> DataFrame:
         """The edges that are new, or older than was known: their batch ``since``, and ``was``."""
-        rows = ordered_edges(self._remembered(batch), ["batch_id"]).toDF("since", "src", "dst")
-        offered = Lookup(materialize(_earliest(rows)), "src", "dst")
-        known = _earliest(offered.join(self.store.read_unmerged(self.ARRIVED), "left_semi"))
-        return (
-            offered.absent_from(self.store.read(self.INITIAL))
-            .join(known.withColumnRenamed("since", "was"), ["src", "dst"], "left")
-            .where("was IS NULL OR since < was")
-        )
+        rows = ordered_edges(self._remembered(batch), ["batch_id"])
+        offered = materialize(rows.groupBy("src", "dst").agg(F.min("batch_id").alias("since")))
+        known = self._index.known(offered).selectExpr("src", "dst", "since was", "true is_known")
+        dated = offered.join(known, ["src", "dst"], "left")
+        return dated.where("is_known IS NULL OR since < was").drop("is_known")
 
     def _moved_triangles(self, news: DataFrame) -> DataFrame:
         """The triangles whose batch those edges change, with their own ``since`` and ``was``."""
-        arrived = self.store.read_unmerged(self.ARRIVED).withColumn("was", F.col("since"))
-        nearby = Surroundings(news)
+        triangles = materialize(self._index.triangles_through(news))
         dated = materialize(
-            stack([nearby.edges(arrived), news])
-            .groupBy("src", "dst")
-            .agg(F.min("since").alias("since"), F.min("was").alias("was"))
-            .withColumn("new", F.col("was").isNull())
+            self._index.known(materialize(triangle_sides(triangles).distinct()))
+            .where("since IS NOT NULL")
+            .join(news.selectExpr("src", "dst", "was", "was IS NULL new"), ["src", "dst"], "left")
+            .withColumn("was", F.coalesce("was", "since"))
         )
-        edges = self.store.read(self.INITIAL).union(dated.select("src", "dst"))
-        sides = attach_sides(nearby.triangles(edges), Lookup(dated, "src", "dst"))
+        sides = attach_sides(triangles, Lookup(dated, "src", "dst"))
         # The sides from the initial graph are null throughout, and greatest() skips them.
         return sides.selectExpr(
             "v1",
