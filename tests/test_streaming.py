@@ -15,8 +15,10 @@ from pyspark.errors import PySparkException, StreamingQueryException
 from tests.support import HASHES, assert_matches_sql, assert_rows, rows_of
 from tritally.functions.calendar import HOUR
 from tritally.plans import streams as jobs
-from tritally.plans import streams_sql
+from tritally.plans import streams_sql, structure_sql
+from tritally.plans.catalog import JOBS
 from tritally.plans.defaults import LEFT, RIGHT
+from tritally.sources.store import Store
 from tritally.sources.streams import (
     as_stream,
     read_item_stream,
@@ -144,6 +146,55 @@ def test_shuffled_deliveries_with_crashes(concurrently, open_scenario, tmp_path,
     concurrently(check_shuffled_deliveries, open_scenario, tmp_path)
 
 
+# The table that each job follows, where it accepts rows in any order.
+FOLLOWED = {name: case.table for name, case in CASES.items()} | {
+    "edge_table_merge": "edge_arrivals",
+    "vertex_triangles_upsert": "edge_arrivals",
+}
+
+
+def growing_copy(source: str, folder: Path, table: str) -> Callable[[int], None]:
+    """Link the tables into a folder, but for one whose thirds the returned function delivers."""
+    files = Path(table_path(str(folder), table))
+    files.mkdir(parents=True)
+    for other in SCHEMAS.keys() - {table}:
+        Path(table_path(str(folder), other)).symlink_to(table_path(source, other))
+    rows = pq.read_table(table_path(source, table))
+    return lambda n: pq.write_table(rows.take(list(range(n, len(rows), 3))), files / f"{n}.parquet")
+
+
+def check_resumed_job(open_scenario, scratch: Path, name: str) -> None:
+    session, source = open_scenario("hostile")
+    folder, output = scratch / name, str(scratch / name / "state")
+    deliver = growing_copy(source, folder, FOLLOWED[name])
+    options = {"trigger_bytes": 1} if name in CASES else {}
+    for parts in ([0, 1], [2]):
+        for part in parts:
+            deliver(part)
+        result = JOBS[name](session, str(folder), output=output, **options)
+    statement = getattr(streams_sql if name in CASES else structure_sql, name.upper())
+    assert_matches_sql(result, source, statement)
+    assert Store(session, output).version >= 3
+
+
+@pytest.mark.parametrize("name", FOLLOWED)
+def test_a_job_goes_file_by_file_and_takes_in_late_rows_when_run_again(
+    concurrently, open_scenario, tmp_path, name
+):
+    concurrently(check_resumed_job, open_scenario, tmp_path)
+
+
+@pytest.mark.parametrize("name", ["stream_frequency_report", "stream_batch_admission"])
+def test_a_threshold_job_refuses_late_rows_of_admitted_batches(spark, hostile_dir, tmp_path, name):
+    deliver = growing_copy(hostile_dir, tmp_path, "stream_lines")
+    job = partial(JOBS[name], spark, str(tmp_path), threshold=1000, output=f"{tmp_path}/state")
+    deliver(0)
+    job()
+    deliver(1)
+    with pytest.raises(ValueError, match="arrived after batch"):
+        job()
+
+
 def test_every_line_ends_in_the_table_or_the_quarantine(spark, hostile_dir, tmp_path):
     items = jobs.item_stream_ingest(spark, hostile_dir, output=str(tmp_path))
     quarantine = ItemIngest(spark, str(tmp_path)).quarantine()
@@ -294,4 +345,4 @@ def test_state_is_laid_out_by_its_size_and_the_session_stays_as_it_was(
 def test_state_that_spark_keeps_cannot_move_to_another_stream(spark, tmp_path):
     lines = spark.sql("SELECT 1L AS batch_id, '12' AS raw_line")
     with pytest.raises(ValueError, match="a single stream only"):
-        RunningFrequencies(spark, str(tmp_path), LEFT, RIGHT).replay(lines, deliveries=1)
+        RunningFrequencies(spark, str(tmp_path), LEFT, RIGHT).run(as_stream(lines), source="other")

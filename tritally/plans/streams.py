@@ -1,12 +1,14 @@
 """Jobs that consume a table as a stream and return their final state.
 
 Running a job again with the same ``output`` resumes it and reads only what is new.
+``trigger_bytes`` is how much of the table's files one micro-batch takes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tritally.functions.calendar import HOUR
 from tritally.plans.defaults import DELIVERIES, DEPTH, LEFT, RIGHT, WIDTH
+from tritally.settings import require_positive
 from tritally.sources.scratch import scratch_path
 from tritally.sources.streams import stream_table
 from tritally.sources.tables import read_graph, read_hashes, read_items, read_table
@@ -84,11 +86,15 @@ def stream_batch_admission(
 
 
 def item_stream_ingest(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    trigger_bytes: int | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Parse ``stream_lines`` into a typed table that holds each redelivered line once."""
     job = ItemIngest(spark, output or scratch_path(spark, "items"))
-    job.run(stream_table(spark, data_dir, "stream_lines"))
+    job.run(stream_table(spark, data_dir, "stream_lines", trigger_bytes))
     return job.items()
 
 
@@ -98,11 +104,12 @@ def running_frequencies(
     *,
     left: int = LEFT,
     right: int = RIGHT,
+    trigger_bytes: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Keep the exact histogram of ``stream_lines`` up to date."""
     job = RunningFrequencies(spark, output or scratch_path(spark, "histogram"), left, right)
-    job.run(stream_table(spark, data_dir, "stream_lines"))
+    job.run(stream_table(spark, data_dir, "stream_lines", trigger_bytes))
     return job.histogram()
 
 
@@ -114,12 +121,13 @@ def running_count_sketch(
     width: int = WIDTH,
     left: int = LEFT,
     right: int = RIGHT,
+    trigger_bytes: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Keep a fixed-size Count Sketch of ``stream_lines`` up to date."""
     path, hashes = output or scratch_path(spark, "sketch"), read_hashes(spark, data_dir, depth)
     job = RunningCountSketch(spark, path, hashes, width, left, right)
-    job.run(stream_table(spark, data_dir, "stream_lines"))
+    job.run(stream_table(spark, data_dir, "stream_lines", trigger_bytes))
     return job.sketch().counters()
 
 
@@ -129,42 +137,65 @@ def running_moments(
     *,
     left: int = LEFT,
     right: int = RIGHT,
+    trigger_bytes: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Track how the statistics of ``stream_lines`` develop from batch to batch."""
     job = RunningMoments(spark, output or scratch_path(spark, "moments"), left, right)
-    job.run(stream_table(spark, data_dir, "stream_lines"))
+    job.run(stream_table(spark, data_dir, "stream_lines", trigger_bytes))
     return job.moments()
 
 
 def histogram_upsert_restart(
-    spark: SparkSession, data_dir: str, *, deliveries: int = DELIVERIES, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    deliveries: int = DELIVERIES,
+    trigger_bytes: int | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Start a histogram from ``stream_items`` and add ``stream_lines`` to it exactly once.
 
-    The stream stops after each delivery and resumes from its saved progress.
+    The lines come as ``deliveries`` streams, each a share of every file, and the job is restarted
+    from its saved progress between them. Progress is a position in the files, so a later run takes
+    in all new files, whichever batches their lines belong to.
     """
-    job = StoredHistogram(spark, output or scratch_path(spark, "stored-histogram"))
-    job.start(read_items(spark, data_dir))
-    job.replay(read_table(spark, data_dir, "stream_lines"), deliveries)
+    require_positive(deliveries=deliveries)
+    path = output or scratch_path(spark, "stored-histogram")
+    lines = stream_table(spark, data_dir, "stream_lines", trigger_bytes)
+    for delivery in range(deliveries):
+        job = StoredHistogram(spark, path)
+        job.start(read_items(spark, data_dir))
+        share = lines.where(f"pmod(hash(line_id), {deliveries}) = {delivery}")
+        job.run(share, source=f"share-{delivery}-of-{deliveries}")
     return job.histogram()
 
 
 def stream_top_items(
-    spark: SparkSession, data_dir: str, *, count: int = 20, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    count: int = 20,
+    trigger_bytes: int | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Keep a live list of each port's most frequent items in ``stream_items``."""
     job = TopItems(spark, output or scratch_path(spark, "top-items"), count)
-    job.run(stream_table(spark, data_dir, "stream_items"))
+    job.run(stream_table(spark, data_dir, "stream_items", trigger_bytes))
     return job.leaders()
 
 
 def hourly_stream_moments(
-    spark: SparkSession, data_dir: str, *, max_delay_seconds: int = HOUR, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_delay_seconds: int = HOUR,
+    trigger_bytes: int | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Monitor each port of ``stream_items`` by hour of sending, despite repeats and delays."""
     job = HourlyMoments(spark, output or scratch_path(spark, "hourly"), max_delay_seconds)
-    job.run(stream_table(spark, data_dir, "stream_items"))
+    job.run(stream_table(spark, data_dir, "stream_items", trigger_bytes))
     return job.hours()
 
 
@@ -176,31 +207,42 @@ def sliding_sketch_f2(
     width: int = 256,
     window_seconds: int = 6 * HOUR,
     slide_seconds: int = 3 * HOUR,
+    trigger_bytes: int | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Watch ``stream_items`` for surges of repeated items over sliding windows."""
     path, hashes = output or scratch_path(spark, "sliding"), read_hashes(spark, data_dir, depth)
     job = SlidingSecondMoment(spark, path, hashes, width, window_seconds, slide_seconds)
-    job.run(stream_table(spark, data_dir, "stream_items"))
+    job.run(stream_table(spark, data_dir, "stream_items", trigger_bytes))
     return job.windows()
 
 
 def stream_triangle_count(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    trigger_bytes: int | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Keep the exact triangle count of ``graph_edges`` current as ``edge_arrivals`` stream in."""
     job = RunningTriangleCount(spark, output or scratch_path(spark, "triangle-count"))
     job.start(read_graph(spark, data_dir))
-    job.run(stream_table(spark, data_dir, "edge_arrivals"))
+    job.run(stream_table(spark, data_dir, "edge_arrivals", trigger_bytes))
     return job.counts()
 
 
 def stream_triangle_estimate(
-    spark: SparkSession, data_dir: str, *, colors: int = 8, runs: int = 3, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    colors: int = 8,
+    runs: int = 3,
+    trigger_bytes: int | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Keep an estimate of that count current while storing only single-color edges."""
     path = output or scratch_path(spark, "triangle-estimate")
     job = RunningTriangleEstimate(spark, path, colors, read_hashes(spark, data_dir, runs))
     job.start(read_graph(spark, data_dir))
-    job.run(stream_table(spark, data_dir, "edge_arrivals"))
+    job.run(stream_table(spark, data_dir, "edge_arrivals", trigger_bytes))
     return job.estimates()

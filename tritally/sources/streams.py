@@ -9,8 +9,8 @@ from tritally.sources.files import Location
 from tritally.sources.scratch import scratch_path
 from tritally.sources.tables import SCHEMAS, table_path
 
-# A backlog is worked off in micro-batches of about this size, so that a failure loses little.
-BYTES_PER_MICRO_BATCH = 256 * 2**30
+# By default a micro-batch gives each core about one scan task, so that a failure loses little.
+TRIGGER_BYTES_PER_CORE = 128 * 2**20
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
@@ -26,14 +26,22 @@ def text_lines(spark: SparkSession, path: str, **options: object) -> DataFrame:
     return spark.readStream.schema("raw_line string").options(**options).text(str(path))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table as a stream of its files, in no particular order of rows."""
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, trigger_bytes: int | None = None
+) -> DataFrame:
+    """An input table as a stream of its files, in no particular order of rows.
+
+    A micro-batch takes files of up to ``trigger_bytes`` together, and at least one.
+    """
+    if trigger_bytes is None:
+        trigger_bytes = TRIGGER_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    require_positive(trigger_bytes=trigger_bytes)
     path = table_path(data_dir, name)
     if Location(spark, path).is_file():
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         path = table_path(data_dir, "{" + name + "}")
     reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.option("maxBytesPerTrigger", BYTES_PER_MICRO_BATCH).parquet(path)
+    return reader.option("maxBytesPerTrigger", trigger_bytes).parquet(path)
 
 
 def read_item_stream(lines: DataFrame, skip_bad_lines: bool = False) -> DataFrame:

@@ -3,18 +3,20 @@
 import logging
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tritally.functions.hashing import HashFamily
+from tritally.functions.numeric import total
 from tritally.functions.parsing import parse_item
+from tritally.operators.aggregation import running_totals
 from tritally.operators.count_sketch import CELL_SCHEMA, CountSketch, add_cells, class_moments
 from tritally.operators.frequencies import mask_range, tally
 from tritally.operators.reports import FREQUENCY_REPORT
 from tritally.settings import require_positive
-from tritally.sources.scratch import materialize
+from tritally.sources.scratch import materialize, scratch_scope
 from tritally.sources.store import Table
-from tritally.sources.streams import socket_lines
+from tritally.sources.streams import as_stream, socket_lines
 from tritally.streaming.job import StreamJob, new_source
 
 log = logging.getLogger(__name__)
@@ -58,6 +60,28 @@ class BatchAdmission(StreamJob):
         """The admitted batches: ``(batch_id, batch_size, items_seen)``."""
         return self.store.read(self.LOG)
 
+    def replay(self, archive: DataFrame, deliveries: int) -> None:
+        """Consume a table as a stream of whole batches by ascending ``batch_id``.
+
+        Each delivery is a filtered copy of one range of batches, so a huge batch stays spread
+        over tasks, and rows beyond the threshold are never copied. A later replay goes on after
+        the last admitted batch. It is refused if rows have meanwhile joined that batch or an
+        earlier one, because they would have changed what was admitted.
+        """
+        require_positive(deliveries=deliveries)
+        with scratch_scope(self.spark):
+            sizes = materialize(archive.groupBy("batch_id").agg(F.count("*").alias("batch_size")))
+            if (last := self.store.marks.get("batch_id")) is not None:
+                passed = sizes.where(F.col("batch_id") <= last)
+                if late := passed.join(self.batches(), sizes.columns, "left_anti").first():
+                    raise ValueError(f"rows of batch {late.batch_id} arrived after batch {last}")
+                sizes = sizes.where(F.col("batch_id") > last)
+            ranges = _batch_ranges(sizes, deliveries, self.rows_wanted())
+        for first, last in ranges:
+            with scratch_scope(self.spark):
+                delivery = as_stream(archive.where(F.col("batch_id").between(first, last)))
+                self.run(delivery, source=new_source())
+
     def _numbered(self, batch: DataFrame) -> DataFrame:
         if "batch_id" in batch.columns:
             return batch
@@ -65,22 +89,40 @@ class BatchAdmission(StreamJob):
 
     def _admit(self, sizes: DataFrame) -> int | None:
         """Log the admitted ones of batches ``(batch_id, size)``; return the last id, if any."""
-        # The window holds one row for each batch of this micro-batch, as does the printed log.
-        so_far = self.items_seen + F.sum("batch_size").over(Window.orderBy("batch_id"))
-        totals = sizes.toDF("batch_id", "batch_size").withColumn("items_seen", so_far)
+        sizes = materialize(sizes.toDF("batch_id", "batch_size"))
+        totals = running_totals(sizes.selectExpr("*", "batch_size so_far"), "batch_id", ["so_far"])
+        totals = totals.withColumn("items_seen", self.items_seen + F.col("so_far"))
         admitted = self.store.append(
             self.LOG, totals.where(f"items_seen - batch_size < {self.threshold}")
         )
-        marks, last = self.store.marks, None
-        for batch in admitted.coalesce(1).sortWithinPartitions("batch_id").toLocalIterator():
-            if "batch_id" in marks and batch.batch_id <= marks["batch_id"]:
-                raise ValueError(f"batch {batch.batch_id} arrived after batch {marks['batch_id']}")
-            log.info("batch %d has %d lines", batch.batch_id, batch.batch_size)
-            last = batch.batch_id
-            marks.update(batch_id=last, items_seen=batch.items_seen)
+        first, last, items_seen = admitted.selectExpr(
+            "min(batch_id)", "max(batch_id)", "max(items_seen)"
+        ).first()
+        if last is not None:
+            if first <= (before := self.store.marks.get("batch_id", -math.inf)):
+                raise ValueError(f"batch {first} arrived after batch {before}")
+            which = f"batch {first} has" if first == last else f"batches {first} to {last} have"
+            log.info("%s %d lines", which, items_seen - self.items_seen)
+            self.store.marks.update(batch_id=last, items_seen=items_seen)
         return last
 
 
+def _batch_ranges(sizes: DataFrame, count: int, rows_wanted: int) -> list[tuple[int, int]]:
+    """Up to ``count`` ascending ranges of ``batch_id`` that share the wanted rows about evenly."""
+    (available,) = sizes.agg(total("batch_size")).first()
+    rows = math.ceil(min(available, rows_wanted) / count)
+    if rows <= 0:
+        return []
+    ranges = (
+        running_totals(sizes.selectExpr("*", "batch_size AS so_far"), "batch_id", ["so_far"])
+        .withColumn("number", F.expr(f"(so_far - batch_size) DIV {rows}"))
+        .where(f"number < {count}")
+        .groupBy("number")
+        .agg(F.min("batch_id"), F.max("batch_id"))
+    )
+    return sorted((first, last) for _, first, last in ranges.collect())
+
+
 class StreamFrequencyReport(BatchAdmission):
     """Keep the histogram and the Count Sketch of the admitted items from ``left`` to ``right``.
 

@@ -10,12 +10,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tritally.operators.aggregation import running_totals
 from tritally.operators.joins import Lookup
-from tritally.settings import require_positive
 from tritally.sources.scratch import materialize, scratch_scope
 from tritally.sources.store import Store
-from tritally.sources.streams import as_stream
 
 MAIN_SOURCE = "main"
 LIVE_TRIGGER = "100 milliseconds"
@@ -90,35 +87,11 @@ class StreamJob(ABC):
         is saved under the name ``source``, so several streams can feed one job in turn.
         """
         if live:
-            self._consume(stream, source, {"processingTime": LIVE_TRIGGER}, {}, idle_seconds)
+            self._consume(stream, source, {"processingTime": LIVE_TRIGGER}, idle_seconds)
         else:
-            self._consume(stream, source, UNTIL_DRAINED, {})
+            self._consume(stream, source, UNTIL_DRAINED, math.inf)
 
-    def replay(self, archive: DataFrame, deliveries: int) -> None:
-        """Consume a table as a stream of whole batches by ascending ``batch_id``.
-
-        Each delivery is a filtered copy of one range of batches, so a huge batch stays spread
-        over tasks, and rows that the job has no need for are never copied. The stream stops
-        after each delivery. A later replay skips the batches that were consumed before.
-        """
-        require_positive(deliveries=deliveries)
-        batch_id = F.col("batch_id")
-        if "replayed_through" in self.store.marks:
-            archive = archive.where(batch_id > self.store.marks["replayed_through"])
-        for first, last in _batch_ranges(archive, deliveries, self.rows_wanted()):
-            with scratch_scope(self.spark):
-                stream = as_stream(archive.where(batch_id.between(first, last)))
-                self._consume(stream, new_source(), UNTIL_DRAINED, {"replayed_through": last})
-
-    def _consume(
-        self,
-        stream: DataFrame,
-        source: str,
-        trigger: dict,
-        marks: dict,
-        idle_seconds: float = math.inf,
-    ) -> None:
-        """Run one streaming query; ``marks`` are committed with each of its micro-batches."""
+    def _consume(self, stream: DataFrame, source: str, trigger: dict, idle_seconds: float) -> None:
         if self.output_mode != "append" and source != MAIN_SOURCE:
             raise ValueError("a job whose state Spark keeps can follow a single stream only")
         done = self.rows_wanted() <= 0
@@ -138,7 +111,7 @@ class StreamJob(ABC):
             else:
                 with scratch_scope(self.spark), self.store.transaction():
                     self.absorb(batch)
-                    self.store.marks.update(marks | {position: number})
+                    self.store.marks[position] = number
             done, give_up_at = self.rows_wanted() <= 0, time.monotonic() + idle_seconds
 
         writer = (
@@ -158,22 +131,6 @@ class StreamJob(ABC):
             query.stop()
 
 
-def _batch_ranges(archive: DataFrame, count: int, rows_wanted: float) -> list[tuple[int, int]]:
-    """Up to ``count`` ascending ranges of ``batch_id`` that share the wanted rows about evenly."""
-    rows = math.ceil(min(archive.count(), rows_wanted) / count)
-    if rows <= 0:
-        return []
-    sizes = archive.groupBy("batch_id").count().withColumn("so_far", F.col("count"))
-    ranges = (
-        running_totals(sizes, "batch_id", ["so_far"])
-        .withColumn("number", F.expr(f"(so_far - count) DIV {rows}"))
-        .where(f"number < {count}")
-        .groupBy("number")
-        .agg(F.min("batch_id"), F.max("batch_id"))
-    )
-    return sorted((first, last) for _, first, last in ranges.collect())
-
-
 def new_source() -> str:
     """A name for a stream that cannot be read a second time, and so has no position to resume."""
     return uuid.uuid4().hex
