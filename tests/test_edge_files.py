@@ -9,7 +9,7 @@ from statistics import median
 import pytest
 from pyspark.errors import PySparkException
 
-from tests import brute_force
+from tests import brute_force, made_up_tables
 from tests.support import HASHES, assert_rows, duck, rows_of
 from tritally.operators.reports import triangle_count_report, triangle_estimates_report
 from tritally.plans import edge_files as jobs
@@ -68,6 +68,26 @@ def test_loading_a_dataset_again_replaces_its_edges_and_quarantine(spark, tmp_pa
     assert_rows(reopened.quarantine(), [("b.txt", "5,x", "not_integer")])
 
 
+@pytest.mark.parametrize("file", ["a b.txt", "dataset=a%20b.txt/part-0"])
+def test_reloading_an_emptied_file_removes_its_rows(spark, tmp_path, file):
+    archive, path = EdgeArchive(spark, str(tmp_path / "archive")), tmp_path / "inbox" / file
+    path.parent.mkdir(parents=True)
+    for text, rows in (("1,2\nbad\n", [("a b.txt",)]), ("", [])):
+        path.write_text(text)
+        archive.load(str(tmp_path / "inbox"), skip_bad_lines=True)
+        for table in (archive.edges(), archive.quarantine()):
+            assert_rows(table.select("dataset"), rows)
+
+
+def test_lines_with_byte_order_marks_are_quarantined_unchanged(spark, tmp_path):
+    texts = ["\ufeff1,2", "\ufeff\ufeff3,4", "\ufeff", "5\ufeff,6", None]
+    lines = [(str(first), text) for first in range(5) for text in texts[first:] + texts[:first]]
+    folder = made_up_tables.write(tmp_path, {"edge_lines": [(0, *line) for line in lines]})
+    assert_rows(jobs.edge_file_load(spark, folder, output=f"{folder}/archive"), [])
+    quarantine = EdgeArchive(spark, f"{folder}/archive").quarantine().drop("fault")
+    assert_rows(quarantine, [(dataset, text or "") for dataset, text in lines])
+
+
 def test_reports_log_their_running_times(spark, tmp_path, caplog):
     caplog.set_level("INFO", "tritally")
     path = tmp_path / "k10.txt"

@@ -4,19 +4,28 @@ Each file is a dataset, named after the file. A dataset that is split over many
 folder ``dataset=NAME`` under the input path instead.
 """
 
+from collections.abc import Callable
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tritally.functions.parsing import edge_fault, evaluated_once, or_fail, parse_edge
 from tritally.sources.files import Location
-from tritally.sources.scratch import checkpoint
 from tritally.sources.store import Store, Table
 
 BYTE_ORDER_MARK = "\ufeff"
 
+# What Spark calls the folder of a dataset whose name is empty.
+UNNAMED_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+
+def read_edge_lines(spark: SparkSession, path: str, restored: bool = False) -> DataFrame:
+    """The unparsed lines under a file, folder or glob pattern: ``(dataset, raw_line)``.
 
-def read_edge_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The unparsed lines under a file, folder or glob pattern: ``(dataset, raw_line)``."""
+    ``restored`` says that ``write_edge_lines`` made the files, and undoes its escaping.
+    """
     if not path:
         raise ValueError("an input path is required")
     if Location(spark, f"{path}/dataset=*").names():
@@ -27,19 +36,35 @@ def read_edge_lines(spark: SparkSession, path: str) -> DataFrame:
         name = F.col("_metadata.file_name")
         decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
         dataset = F.when(name.contains("%"), decoded).otherwise(name)
-    return lines.select(dataset.alias("dataset"), "raw_line")
+    line = F.col("raw_line")
+    if restored:
+        line = _with_leading_marks(line, lambda marks: F.ceil(marks / 2))
+    return lines.select(dataset.alias("dataset"), line.alias("raw_line"))
+
+
+def dataset_names(spark: SparkSession, path: str) -> list[str]:
+    """The datasets that the file listing under a path shows, those without any line included."""
+    if folders := Location(spark, f"{path}/dataset=*").names():
+        names = {name.removeprefix("dataset=").replace(UNNAMED_FOLDER, "") for name in folders}
+    else:
+        names = {file.rpartition("/")[2] for file in read_edge_lines(spark, path).inputFiles()}
+    return sorted(map(unquote, names))
 
 
 def write_edge_lines(lines: DataFrame, path: str) -> None:
     """Restore archived lines ``(dataset, raw_line)`` as text files. Null lines become blank."""
-    line = F.coalesce("raw_line", F.lit(""))
-    # Readers drop one byte order mark at the start of a file. Doubling it keeps such a line
-    # malformed wherever it lands.
-    doubled = F.concat(F.lit(BYTE_ORDER_MARK), line)
-    line = F.when(line.startswith(BYTE_ORDER_MARK), doubled).otherwise(line)
+    # Readers drop one byte order mark at the start of a file. Doubling a line's leading marks
+    # keeps it malformed wherever it lands, and their number can still be told.
+    line = _with_leading_marks(F.coalesce("raw_line", F.lit("")), lambda marks: 2 * marks)
     lines.select("dataset", line.alias("raw_line")).write.partitionBy("dataset").text(path)
 
 
+def _with_leading_marks(line: Column, recount: Callable[[Column], Column]) -> Column:
+    rest = F.ltrim(line, F.lit(BYTE_ORDER_MARK))
+    marks = F.repeat(F.lit(BYTE_ORDER_MARK), recount(F.length(line) - F.length(rest)).cast("int"))
+    return F.when(line.startswith(BYTE_ORDER_MARK), F.concat(marks, rest)).otherwise(line)
+
+
 def is_edge() -> Column:
     """Whether a row of ``parse_edge_lines`` holds an edge."""
     return F.col("src").isNotNull() & F.col("dst").isNotNull()
@@ -99,14 +124,13 @@ class EdgeArchive:
     def __init__(self, spark: SparkSession, path: str):
         self._store = Store(spark, path, {"kind": "EdgeArchive"})
 
-    def load(self, input_path: str, skip_bad_lines: bool = False) -> None:
-        """Load the datasets under a path, replacing earlier loads of the same datasets."""
-        lines = read_edge_lines(self._store.spark, input_path)
-        parsed = parse_edge_lines(lines, skip_bad_lines)
+    def load(self, input_path: str, skip_bad_lines: bool = False, restored: bool = False) -> None:
+        """Load the datasets under a path, replacing earlier loads even by files now empty."""
+        spark = self._store.spark
+        parsed = parse_edge_lines(read_edge_lines(spark, input_path, restored), skip_bad_lines)
         bad = parsed.where(~is_edge()).withColumn("fault", edge_fault(F.col("raw_line")))
-        datasets = lines.select("dataset").distinct()
-        if self._store.version:
-            datasets = checkpoint(datasets)
+        names = pa.array(dataset_names(spark, input_path), pa.string())
+        datasets = spark.createDataFrame(pa.table({"dataset": names}))
         with self._store.transaction():
             self._store.replace_groups(self.EDGES, datasets, parsed.where(is_edge()))
             self._store.replace_groups(
