@@ -79,6 +79,12 @@ def parameters() -> dict[str, list[tuple]]:
     }
 
 
+def wheel(spokes: int) -> list[tuple]:
+    """A ring of vertices around the hub 0."""
+    rim = range(1, spokes + 1)
+    return [(0, vertex) for vertex in rim] + [(vertex, vertex % spokes + 1) for vertex in rim]
+
+
 def awkward_graph() -> list[tuple]:
     """Two hubs, overlapping cliques, a long chain, extreme ids, repeats, loops and null ends."""
     pick = random.Random(2)

@@ -3,9 +3,12 @@
 from itertools import combinations
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
+from tests.made_up_tables import wheel
 from tests.support import assert_matches_sql, assert_rows, edge_frame
+from tritally.operators.neighbor_index import NeighborIndex
 from tritally.operators.stored import EdgeTable, VertexTriangleTable
 from tritally.plans.structure_sql import EDGE_TABLE_MERGE
 from tritally.sources import store as store_module
@@ -59,6 +62,11 @@ def test_compaction_keeps_few_parts_and_deletes_only_its_own(spark, tmp_path, mo
     assert_rows(Store(spark, str(tmp_path)).read(TOTALS), [(0, 5), (1, 5)])
     assert inherited.exists() and len(list((tmp_path / "totals").iterdir())) == 3
 
+    first_manifest = tmp_path / "versions" / f"{1:012d}.json"
+    assert set(Store(spark, str(tmp_path)).expired_paths()) == {str(inherited), str(first_manifest)}
+    first_manifest.unlink()
+    assert Store(spark, str(tmp_path)).expired_paths() == [str(inherited)]
+
 
 def test_large_parts_are_not_rewritten(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store_module, "PARTS_PER_GENERATION", 2)
@@ -127,3 +135,28 @@ def test_a_triangle_with_several_new_edges_counts_once(spark, tmp_path):
             table.read(),
             [(1, 1, 3), (2, 1, 3), (3, 1, 3), (4, 0, 3), (7, 0, 1), (8, 0, 1), (9, 0, 1)],
         )
+
+
+def stored_rows(folder) -> dict:
+    return {file: pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet")}
+
+
+@pytest.mark.parametrize(("kind", "update"), [(EdgeTable, "merge"), (VertexTriangleTable, "add")])
+def test_a_small_delivery_appends_a_few_rows_and_rewrites_none(spark, tmp_path, kind, update):
+    table = kind(spark, str(tmp_path))
+    table.start(edge_frame(spark, wheel(2000)))
+    before = stored_rows(tmp_path)
+    for _ in range(2):
+        getattr(table, update)(spark.sql("SELECT 1L AS batch_id, 5L AS src, 7L AS dst"))
+    after = stored_rows(tmp_path)
+    assert before.items() < after.items() and sum(after.values()) - sum(before.values()) <= 8
+
+
+def test_a_new_edge_at_a_hub_meets_no_old_triangle(spark, both_plans, tmp_path):
+    store = Store(spark, str(tmp_path))
+    index, new = NeighborIndex(store), edge_frame(spark, [(-1, 0)])
+    with store.transaction():
+        index.add(edge_frame(spark, [*wheel(2000), (-1, 5), (-1, -2)]))
+        index.add(new)
+    assert_rows(index.wedges(new), [(-1, 5, 0), (-1, -2, 0)])
+    assert_rows(index.triangles_through(new), [(-1, 0, 5)])

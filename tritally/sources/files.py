@@ -71,9 +71,12 @@ class OwnFiles:
         Location(self._spark, path).publish_text(text)
         self._made.add(path)
 
+    def owns(self, path: str) -> bool:
+        return path in self._made
+
     def discard(self, path: str) -> None:
         """Delete ``path`` if this object made it, and leave it alone otherwise."""
-        if path in self._made:
+        if self.owns(path):
             self._made.remove(path)
             location = Location(self._spark, path)
             location._system.delete(location._path, True)

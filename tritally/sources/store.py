@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import copy
 import json
-from collections import deque
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -51,13 +50,15 @@ class Store:
         self.path = str(path).rstrip("/")
         self._files = OwnFiles(spark)
         self._superseded: list[str] | None = None
-        self._expiring: deque[list[str]] = deque()
         wanted = json.loads(json.dumps(parameters))
         self._state = {"version": 0, "parameters": wanted, "marks": {}, "tables": {}}
         if names := Location(spark, f"{self.path}/versions/*.json").names():
             self._state = json.loads(
                 Location(spark, f"{self.path}/versions/{max(names)}").read_text()
             )
+            for path in self.expired_paths():
+                if not Location(spark, path).exists():
+                    del self._state["retired"][self._relative(path)]
         if wanted is not None and wanted != self.parameters:
             raise ValueError(
                 f"{self.path} was written with different parameters: {self.parameters}, "
@@ -94,20 +95,33 @@ class Store:
         """Commit the writes and marks of the block together, or none of them if it fails."""
         committed = self._state
         self._state = copy.deepcopy(committed)
-        self._superseded = [self._manifest_path()]
+        self._superseded = [self._manifest_path()] if self.version else []
         try:
             yield
             self._state["version"] += 1
+            retired = self._state.setdefault("retired", {})
+            retired |= {self._relative(path): self.version for path in self._superseded}
+            due = [path for path in self.expired_paths() if self._files.owns(path)]
+            for path in due:
+                del retired[self._relative(path)]
             self._files.new_file(self._manifest_path(), json.dumps(self._state))
-            self._expiring.append(self._superseded)
         except BaseException:
             self._state = committed
             raise
         finally:
             self._superseded = None
-        if len(self._expiring) > RETAINED_VERSIONS:
-            for path in self._expiring.popleft():
-                self._files.discard(path)
+        for path in due:
+            self._files.discard(path)
+
+    def expired_paths(self) -> list[str]:
+        """Parts and manifests that were superseded over ``RETAINED_VERSIONS`` commits ago.
+
+        A run deletes those that it wrote itself. Those of earlier runs are only listed here, and
+        may be removed by whoever owns the folder.
+        """
+        retired = self._state.get("retired", {})
+        expired = (name for name, at in retired.items() if at <= self.version - RETAINED_VERSIONS)
+        return [f"{self.path}/{name}" for name in expired]
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return just those rows, as read back."""
@@ -136,6 +150,9 @@ class Store:
     def _manifest_path(self) -> str:
         return f"{self.path}/versions/{self.version:012d}.json"
 
+    def _relative(self, path: str) -> str:
+        return path.removeprefix(f"{self.path}/")
+
     def _parts(self, table: Table) -> list[dict]:
         return self._state["tables"].get(table.name, [])
 
@@ -161,7 +178,7 @@ class Store:
         rows.to(self._scan(table, []).schema).write.parquet(folder)
         if table.merge is None and Location(self.spark, folder).size() >= LARGE_PART_BYTES:
             generation = None
-        part = {"folder": folder.removeprefix(f"{self.path}/"), "generation": generation}
+        part = {"folder": self._relative(folder), "generation": generation}
         kept = [other for other in self._parts(table) if other not in old]
         self._state["tables"][table.name] = [*kept, part]
         self._superseded.extend(self._folders(old))
