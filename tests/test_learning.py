@@ -47,7 +47,8 @@ def test_link_prediction(spark, medium_dir, tmp_path, caplog):
         FROM ({PAIR_COMMON_NEIGHBORS}) JOIN link_labels USING (pair_id)"""
     )
     assert_beats_baselines(scored, truth.fetchall(), slack=0.02)
-    assert "baseline_auc" in caplog.text
+    quality = spark.read.parquet(str(tmp_path / "model" / "quality")).first()
+    assert "baseline_auc" in caplog.text and quality.auc >= quality.baseline_auc - 0.02
     assert PipelineModel.load(str(tmp_path / "model")).stages[-1].numFeatures == 9
 
     swapped_and_relabeled = read_table(spark, medium_dir, "link_labels").selectExpr(

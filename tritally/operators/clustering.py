@@ -15,7 +15,7 @@ from tritally.operators.graph import arcs, canonical_edges, degrees, edge_ends
 from tritally.operators.joins import Lookup
 from tritally.operators.ranked_graph import RankedGraph
 from tritally.operators.triangles import triangle_sides
-from tritally.sources.scratch import checkpoint, materialize
+from tritally.sources.scratch import checkpoint, materialize, write_figures
 
 log = logging.getLogger(__name__)
 
@@ -178,11 +178,12 @@ def _sample_wedges(simple: DataFrame, vertices: DataFrame, per_band: int, seed:
     )
 
 
-def degree_triangle_outliers(edges: DataFrame) -> DataFrame:
+def degree_triangle_outliers(edges: DataFrame, line_path: str | None = None) -> DataFrame:
     """Score vertices against the least-squares line ``ln(triangles + 1) = A + B ln(degree)``.
 
     Returns ``(vertex, degree, triangles, expected, ratio)``. A ratio far below 1 marks a star
-    and one far above 1 a clique. The fitted line is logged.
+    and one far above 1 a clique. The line is logged, and saved to ``line_path`` as one row
+    ``(intercept, slope)``.
     """
     vertices = materialize(RankedGraph(edges).vertex_triangles())
     slope, mean_x, mean_y = vertices.selectExpr(
@@ -192,6 +193,8 @@ def degree_triangle_outliers(edges: DataFrame) -> DataFrame:
     ).first()
     intercept = mean_y - slope * mean_x
     log.info("fitted ln(triangles + 1) = A + B ln(degree) with A = %r, B = %r", intercept, slope)
+    if line_path:
+        write_figures(edges.sparkSession, {"intercept": intercept, "slope": slope}, line_path)
     return vertices.withColumn("expected", F.exp(intercept + slope * F.ln("degree"))).withColumn(
         "ratio", F.expr("(triangles + 1) / expected")
     )

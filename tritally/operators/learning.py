@@ -14,7 +14,7 @@ from tritally.operators.clustering import vertex_clustering
 from tritally.operators.graph import canonical_edges, degrees, ordered_edges
 from tritally.operators.joins import Lookup
 from tritally.operators.neighbors import PairNeighborhoods
-from tritally.sources.scratch import materialize
+from tritally.sources.scratch import materialize, write_figures
 
 log = logging.getLogger(__name__)
 
@@ -97,7 +97,10 @@ def score_fake_vertices(edges: DataFrame, verdicts: DataFrame, model_path: str)
 def _train_and_score(
     examples: DataFrame, key: str, features: dict[str, str], model_path: str
 ) -> DataFrame:
-    """Fit a logistic regression, save it, and score every row with the saved copy."""
+    """Fit a logistic regression, save it, and score every row with the saved copy.
+
+    The model's folder also gets a table ``quality``, which is one row of ``held_out_quality``.
+    """
     examples = materialize(
         examples.select(
             key,
@@ -119,7 +122,9 @@ def _train_and_score(
     ]
     Pipeline(stages=stages).fit(training.union(prior)).save(model_path)
     scored = PipelineModel.load(model_path).transform(examples)
-    log.info("held-out quality of %s: %s", model_path, held_out_quality(scored))
+    quality = held_out_quality(scored)
+    log.info("held-out quality of %s: %s", model_path, quality)
+    write_figures(examples.sparkSession, quality, f"{model_path}/quality")
     # The last digits of a fit depend on the order in which its tasks finish.
     return scored.select(key, "held_out", F.round("score", 9).alias("score"))
 

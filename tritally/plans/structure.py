@@ -49,9 +49,12 @@ def sketched_transitivity(
     return clustering.sketched_transitivity(read_graph(spark, data_dir), colors, hashes, width)
 
 
-def degree_triangle_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find vertices with far fewer or far more triangles than their degree suggests."""
-    return clustering.degree_triangle_outliers(read_graph(spark, data_dir))
+def degree_triangle_outliers(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Find vertices whose triangles do not fit their degree; the fit is saved to ``output``."""
+    line_path = output or scratch_path(spark, "fitted-line")
+    return clustering.degree_triangle_outliers(read_graph(spark, data_dir), line_path)
 
 
 def pair_common_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,6 +66,12 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def write_figures(spark: SparkSession, figures: dict[str, object], path: str) -> DataFrame:
+    """Write named values as a new table of one row."""
+    columns = (F.lit(value).alias(name) for name, value in figures.items())
+    return write_table(spark.range(0, 1, 1, 1).select(*columns), path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table, for results that are large or read repeatedly."""
     return write_table(rows, scratch_path(rows.sparkSession, "table"))
