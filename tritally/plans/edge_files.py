@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tritally.functions.hashing import DEFAULT_SEED, MixedHashes
-from tritally.operators import coloring, reports
+from tritally.operators import coloring, motifs, reports
 from tritally.plans.defaults import COLORS, RUNS
 from tritally.sources import edge_files
 from tritally.sources.scratch import materialize, scratch_path, scratch_scope
@@ -22,6 +22,13 @@ def _restored_files(spark: SparkSession, data_dir: str) -> Iterator[str]:
         yield path
 
 
+def _parsed_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(dataset, src, dst)`` for every line, with a null end where the line is bad."""
+    lines = read_table(spark, data_dir, "edge_lines")
+    parsed = edge_files.parse_edge_lines(lines, skip_bad_lines=True)
+    return materialize(parsed.select("dataset", "src", "dst"))
+
+
 def triangle_estimates_report(
     spark: SparkSession, data_dir: str, *, colors: int = COLORS, runs: int = RUNS
 ) -> DataFrame:
@@ -58,7 +65,7 @@ def edge_file_load(spark: SparkSession, data_dir: str, *, output: str | None = N
     """Load the files into a typed edge table for later jobs, and quarantine their bad lines."""
     archive = edge_files.EdgeArchive(spark, output or scratch_path(spark, "edge-archive"))
     with _restored_files(spark, data_dir) as path:
-        archive.load(path, skip_bad_lines=True)
+        archive.load(path, skip_bad_lines=True, restored=True)
     return archive.edges()
 
 
@@ -76,8 +83,10 @@ def unbiased_triangle_estimate(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Estimate each file's triangles with colorings that patterned vertex ids cannot bias."""
-    lines = read_table(spark, data_dir, "edge_lines")
-    parsed = edge_files.parse_edge_lines(lines, skip_bad_lines=True)
-    edges = materialize(parsed.select("dataset", "src", "dst"))
-    hashes = MixedHashes.draw(runs, seed)
+    edges, hashes = _parsed_edges(spark, data_dir), MixedHashes.draw(runs, seed)
     return coloring.approx_triangles_by_color(edges, colors, hashes, ["dataset"])
+
+
+def four_vertex_motifs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each file's connected shapes of four vertices, to compare graphs poor in triangles."""
+    return motifs.four_vertex_motifs(_parsed_edges(spark, data_dir), ["dataset"])

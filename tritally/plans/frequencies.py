@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tritally.functions.calendar import utc_date
-from tritally.operators import frequencies, sketch_experiments, summaries
+from tritally.functions.calendar import HOUR, utc_date
+from tritally.operators import delivery, frequencies, sketch_experiments, summaries
 from tritally.plans.defaults import LEFT, RIGHT
 from tritally.sources.tables import read_items, read_table
 
@@ -101,3 +101,10 @@ def item_quantiles(
 ) -> DataFrame:
     """Estimate percentiles of each port's items, to help choose a range."""
     return summaries.item_quantiles(read_items(spark, data_dir), percents, ["port"])
+
+
+def stream_delivery_audit(
+    spark: SparkSession, data_dir: str, *, max_delay_seconds: int = HOUR
+) -> DataFrame:
+    """Show each port's daily redeliveries, late records and outages, before trusting its counts."""
+    return delivery.delivery_audit(read_items(spark, data_dir), max_delay_seconds)

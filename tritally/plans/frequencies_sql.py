@@ -53,3 +53,29 @@ HEAVY_CHANGERS = """
     SELECT * FROM changes WHERE change_estimate <> 0
     QUALIFY 100 * pow(change_estimate, 2)
         >= sum(pow(change_estimate, 2)) OVER (PARTITION BY received_date)"""
+
+STREAM_DELIVERY_AUDIT = """
+    WITH dated AS (
+        SELECT *, make_timestamp(epoch_us(received_at))::DATE AS received_date FROM stream_items),
+    counts AS (
+        SELECT port, received_date, count(DISTINCT record_id) AS records,
+            count(*) - records AS redeliveries,
+            count(DISTINCT record_id) FILTER (item IS NULL) AS unreadable_records,
+            count(DISTINCT record_id) FILTER (sent_at IS NULL) AS undated_records,
+            count(DISTINCT record_id) FILTER (received_at > sent_at + INTERVAL 1 HOUR)
+                AS late_records
+        FROM dated GROUP BY port, received_date),
+    gaps AS (
+        SELECT port, received_date, max(gap) / 1e6 AS longest_gap_seconds
+        FROM (
+            SELECT *, moment - lag(moment) OVER (PARTITION BY port ORDER BY moment) AS gap
+            FROM (SELECT DISTINCT port, received_date, epoch_us(received_at) AS moment FROM dated))
+        GROUP BY ALL),
+    inflation AS (
+        SELECT port, received_date, sum(every * every) / sum(once * once) AS f2_inflation
+        FROM (
+            SELECT port, received_date, item, count(*) AS every, count(DISTINCT record_id) AS once
+            FROM dated WHERE item IS NOT NULL GROUP BY ALL)
+        GROUP BY ALL)
+    SELECT * FROM counts
+    JOIN gaps USING (port, received_date) LEFT JOIN inflation USING (port, received_date)"""

@@ -1,9 +1,11 @@
 """Jobs that clean, color and count the graph in the table ``graph_edges``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tritally.functions.hashing import DEFAULT_SEED
-from tritally.operators import baskets, bucketing, coloring, graph, triangles
+from tritally.operators import baskets, bucketing, coloring, export, graph, timed_runs, triangles
 from tritally.operators import triangle_experiments as experiments
 from tritally.plans.defaults import COLORS, RUNS
 from tritally.sources.scratch import scratch_path, write_table
@@ -30,6 +32,14 @@ def adjacency_pages(spark: SparkSession, data_dir: str, *, page_size: int = 1024
     return graph.adjacency_pages(read_graph(spark, data_dir), page_size)
 
 
+def compact_edge_export(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
+    """Export the graph as text files with gapless 32-bit ids, and a dictionary back to its own."""
+    path = output or scratch_path(spark, "compact-edges")
+    return export.export_compact_edges(read_graph(spark, data_dir), path)
+
+
 def color_vertices(spark: SparkSession, data_dir: str, *, colors: int = COLORS) -> DataFrame:
     """Color every vertex by the first row of coefficients."""
     hashes = read_hashes(spark, data_dir, 1)
@@ -169,6 +179,22 @@ def color_group_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.color_group_sizes(read_graph(spark, data_dir), choices, hashes)
 
 
+def timed_triangle_runs(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    colors: Sequence[int] = (4, 8),
+    runs: int = 3,
+    methods: Sequence[str] = coloring.METHODS,
+    output: str | None = None,
+) -> DataFrame:
+    """Time estimates and exact counts run by run; their mean times are saved to ``output``."""
+    hashes = read_hashes(spark, data_dir, runs)
+    timed = timed_runs.timed_triangle_runs(read_graph(spark, data_dir), colors, hashes, methods)
+    write_table(timed_runs.mean_times(timed), output or scratch_path(spark, "mean-times"))
+    return timed
+
+
 def copurchase_triangles(
     spark: SparkSession, data_dir: str, *, colors: int = COLORS, runs: int = RUNS
 ) -> DataFrame:

@@ -13,6 +13,12 @@ ADJACENCY_LISTS = f"""
     SELECT vertex, count(*) AS degree, list(neighbor ORDER BY neighbor) AS neighbors
     FROM arcs GROUP BY vertex"""
 
+COMPACT_EDGE_EXPORT = f"""
+    WITH {graph()},
+    numbered AS (SELECT vertex, (row_number() OVER (ORDER BY vertex) - 1)::INT AS id FROM degrees)
+    SELECT src, dst, x.id AS new_src, y.id AS new_dst
+    FROM simple JOIN numbered x ON x.vertex = src JOIN numbered y ON y.vertex = dst"""
+
 COLOR_VERTICES = f"""
     WITH {coefficients(1)}
     SELECT DISTINCT vertex, {slot("vertex", 4)} AS color
