@@ -21,6 +21,15 @@ def triangles(edges) -> set[tuple]:
     return {(u, v, w) for u, v in simple(edges) for w in adjacent[u] & adjacent[v] if w > v}
 
 
+def colorings(groups, a: int, b: int, prime: int, colors: int) -> list[tuple]:
+    """The sorted colors of each edge or triangle."""
+    return [tuple(sorted((a * v + b) % prime % colors for v in group)) for group in groups]
+
+
+def color_estimate(listed, a: int, b: int, prime: int, colors: int) -> int:
+    return colors**2 * sum(len(set(own)) == 1 for own in colorings(listed, a, b, prime, colors))
+
+
 def support(edges) -> Counter:
     return Counter(side for triangle in triangles(edges) for side in combinations(triangle, 2))
 
@@ -56,6 +65,23 @@ def core_numbers(edges) -> dict:
     return numbers
 
 
+def motifs(edges) -> Counter:
+    """The shape of every four vertices, told by their degrees among themselves."""
+    shapes = {
+        (1, 1, 1, 3): "star",
+        (1, 1, 2, 2): "path",
+        (2, 2, 2, 2): "cycle",
+        (1, 2, 2, 3): "tailed_triangle",
+        (2, 2, 3, 3): "diamond",
+        (3, 3, 3, 3): "clique",
+    }
+    adjacent = neighbors(edges)
+    return Counter(
+        shapes.get(tuple(sorted(len(adjacent[vertex].intersection(four)) for vertex in four)))
+        for four in combinations(adjacent, 4)
+    )
+
+
 def components(links) -> dict:
     """The smallest member of each member's component."""
     adjacent, smallest = neighbors(links), {}

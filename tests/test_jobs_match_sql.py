@@ -1,9 +1,12 @@
 """Every job that has an equivalent SQL statement returns exactly what the statement returns.
 
-On empty tables the other jobs run too, and must return no rows or only zeros.
+On empty tables the other jobs run too, and must return no rows or only zeros. All must have the
+column names and types that the documentation promises.
 """
 
+import re
 from importlib import import_module
+from pathlib import Path
 
 import pytest
 
@@ -16,9 +19,13 @@ STATEMENTS = {
     if (statement := getattr(import_module(f"{job.__module__}_sql"), name.upper(), None))
 }
 
+DOCUMENTED = Path(__file__).parents[1] / "docs" / "columns.md"
+COLUMNS = dict(re.findall(r"\| `(\w+)` \| `(.+)` \|", DOCUMENTED.read_text()))
+
 # The jobs whose plan changes with the size limits.
 SIZE_DEPENDENT = [
     "triangle_count_report_exact",
+    "compact_edge_export",
     "triangle_listing",
     "triangle_trials",
     "color_group_sizes",
@@ -47,6 +54,7 @@ JOBS_BY_SCENARIO = {
 def check_job(open_scenario, scenario: str, name: str) -> None:
     session, folder = open_scenario(scenario)
     result = JOBS[name](session, folder)
+    assert ", ".join(map(" ".join, result.dtypes)) == COLUMNS[name]
     if name in STATEMENTS:
         assert_matches_sql(result, folder, STATEMENTS[name])
     else:

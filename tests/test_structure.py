@@ -1,20 +1,29 @@
 """Cores, trusses, components and sampled clustering against brute force."""
 
-from collections import Counter
+import math
+import random
+import re
+from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from itertools import combinations
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.made_up_tables import awkward_graph
 from tests.support import assert_rows, duck, edge_frame, rows_of
-from tritally.functions.kernels import label_components, settle_band
-from tritally.operators import clustering, cohesion, components, neighbors
+from tritally.functions.kernels import pick_in_pieces, settle_piece
+from tritally.functions.numeric import choose
+from tritally.operators import clustering, cohesion, components, motifs, neighbors
+from tritally.operators.ranked_graph import RankedGraph
 from tritally.plans import structure as jobs
 from tritally.plans.structure_sql import VERTEX_CLUSTERING
+from tritally.settings import PIECE_ROWS
 
 small_graphs = st.lists(st.tuples(st.integers(-9, 9), st.integers(-9, 9)), max_size=90).map(
     lambda edges: sorted(brute_force.simple([*edges, (20, 21)]))
@@ -60,10 +69,42 @@ def test_iterative_job(concurrently, open_scenario, scenario, name):
     concurrently(check_iterative_job, open_scenario)
 
 
-def test_a_long_chain_unravels_completely(spark):
-    chain = edge_frame(spark, [(vertex, vertex + 1) for vertex in range(3000)])
-    assert_rows(cohesion.core_numbers(chain), [(vertex, 1) for vertex in range(3001)])
-    assert_rows(components.component_triangles(chain), [(0, 3001, 3000, 0)])
+def renumbered(edges) -> list[tuple]:
+    """The graph under random ids, which say nothing about who is near whom."""
+    name = random.Random(0).sample(range(10**9), 10_000)
+    return [(name[src], name[dst]) for src, dst in edges]
+
+
+CHAIN = renumbered((vertex, vertex + 1) for vertex in range(3000))
+# 500 rings of four vertices, joined by triangles. Only the edges of the two rims lack support.
+TUBE = renumbered(
+    (4 * ring + place, 4 * (ring + ahead) + (place + turn) % 4)
+    for ring in range(500)
+    for place in range(4)
+    for ahead, turn in [(0, 1), (1, 0), (1, 1)]
+    if ring + ahead < 500
+)
+CASCADES = {
+    "core_numbers": (CHAIN, cohesion.core_numbers, 750),
+    "truss_numbers": (TUBE, cohesion.truss_numbers, 1500),
+    "k_truss": (TUBE, lambda edges: cohesion.k_truss(edges, 4), 1500),
+    "component_triangles": (CHAIN, components.component_triangles, 375),
+}
+
+
+def check_cascade(spark, name: str) -> None:
+    edges, operator, piece_rows = CASCADES[name]
+    session = spark.newSession()
+    session.conf.set(PIECE_ROWS.key, piece_rows)
+    assert_rows(operator(edge_frame(session, edges)), EXPECTED[name](edges))
+
+
+def test_long_cascades_over_eight_pieces_take_few_steps(spark, caplog):
+    caplog.set_level("INFO", "tritally")
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(partial(check_cascade, spark), CASCADES))
+    steps = [int(count) for count in re.findall(r"peeling took (\d+) steps", caplog.text)]
+    assert len(steps) == 3 and all(1 < count <= 30 for count in steps)
 
 
 @pytest.mark.parametrize("k", [3, 9, 40])
@@ -92,6 +133,40 @@ def test_suggestions_do_not_pair_the_followers_of_nine_hubs(spark):
     assert_rows(neighbors.closing_suggestions(follows, 10), expected)
 
 
+def test_followers_of_ten_of_twenty_hubs_are_paired_only_if_they_qualify(spark):
+    pick, hubs = random.Random(1), range(-20, 0)
+    followed = {fan: tuple(sorted(pick.sample(hubs, 10))) for fan in range(20_000)}
+    alike = defaultdict(list)
+    for fan, chosen in followed.items():
+        alike[chosen].append(fan)
+    expected = [(*pair, 10) for fans in alike.values() for pair in combinations(fans, 2)]
+    edges = edge_frame(spark, ((fan, hub) for fan in followed for hub in followed[fan]))
+    nominated, _ = neighbors.nominations(RankedGraph(edges).lists.toDF("one", "higher"), 10)
+    assert nominated.count() < len(expected) + 1000
+
+    shared = Counter(pair for chosen in followed.values() for pair in combinations(chosen, 2))
+    assert_rows(neighbors.closing_suggestions(edges, 10), expected + edge_rows(shared))
+
+
+def test_motifs_of_graphs_that_share_one_table(spark, both_plans):
+    graphs = {"awkward": [e for e in brute_force.simple(awkward_graph()) if max(e) % 2**62 < 22]}
+    graphs |= {"k6": list(combinations(range(6), 2)), "loop": [(1, 1)], "tube": TUBE[:60]}
+    rows = [(name, *edge) for name, edges in graphs.items() for edge in edges]
+    table = spark.createDataFrame(rows, "name string, src long, dst long")
+    counts = {name: brute_force.motifs(edges) for name, edges in graphs.items()}
+    expected = [(name, m, counts[name][m]) for name in graphs for m in motifs.COPIES_WITHIN]
+    assert_rows(motifs.four_vertex_motifs(table, ["name"]), expected)
+
+
+def test_motifs_at_two_hubs_are_counted_without_pairing_their_followers(spark):
+    fans = 200_000
+    follows = spark.range(fans).selectExpr("id AS src", "explode(array(-1L, -2L)) AS dst")
+    found = motifs.four_vertex_motifs(follows).where("occurrences > 0")
+    assert_rows(found, [("star", 2 * math.comb(fans, 3)), ("cycle", math.comb(fans, 2))])
+    beyond_64_bits = spark.range(1).select(choose(F.lit(10**10), 3))
+    assert_rows(beyond_64_bits, [(math.comb(10**10, 3),)])
+
+
 @pytest.mark.parametrize("tables", ["medium_dir", "hostile_dir"])
 def test_sampled_clustering_is_close_and_repeatable(spark, request, tables):
     folder = request.getfixturevalue(tables)
@@ -106,10 +181,12 @@ def test_sampled_clustering_is_close_and_repeatable(spark, request, tables):
     assert rows_of(clustering.approx_clustering_by_degree(scrambled)) == sampled
 
 
-def test_outliers_of_a_regular_graph_get_a_flat_line(spark, caplog):
+def test_outliers_of_a_regular_graph_get_a_flat_line(spark, tmp_path, caplog):
     caplog.set_level("INFO", "tritally")
-    scored = clustering.degree_triangle_outliers(edge_frame(spark, combinations(range(4), 2)))
+    edges, line = edge_frame(spark, combinations(range(4), 2)), str(tmp_path / "line")
+    scored = clustering.degree_triangle_outliers(edges, line)
     assert_rows(scored, [(vertex, 3, 3, 4.0, 1.0) for vertex in range(4)])
+    assert_rows(spark.read.parquet(line), [(math.log(4), 0.0)])
     assert "B = 0.0" in caplog.text
 
 
@@ -117,19 +194,17 @@ def test_outliers_of_a_regular_graph_get_a_flat_line(spark, caplog):
 @settings(deadline=None)
 def test_labels_within_a_task(edges):
     src, dst = zip(*edges)
-    label = dict(zip(*label_components(pa.table({"src": src, "dst": dst})).to_pydict().values()))
-    component = brute_force.components(edges)
-    assert {vertex: component[label[vertex]] for vertex in label} == component
-    assert len(set(label.values())) == len(set(component.values()))
+    links = pa.record_batch({"src": src, "dst": dst, "src_draw": src, "dst_draw": dst})
+    (picks,) = (batch.to_pydict() for batch in pick_in_pieces([links], piece_rows=1000))
+    assert dict(zip(picks["vertex"], picks["label"])) == brute_force.components(edges)
 
 
 @given(small_graphs)
 @settings(deadline=None)
-def test_one_band_that_holds_everything_settles_to_the_core_numbers(edges):
+def test_one_piece_that_holds_everything_settles_to_the_core_numbers(edges):
     degree = {vertex: len(others) for vertex, others in brute_force.neighbors(edges).items()}
-    cells = {}
+    cells = {"level": [min(map(degree.get, edge)) for edge in edges], "count": [1] * len(edges)}
     for member, ids in zip(("src", "dst"), zip(*edges)):
-        values = [degree[vertex] for vertex in ids]
-        cells |= {member: ids, f"{member}_value": values, f"{member}_inside": [True] * len(edges)}
-    changes = settle_band(pa.table(cells), ["src", "dst"]).to_pydict()
-    assert degree | dict(zip(changes["id"], changes["value"])) == brute_force.core_numbers(edges)
+        cells |= {member: ids, f"{member}_value": [degree[vertex] for vertex in ids]}
+    (changes,) = settle_piece([pa.record_batch(cells)], ["src", "dst"], floor=0)
+    assert degree | dict(zip(*changes.to_pydict().values())) == brute_force.core_numbers(edges)

@@ -1,31 +1,30 @@
 """Exact counts, colorings and buckets on graphs whose answers are known."""
 
 import math
+import pickle
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.made_up_tables import awkward_graph
+from tests.made_up_tables import awkward_graph, wheel
 from tests.support import HASHES, assert_rows, duck, edge_frame, rows_of
+from tritally import settings
+from tritally.functions.closing import Probes
 from tritally.functions.hashing import LinearHashes, MixedHashes
-from tritally.operators import bucketing, coloring, graph
+from tritally.operators import bucketing, coloring, export, graph
 from tritally.operators.baskets import basket_triangles
 from tritally.operators.ranked_graph import RankedGraph
 from tritally.operators.triangle_experiments import adaptive_triangle_trials
 from tritally.operators.triangles import list_triangles, triangle_count
 from tritally.plans import triangles as jobs
+from tritally.sources.tables import read_hashes
 
 K10 = list(combinations(range(1, 11), 2))
 
-
-def wheel(spokes: int) -> list[tuple]:
-    rim = range(1, spokes + 1)
-    return [(0, vertex) for vertex in rim] + [(vertex, vertex % spokes + 1) for vertex in rim]
-
-
 # Each graph with its listed edges, distinct edges and triangles.
 KNOWN_GRAPHS = {
     "single": ([(1, 2)], 1, 1, 0),
@@ -75,6 +74,65 @@ def test_a_hub_has_no_long_list(spark):
     assert lists.agg(F.max(F.size("forward"))).first()[0] <= 3
 
 
+def test_a_list_travels_once_per_piece_and_not_once_per_edge(spark):
+    edges = list(combinations(range(300), 2))
+    ranked = RankedGraph(edge_frame(spark, edges), min_pieces=4)
+    probes = ranked.mail().where("is_probe").collect()
+    assert sum(len(Probes(*pickle.loads(row.content)).entries) for row in probes) <= 4 * len(edges)
+    assert_rows(ranked.triangle_totals(), [(math.comb(300, 3),)])
+
+
+def test_the_wedges_of_a_hub_spread_over_the_pieces(spark, configure):
+    configure({settings.HOT_KEY_ROWS.key: 1000})
+    fans = spark.range(40_000).selectExpr("id AS src", "explode(array(-1L, -2L)) AS dst")
+    ranked = RankedGraph(fans.union(edge_frame(spark, [(-1, -2)])), min_pieces=8)
+    mail = ranked.mail().where("is_probe").groupBy("piece").agg(F.sum(F.length("content")))
+    sizes = [size for _, size in mail.collect()]
+    assert max(sizes) < sum(sizes) / 6
+    assert_rows(ranked.triangle_totals(), [(40_000,)])
+
+
+def test_more_runs_than_bits_in_a_mask(spark):
+    hashes, listed = LinearHashes.draw(70), brute_force.triangles(awkward_graph())
+    expected = [
+        (j, brute_force.color_estimate(listed, a, b, hashes.prime, 3))
+        for j, a, b, *_ in hashes.rows
+    ]
+    assert_rows(coloring.triangle_trials(edge_frame(spark, awkward_graph()), 3, hashes), expected)
+
+
+def test_timed_runs_describe_their_pieces(spark, hostile_dir, tmp_path):
+    timed = jobs.timed_triangle_runs(spark, hostile_dir, colors=[3], runs=2, output=f"{tmp_path}/t")
+    edges, listed = brute_force.simple(awkward_graph()), brute_force.triangles(awkward_graph())
+    expected = []
+    for j, a, b, *_ in read_hashes(spark, hostile_dir, 2).rows:
+        pairs, triples = (brute_force.colorings(rows, a, b, 8191, 3) for rows in (edges, listed))
+        held = Counter(tuple(sorted([*pair, third])) for pair in pairs for third in range(3))
+        owned = Counter(triples)
+        pure_edges, pure = ([counts[c, c, c] for c in range(3)] for counts in (held, owned))
+        expected.append(("exact", 3, j, max(held.values()), max(owned.values()), len(listed)))
+        expected.append(("approx", 3, j, max(pure_edges), max(pure), 9 * sum(pure)))
+    assert_rows(timed.where("elapsed_ms > 0").drop("elapsed_ms"), expected)
+    means = timed.groupBy("method", "colors").avg("elapsed_ms").collect()
+    assert_rows(spark.read.parquet(f"{tmp_path}/t"), means)
+    for options in ({"colors": [0]}, {"runs": 0}, {"methods": ["guess"]}):
+        with pytest.raises(ValueError):
+            jobs.timed_triangle_runs(spark, hostile_dir, **options)
+
+
+def test_an_export_is_plain_text_with_gapless_ids(spark, configure, tmp_path, monkeypatch):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    edges, simple = edge_frame(spark, awkward_graph()), brute_force.simple(awkward_graph())
+    new_id = {vertex: n for n, vertex in enumerate(sorted(brute_force.neighbors(simple)))}
+    export.export_compact_edges(edges, str(tmp_path))
+    lines = [line for file in tmp_path.glob("edges/*.txt") for line in file.read_text().split()]
+    assert sorted(lines) == sorted(f"{new_id[src]},{new_id[dst]}" for src, dst in simple)
+    assert_rows(spark.read.parquet(f"{tmp_path}/dictionary"), new_id.items())
+    monkeypatch.setattr(export, "MAX_VERTICES", len(new_id) - 1)
+    with pytest.raises(ValueError, match="do not fit"):
+        export.export_compact_edges(edges, f"{tmp_path}/too-many")
+
+
 def test_adjacency_pages_split_hubs_and_lose_nothing(spark, both_plans):
     pages = graph.adjacency_pages(edge_frame(spark, awkward_graph()), page_size=8)
     expected = brute_force.neighbors(awkward_graph())
@@ -185,6 +243,28 @@ def test_a_huge_basket_is_counted_without_listing_it(spark):
     assert_rows(counted, [(math.comb(size, 2) + 3, triangles, triangles)])
 
 
+def test_three_overlapping_huge_baskets_match_their_formula(spark):
+    # Each basket shares 10,000 of its 50,000 items with each of the two others.
+    items = "(id % 50000 + 40000 * (id DIV 50000)) % 120000 AS item"
+    lines = spark.range(150_000).selectExpr("id DIV 50000 AS basket", items)
+    edges, triangles = (3 * (math.comb(50_000, k) - math.comb(10_000, k)) for k in (2, 3))
+    triangles += 10_000**3
+    counted = basket_triangles(lines, "basket", "item", 1, HASHES)
+    assert_rows(counted, [(edges, triangles, triangles)])
+
+
+def test_large_and_small_baskets_that_mix_in_every_way(spark, configure):
+    configure({settings.TILE_ROWS.key: 5})
+    pick = random.Random(3)
+    baskets = [pick.sample(range(-30, 40), size) for size in [22] * 4 + [2, 3, 4] * 40]
+    lines = spark.createDataFrame([(n, item) for n, items in enumerate(baskets) for item in items])
+    edges = brute_force.simple(pair for items in baskets for pair in combinations(items, 2))
+    listed = brute_force.triangles(edges)
+    runs = sorted(brute_force.color_estimate(listed, a, b, 8191, 2) for _, a, b, *_ in HASHES.rows)
+    counted = basket_triangles(lines, "_1", "_2", 2, HASHES)
+    assert_rows(counted, [(len(edges), len(listed), runs[2])])
+
+
 def test_buckets_are_even_and_their_counts_exact(spark, medium_dir, medium_edges):
     dealt = rows_of(jobs.bucket_edges(spark, medium_dir))
     assert sorted(row[1:] for row in dealt) == sorted(brute_force.simple(medium_edges))
