@@ -13,11 +13,14 @@ from tritally.llm.batches import Batches, chunks, groups, to_lists, to_matrix
 from tritally.llm.frames import document_key, join_groups, valid_text_of
 from tritally.llm.minhash import Banding, Shingles
 from tritally.operators.components import component_labels
+from tritally.operators.joins import Lookup
 from tritally.settings import require_positive
 from tritally.sources.scratch import materialize
 
+BUCKET = ["band", "bucket"]
+
 # Two tiles of a bucket, or one tile with itself: what a task verifies at a time.
-UNIT = ["band", "bucket", "low_tile", "high_tile"]
+UNIT = [*BUCKET, "low_tile", "high_tile"]
 
 # A tile holds about this many n-grams at most, however few texts that is.
 TILE_GRAMS = 500_000
@@ -61,7 +64,7 @@ class JaccardJoin:
         self.banding = banding = Banding.for_recall(threshold, recall, max_hashes)
         self._id_column = id_column
         self._verify = partial(_verified_links, gram_words=gram_words, threshold=threshold)
-        texts = docs.where(F.col(id_column).isNotNull()).select(
+        self._texts = texts = docs.where(F.col(id_column).isNotNull()).select(
             document_key(id_column, text_column).alias("doc"),
             valid_text_of(text_column).alias("text"),
         )
@@ -88,28 +91,12 @@ class JaccardJoin:
             )
             .withColumn("member", F.monotonically_increasing_id())
         )
-        candidates = materialize(
-            self._classes.select("member", "doc", "copies", "bands").join(
-                _shared_buckets(self._classes, tile_texts), "member"
-            )
-        )
-        tile = F.pmod(F.xxhash64("member"), "tiles")
-        self._units = (
-            texts.join(candidates, "doc")
-            .dropDuplicates(["doc"])
-            .select("member", "doc.id", "copies", "bands", "text", F.inline("buckets"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-            .withColumn("low_tile", F.least(tile, "other"))
-            .withColumn("high_tile", F.greatest(tile, "other"))
-            .withColumn("is_high", tile > F.col("other"))
-            .drop("tiles", "other")
-            .repartition(*UNIT)
-            .sortWithinPartitions(*UNIT, "is_high")
-        )
+        self._small, self._tiled = _shared_buckets(self._classes, tile_texts)
 
     def copies(self) -> DataFrame:
         """``(id, representative)`` for every row: the smallest id with the same words."""
-        return self._per_document(self._classes, F.col("doc.id").alias("representative"))
+        named = self._classes.withColumn("representative", F.col("doc.id"))
+        return self._per_document(named, "representative")
 
     def pairs(self) -> DataFrame:
         """``(left, right, jaccard)`` for the similar representatives, with ``left < right``."""
@@ -120,79 +107,140 @@ class JaccardJoin:
                 ids = [unit["id"].take(one), unit["id"].take(other)]
                 yield pa.record_batch([*ids, jaccard], ["one", "other", "jaccard"])
 
-        id_type = self._units.schema["id"].dataType.simpleString()
-        return self._units.mapInArrow(
+        units = self._units(self._every_seat())
+        id_type = units.schema["id"].dataType.simpleString()
+        return units.mapInArrow(
             lambda batches: _gathered(list_pairs(batches)),
             f"one {id_type}, other {id_type}, jaccard double",
         ).selectExpr("least(one, other) AS left", "greatest(one, other) AS right", "jaccard")
 
+    def classes_with_links(self) -> DataFrame:
+        """The result of ``classes``, and in ``links`` how many other documents are similar.
+
+        Copies count as links. Tasks reduce their pairs to counts and a spanning forest, so pairs
+        are never shuffled.
+        """
+        linked = self._linked(self._every_seat())
+        links = linked.groupBy("member").agg(F.sum("links").alias("links"))
+        counted = self._classes.join(links, "member", "left").withColumn(
+            "links", F.expr("coalesce(links, 0) + copies - 1")
+        )
+        return self._named(counted, _components(linked), "links")
+
     def classes(self) -> DataFrame:
-        """``(id, class_id, class_size, links)`` for every row.
+        """``(id, class_id, class_size)``: what chains of similar documents connect.
 
-        A class is what chains of similar documents connect, and has the id of its smallest one.
-        ``links`` counts the other documents that are similar to this one, its copies included.
-        Tasks reduce their pairs to counts and a spanning forest, so pairs are never shuffled.
+        A class has the id of its smallest document. Pairs within a known class need no check, so
+        a large bucket is first compared with one of its tiles only, and then those members that
+        did not join its largest class with all. A huge group of near copies so takes linear work.
         """
+        first_tile = F.expr("if(tile = 0, tiles, 1)")
+        linked = self._linked(self._every_seat().withColumn("tiles", first_tile))
+        labels = _components(linked)
+        if not self._tiled.isEmpty():
+            labels = _components(linked.union(self._linked(self._outsiders_first(labels))))
+        return self._named(self._classes, labels)
+
+    def _every_seat(self) -> DataFrame:
+        """A seat puts a ``member`` in a ``tile`` of a bucket, to meet its first ``tiles`` tiles."""
+        seats = self._small.unionByName(self._tiled)
+        return seats.withColumn("tile", F.pmod(F.xxhash64("member", "band"), "tiles"))
+
+    def _outsiders_first(self, labels: DataFrame) -> DataFrame:
+        """Seats at which the members outside a large bucket's largest class meet everyone."""
+        labeled = self._tiled.join(labels, "member", "left")
+        labeled = materialize(labeled.withColumn("label", F.coalesce("label", "member")))
+        shares = (
+            labeled.groupBy(*BUCKET, "label")
+            .count()
+            .groupBy(*BUCKET)
+            .agg(F.sum("count").alias("size"), F.max(F.struct("count", "label")).alias("largest"))
+        )
+        split = materialize(shares.where("largest.count < size"))
+        outer_tiles = F.expr("ceil(tiles * (size - largest.count) / size)")
+        is_outsider, draw = F.expr("label != largest.label"), F.xxhash64("member")
+        inner_tile = outer_tiles + F.pmod(draw, F.expr("ceil(tiles * largest.count / size)"))
+        return join_groups(labeled, split, BUCKET, "size").select(
+            "member",
+            *BUCKET,
+            F.when(is_outsider, F.pmod(draw, outer_tiles)).otherwise(inner_tile).alias("tile"),
+            F.when(is_outsider, F.col("tiles") + 1).otherwise(outer_tiles).alias("tiles"),
+        )
+
+    def _units(self, seats: DataFrame) -> DataFrame:
+        """The texts of the seated members, once for each unit and sorted by unit."""
+        seat = F.struct(*BUCKET, "tile", "tiles")
+        seated = seats.groupBy("member").agg(F.collect_list(seat).alias("seats"))
+        seated = materialize(self._classes.drop("fingerprint").join(seated, "member"))
+        wanted = Lookup(seated.select("doc"), "doc")
+        return (
+            wanted.join(self._texts, "left_semi")
+            .join(seated.hint("merge"), "doc")
+            .dropDuplicates(["doc"])
+            .select("member", "doc.id", "copies", "bands", "text", F.inline("seats"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+            .withColumn("low_tile", F.least("tile", "other"))
+            .withColumn("high_tile", F.greatest("tile", "other"))
+            .withColumn("is_high", F.col("tile") > F.col("other"))
+            .drop("tile", "tiles", "other")
+            .repartition(*UNIT)
+            .sortWithinPartitions(*UNIT, "is_high")
+        )
+
+    def _linked(self, seats: DataFrame) -> DataFrame:
+        """Stored ``(member, root, links)`` from the verified pairs of these seats."""
         verify = self._verify
-        linked = materialize(
-            self._units.mapInArrow(
-                lambda batches: _gathered(_summary(*found[:3]) for found in verify(batches)),
-                "member long, root long, links long",
-            )
-            .groupBy("member", "root")
-            .agg(F.sum("links").alias("links"))
+        summaries = self._units(seats).mapInArrow(
+            lambda batches: _gathered(_summary(*found[:3]) for found in verify(batches)),
+            "member long, root long, links long",
         )
-        forest = linked.selectExpr("member AS src", "root AS dst").where("src != dst")
+        return materialize(summaries.groupBy("member", "root").agg(F.sum("links").alias("links")))
+
+    def _named(self, classes: DataFrame, labels: DataFrame, *more: str) -> DataFrame:
         labeled = materialize(
-            self._classes.join(component_labels(forest).toDF("member", "label"), "member", "left")
-            .join(linked.groupBy("member").agg(F.sum("links").alias("links")), "member", "left")
-            .selectExpr(
-                "fingerprint",
-                "doc.id",
-                "copies",
-                "coalesce(label, member) AS label",
-                "coalesce(links, 0) + copies - 1 AS links",
-            )
-        )
-        names = materialize(
-            labeled.groupBy("label").agg(
-                F.min("id").alias("class_id"), F.sum("copies").alias("class_size")
+            classes.join(labels, "member", "left").selectExpr(
+                "fingerprint", "doc.id", "copies", "coalesce(label, member) AS label", *more
             )
         )
+        totals = F.min("id").alias("class_id"), F.sum("copies").alias("class_size")
+        names = materialize(labeled.groupBy("label").agg(*totals))
         named = materialize(join_groups(labeled, names, ["label"], "class_size"))
-        return self._per_document(named, "class_id", "class_size", "links")
+        return self._per_document(named, "class_id", "class_size", *more)
 
-    def _per_document(self, classes: DataFrame, *values) -> DataFrame:
+    def _per_document(self, classes: DataFrame, *values: str) -> DataFrame:
         """Give every row the ``values`` of its class of copies."""
-        classes = classes.select("fingerprint", "copies", F.struct(*values).alias("values"))
         rows = self._sketches.select("doc.id", "fingerprint")
+        classes = classes.select("fingerprint", "copies", *values)
         joined = join_groups(rows, classes, ["fingerprint"], "copies")
-        return joined.select(F.col("id").alias(self._id_column), "values.*")
+        return joined.select(F.col("id").alias(self._id_column), *values)
 
 
-def _shared_buckets(classes: DataFrame, tile_texts: int) -> DataFrame:
-    """For each member, the ``buckets`` that it shares with others, and their numbers of tiles."""
+def _shared_buckets(classes: DataFrame, tile_texts: int) -> tuple[DataFrame, DataFrame]:
+    """``(member, band, bucket, tiles)`` in the shared buckets of one tile, and in larger ones."""
     entries = classes.selectExpr("member", "grams", "posexplode(bands) AS (band, bucket)")
     tiles = F.ceil(F.greatest(F.col("size") / tile_texts, F.col("grams") / TILE_GRAMS))
     shared = materialize(
-        entries.groupBy("band", "bucket")
+        entries.groupBy(*BUCKET)
         .agg(F.count("*").alias("size"), F.sum("grams").alias("grams"))
         .where("size > 1")
-        .select("band", "bucket", "size", F.least(tiles, "size").alias("tiles"))
+        .select(*BUCKET, "size", F.least(tiles, "size").alias("tiles"))
     )
-    entries = join_groups(entries.drop("grams"), shared, ["band", "bucket"], "size")
-    entries = materialize(entries.select("member", F.struct("band", "bucket", "tiles").alias("at")))
+    entries = materialize(join_groups(entries.drop("grams"), shared, BUCKET, "size").drop("size"))
     # Near copies meet in most bands. Of buckets with the same members, the first is enough.
     small = (
-        entries.where("at.tiles = 1")
-        .groupBy("at")
+        entries.where("tiles = 1")
+        .groupBy(F.struct(*BUCKET, "tiles").alias("place"))
         .agg(F.sort_array(F.collect_list("member")).alias("members"))
         .groupBy("members")
-        .agg(F.min("at").alias("at"))
-        .select(F.explode("members").alias("member"), "at")
+        .agg(F.min("place").alias("place"))
+        .select(F.explode("members").alias("member"), "place.*")
     )
-    every = small.union(entries.where("at.tiles > 1"))
-    return every.groupBy("member").agg(F.collect_list("at").alias("buckets"))
+    return small, entries.where("tiles > 1")
+
+
+def _components(linked: DataFrame) -> DataFrame:
+    forest = linked.selectExpr("member AS src", "root AS dst").where("src != dst")
+    return component_labels(forest).toDF("member", "label")
 
 
 def _verified_links(batches: Batches, gram_words: int, threshold: float) -> Iterator[tuple]:

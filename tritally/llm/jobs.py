@@ -113,7 +113,7 @@ def pii_surrogates(spark: SparkSession, data_dir: str, *, key: str | None = None
 
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies, and how many share 80% of their 5-grams with it."""
-    return JaccardJoin(read_table(spark, data_dir, "documents")).classes()
+    return JaccardJoin(read_table(spark, data_dir, "documents")).classes_with_links()
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
