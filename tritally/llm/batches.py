@@ -10,29 +10,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from tritally.functions.arrays import bounds_of, run_bounds
+
 Batches = Iterable[pa.RecordBatch]
 
 # Text is handled about this many bytes at a time, which keeps per-byte arrays in the CPU's cache.
 CHUNK_BYTES = 1 << 20
 
 
-def run_bounds(*keys: np.ndarray) -> np.ndarray:
-    """Where each stretch of equal keys starts, followed by the number of keys."""
-    starts = np.ones(len(keys[0]) + 1, bool)
-    starts[1:-1] = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
-    return np.flatnonzero(starts)
-
-
-def bounds_of(sizes: np.ndarray) -> np.ndarray:
-    """Where consecutive items of these sizes start, followed by where the last one ends."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-
-
-def owners(bounds: np.ndarray) -> np.ndarray:
-    """For each position, the number of the item that covers it."""
-    return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-
-
 def chunks(batches: Batches, column: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices holding at most ``size`` bytes of a text column, plus the rest of their last row."""
     for batch in batches:
@@ -121,10 +106,3 @@ class Terms(NamedTuple):
     def lengths(self) -> np.ndarray:
         """The bytes of each occurrence."""
         return pc.binary_length(self.vocabulary).to_numpy()[self.codes]
-
-
-def scramble(values: np.ndarray) -> np.ndarray:
-    """Spread every bit of 64-bit values over the others, one to one."""
-    mixed = values * np.uint64(0x9E3779B97F4A7C15)
-    mixed ^= mixed >> np.uint64(32)
-    return mixed

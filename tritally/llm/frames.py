@@ -46,7 +46,7 @@ def keep_documents(docs: DataFrame, ids: DataFrame, id_column: str = "doc_id") -
     rows = docs.select(F.col(id_column).alias("id"), F.struct("*").alias("row"))
     versions = Window.partitionBy("id").orderBy(F.xxhash64(F.col("row").cast("string")))
     return (
-        rows.join(ids.select(F.col(id_column).alias("id")), "id", "left_semi")
+        rows.join(ids.select(F.col(id_column).alias("id")).hint("merge"), "id", "left_semi")
         .withColumn("version", F.row_number().over(versions))
         .where("version = 1")
         .select("row.*")

@@ -10,7 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tritally.llm.batches import Terms, bounds_of, owners, run_bounds, scramble, split_bytes
+from tritally.functions.arrays import bounds_of, owners, run_bounds, scramble
+from tritally.llm.batches import Terms, split_bytes
 
 # Overlaps are counted over this many shared n-grams at a time.
 GRAM_BLOCK = 8192
@@ -69,7 +70,8 @@ class Shingles:
             for factor, shift in hash_functions:
                 np.multiply(grams, factor, out=permuted)
                 permuted += shift
-                bands[band] = scramble(bands[band] + np.minimum.reduceat(permuted, self.bounds[:-1]))
+                lowest = np.minimum.reduceat(permuted, self.bounds[:-1])
+                bands[band] = scramble(bands[band] + lowest)
         return fingerprints, bands.T.view(np.int64)
 
     def similarities(self, left: slice, right: slice) -> np.ndarray:

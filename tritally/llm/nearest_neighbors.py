@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tritally.llm.batches import Batches, bounds_of, groups, run_bounds, to_matrix
+from tritally.functions.arrays import bounds_of, run_bounds
+from tritally.llm.batches import Batches, groups, to_matrix
 from tritally.llm.frames import bounded_sample
 from tritally.llm.kmeans_tree import KMeansTree
 from tritally.operators.aggregation import top_rows

@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tritally.llm.batches import Batches, bounds_of, chunks, owners, split_bytes
+from tritally.functions.arrays import bounds_of, owners
+from tritally.llm.batches import Batches, chunks, split_bytes
 from tritally.llm.frames import valid_text_of
 from tritally.llm.tokenizing import Encoder
 from tritally.settings import require_positive

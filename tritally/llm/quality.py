@@ -142,7 +142,7 @@ def _features(
 def _surest(
     rows: DataFrame, model: QualityModel, count: int, positive_share: float, confidence: float
 ) -> pa.Table:
-    """The ``count`` rows that each ``teacher`` is surest of, with labels in the known proportion."""
+    """The ``count`` rows that each ``teacher`` is surest of, labeled in the known proportion."""
     opinions = (
         F.struct(F.lit(view).alias("teacher"), model.log_odds_of(view).alias("odds"))
         for view in VIEWS

@@ -22,18 +22,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tritally.functions.arrays import bounds_of, owners, run_bounds, scramble
 from tritally.llm import suffix_arrays
-from tritally.llm.batches import (
-    Batches,
-    bounds_of,
-    chunks,
-    flat_bytes,
-    owners,
-    run_bounds,
-    scramble,
-    split_bytes,
-    unbroken,
-)
+from tritally.llm.batches import Batches, chunks, flat_bytes, split_bytes, unbroken
 from tritally.llm.frames import document_key, join_groups, text_of
 from tritally.settings import HOT_KEY_ROWS
 from tritally.sources.scratch import materialize

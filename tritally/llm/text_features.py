@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tritally.llm.batches import Terms, flat_bytes, owners, scramble
+from tritally.functions.arrays import owners, scramble
+from tritally.llm.batches import Terms, flat_bytes
 
 # Bytes in none of these classes, mostly those of other scripts, form one more.
 CHARACTER_CLASSES = [

@@ -5,7 +5,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tritally.llm.batches import Terms, bounds_of, flat_bytes
+from tritally.functions.arrays import bounds_of
+from tritally.llm.batches import Terms, flat_bytes
 
 # A worker remembers the ids of at most this many words, in about 40 bytes each.
 REMEMBERED_WORDS = 1_000_000
