@@ -6,6 +6,8 @@ four, rows without a ``doc_id`` go and of rows that share one, one stays. Texts
 to the smaller id, and an empty table passes through as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from tritally.llm.language_model import TextModel
 from tritally.llm.mixing import temperature_mixture
 from tritally.llm.packing import pack_documents
 from tritally.llm.tables import read_table
+from tritally.session import build_session
 from tritally.sources.scratch import RollingTable, scratch_scope
 
 # The share of the cleaned corpus's tokens that the mixture draws, without repeating a document.
@@ -77,3 +80,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope(spark):
             docs = results.advance(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new Parquet folder for the packed pieces")
+    args = parser.parse_args()
+    spark = build_session()
+    with scratch_scope(spark):
+        run(spark, args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
