@@ -100,7 +100,8 @@ def _ranked(edges: pa.Table, end: str, pieces: int, hot_rows: int) -> tuple[np.n
     ids, (codes,) = dense_codes(edges, end)
     weights = np.empty(len(ids), np.int64)
     weights[codes] = edges[f"{end}_weight"].to_numpy()
-    order = np.lexsort((ids, weights))
+    order = np.argsort(ids)
+    order = order[np.argsort(_narrowed(weights)[order], kind="stable")]
     rank = np.empty_like(order)
     rank[order] = np.arange(len(order))
     return _narrowed(ids[order]), np.minimum(weights[order] // hot_rows + 1, pieces), rank[codes]
@@ -127,39 +128,46 @@ def _dealt(items: np.ndarray, homes: np.ndarray) -> Iterator[tuple[int, np.ndarr
 
 
 class _EdgeSet:
-    """Edges in a hash table, behind a sparse map of its slots that turns most misses away."""
+    """Edges in a hash table, behind a one-bit filter that turns most misses away.
 
-    SLOTS_PER_BUCKET = 8
+    All filter bits of a middle lie within 256 bytes, so its wedges share a few cache lines.
+    """
+
+    FILTER_BYTES_PER_EDGE = 4
 
     def __init__(self, middles: np.ndarray, highs: np.ndarray):
-        bits = (len(middles) * self.SLOTS_PER_BUCKET).bit_length()
-        self._shift = np.uint64(64 - bits)
-        slots = self.of_middles(middles) ^ self.of_highs(highs)
-        self.occupied = np.zeros(2**bits, bool)
-        self.occupied[slots] = True
-        keys = np.sort(slots // self.SLOTS_PER_BUCKET << 32 | np.arange(len(slots)))
-        self._bounds = bounds_of(np.bincount(keys >> 32)).astype(np.int32)
-        self._middles, self._highs = (ends.take(keys & 0xFFFFFFFF) for ends in (middles, highs))
-
-    def of_middles(self, ids: np.ndarray) -> np.ndarray:
-        return (scramble(_hashed(ids)) >> self._shift).view(np.int64)
-
-    def of_highs(self, ids: np.ndarray) -> np.ndarray:
-        return (ids.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F) >> self._shift).view(np.int64)
-
-    def holds(self, slots: np.ndarray, middles: np.ndarray, highs: np.ndarray) -> np.ndarray:
-        """Which of these edges, whose slots are occupied, are in the set."""
-        buckets = slots // self.SLOTS_PER_BUCKET
+        self._size = 2 ** len(middles).bit_length()
+        self.filter = np.zeros(self._size * self.FILTER_BYTES_PER_EDGE + 256, np.uint8)
+        offsets, bits = self.filter_bits(highs)
+        np.bitwise_or.at(self.filter, self.filter_starts(middles) + offsets, bits)
+        keys = np.sort(self._buckets(middles, highs) << 32 | np.arange(len(middles)))
+        self._bounds = bounds_of(np.bincount(keys >> 32, minlength=self._size)).astype(np.int32)
+        self._ends = np.column_stack([middles, highs]).take(keys & 0xFFFFFFFF, axis=0)
+
+    def filter_starts(self, middles: np.ndarray) -> np.ndarray:
+        return _hashed(middles).view(np.int64) >> 8 & self._size * self.FILTER_BYTES_PER_EDGE - 1
+
+    @staticmethod
+    def filter_bits(highs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How far from its middle's start the byte of each edge lies, and its bit in that byte."""
+        folded = highs ^ highs >> 32 if highs.itemsize > 4 else highs
+        hashes = folded.astype(np.uint32) * np.uint32(0x9E3779B1)
+        return (hashes >> 24).astype(np.uint8), 1 << ((hashes >> 21).astype(np.uint8) & 7)
+
+    def holds(self, middles: np.ndarray, highs: np.ndarray) -> np.ndarray:
+        buckets = self._buckets(middles, highs)
         place, stop = self._bounds.take(buckets), self._bounds.take(buckets + 1)
-        found, pending = np.zeros(len(slots), bool), np.arange(len(slots))
-        while pending.size:
-            equal = self._highs.take(place) == highs.take(pending)
-            equal &= self._middles.take(place) == middles.take(pending)
-            found[pending] = equal
-            more = np.flatnonzero(~equal & (place + 1 < stop))
-            pending, place, stop = pending.take(more), place.take(more) + 1, stop.take(more)
+        found, pending = np.zeros(len(buckets), bool), np.arange(len(buckets))
+        while (more := np.flatnonzero((place < stop) & ~found.take(pending))).size:
+            pending, place, stop = pending.take(more), place.take(more), stop.take(more)
+            middle, high = self._ends.take(place, axis=0).T
+            found[pending] = (middle == middles.take(pending)) & (high == highs.take(pending))
+            place += 1
         return found
 
+    def _buckets(self, middles: np.ndarray, highs: np.ndarray) -> np.ndarray:
+        return scramble(_hashed(middles) + highs.astype(np.uint64)).view(np.int64) & self._size - 1
+
 
 def close_wedges(
     batches: Iterable[pa.RecordBatch], by: Sequence[str], listed: bool, masked: bool
@@ -189,18 +197,19 @@ def close_wedges(
 def _closed(probes: Probes, edges: _EdgeSet, masked: bool) -> Iterator[dict[str, np.ndarray]]:
     entries, labels, all_places, all_tails = probes
     labels = np.zeros(len(entries), np.int8) if labels is None else labels
-    as_high = edges.of_highs(entries)
+    offsets, bits = edges.filter_bits(entries)
     for first, stop in pairwise(run_bounds(bounds_of(all_tails)[:-1] // WEDGE_BATCH)):
         places, tails = all_places[first:stop].astype(np.int64), all_tails[first:stop]
-        middle, high = np.repeat(places, tails), ranges(places + 1, tails)
-        slots = np.repeat(edges.of_middles(entries.take(places)), tails)
+        high = ranges(places + 1, tails)
+        spots = np.repeat(edges.filter_starts(entries.take(places)), tails)
+        spots += offsets.take(high)
+        likely = edges.filter.take(spots) & bits.take(high) != 0
         if masked:
-            kept = np.flatnonzero(labels.take(middle) & labels.take(high) != 0)
-            middle, high, slots = middle.take(kept), high.take(kept), slots.take(kept)
-        slots ^= as_high.take(high)
-        kept = np.flatnonzero(edges.occupied.take(slots))
-        ends = np.array([middle.take(kept), high.take(kept)])
-        ends = ends.compress(edges.holds(slots.take(kept), *entries.take(ends)), axis=1)
+            likely &= np.repeat(labels.take(places), tails) & labels.take(high) != 0
+        kept = np.flatnonzero(likely)
+        middle = np.repeat(places, np.diff(np.searchsorted(kept, bounds_of(tails))))
+        ends = np.array([middle, high.take(kept)])
+        ends = ends.compress(edges.holds(*entries.take(ends)), axis=1)
         if ends.size:
             sides = labels.take(ends)
             columns = [*(sides & sides[::-1] if masked else sides), *entries.take(ends)]
