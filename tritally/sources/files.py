@@ -13,6 +13,9 @@ class Location:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def scheme(self) -> str:
+        return self._system.getUri().getScheme()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
