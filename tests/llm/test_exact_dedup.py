@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.corpus import corpus_database, is_native, prose, table
 from tests.support import assert_rows, executed_plan
-from tritally.llm import jobs, jobs_sql
+from tritally.llm import exact_dedup, jobs, jobs_sql
 from tritally.llm.exact_dedup import exact_duplicates, merge_digest_runs
 
 LONG = prose(200_000, 1)
@@ -66,6 +66,14 @@ def test_colliding_digests_stay_apart_at_every_level(spark):
     assert executed_plan(merged).count("- Exchange ") == 2 + 3
 
 
+def test_a_collision_of_all_hashes_is_caught_on_the_texts(spark, monkeypatch):
+    # A made-up digest that looks at the first character only.
+    monkeypatch.setattr(exact_dedup, "_digest", lambda text: text.substr(1, 1).cast("binary"))
+    monkeypatch.setattr(exact_dedup, "IDENTITY", ["digest"])
+    with pytest.raises(RuntimeError, match="document 2 shares its digests"):
+        exact_duplicates(table(spark, [(1, "one"), (2, "two"), (3, "three")]))
+
+
 def test_an_empty_table(spark):
     assert_rows(exact_duplicates(table(spark, [])), [])
 

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tritally.llm.frames import join_groups, text_of
+from tritally.llm.frames import document_key, join_groups, text_of
+from tritally.operators.joins import Lookup
 from tritally.settings import require_positive
 from tritally.sources.scratch import materialize
 
@@ -21,32 +22,37 @@ def exact_duplicates(
     text_column: str = "text",
     fan_in: int = 8,
     run_entries: int = 1024,
+    compare_texts: bool = True,
 ) -> DataFrame:
     """Find the documents whose texts are equal once each stretch of white space is one space.
 
     Returns ``(id, keep_id, group_size, kept, text_sha256)`` for every row, where ``keep_id`` is
-    the smallest id with that text. Texts are read once and never shuffled; see
-    ``merge_digest_runs`` for the merge and its two parameters.
+    the smallest id with that text. Only digests go through the merge, which
+    ``merge_digest_runs`` describes with its two parameters. With ``compare_texts``, a second scan
+    then confirms every group of copies on the texts themselves, and fails the job on a collision.
 
     A null text is empty, and all empty texts are copies. A text of any length is hashed whole.
     Rows without an id are left out. A repeated row counts in ``group_size`` each time, and comes
     back each time with the same verdict. An empty table gives no rows.
     """
-    text = F.regexp_replace(text_of(text_column), UNEVEN_SPACE, " ")
+    texts = docs.where(F.col(id_column).isNotNull()).select(
+        document_key(id_column, text_column).alias("doc"), text_of(text_column).alias("text")
+    )
     digests = materialize(
-        docs.select(F.col(id_column).alias("id"), text.alias("text"))
-        .where("id IS NOT NULL")
-        .select(
-            "id",
-            F.unhex(F.sha2("text", 256)).alias("digest"),
+        _normalized(texts).select(
+            "doc.*",
+            _digest(F.col("text")).alias("digest"),
             F.octet_length("text").alias("length"),
             F.xxhash64("text").alias("witness"),
             F.spark_partition_id().alias("node"),
         )
     )
     copied = materialize(merge_digest_runs(digests, fan_in, run_entries).where("copies > 1"))
+    verdicts = materialize(join_groups(digests, copied, IDENTITY, "copies", "left"))
+    if compare_texts:
+        _require_equal_texts(texts, verdicts.where("copies > 1"))
     keep_id = F.coalesce("keep_id", "id")
-    return join_groups(digests, copied, IDENTITY, "copies", "left").select(
+    return verdicts.select(
         F.col("id").alias(id_column),
         keep_id.alias("keep_id"),
         F.coalesce("copies", F.lit(1)).alias("group_size"),
@@ -55,6 +61,26 @@ def exact_duplicates(
     )
 
 
+def _normalized(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("text", F.regexp_replace("text", UNEVEN_SPACE, " "))
+
+
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
+def _require_equal_texts(texts: DataFrame, copies: DataFrame) -> None:
+    """A group's texts are equal if its least and greatest are, so a task sends only those."""
+    groups = Lookup(copies.select(F.struct("id", "version").alias("doc"), *IDENTITY), "doc")
+    extremes = (
+        _normalized(groups.join(texts))
+        .groupBy(*IDENTITY)
+        .agg(F.expr("min(text) != max(text) AS differ"), F.min("doc.id").alias("id"))
+    )
+    if collision := extremes.where("differ").select("id").first():
+        raise RuntimeError(f"document {collision.id} shares its digests with a different text")
+
+
 def merge_digest_runs(digests: DataFrame, fan_in: int, run_entries: int) -> DataFrame:
     """One ``(digest, length, witness, keep_id, copies)`` per distinct text of stored ``digests``.
 
