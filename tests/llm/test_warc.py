@@ -115,7 +115,9 @@ def test_small_payloads_are_stored_again(spark, tmp_path):
         write_warc(pages, str(tmp_path / "new"))
 
 
-def test_damage_fails_the_job_unless_it_is_skipped(spark, tmp_path):
+@pytest.mark.parametrize("streamed", [("file",), ()])
+def test_damage_fails_the_job_unless_it_is_skipped(spark, tmp_path, monkeypatch, streamed):
+    monkeypatch.setattr("tritally.llm.warc.ARROW_SCHEMES", streamed)
     (tmp_path / "cut.warc.gz").write_bytes(GOOD + GOOD[:30])
     (tmp_path / "empty.warc.gz").touch()
     with pytest.raises(PySparkException, match=f"cut.warc.gz at byte {len(GOOD)}"):

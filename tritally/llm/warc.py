@@ -1,7 +1,7 @@
 """Writing pages to web archives and reading archives back, one stream of records per task.
 
-Archives are streamed through Arrow's file systems, so their folder must be on one of those: a
-shared mount, HDFS, S3, Google Cloud Storage or Azure.
+Archives are streamed through Arrow's file systems: a shared mount, HDFS, S3, Google Cloud Storage
+or Azure. From any other store Spark itself fetches them, and a task then holds a whole file.
 """
 
 import uuid
@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from tritally.llm.batches import CHUNK_BYTES, Batches, chunks
 from tritally.llm.frames import document_key, join_groups, text_of
 from tritally.llm.warc_format import WarcError, gzip_member, header_block, read_records, sha1_label
+from tritally.operators.joins import Lookup
 from tritally.settings import require_positive
 from tritally.sources.files import Location
 from tritally.sources.scratch import materialize
@@ -30,6 +31,8 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 # Characters besides letters and digits that a URI may hold without escaping.
 URI_MARKS = "!#$%&'()*+,/:;=?@[]"
 
+ARROW_SCHEMES = ("file", "hdfs", "s3", "s3a", "gs", "abfs", "abfss")
+
 RECORD_COLUMNS = (
     "file string, offset bigint, size bigint, headers map<string, string>,"
     " http_headers map<string, string>, payload binary, error string"
@@ -85,7 +88,8 @@ def write_warc(
             yield pa.record_batch({"file": [name], "records": [records], "bytes": [size]})
 
     return materialize(
-        rows.join(_revisits(rows, min_revisit_bytes), "page", "left")
+        Lookup(_revisits(rows, min_revisit_bytes), "page")
+        .join(rows, "left")
         .sortWithinPartitions("page", "url")
         .mapInArrow(write_files, "file string, records bigint, bytes bigint")
     )
@@ -148,19 +152,17 @@ def read_warc(spark: SparkSession, path: str, *, skip_damaged: bool = False) ->
     names are in lower case, and an absent header is null. A damaged record fails the job; with
     ``skip_damaged`` it is a row with an ``error``. Empty files and folders give no rows.
     """
-    files = materialize(
-        spark.read.format("binaryFile")
-        .options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
-        .load(path)
-        .select("path")
-    )
+    reader = spark.read.options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    files = reader.format("binaryFile").load(path).select("path", "content")
+    if Location(spark, path).scheme() in ARROW_SCHEMES:
+        names = materialize(files.select("path"))
+        files = names.repartition(max(names.count(), 1))
     schema = to_arrow_schema(StructType.fromDDL(RECORD_COLUMNS))
 
     def read_files(batches: Batches) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
-        for file in (name for batch in batches for name in batch["path"].to_pylist()):
-            system, name = _open_location(file)
-            with system.open_input_file(name) as stream:
+        for file, stream in _opened(batches):
+            with stream:
                 for record in read_records(stream):
                     if record.error and not skip_damaged:
                         raise WarcError(f"{file} at byte {record.offset}: {record.error}")
@@ -172,18 +174,24 @@ def read_warc(spark: SparkSession, path: str, *, skip_damaged: bool = False) ->
         yield pa.RecordBatch.from_pylist(rows, schema)
 
     headers = F.col("headers")
-    return (
-        files.repartition(max(files.count(), 1))
-        .mapInArrow(read_files, RECORD_COLUMNS)
-        .select(
-            "*",
-            headers["warc-type"].alias("record_type"),
-            headers["warc-target-uri"].alias("url"),
-            headers["warc-payload-digest"].alias("payload_digest"),
-        )
+    return files.mapInArrow(read_files, RECORD_COLUMNS).select(
+        "*",
+        headers["warc-type"].alias("record_type"),
+        headers["warc-target-uri"].alias("url"),
+        headers["warc-payload-digest"].alias("payload_digest"),
     )
 
 
+def _opened(files: Batches) -> Iterator[tuple[str, pa.NativeFile]]:
+    for batch in files:
+        for row, path in enumerate(batch["path"].to_pylist()):
+            if "content" in batch.column_names:
+                yield path, pa.BufferReader(batch["content"][row].as_buffer())
+            else:
+                system, name = _open_location(path)
+                yield path, system.open_input_file(name)
+
+
 def _open_location(path: str) -> tuple[arrow_fs.FileSystem, str]:
     """Arrow's file system and name for a qualified Hadoop path, which is not percent-encoded."""
     if urlsplit(path).scheme == "file":
