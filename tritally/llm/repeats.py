@@ -76,7 +76,7 @@ def remove_repeats(
         .agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     )
     return (
-        texts.join(spans, "doc", "left")
+        texts.join(spans.hint("merge"), "doc", "left")
         .mapInArrow(_cut_spans, f"{doc}, n_bytes bigint, spans {SPANS}, kept binary")
         .select(F.col("doc.id").alias(id_column), "n_bytes", "spans", "kept")
     )
@@ -94,7 +94,7 @@ def _repeats_across_shards(texts: DataFrame, indexed: DataFrame, window: int) ->
         .agg(F.collect_list(request).alias("requests"))
     )
     suffixes = (
-        texts.join(requests, "doc")
+        texts.join(requests.hint("merge"), "doc")
         .select("doc", "text", F.inline("requests"))
         .withColumn("text", F.expr(f"substring(text, at - far + 1, far + {window})"))
     )
