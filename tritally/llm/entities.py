@@ -38,7 +38,8 @@ PATTERNS = {
     "ipv4": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)",
     "ipv6": rf"(?:{_HEXTET}:){{2}}(?:(?:{_HEXTET}:){{5}}{_HEXTET}"
     rf"|(?:{_HEXTET}:){{0,4}}(?::{_HEXTET}){{1,5}})(?!\w)",
-    "card": r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})(?!\d)",
+    # Any sixteen digits, even with a wrong check digit; other lengths only for the large networks.
+    "card": r"(?:\d{16}|\d{4}(?:[ -]\d{4}){3}|[2-6]\d{12,18}|3\d{3}[ -]\d{6}[ -]\d{5})(?!\d)",
     "ssn": r"\d{3}-\d{2}-\d{4}(?!\d)",
     "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)"
     r"|\+\d(?:[ ().-]{0,2}\d){7,14}(?!\.?\d)",
