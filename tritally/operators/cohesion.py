@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 from tritally.functions.kernels import settle_piece
 from tritally.operators.aggregation import stack
 from tritally.operators.components import zone_labels
-from tritally.operators.graph import canonical_edges, degrees
+from tritally.operators.graph import canonical_edges, degrees, ordered_edges
 from tritally.operators.joins import Lookup
 from tritally.operators.ranked_graph import RankedGraph
 from tritally.operators.triangles import SIDES, number_sides
 from tritally.settings import PIECE_ROWS
-from tritally.sources.scratch import RollingTable, materialize
+from tritally.sources.scratch import RollingTable, materialize, result_only
 
 log = logging.getLogger(__name__)
 
@@ -41,21 +41,22 @@ BANDS = 62
 
 def core_numbers(edges: DataFrame) -> DataFrame:
     """``(vertex, core)``: the largest ``k`` with the vertex in a subgraph of least degree ``k``."""
-    simple = materialize(canonical_edges(edges))
-    start = materialize(degrees(simple).toDF("id", "value"))
-    return _peeling_numbers(simple, start).toDF("vertex", "core")
+    with result_only(edges.sparkSession) as keep:
+        simple = materialize(canonical_edges(edges))
+        start = materialize(degrees(simple).toDF("id", "value"))
+        return keep(_peeling_numbers(simple, start).toDF("vertex", "core"))
 
 
 def truss_numbers(edges: DataFrame) -> DataFrame:
     """``(src, dst, truss)``: the largest ``k`` whose ``k_truss`` holds the edge, at least 2."""
-    graph = RankedGraph(edges)
-    sides, triangles = number_sides(graph)
-    numbers = _peeling_numbers(triangles, sides.selectExpr("id", "support AS value"))
-    return (
-        stack([graph.edges(), sides.join(numbers, "id")])
-        .groupBy("src", "dst")
-        .agg(F.expr("coalesce(max(value), 0) + 2 AS truss"))
-    )
+    with result_only(edges.sparkSession) as keep:
+        sides, triangles = number_sides(RankedGraph(edges))
+        numbers = _peeling_numbers(triangles, sides.selectExpr("id", "support AS value"))
+        return keep(
+            stack([ordered_edges(edges), sides.join(numbers, "id")])
+            .groupBy("src", "dst")
+            .agg(F.expr("coalesce(max(value), 0) + 2 AS truss"))
+        )
 
 
 def k_truss(edges: DataFrame, k: int) -> DataFrame:
@@ -66,12 +67,13 @@ def k_truss(edges: DataFrame, k: int) -> DataFrame:
     """
     if k < 3:
         raise ValueError(f"k must be at least 3, got {k}")
-    sides, triangles = number_sides(RankedGraph(edges))
-    start = sides.selectExpr("id", f"if(support < {k - 2}, {k - 3}, {k - 2}) AS value")
-    strong = _peeling_numbers(triangles, start).where(f"value = {k - 2}")
-    rated = Lookup(materialize(strong), "id").attach(triangles, **{side: side for side in SIDES})
-    support = rated.dropna().select(F.explode(F.array(*SIDES)).alias("id")).groupBy("id").count()
-    return sides.join(support, "id").selectExpr("src", "dst", "count AS support")
+    with result_only(edges.sparkSession) as keep:
+        sides, triangles = number_sides(RankedGraph(edges))
+        start = sides.selectExpr("id", f"if(support < {k - 2}, {k - 3}, {k - 2}) AS value")
+        strong = materialize(_peeling_numbers(triangles, start).where(f"value = {k - 2}"))
+        intact = Lookup(strong, "id").attach(triangles, **{side: side for side in SIDES}).dropna()
+        support = intact.select(F.explode(F.array(*SIDES)).alias("id")).groupBy("id").count()
+        return keep(sides.join(support, "id").selectExpr("src", "dst", "count AS support"))
 
 
 def _peeling_numbers(cells: DataFrame, start: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Argument checks, and the size limits that a deployment can tune in its Spark session."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from numbers import Integral
 
@@ -13,6 +15,22 @@ def require_positive(**arguments: object) -> None:
             raise ValueError(f"{name} must be a positive integer, got {value!r}")
 
 
+@contextmanager
+def session_options(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
+    """Set session options for the length of the block."""
+    previous = {key: spark.conf.get(key, None) for key in options}
+    for key, value in options.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 @dataclass(frozen=True)
 class Limit:
     """A size at which an operator changes its plan. No limit ever changes a result."""
@@ -40,4 +58,4 @@ TILE_ROWS = Limit("spark.tritally.tileRows", 1_000)
 PIECE_ROWS = Limit("spark.tritally.pieceRows", 2_000_000)
 
 # Edges of one piece of a graph whose triangles a task closes.
-PIECE_EDGES = Limit("spark.tritally.pieceEdges", 4_000_000)
+PIECE_EDGES = Limit("spark.tritally.pieceEdges", 16_000_000)

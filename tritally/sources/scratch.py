@@ -2,15 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tritally.settings import session_options
 from tritally.sources.files import OwnFiles
 
-FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -48,6 +50,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         files.discard(folder)
 
 
+@contextmanager
+def result_only(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``scratch_scope`` that provides a function to store the one table that outlives it."""
+    path = scratch_path(spark, "table")
+    with scratch_scope(spark):
+        yield partial(write_table, path=path)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
     return f"{_scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
@@ -57,12 +67,8 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read back. An existing path is an error."""
     spark = rows.sparkSession
     # Nothing needs the shuffles behind a written table, so their disk space is freed at once.
-    before = spark.conf.get(FREE_SHUFFLES)
-    spark.conf.set(FREE_SHUFFLES, True)
-    try:
+    with session_options(spark, FREE_SHUFFLES):
         rows.write.parquet(path)
-    finally:
-        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 

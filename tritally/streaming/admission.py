@@ -89,8 +89,8 @@ class BatchAdmission(StreamJob):
 
     def _admit(self, sizes: DataFrame) -> int | None:
         """Log the admitted ones of batches ``(batch_id, size)``; return the last id, if any."""
-        sizes = materialize(sizes.toDF("batch_id", "batch_size"))
-        totals = running_totals(sizes.selectExpr("*", "batch_size so_far"), "batch_id", ["so_far"])
+        sizes = sizes.toDF("batch_id", "batch_size").selectExpr("*", "batch_size AS so_far")
+        totals = running_totals(sizes, "batch_id", ["so_far"])
         totals = totals.withColumn("items_seen", self.items_seen + F.col("so_far"))
         admitted = self.store.append(
             self.LOG, totals.where(f"items_seen - batch_size < {self.threshold}")

@@ -4,13 +4,12 @@ import math
 import time
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tritally.operators.joins import Lookup
+from tritally.settings import session_options
 from tritally.sources.scratch import materialize, scratch_scope
 from tritally.sources.store import Store
 
@@ -121,7 +120,8 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(commit)
         )
-        with _session_options(stream.sparkSession, self.query_options()):
+        # A starting query copies its session's options.
+        with session_options(stream.sparkSession, self.query_options()):
             query = writer.start()
         try:
             while not query.awaitTermination(POLL_SECONDS):
@@ -136,22 +136,6 @@ def new_source() -> str:
     return uuid.uuid4().hex
 
 
-@contextmanager
-def _session_options(spark: SparkSession, options: dict[str, str]) -> Iterator[None]:
-    """Set options for the moment in which a starting query copies its session's configuration."""
-    previous = {key: spark.conf.get(key, None) for key in options}
-    for key, value in options.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def first_sightings(batch: DataFrame, key: str, seen: DataFrame | None) -> DataFrame:
     """One row for each key of a micro-batch that ``seen`` lacks. Rows of one key must be copies.
 
