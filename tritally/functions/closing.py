@@ -64,8 +64,9 @@ def _mail(edges: pa.Table, pieces: int, hot_rows: int) -> Iterator[tuple[int, bo
     members, member_copies, member = _ranked(edges, "neighbor", pieces, hot_rows)
     keys, labels = low << 32 | member, None
     if "label" in edges.column_names:
-        keys, first = np.unique(keys, return_index=True)
-        labels = _narrowed(edges["label"].to_numpy()[first])
+        order = np.argsort(keys)
+        order = order[run_bounds(keys[order])[:-1]]
+        keys, labels = keys[order], _narrowed(edges["label"].to_numpy())[order]
     else:
         keys.sort()
         keys = keys[run_bounds(keys)[:-1]]
@@ -91,8 +92,8 @@ def _mail(edges: pa.Table, pieces: int, hot_rows: int) -> Iterator[tuple[int, bo
         sent = ranges(starts, sizes)
         moved = places - np.repeat(starts - bounds_of(sizes)[:-1], np.diff(lists))
         sent_labels = None if labels is None else labels.take(sent)
-        tails = _narrowed(ends - places - 1)
-        yield piece, True, Probes(entries.take(sent), sent_labels, _narrowed(moved), tails)
+        tails = _narrowed((ends - places - 1).astype(np.int32))
+        yield piece, True, Probes(entries.take(sent), sent_labels, moved.astype(np.int32), tails)
 
 
 def _ranked(edges: pa.Table, end: str, pieces: int, hot_rows: int) -> tuple[np.ndarray, ...]:

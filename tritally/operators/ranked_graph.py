@@ -11,6 +11,7 @@ middles. So it is never sent more often than there are pieces, and wedges are ne
 See Suri and Vassilvitskii, "Counting triangles and the curse of the last reducer" (2011).
 """
 
+import math
 from collections.abc import Callable, Sequence
 from functools import cached_property, partial
 
@@ -37,6 +38,9 @@ HUB_CUTOFFS = (32, 64, 128, 256)
 # A smaller graph is still spread over the cores, unless that leaves fewer edges than this to each.
 SMALLEST_PIECE = 40_000
 
+# Building lists takes several times the memory per edge that holding them does.
+SENDERS_PER_PIECE = 4
+
 # An integer for each edge, from its lower-ranked and its higher-ranked end.
 EdgeLabel = Callable[[Column, Column], Column]
 
@@ -72,7 +76,9 @@ class RankedGraph:
         )
         rows = self._hubs.edge_rows
         busy_cores = min(spark.sparkContext.defaultParallelism, rows // SMALLEST_PIECE)
-        self.pieces = max(min_pieces, busy_cores, -(-rows // PIECE_EDGES.of(spark)))
+        full_pieces = rows / PIECE_EDGES.of(spark)
+        self.pieces = max(min_pieces, busy_cores, math.ceil(full_pieces))
+        self._senders = max(self.pieces, math.ceil(SENDERS_PER_PIECE * full_pieces))
 
     @cached_property
     def lists(self) -> DataFrame:
@@ -115,7 +121,7 @@ class RankedGraph:
 
     def mail(self, label: EdgeLabel | None = None) -> DataFrame:
         """What the pieces send each other: ``(by..., piece, is_probe, content)``."""
-        edges = self._oriented.repartition(self.pieces, *self._keys)
+        edges = self._oriented.repartition(self._senders, *self._keys)
         if label:
             edges = edges.withColumn("label", label(F.col("vertex"), F.col("neighbor")))
         hot_rows = HOT_KEY_ROWS.of(edges.sparkSession)
