@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tritally.llm.frames import document_key, join_groups, text_of
 from tritally.operators.joins import Lookup
 from tritally.settings import require_positive
-from tritally.sources.scratch import materialize
+from tritally.sources.scratch import materialize, result_only
 
 # Every stretch of ASCII white space that is not a single space already.
 UNEVEN_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
@@ -38,17 +38,10 @@ def exact_duplicates(
     texts = docs.where(F.col(id_column).isNotNull()).select(
         document_key(id_column, text_column).alias("doc"), text_of(text_column).alias("text")
     )
-    digests = materialize(
-        _normalized(texts).select(
-            "doc.*",
-            _digest(F.col("text")).alias("digest"),
-            F.octet_length("text").alias("length"),
-            F.xxhash64("text").alias("witness"),
-            F.spark_partition_id().alias("node"),
-        )
-    )
-    copied = materialize(merge_digest_runs(digests, fan_in, run_entries).where("copies > 1"))
-    verdicts = materialize(join_groups(digests, copied, IDENTITY, "copies", "left"))
+    with result_only(docs.sparkSession) as keep:
+        digests = materialize(_digests(texts))
+        copied = materialize(merge_digest_runs(digests, fan_in, run_entries).where("copies > 1"))
+        verdicts = keep(join_groups(digests, copied, IDENTITY, "copies", "left"))
     if compare_texts:
         _require_equal_texts(texts, verdicts.where("copies > 1"))
     keep_id = F.coalesce("keep_id", "id")
@@ -69,6 +62,16 @@ def _digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
+def _digests(texts: DataFrame) -> DataFrame:
+    return _normalized(texts).select(
+        "doc.*",
+        _digest(F.col("text")).alias("digest"),
+        F.octet_length("text").alias("length"),
+        F.xxhash64("text").alias("witness"),
+        F.spark_partition_id().alias("node"),
+    )
+
+
 def _require_equal_texts(texts: DataFrame, copies: DataFrame) -> None:
     """A group's texts are equal if its least and greatest are, so a task sends only those."""
     groups = Lookup(copies.select(F.struct("id", "version").alias("doc"), *IDENTITY), "doc")

@@ -27,7 +27,7 @@ from tritally.llm import suffix_arrays
 from tritally.llm.batches import Batches, chunks, flat_bytes, split_bytes, unbroken
 from tritally.llm.frames import document_key, join_groups, text_of
 from tritally.settings import HOT_KEY_ROWS
-from tritally.sources.scratch import materialize
+from tritally.sources.scratch import materialize, result_only
 
 ANCHOR_BYTES = 32
 
@@ -63,18 +63,16 @@ def remove_repeats(
         text_of(text_column).cast("binary").alias("text"),
     )
     doc = texts.select("doc").schema.toDDL()
-    indexed = materialize(
-        texts.mapInArrow(
-            partial(_index_shards, window=min_bytes, size=shard_bytes),
-            f"{doc}, shard int, spans {SPANS}, anchors {ANCHORS}",
+    index = partial(_index_shards, window=min_bytes, size=shard_bytes)
+    with result_only(docs.sparkSession) as keep:
+        schema = f"{doc}, shard int, spans {SPANS}, anchors {ANCHORS}"
+        indexed = materialize(texts.mapInArrow(index, schema))
+        spans = keep(
+            indexed.select("doc", F.inline("spans"))
+            .union(_repeats_across_shards(texts, indexed, min_bytes))
+            .groupBy("doc")
+            .agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
         )
-    )
-    spans = materialize(
-        indexed.select("doc", F.inline("spans"))
-        .union(_repeats_across_shards(texts, indexed, min_bytes))
-        .groupBy("doc")
-        .agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
-    )
     return (
         texts.join(spans.hint("merge"), "doc", "left")
         .mapInArrow(_cut_spans, f"{doc}, n_bytes bigint, spans {SPANS}, kept binary")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tritally.llm import entities
 from tritally.llm.frames import document_key, join_groups
 from tritally.operators.aggregation import stack
-from tritally.sources.scratch import materialize, scratch_path, scratch_scope, write_table
+from tritally.sources.scratch import materialize, result_only
 
 # After this many collisions, and again after as many more, a surrogate's format is loosened.
 ATTEMPTS_PER_FORMAT = 3
@@ -65,19 +65,17 @@ def replace_personal_data(
     texts = docs.select(
         document_key(id_column, text_column).alias("doc"), F.col(text_column).alias("text")
     )
-    text, spark = F.col("text"), docs.sparkSession
-    edits_path = scratch_path(spark, "table")
-    with scratch_scope(spark):
+    with result_only(docs.sparkSession) as keep:
         mentions = materialize(_mentions(texts))
         found = materialize(mentions.groupBy("kind", "value").count())
         assigned = _assign(found, hashlib.sha256(key.encode()).hexdigest())
         edit = F.struct("number", F.concat("lead_in", _spelled_alike()).alias("replacement"))
-        edits = write_table(
+        edits = keep(
             join_groups(mentions, assigned, ["kind", "value"], "count")
             .groupBy("doc")
-            .agg(F.sort_array(F.collect_set(edit))["replacement"].alias("replacements")),
-            edits_path,
+            .agg(F.sort_array(F.collect_set(edit))["replacement"].alias("replacements"))
         )
+    text = F.col("text")
     gaps = F.split(text, entities.mention_pattern(text))
     rewritten = F.zip_with(gaps, "replacements", lambda gap, new: F.concat_ws("", gap, new))
     is_clean = F.col("replacements").isNull()
