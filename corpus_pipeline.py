@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
-A stage takes ``(spark, docs, data_dir)`` and works on all that its predecessor kept. All but the
-last return a subset of their input's rows, with all its columns whatever their names. In those
-four, rows without a ``doc_id`` go and of rows that share one, one stays. Texts count whole, ties go
-to the smaller id, and an empty table passes through as an empty table.
+A stage takes ``(spark, docs, sf_dir)``, the last being the folder of tables, and works on all that
+its predecessor kept. All but the last return a subset of their input's rows, with all its columns
+whatever their names. In those four, rows without a ``doc_id`` go and of rows that share one, one
+stays. Texts count whole, ties go to the smaller id, and an empty table gives an empty table.
 """
 
 import argparse
@@ -27,33 +27,33 @@ from tritally.sources.scratch import RollingTable, scratch_scope
 MIXTURE_BUDGET = 0.8
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are not clearly in a language of the folder's ``documents`` table.
 
     Null and empty texts and those without letters go. A null ``lang`` or ``source`` only means
     less evidence.
     """
-    model = TextModel.fit(read_table(spark, data_dir, "documents"))
+    model = TextModel.fit(read_table(spark, sf_dir, "documents"))
     verdicts = identify_languages(docs, model, address=F.col("source"), declared=F.col("lang"))
     return keep_documents(docs, verdicts.where("accepted"))
 
 
-def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ in white space at most, keep the first. A null text is empty."""
     return keep_documents(docs, exact_duplicates(docs).where("kept"))
 
 
-def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group linked by a 5-gram similarity of 0.8. A null text is empty."""
     return keep_documents(docs, JaccardJoin(docs).classes().where("doc_id = class_id"))
 
 
-def balance_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out the large sources. Null is a source, and a null or empty text counts one token."""
     return keep_documents(docs, temperature_mixture(docs, budget=MIXTURE_BUDGET, max_epochs=1))
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every piece of a document, and its place in a sequence of 2048 tokens.
 
     A null or empty text is an end mark alone. Rows without an id go; repeats are packed each time.
