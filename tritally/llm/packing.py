@@ -83,7 +83,7 @@ def pack_documents(
 
     Only documents longer than a sequence are cut, into full pieces and a rest. Pieces are hashed
     into pools of up to about ``pool_pieces``, so all pools have the same mix of lengths and a very
-    long document spreads over many. A task packs one pool at a time, longest piece first.
+    long document spreads over many. Each task packs one pool, longest piece first.
 
     Returns ``(id, piece, start, length, token_ids, sequence_id, offset)`` for every piece, with
     the ids as little-endian unsigned 32-bit integers. ``assemble_sequences`` joins them up.
@@ -97,18 +97,19 @@ def pack_documents(
     texts = texts.where("id IS NOT NULL")
     # A token takes at least about a byte, which bounds the pieces without tokenizing twice.
     (most_pieces,) = texts.agg(F.sum(F.floor(F.octet_length("text") / fit.tokens) + 1)).first()
-    pool = F.pmod(F.xxhash64("id", "piece"), (most_pieces or 0) // pool_pieces + 1)
+    pools = (most_pieces or 0) // pool_pieces + 1
+    pool = F.pmod(F.xxhash64("id", "piece"), pools).cast("int")
     pieces = _cut_into_pieces(texts, tokenizer_path, fit.tokens, end_id).withColumn("pool", pool)
 
     def pack_pool(rows: pa.Table) -> pa.Table:
         ties = [(name, "ascending") for name in ("id", "piece", "token_ids")]
         rows = rows.sort_by([("length", "descending"), *ties])
         sequence, offset = fit.place(rows["length"].to_numpy())
-        rows = rows.append_column("sequence_id", [rows["pool"].to_numpy() << 32 | sequence])
+        rows = rows.append_column("sequence_id", [rows["pool"][0].as_py() << 32 | sequence])
         return rows.append_column("offset", [offset])
 
     schema = f"{pieces.schema.toDDL()}, sequence_id bigint, offset bigint"
-    packed = pieces.groupBy("pool").applyInArrow(pack_pool, schema)
+    packed = pieces.repartitionById(pools, "pool").groupBy("pool").applyInArrow(pack_pool, schema)
     return packed.drop("pool").withColumnRenamed("id", id_column)
 
 
