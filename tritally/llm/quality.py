@@ -16,7 +16,6 @@ from tritally.llm.batches import Batches, chunks, to_lists, to_matrix
 from tritally.llm.frames import bounded_sample, valid_text_of
 from tritally.llm.logistic import Logistic, probability, softened
 from tritally.llm.text_features import content_features
-from tritally.operators.aggregation import top_rows
 from tritally.operators.joins import Lookup
 from tritally.settings import require_positive
 from tritally.sources.scratch import materialize
@@ -142,21 +141,26 @@ def _features(
 def _surest(
     rows: DataFrame, model: QualityModel, count: int, positive_share: float, confidence: float
 ) -> pa.Table:
-    """The ``count`` rows that each ``teacher`` is surest of, labeled in the known proportion."""
+    """About ``count`` confident rows for each ``teacher``, labeled in the known proportion.
+
+    Texts are hashed into that many lanes, and each lane gives its surest row. That spreads the
+    choice over all tasks, and keeps the copies of one text from filling it.
+    """
     opinions = (
         F.struct(F.lit(view).alias("teacher"), model.log_odds_of(view).alias("odds"))
         for view in VIEWS
     )
     confident = (
-        rows.select("id", "text_hash", *VIEWS, F.inline(F.array(*opinions)))
+        rows.select("text_hash", *VIEWS, F.inline(F.array(*opinions)))
         .where(F.abs("odds") >= math.log(confidence / (1 - confidence)))
         .withColumn("label", F.col("odds") > 0)
     )
-    order = [F.abs("odds").desc(), F.col("text_hash"), F.col("id")]
     share = F.when(F.col("label"), float(positive_share)).otherwise(float(1 - positive_share))
-    ranked = top_rows(confident, ["teacher", "label"], order, count)
-    chosen = ranked.where(F.col("place") <= F.ceil(share * count)).toArrow()
-    return chosen.sort_by([(name, "ascending") for name in ("teacher", "label", "place")])
+    lane = F.pmod("text_hash", F.ceil(share * count)).alias("lane")
+    surest = F.max(F.struct(F.abs("odds"), *VIEWS)).alias("row")
+    keys = ["teacher", "label", "lane"]
+    chosen = confident.groupBy("teacher", "label", lane).agg(surest).select(*keys, "row.*")
+    return chosen.toArrow().sort_by([(key, "ascending") for key in keys])
 
 
 def _fit(lessons: dict[str, list[pa.Table]], held_out: pa.Table) -> QualityModel:
