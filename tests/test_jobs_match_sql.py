@@ -58,7 +58,7 @@ def check_job(open_scenario, scenario: str, name: str) -> None:
     if name in STATEMENTS:
         assert_matches_sql(result, folder, STATEMENTS[name])
     else:
-        assert all(row[-1] == 0 for row in result.collect())
+        assert all(row[-1] == 0 for row in result.drop("elapsed_ms").collect())
 
 
 @pytest.mark.parametrize(

@@ -69,7 +69,8 @@ class HotKeys:
         salt = F.when(F.col("_pieces") > 1, dealt.cast("int")).otherwise(0)
         every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_pieces") - 1, F.lit(0))))
         # Equal numbers hash alike only if they have the same type.
-        token = F.xxhash64(*(F.col(c).try_cast(rows.schema[c].dataType) for c in hot_on or keys))
+        types = rows.schema.toNullable()
+        token = F.xxhash64(*(F.col(c).try_cast(types[c].dataType) for c in hot_on or keys))
 
         def salted(side: DataFrame, salts: Column) -> DataFrame:
             return (
@@ -136,7 +137,7 @@ class Lookup:
 
 def tails(lists: DataFrame, members: str, head: str, tail: str, *keep: str) -> DataFrame:
     """For each array element but the last: the element as ``head``, those after it as ``tail``."""
-    heads = f"posexplode(slice({members}, 1, size({members}) - 1)) AS (_index, _head)"
+    heads = f"posexplode(slice({members}, 1, greatest(size({members}) - 1, 0))) AS (_index, _head)"
     return lists.selectExpr("*", heads).select(
         *keep,
         F.col("_head").alias(head),
