@@ -1,12 +1,17 @@
 """Small corpora for the tests. All of their words are made up."""
 
 import random
+from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tests.support import executed_plan
+from tritally.sources.scratch import scratch_path
 from tritally.sources.tables import table_path
 
 DOCUMENT_COLUMNS = "doc_id bigint, text string, lang string, source string"
@@ -37,9 +42,15 @@ def prose(count: int, seed: int, language: str = "en") -> str:
 
 
 def table(spark: SparkSession, rows, schema: str = "doc_id bigint, text string") -> DataFrame:
-    """The rows over several partitions, with extra columns of every clashing name."""
-    extras = (F.lit("extra").alias(name) for name in CLASHING_NAMES)
-    return spark.createDataFrame(list(rows), schema).select("*", *extras)
+    """The rows as two Parquet files, with extra columns of every clashing name."""
+    columns, rows = StructType.fromDDL(schema), list(rows)
+    folder = Path(scratch_path(spark, "made-up").removeprefix("file:"))
+    folder.mkdir(parents=True)
+    for part in range(2):
+        records = [dict(zip(columns.names, row)) for row in rows[part::2]]
+        pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(columns)), folder / f"{part}")
+    extras = (f"'extra' AS `{name.replace('`', '``')}`" for name in CLASHING_NAMES)
+    return spark.read.schema(columns).parquet(str(folder)).selectExpr("*", *extras)
 
 
 def is_native(frame: DataFrame) -> bool:
