@@ -79,7 +79,8 @@ def replace_personal_data(
     gaps = F.split(text, entities.mention_pattern(text))
     rewritten = F.zip_with(gaps, "replacements", lambda gap, new: F.concat_ws("", gap, new))
     is_clean = F.col("replacements").isNull()
-    return texts.join(edits, "doc", "left").select(
+    # The edits grow with the corpus, so they are never broadcast.
+    return texts.join(edits.hint("merge"), "doc", "left").select(
         F.col("doc.id").alias(id_column),
         F.when(is_clean, text).otherwise(F.array_join(rewritten, "")).alias(text_column),
         F.coalesce(F.array_size("replacements"), F.lit(0)).alias("entities"),
