@@ -15,7 +15,7 @@ See Sariyüce, Seshadhri and Pinar, "Local algorithms for hierarchical dense sub
 
 import logging
 from functools import partial
-from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,11 +87,10 @@ def _peeling_numbers(cells: DataFrame, start: DataFrame) -> DataFrame:
     values = [start.selectExpr("id", f"int(least(value, {UNREACHABLE})) AS value")]
     cells = Lookup(_with_zones(values[0], cells, piece_rows), "id").attach(cells, **as_members)
     cells = state.advance(cells.withColumn("previous_level", F.lit(UNREACHABLE)))
-    while bands := _shaken_bands(cells, members):
+    while layers := _shaken_layers(cells, members, piece_rows):
         # No value can fall below the lowest cell that has just sunk, so lower ones are settled.
-        floor = min(band.lowest for band in bands)
-        pieces = {band.band: -(-band.rows // piece_rows) for band in bands}
-        values.append(materialize(_settle(cells, members, pieces, floor)))
+        floor = min(layer.lowest for layer in layers)
+        values.append(materialize(_settle(cells, members, layers, floor)))
         changed = Lookup(values[-1].withColumnRenamed("value", "new"), "id")
         if not changed.size:
             break
@@ -129,23 +128,44 @@ def _is_shaken(value: str) -> Column:
     return F.expr(f"level < {value} AND {value} <= previous_level")
 
 
-def _shaken_bands(cells: DataFrame, members: list[str]) -> list:
-    """Each ``band`` that has lost backing, its ``rows``, and the ``lowest`` level of the loss."""
+class _Layer(NamedTuple):
+    """Consecutive ``bands`` that share their ``pieces``, and the ``lowest`` sunken level."""
+
+    bands: list[int]
+    pieces: int
+    lowest: int
+
+
+def _shaken_layers(cells: DataFrame, members: list[str], piece_rows: int) -> list[_Layer]:
+    """The layers that have lost backing. Small bands share a piece, and a large one has several."""
     values = F.explode(F.array(*(f"{member}_value" for member in members))).alias("value")
-    lowest = F.min(F.when(_is_shaken("value"), F.col("level"))).alias("lowest")
-    return (
+    lowest = F.min(F.when(_is_shaken("value"), F.col("level")).otherwise(UNREACHABLE))
+    per_band = (
         cells.select(_level(members).alias("level"), "previous_level", values)
-        .groupBy(_band("value").alias("band"))
+        .groupBy(_band("value"))
         .agg(F.count("*").alias("rows"), lowest)
-        .where("lowest IS NOT NULL")
-        .collect()
     )
+    stacked, room = [], 0
+    for band in sorted(per_band.collect()):
+        if band.rows > room:
+            stacked.append([])
+            room = piece_rows
+        stacked[-1].append(band)
+        room -= band.rows
+    layers = (
+        _Layer(list(bands), -(-sum(rows) // piece_rows), min(levels))
+        for bands, rows, levels in (zip(*layer) for layer in stacked)
+    )
+    return [layer for layer in layers if layer.lowest < UNREACHABLE]
 
 
-def _settle(cells: DataFrame, members: list[str], pieces: dict[int, int], floor: int) -> DataFrame:
-    """One step's changes ``(id, value)``, with this many ``pieces`` for each shaken band."""
-    counts = [pieces.get(band, 0) for band in range(BANDS)]
-    *firsts, piece_count = accumulate(counts, initial=0)
+def _settle(cells: DataFrame, members: list[str], layers: list[_Layer], floor: int) -> DataFrame:
+    """One step's changes ``(id, value)`` in the shaken layers."""
+    counts, firsts, piece_count = [0] * BANDS, [0] * BANDS, 0
+    for layer in layers:
+        for band in layer.bands:
+            counts[band], firsts[band] = layer.pieces, piece_count
+        piece_count += layer.pieces
     counts, firsts = (F.expr(f"array{tuple(numbers)}") for numbers in (counts, firsts))
 
     def piece_of(member: str) -> Column:
@@ -170,7 +190,7 @@ def _settle(cells: DataFrame, members: list[str], pieces: dict[int, int], floor:
             *(f"if({m}_piece = piece, {m}_value, own_value) AS {m}_value" for m in members),
         )
     )
-    if piece_count > len(pieces):
+    if piece_count > len(layers):
         shaken = rows.where(F.greatest(*(_is_shaken(f"{member}_value") for member in members)))
         rows = Lookup(shaken.select("piece").distinct(), "piece", size=piece_count).join(rows)
     # Cells with one member in the piece are merely counted per level, which keeps a hub small.
