@@ -18,9 +18,16 @@ Batches = Iterable[pa.RecordBatch]
 CHUNK_BYTES = 1 << 20
 
 
+def _releasing(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The batches. Arrow's allocator keeps what it frees, so it is told to give that back."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def chunks(batches: Batches, column: str, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices holding at most ``size`` bytes of a text column, plus the rest of their last row."""
-    for batch in batches:
+    for batch in _releasing(batches):
         starts = bounds_of(pc.binary_length(batch[column]).to_numpy())[:-1]
         for first, stop in pairwise(run_bounds(starts // size)):
             yield batch.slice(first, stop - first)
@@ -30,7 +37,7 @@ def groups(batches: Batches, *keys: str) -> Iterator[Iterator[pa.RecordBatch]]:
     """The slices of each group in turn, for rows that are sorted by non-null integer keys."""
 
     def keyed_slices() -> Iterator[tuple[list, pa.RecordBatch]]:
-        for batch in batches:
+        for batch in _releasing(batches):
             columns = [batch[key].to_numpy() for key in keys]
             for first, stop in pairwise(run_bounds(*columns)):
                 yield [column[first] for column in columns], batch.slice(first, stop - first)

@@ -23,7 +23,7 @@ BUCKET = ["band", "bucket"]
 UNIT = [*BUCKET, "low_tile", "high_tile"]
 
 # A tile holds about this many n-grams at most, however few texts that is.
-TILE_GRAMS = 500_000
+TILE_GRAMS = 250_000
 
 # Results of many small units are sent on together, in batches of about this many rows.
 RESULT_ROWS = 10_000
