@@ -76,7 +76,8 @@ class VectorIndex:
                 leaves = KMeansTree(*shared.value).leaves_of(_units(batch["vector"], dimension))
                 yield batch.append_column("leaf", pa.array(leaves))
 
-        filed = materialize(rows.mapInArrow(file_under_leaves, f"{rows.schema.toDDL()}, leaf int"))
+        schema = f"{rows.schema.toDDL()}, leaf int"
+        filed = materialize(rows.distinct().mapInArrow(file_under_leaves, schema))
         self._leaf_sizes = np.zeros(self.tree.leaf_count(), np.int64)
         for leaf, size in filed.groupBy("leaf").count().collect():
             self._leaf_sizes[leaf] = size
@@ -141,7 +142,7 @@ class VectorIndex:
         )
 
     def _conforming(self, table: DataFrame) -> DataFrame:
-        return self._usable(table).where(F.size("vector") == self.dimension).distinct()
+        return self._usable(table).where(F.size("vector") == self.dimension)
 
     def _nearest(self, queries: DataFrame, k: int, leaf_visits: int) -> DataFrame:
         require_positive(k=k, leaf_visits=leaf_visits)
@@ -165,12 +166,15 @@ class VectorIndex:
 
         routes = f"{queries.schema.toDDL()}, first_shelf long, shelves long, leaves array<int>"
         shelves = F.expr("explode(sequence(first_shelf, first_shelf + shelves - 1)) AS shelf")
-        probes = queries.mapInArrow(route, routes).select(shelves, "id", "vector", "leaves")
+        # A query is few bytes and much work, so adaptive execution must not merge these tasks.
+        tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        routed = queries.repartition(tasks, "id").distinct().mapInArrow(route, routes)
+        probes = routed.select(shelves, "id", "vector", "leaves")
         id_type = queries.schema["id"].dataType.simpleString()
         found = (
             self._shelved.unionByName(probes, allowMissingColumns=True)
             .withColumn("is_query", F.col("leaf").isNull().cast("int"))
-            .repartition("shelf")
+            .repartition(tasks, "shelf")
             .sortWithinPartitions("shelf", "is_query", "id")
             .mapInArrow(
                 partial(_scan_shelves, k=k, dimension=dimension),
