@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import corpus_database, prose, table
+from tests.llm.corpus import SYLLABLES, corpus_database, prose, table
 from tests.support import assert_rows, rows_of
 from tritally.llm import jobs, tokenizing
 from tritally.llm.packing import BestFit, assemble_sequences, pack_documents
@@ -69,6 +69,23 @@ def test_remembered_words_give_the_tokenizers_own_ids(encoder, tokenizer, texts)
     assert_encodes_alike(encoder, tokenizer, texts)
 
 
+@given(st.lists(st.text(f"{tokenizing.PLAIN_LETTERS} "), min_size=1))
+@settings(deadline=None, max_examples=300)
+def test_plain_words_give_the_tokenizers_own_ids(encoder, tokenizer, texts):
+    assert_encodes_alike(encoder, tokenizer, texts)
+
+
+def test_plain_words_are_not_normalized_and_split(encoder, tokenizer, monkeypatch):
+    monkeypatch.setattr(encoder, "_ids", pytest.fail)
+    assert_encodes_alike(encoder, tokenizer, [prose(50, 7, language) for language in SYLLABLES])
+
+
+def test_an_added_token_is_found_inside_a_plain_word():
+    extended = Tokenizer.from_file(jobs.default_tokenizer())
+    extended.add_tokens(["zzq"])
+    assert_encodes_alike(Encoder(extended.to_str()), extended, ["zzq azzqa plain"])
+
+
 def test_a_full_memory_changes_no_id(encoder, tokenizer, monkeypatch):
     monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 1)
     for seed in range(2):

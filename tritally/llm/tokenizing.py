@@ -1,5 +1,8 @@
 """Token ids of texts, with a shortcut for tokenizers that treat each word on its own."""
 
+import string
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,7 +15,11 @@ from tritally.llm.batches import Terms, flat_bytes
 REMEMBERED_WORDS = 1_000_000
 LONGEST_REMEMBERED_WORD = 32
 
-# The shortcut is taken only by tokenizers that give these texts the same ids with and without it.
+# Lower-case letters that do not combine with each other. A word of only these is "plain".
+PLAIN_LETTERS = f"{string.ascii_lowercase}ßàáâãäåæçèéêëìíîïñòóôõöøùúûüýÿœ"
+PLAIN_LETTERS += "абвгдеёжзийклмнопрстуфхцчшщъыьэюя"
+
+# A shortcut is taken only by tokenizers that give these texts the same ids with and without it.
 PROBES = [
     " The Cat's  hat,\tIsn't\nit? Yes!! A.B, x.,y 12.5 (No) 'S WELL. ",
     "Ça va, É\u0301 J\u030c\u00a0Straße. ΟΔΟΣ 語,語\r\n\r\nEnd\x0b\x0c<|endoftext|>.",
@@ -24,6 +31,7 @@ class Encoder:
 
     Most words of a corpus have been seen before. Where the tokenizer ignores case and spacing,
     it is therefore called once per new word, and texts are put together from remembered ids.
+    Normalizing and splitting take most of such a call, so plain words go straight to its model.
     """
 
     def __init__(self, definition: str):
@@ -31,7 +39,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._words = pa.array([], pa.large_string())
-        self._word_ids = self._tokenize(self._words)
+        self._word_ids = _id_lists([], 0)
+        self._letters = self._letter_spellings()
         probes = pa.array(PROBES)
         self.by_word = all(map(np.array_equal, self._by_word(probes), self._whole(probes)))
 
@@ -39,23 +48,50 @@ class Encoder:
         """The ids of all texts end to end, and the bounds of each text among them."""
         return self._by_word(texts) if self.by_word else self._whole(texts)
 
-    def _tokenize(self, texts: pa.Array) -> pa.Array:
-        encode = self._tokenizer.encode
-        ids = (encode(text, add_special_tokens=False).ids for text in texts.to_numpy(False))
-        return pa.array(ids, pa.large_list(pa.uint32()), size=len(texts))
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _letter_spellings(self) -> dict[int, str]:
+        """How each plain letter reaches the model; empty if that depends on its neighbors."""
+        tokenizer, letters = self._tokenizer, {}
+        for letter in PLAIN_LETTERS:
+            form = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer else letter
+            if tokenizer.pre_tokenizer:
+                form = "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(form))
+            letters[ord(letter)] = form
+        # Added tokens are cut out before the model is asked, even from the middle of a word.
+        added = (token.content.lower() for token in tokenizer.get_added_tokens_decoder().values())
+        if any(token.isalpha() for token in added):
+            return {}
+        direct = tokenizer.model.tokenize(PLAIN_LETTERS.translate(letters))
+        return letters if [token.id for token in direct] == self._ids(PLAIN_LETTERS) else {}
+
+    def _tokenize_words(self, words: pa.Array) -> pa.Array:
+        letters, tokenize = self._letters, self._tokenizer.model.tokenize
+        are_plain = pc.match_substring_regex(words, f"^[{PLAIN_LETTERS}]+$")
+        ids = (
+            [token.id for token in tokenize(word.translate(letters))]
+            if letters and is_plain
+            else self._ids(word)
+            for word, is_plain in zip(words.to_numpy(False), are_plain.to_numpy(False))
+        )
+        return _id_lists(ids, len(words))
 
     def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = self._tokenize(texts)
+        ids = _id_lists(map(self._ids, texts.to_numpy(False)), len(texts))
         return ids.values.to_numpy(), ids.offsets.to_numpy()
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Terms.words(_plain_spelling(texts))
-        place = pc.index_in(words.vocabulary, self._words).fill_null(-1).to_numpy().copy()
+        # The hash table is built on the words of these texts, which are fewer than those known.
+        codes = pc.index_in(self._words, words.vocabulary)
+        place = np.full(len(words.vocabulary), -1)
+        place[codes.drop_null().to_numpy()] = np.flatnonzero(codes.is_valid().to_numpy(False))
         new = np.flatnonzero(place < 0)
         place[new] = len(self._words) + np.arange(len(new))
         new_words = words.vocabulary.take(new)
         known = pa.concat_arrays([self._words, new_words])
-        known_ids = pa.concat_arrays([self._word_ids, self._tokenize(new_words)])
+        known_ids = pa.concat_arrays([self._word_ids, self._tokenize_words(new_words)])
         ids = known_ids.take(place).take(words.codes)
 
         # Frequent words come early, so a full memory simply stays as it is.
@@ -67,6 +103,10 @@ class Encoder:
         return ids.values.to_numpy(), bounds_of(ids.value_lengths().to_numpy())[words.bounds]
 
 
+def _id_lists(ids: Iterable[list[int]], count: int) -> pa.Array:
+    return pa.array(ids, pa.large_list(pa.uint32()), size=count)
+
+
 def _plain_spelling(texts: pa.Array) -> pa.Array:
     """Write ``Word,`` as ``word ,``, which leaves far fewer distinct words."""
     data, bounds = flat_bytes(texts)
