@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tritally.operators.joins import HotKeys
+from tritally.operators.joins import HotKeys, Lookup
+from tritally.sources.scratch import materialize
 
 
 def text_of(column: str) -> Column:
@@ -42,12 +43,24 @@ def keep_documents(docs: DataFrame, ids: DataFrame, id_column: str = "doc_id") -
     """The rows of ``docs`` whose id is in the same column of ``ids``, with all their columns.
 
     Rows without an id go. Of rows that share an id one stays, the same one on every run.
+
+    The ids that go or repeat are worked out apart from the texts. While they are few enough to be
+    broadcast, the other rows stay in their partitions; beyond that, hot ids are salted.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.struct("*").alias("row"))
-    versions = Window.partitionBy("id").orderBy(F.xxhash64(F.col("row").cast("string")))
-    return (
-        rows.join(ids.select(F.col(id_column).alias("id")).hint("merge"), "id", "left_semi")
-        .withColumn("version", F.row_number().over(versions))
-        .where("version = 1")
-        .select("row.*")
+    rows = rows.where("id IS NOT NULL")
+    wanted = ids.select(F.col(id_column).alias("id"), F.lit(True).alias("wanted"))
+    exceptions = materialize(
+        wanted.union(rows.select("id", F.lit(False)))
+        .groupBy("id")
+        .agg(F.bool_or("wanted").alias("stays"), F.count_if(~F.col("wanted")).alias("rows"))
+        .where("NOT stays OR rows > 1")
     )
+    kept = Lookup(exceptions.select("id"), "id").join(rows, "left_anti")
+    repeated = Lookup(exceptions.where("stays").select("id"), "id")
+    if repeated.size:
+        # Spark applies this limit before the shuffle as well, so a task sends one row of an id.
+        versions = Window.partitionBy("id").orderBy(F.xxhash64(F.col("row").cast("string")))
+        numbered = repeated.join(rows, "left_semi").withColumn("n", F.row_number().over(versions))
+        kept = kept.union(numbered.where("n = 1").drop("n"))
+    return kept.select("row.*")
