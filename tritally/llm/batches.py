@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
 
 from tritally.functions.arrays import bounds_of, run_bounds
 
@@ -17,6 +18,19 @@ Batches = Iterable[pa.RecordBatch]
 # Text is handled about this many bytes at a time, which keeps per-byte arrays in the CPU's cache.
 CHUNK_BYTES = 1 << 20
 
+BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 3 << 20
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to ``BATCH_BYTES``, unless it has a limit of its own.
+
+    By default a batch holds tens of megabytes of text, of which the JVM and the Python worker each
+    keep several copies. The option stays set, as Spark reads it only when a result is computed.
+    """
+    if spark.conf.get(BATCH_BYTES_OPTION, None) is None:
+        spark.conf.set(BATCH_BYTES_OPTION, BATCH_BYTES)
+
 
 def _releasing(batches: Batches) -> Iterator[pa.RecordBatch]:
     """The batches. Arrow's allocator keeps what it frees, so it is told to give that back."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tritally.functions.kernels import component_roots
-from tritally.llm.batches import Batches, chunks, groups, to_lists, to_matrix
+from tritally.llm.batches import Batches, chunks, groups, prefer_small_batches, to_lists, to_matrix
 from tritally.llm.frames import document_key, join_groups, valid_text_of
 from tritally.llm.minhash import Banding, Shingles
 from tritally.operators.components import component_labels
@@ -61,6 +61,7 @@ class JaccardJoin:
         text_column: str = "text",
     ):
         require_positive(gram_words=gram_words, tile_texts=tile_texts)
+        prefer_small_batches(docs.sparkSession)
         self.banding = banding = Banding.for_recall(threshold, recall, max_hashes)
         self._id_column = id_column
         self._verify = partial(_verified_links, gram_words=gram_words, threshold=threshold)

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tritally.llm.batches import Batches, chunks, flat_bytes, to_lists
+from tritally.llm.batches import Batches, chunks, flat_bytes, prefer_small_batches, to_lists
 from tritally.llm.frames import valid_text_of
 from tritally.llm.markup import primary_language
 from tritally.settings import require_positive
@@ -72,6 +72,7 @@ class TextModel:
         are no languages, and every text is undetermined.
         """
         require_positive(examples_per_language=examples_per_language)
+        prefer_small_batches(examples.sparkSession)
         labeled = examples.select(
             primary_language(F.col(label_column)).alias("label"),
             valid_text_of(text_column).alias("text"),
@@ -96,6 +97,7 @@ class TextModel:
 
     def likelihoods(self, rows: DataFrame) -> DataFrame:
         """Replace the non-null column ``text`` by ``likelihood``: one share for each class."""
+        prefer_small_batches(rows.sparkSession)
         weights = rows.sparkSession.sparkContext.broadcast(self.weights)
 
         def score(batches: Batches) -> Iterator[pa.RecordBatch]:

@@ -12,14 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tritally.functions.arrays import bounds_of, owners
-from tritally.llm.batches import Batches, chunks, split_bytes
+from tritally.llm.batches import BATCH_BYTES, Batches, chunks, prefer_small_batches, split_bytes
 from tritally.llm.frames import valid_text_of
 from tritally.llm.tokenizing import Encoder
 from tritally.settings import require_positive
 
-# Large enough that looking words up in the encoder's memory costs little per byte.
-ENCODING_CHUNK_BYTES = 6 << 20
-
 
 @dataclass(frozen=True)
 class BestFit:
@@ -93,6 +90,7 @@ def pack_documents(
     table gives no rows.
     """
     require_positive(pool_pieces=pool_pieces)
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(F.col(id_column).alias("id"), valid_text_of(text_column).alias("text"))
     texts = texts.where("id IS NOT NULL")
     # A token takes at least about a byte, which bounds the pieces without tokenizing twice.
@@ -122,7 +120,8 @@ def _cut_into_pieces(texts: DataFrame, tokenizer_path: str, size: int, end_id: i
     def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
         shared = tokenizer.value
         shared.encoder = shared.encoder or Encoder(shared.definition)
-        for chunk in chunks(batches, "text", ENCODING_CHUNK_BYTES):
+        # In whole batches, looking words up in the encoder's memory costs little per byte.
+        for chunk in chunks(batches, "text", BATCH_BYTES):
             ids, bounds = shared.encoder.encode(chunk["text"])
             ids = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
             bounds = bounds + np.arange(len(bounds))

@@ -12,7 +12,7 @@ from tritally.functions.arrays import bounds_of
 from tritally.llm.batches import Terms, flat_bytes
 
 # A worker remembers the ids of at most this many words, in about 40 bytes each.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 LONGEST_REMEMBERED_WORD = 32
 
 # Lower-case letters that do not combine with each other. A word of only these is "plain".
@@ -85,21 +85,20 @@ class Encoder:
         words = Terms.words(_plain_spelling(texts))
         # The hash table is built on the words of these texts, which are fewer than those known.
         codes = pc.index_in(self._words, words.vocabulary)
+        known_ids = self._word_ids.filter(codes.is_valid())
         place = np.full(len(words.vocabulary), -1)
-        place[codes.drop_null().to_numpy()] = np.flatnonzero(codes.is_valid().to_numpy(False))
+        place[codes.drop_null().to_numpy()] = np.arange(len(known_ids))
         new = np.flatnonzero(place < 0)
-        place[new] = len(self._words) + np.arange(len(new))
+        place[new] = len(known_ids) + np.arange(len(new))
         new_words = words.vocabulary.take(new)
-        known = pa.concat_arrays([self._words, new_words])
-        known_ids = pa.concat_arrays([self._word_ids, self._tokenize_words(new_words)])
-        ids = known_ids.take(place).take(words.codes)
+        new_ids = self._tokenize_words(new_words)
 
         # Frequent words come early, so a full memory simply stays as it is.
-        if len(known) <= REMEMBERED_WORDS:
+        if len(self._words) + len(new) <= REMEMBERED_WORDS:
             short = pc.less_equal(pc.binary_length(new_words), LONGEST_REMEMBERED_WORD)
-            new_ids = known_ids.slice(len(self._words))
             self._words = pa.concat_arrays([self._words, new_words.filter(short)])
             self._word_ids = pa.concat_arrays([self._word_ids, new_ids.filter(short)])
+        ids = pa.concat_arrays([known_ids, new_ids]).take(place).take(words.codes)
         return ids.values.to_numpy(), bounds_of(ids.value_lengths().to_numpy())[words.bounds]
 
 
