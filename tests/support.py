@@ -13,6 +13,7 @@ from tritally.sources.tables import SCHEMAS, table_path
 # Size limits so low that tiny inputs take the plans meant for huge ones.
 CLUSTER_PLANS = {
     settings.BROADCAST_ROWS.key: 1,
+    settings.BROADCAST_BYTES.key: 1,
     settings.HOT_KEY_ROWS.key: 8,
     settings.TILE_ROWS.key: 4,
     settings.PIECE_ROWS.key: 300,

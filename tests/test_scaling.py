@@ -44,6 +44,17 @@ def test_a_table_is_broadcast_only_up_to_the_limit(spark, configure):
     assert "SortMergeJoin" in executed_plan(Lookup(spark.range(11), "id").join(rows))
 
 
+@pytest.mark.parametrize(
+    "value",
+    ["repeat('x', 80)", "array_repeat(id, 10)", "struct(map(id, array(repeat('x', 64), NULL)))"],
+)
+def test_a_table_of_few_but_wide_rows_is_not_broadcast(spark, configure, value):
+    configure({settings.BROADCAST_BYTES.key: 500})
+    rows, table = spark.range(100), spark.range(10).selectExpr("id", f"{value} AS value")
+    assert "SortMergeJoin" not in executed_plan(Lookup(table.where("id < 5"), "id").join(rows))
+    assert "SortMergeJoin" in executed_plan(Lookup(table, "id", size=10).join(rows))
+
+
 def test_each_group_gives_each_of_its_pairs_once(spark, both_plans):
     groups = {1: [*range(30), *range(10)], 2: [3, 4, 5], 3: [9], 4: [6] * 20 + [7]}
     rows = spark.createDataFrame([(g, m) for g in groups for m in groups[g]], "g int, m bigint")

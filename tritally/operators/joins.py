@@ -4,8 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from tritally.settings import BROADCAST_ROWS, HOT_KEY_ROWS, TILE_ROWS
+from pyspark.sql import types as T
+
+from tritally.settings import (
+    BROADCAST_BYTES,
+    BROADCAST_ROWS,
+    HOT_KEY_ROWS,
+    TILE_ROWS,
+    shuffle_partitions,
+)
 from tritally.sources.scratch import checkpoint, materialize
 
 # Only this many of the heaviest keys are split, which bounds their broadcast list. Any other key
@@ -83,20 +90,46 @@ class HotKeys:
         return salted(rows, salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def _varying_bytes(value: Column, kind: T.DataType) -> list[Column]:
+    """Terms that add up to the bytes of a value's strings and collections."""
+    match kind:
+        case T.StringType() | T.BinaryType():
+            return [F.zeroifnull(F.octet_length(value)).cast("long")]
+        case T.StructType():
+            return [term for f in kind for term in _varying_bytes(value[f.name], f.dataType)]
+        case T.MapType():
+            entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
+            return _varying_bytes(F.map_entries(value), T.ArrayType(entry))
+        case T.ArrayType():
+
+            def add(so_far: Column, element: Column) -> Column:
+                return sum(_varying_bytes(element, kind.elementType), so_far + 8)
+
+            return [F.zeroifnull(F.aggregate(value, F.lit(0).cast("long"), add))]
+    return []
+
+
 class Lookup:
     """A narrow table to be joined onto rows whose keys may be skewed.
 
-    The table is counted first, so it should be stored or cheap to compute. Up to
-    ``BROADCAST_ROWS`` it is broadcast and the rows stay where they are. Beyond that both sides
-    are shuffled, with the hot keys salted.
+    The table is measured first, so it should be stored or cheap to compute. Up to
+    ``BROADCAST_ROWS`` and ``BROADCAST_BYTES`` it is broadcast and the rows stay where they are.
+    Beyond either, both sides are shuffled, with the hot keys salted.
     """
 
     def __init__(self, table: DataFrame, *keys: str, size: int | None = None):
         """``size`` spares the count where the caller knows it, or an upper bound of it."""
         self.table = table
         self.keys = list(keys)
+        spark, weight = table.sparkSession, 0
+        terms = _varying_bytes(F.col("row"), table.schema)
+        if terms and (size or 0) <= BROADCAST_ROWS.of(spark):
+            rows = table.select(F.struct("*").alias("row"))
+            size, weight = rows.agg(F.count("*"), F.zeroifnull(F.sum(sum(terms)))).first()
         self.size = table.count() if size is None else size
-        self.is_broadcast = self.size <= BROADCAST_ROWS.of(table.sparkSession)
+        self.is_broadcast = (
+            self.size <= BROADCAST_ROWS.of(spark) and weight <= BROADCAST_BYTES.of(spark)
+        )
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``rows`` (on the left) with the table on the columns named like its keys."""
@@ -185,7 +218,7 @@ def co_members(rows: DataFrame, member: str, large: Lookup) -> DataFrame:
         F.expr("explode(sequence(tile + 1, tiles - 1)) AS tile"),
     )
     # An explicit partition count keeps adaptive execution from merging these few, potent rows.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     across = (
         earlier.join(tiled.hint("merge"), [group, "tile"])
         .repartition(partitions, group, "tile", F.expr("others[0]"))

@@ -31,6 +31,11 @@ def session_options(spark: SparkSession, options: dict[str, str]) -> Iterator[No
                 spark.conf.set(key, value)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @dataclass(frozen=True)
 class Limit:
     """A size at which an operator changes its plan. No limit ever changes a result."""
@@ -48,6 +53,9 @@ class Limit:
 # Most rows of a table that is broadcast; larger tables are joined through a shuffle.
 BROADCAST_ROWS = Limit("spark.tritally.broadcastRows", 1_000_000)
 
+# Most bytes of strings, arrays or filter bits that are broadcast at once.
+BROADCAST_BYTES = Limit("spark.tritally.broadcastBytes", 64 << 20)
+
 # Rows of one join key beyond which the key is split over several tasks.
 HOT_KEY_ROWS = Limit("spark.tritally.hotKeyRows", 50_000)
 
