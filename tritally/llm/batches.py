@@ -47,6 +47,19 @@ def chunks(batches: Batches, column: str, size: int = CHUNK_BYTES) -> Iterator[p
             yield batch.slice(first, stop - first)
 
 
+def gathered(batches: Batches, size: int) -> Iterator[pa.RecordBatch]:
+    """Consecutive batches joined until they hold ``size`` bytes."""
+    held, held_bytes = [], 0
+    for batch in batches:
+        held.append(batch)
+        held_bytes += batch.nbytes
+        if held_bytes >= size:
+            joined, held, held_bytes = pa.concat_batches(held), [], 0
+            yield joined
+    if held:
+        yield pa.concat_batches(held)
+
+
 def groups(batches: Batches, *keys: str) -> Iterator[Iterator[pa.RecordBatch]]:
     """The slices of each group in turn, for rows that are sorted by non-null integer keys."""
 
@@ -97,6 +110,12 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(rows + 1) * width, matrix.ravel())
 
 
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string, the same in every task."""
+    spellings = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+
 class Terms(NamedTuple):
     """The words or lines of some texts. Text ``i`` has ``codes[bounds[i]:bounds[i + 1]]``."""
 
@@ -121,8 +140,7 @@ class Terms(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash for each occurrence, the same in every task."""
-        spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[self.codes]
+        return string_hashes(self.vocabulary)[self.codes]
 
     def lengths(self) -> np.ndarray:
         """The bytes of each occurrence."""

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tritally.llm import markup
+from tritally.llm.conversations import ConversationRepair
+from tritally.llm.divergence import audit_sources
 from tritally.llm.exact_dedup import exact_duplicates
 from tritally.llm.jaccard_join import JaccardJoin
 from tritally.llm.language_id import identify_languages
 from tritally.llm.language_model import TextModel
+from tritally.llm.line_dedup import drop_repeated_lines
 from tritally.llm.mixing import temperature_mixture
 from tritally.llm.nearest_neighbors import calibrated_search
 from tritally.llm.packing import pack_documents
@@ -125,3 +128,24 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def conversation_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of every conversation after the cheapest edits that make its roles alternate."""
+    return ConversationRepair(read_table(spark, data_dir, "conversations")).turns()
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that set each one apart."""
+    return audit_sources(read_table(spark, data_dir, "documents"), min_documents=3, top_terms=200)
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each document stand in ten documents or more, and a digest of the rest."""
+    docs = read_table(spark, data_dir, "documents")
+    return drop_repeated_lines(docs, min_documents=10, keep_first=False).select(
+        "doc_id",
+        "n_lines",
+        F.size("dropped").cast("long").alias("n_dropped"),
+        F.sha2("text", 256).alias("kept_sha256"),
+    )

@@ -25,3 +25,56 @@ SELECT page_id, payload_bytes,
        nullif(first_id, page_id) AS refers_to
 FROM payloads
 """
+
+_LOWER_ASCII = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
+
+SOURCE_DIVERGENCE = rf"""
+WITH docs AS (
+    SELECT row_number() OVER () AS document, coalesce(lang, '') AS lang,
+           coalesce(source, '') AS source, translate(coalesce(text, ''), {_LOWER_ASCII}) AS text
+    FROM documents),
+uses AS MATERIALIZED (
+    SELECT document, lang, source,
+           unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs),
+kept AS (
+    SELECT lang, term, 1 + 1000000000::HUGEINT * (count(*) + 1)
+                           // sum(count(*) + 1) OVER (PARTITION BY lang) AS q
+    FROM uses GROUP BY lang, term HAVING count(DISTINCT document) >= 3),
+sources AS (SELECT DISTINCT lang, source FROM docs),
+shares AS MATERIALIZED (
+    SELECT lang, source, term, n, q,
+           1 + 1000000000::HUGEINT * (coalesce(n, 0) + 1)
+               // sum(coalesce(n, 0) + 1) OVER (PARTITION BY lang, source) AS p
+    FROM sources JOIN kept USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS n FROM uses GROUP BY ALL)
+        USING (lang, source, term)),
+sums AS (
+    SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS total
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL),
+items AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(total, 0)::BIGINT AS value
+    FROM sources JOIN (SELECT lang, source AS item FROM sources) USING (lang)
+    LEFT JOIN sums USING (lang, source, item) WHERE item != source
+    UNION ALL
+    SELECT lang, source, 'term', term, ((p - q) * (p - q) // q)::BIGINT
+    FROM shares WHERE n > 0 AND p > q)
+SELECT *, (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT
+          AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 200
+"""
+
+LINE_DEDUP = rf"""
+WITH texts AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents),
+lines AS (SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place FROM texts),
+keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                        {_LOWER_ASCII}) AS key
+    FROM lines),
+judged AS (
+    SELECT *, key != '' AND count(DISTINCT doc_id) OVER (PARTITION BY key) >= 10 AS goes FROM keyed)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (goes) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT goes), ''))
+           AS kept_sha256
+FROM judged GROUP BY doc_id
+"""

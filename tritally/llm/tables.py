@@ -6,5 +6,5 @@ from tritally.sources.tables import table_path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``documents``, ``labels``, ``pages`` or ``embeddings`` with all the columns it has."""
+    """Read one of the corpus tables, such as ``documents``, with all the columns it has."""
     return spark.read.parquet(table_path(data_dir, name))
