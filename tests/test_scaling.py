@@ -49,7 +49,7 @@ def test_a_table_is_broadcast_only_up_to_the_limit(spark, configure):
     ["repeat('x', 80)", "array_repeat(id, 10)", "struct(map(id, array(repeat('x', 64), NULL)))"],
 )
 def test_a_table_of_few_but_wide_rows_is_not_broadcast(spark, configure, value):
-    configure({settings.BROADCAST_BYTES.key: 500})
+    configure({settings.BROADCAST_BYTES.key: 600})
     rows, table = spark.range(100), spark.range(10).selectExpr("id", f"{value} AS value")
     assert "SortMergeJoin" not in executed_plan(Lookup(table.where("id < 5"), "id").join(rows))
     assert "SortMergeJoin" in executed_plan(Lookup(table, "id", size=10).join(rows))
@@ -119,7 +119,7 @@ def test_a_triangle_count_shuffles_edges_once_and_lists_once(spark, small_dir, m
         return write_table(rows, path)
 
     monkeypatch.setattr("tritally.sources.scratch.write_table", note_plan)
-    plan = executed_plan(triangle_count(read_graph(spark, small_dir), min_pieces=2))
+    plan = executed_plan(triangle_count(read_graph(spark, small_dir), min_colors=2))
     # The others are the degrees of a sample, and the final sum.
     assert [text.count("- Exchange ") for text in (*written, plan)] == [1, 3]
     assert not any(node in plan for node in ("EvalPython", "Cartesian", "NestedLoop"))

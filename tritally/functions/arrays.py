@@ -1,6 +1,10 @@
 """Index arithmetic on flat numpy arrays, for the routines that run inside tasks."""
 
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 
@@ -27,6 +31,43 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])
 
 
+def slabs(sizes: np.ndarray, limit: int) -> Iterator[tuple[slice, slice]]:
+    """Consecutive items of about ``limit`` positions together, and those positions."""
+    bounds = bounds_of(sizes)
+    cuts = np.searchsorted(bounds[:-1], np.arange(0, bounds[-1], limit))
+    for first, stop in pairwise(np.unique([*cuts, len(sizes)])):
+        yield slice(first, stop), slice(bounds[first], bounds[stop])
+
+
+def joined(parts: Iterable[Sequence[np.ndarray]], limit: float) -> Iterator[list[np.ndarray]]:
+    """Tuples of arrays, concatenated field by field until a field has ``limit`` values."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        if (size := size + max(map(len, part))) >= limit:
+            yield _drained(held)
+            size = 0
+    if size:
+        yield _drained(held)
+
+
+def _drained(held: list) -> list[np.ndarray]:
+    fields = [np.concatenate(field) for field in zip(*held)]
+    held.clear()
+    return fields
+
+
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """Like ``np.unique``, but several times faster on many integers."""
+    values = np.sort(values)
+    return values.take(run_bounds(values)[:-1])
+
+
+def grouped_order(codes: np.ndarray) -> np.ndarray:
+    """The stable order of numbers from 0 up; a radix sort if they are small."""
+    return np.argsort(codes.astype(np.min_scalar_type(codes.max(initial=0))), kind="stable")
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread every bit of unsigned 64-bit values over the others, one to one."""
     mixed = values * np.uint64(0x9E3779B97F4A7C15)
@@ -39,3 +80,64 @@ def dense_codes(table: pa.Table, *columns: str) -> tuple[np.ndarray, np.ndarray]
     ids = pa.array(np.concatenate([table[name].to_numpy() for name in columns]))
     encoded = ids.dictionary_encode()
     return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().reshape(len(columns), -1)
+
+
+def group_codes(table: pa.Table, by: Sequence[str]) -> np.ndarray:
+    """For each row, the number from 0 up of its combination of values in non-null columns."""
+    codes = np.zeros(len(table), np.int32)
+    for place, name in enumerate(by):
+        own = table[name].combine_chunks().dictionary_encode().indices.to_numpy()
+        codes = pd.factorize(codes.astype(np.int64) << 32 | own)[0] if place else own
+    return codes
+
+
+class ShortIds:
+    """32-bit names for 64-bit ids in their unsigned order, so that a pair sorts as one number.
+
+    An id from 0 to below ``2^31`` names itself, and only the others are looked up.
+    """
+
+    UNKNOWN = 1 << 31
+
+    def __init__(self, *known: np.ndarray):
+        wide = np.concatenate([ids.take(_wide_places(ids)) for ids in known], dtype=np.int64)
+        self._wide = pd.Index(sorted_distinct(wide.view(np.uint64)).view(np.int64))
+
+    def encode(self, ids: np.ndarray) -> np.ndarray:
+        """The names of ids. Those that need a lookup and are not found are all ``UNKNOWN``."""
+        names, wide = ids.astype(np.uint32), _wide_places(ids)
+        if wide.size:
+            places = self._wide.get_indexer(ids.take(wide).astype(np.int64))
+            names[wide] = places + self.UNKNOWN + 1
+        return names
+
+    def decode(self, names: np.ndarray) -> np.ndarray:
+        """The ids again, in 32 bits if none was looked up."""
+        if self._wide.empty:
+            return names.astype(np.int32)
+        ids, wide = names.astype(np.int64), np.flatnonzero(names > self.UNKNOWN)
+        ids[wide] = self._wide.to_numpy().take(ids.take(wide) - self.UNKNOWN - 1)
+        return ids
+
+
+def _wide_places(ids: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(ids.view(f"u{ids.itemsize}") >= ShortIds.UNKNOWN)
+
+
+def narrowed(ids: np.ndarray) -> np.ndarray:
+    """Integers in 32 bits if they all fit."""
+    narrow = ids.astype(np.int32, copy=False)
+    return narrow if narrow is ids or np.array_equal(narrow, ids) else ids
+
+
+def paired(upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Two numbers below ``2^32`` as the halves of one unsigned 64-bit number."""
+    halves = np.empty((len(upper), 2), "<u4")
+    halves[:, 1], halves[:, 0] = upper, lower
+    return halves.view("<u8").ravel()
+
+
+def unpaired(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Views of the upper and the lower halves."""
+    halves = pairs.view("<u4")
+    return halves[1::2], halves[::2]

@@ -1,225 +1,105 @@
-"""What a task does on either side of the shuffle that closes triangles.
+"""Closing wedges against the edges of one bounded piece of a graph, inside a task."""
 
-The vertices are divided into pieces. A sender turns its edges into forward lists, and mails each
-piece the lists of that piece's own vertices, and once each list in which one of them is a middle.
-The receiver cuts those lists into wedges and looks each wedge's far side up among its own edges.
-"""
-
-import pickle
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby, pairwise
+from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-
-from tritally.functions.arrays import bounds_of, dense_codes, ranges, run_bounds, scramble
 
-MAIL_COLUMNS = "piece int, is_probe boolean, content binary"
+from tritally.functions.arrays import bounds_of, grouped_order, joined, paired, run_bounds, unpaired
 
 # Wedges are formed this many at a time, which keeps their arrays in the CPU's cache.
-WEDGE_BATCH = 1 << 16
+WEDGE_BATCH = 1 << 13
 
+# Those that pass the filter are searched for this many at a time, in sorted order.
+SEARCH_BATCH = 1 << 19
 
-class Probes(NamedTuple):
-    """Lists end to end, the places of the middles in them, and how many entries follow each."""
 
-    entries: np.ndarray
-    labels: np.ndarray | None
-    middles: np.ndarray
-    tails: np.ndarray
+class Wedges(NamedTuple):
+    """Each of ``lefts``, paired with as many ``rights`` from its start on as its size says."""
 
+    lefts: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+    rights: np.ndarray
 
-def send_lists(
-    batches: Iterable[pa.RecordBatch], by: Sequence[str], pieces: int, hot_rows: int
-) -> Iterator[pa.RecordBatch]:
-    """Mail for edges ``(by..., vertex, vertex_weight, neighbor, neighbor_weight[, label])``.
+    @classmethod
+    def within(cls, sizes: np.ndarray, members: np.ndarray) -> "Wedges":
+        """Every member of some lists with those after it."""
+        starts = np.arange(1, len(members) + 1)
+        return cls(members, starts, np.repeat(bounds_of(sizes)[1:], sizes) - starts, members)
 
-    A task must get all edges of its vertices. A vertex has one piece per ``hot_rows`` of weight,
-    each of which gets its list and a share of the lists that it is a middle of.
-    """
-    for graph, edges in _separate_graphs(list(batches), by):
-        for piece, is_probe, content in _mail(edges, pieces, hot_rows):
-            letter = [pa.array([piece], pa.int32()), [is_probe], [pickle.dumps(tuple(content))]]
-            yield pa.record_batch([*graph, *letter], [*by, "piece", "is_probe", "content"])
-
-
-def _separate_graphs(batches: list[pa.RecordBatch], by: Sequence[str]) -> Iterator[tuple]:
-    if not batches:
-        return
-    edges = pa.Table.from_batches(batches)
-    if not by:
-        yield [], edges
-        return
-    edges = edges.combine_chunks()
-    numbered = edges.select(by).append_column("_row", [np.arange(len(edges))])
-    grouped = numbered.group_by(by, use_threads=False).aggregate([("_row", "list")])
-    for graphs in grouped.to_batches():
-        for number, rows in enumerate(graphs["_row_list"]):
-            yield graphs.select(by).slice(number, 1).columns, edges.take(rows.values)
-
-
-def _mail(edges: pa.Table, pieces: int, hot_rows: int) -> Iterator[tuple[int, bool, tuple]]:
-    lows, low_copies, low = _ranked(edges, "vertex", pieces, hot_rows)
-    members, member_copies, member = _ranked(edges, "neighbor", pieces, hot_rows)
-    keys, labels = low << 32 | member, None
-    if "label" in edges.column_names:
-        order = np.argsort(keys)
-        order = order[run_bounds(keys[order])[:-1]]
-        keys, labels = keys[order], _narrowed(edges["label"].to_numpy())[order]
-    else:
-        keys.sort()
-        keys = keys[run_bounds(keys)[:-1]]
-    low, member = keys >> 32, keys & 0xFFFFFFFF
-    entries, bounds = members[member], run_bounds(low)
-
-    homes = ranges(_home(lows, pieces), low_copies) % pieces
-    for piece, lists in _dealt(np.repeat(np.arange(len(lows)), low_copies), homes):
-        sizes = bounds[lists + 1] - bounds[lists]
-        yield piece, False, (np.repeat(lows[lists], sizes), entries[ranges(bounds[lists], sizes)])
-
-    stops = bounds[1:][low]
-    middles = np.flatnonzero(np.arange(1, len(stops) + 1) < stops)
-    homes = _home(members, pieces)[member]
-    if member_copies.max() > 1:
-        homes = (homes + low % member_copies[member]) % pieces
-    for piece, places in _dealt(middles, homes[middles]):
-        # A list travels from its first middle in this piece to its end.
-        ends = stops[places]
-        lists = run_bounds(ends)
-        starts = places[lists[:-1]]
-        sizes = ends[lists[:-1]] - starts
-        sent = ranges(starts, sizes)
-        moved = places - np.repeat(starts - bounds_of(sizes)[:-1], np.diff(lists))
-        sent_labels = None if labels is None else labels.take(sent)
-        tails = _narrowed((ends - places - 1).astype(np.int32))
-        yield piece, True, Probes(entries.take(sent), sent_labels, moved.astype(np.int32), tails)
-
-
-def _ranked(edges: pa.Table, end: str, pieces: int, hot_rows: int) -> tuple[np.ndarray, ...]:
-    """The distinct ids of one end in rank order, their numbers of pieces, and each row's index."""
-    ids, (codes,) = dense_codes(edges, end)
-    weights = np.empty(len(ids), np.int64)
-    weights[codes] = edges[f"{end}_weight"].to_numpy()
-    order = np.argsort(ids)
-    order = order[np.argsort(_narrowed(weights)[order], kind="stable")]
-    rank = np.empty_like(order)
-    rank[order] = np.arange(len(order))
-    return _narrowed(ids[order]), np.minimum(weights[order] // hot_rows + 1, pieces), rank[codes]
-
-
-def _narrowed(values: np.ndarray) -> np.ndarray:
-    """Integers in the smallest signed type that holds them."""
-    return values.astype(np.min_scalar_type(min(int(values.min()), ~int(values.max()), -1)))
-
-
-def _hashed(ids: np.ndarray) -> np.ndarray:
-    return scramble(ids.astype(np.uint64))
-
-
-def _home(ids: np.ndarray, pieces: int) -> np.ndarray:
-    return (_hashed(ids) % np.uint64(pieces)).astype(np.int64)
-
-
-def _dealt(items: np.ndarray, homes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each piece with its items in ascending order."""
-    keys = np.sort(homes << 32 | items)
-    for first, stop in pairwise(run_bounds(keys >> 32)):
-        yield int(keys[first] >> 32), keys[first:stop] & 0xFFFFFFFF
-
-
-class _EdgeSet:
-    """Edges in a hash table, behind a one-bit filter that turns most misses away.
-
-    All filter bits of a middle lie within 256 bytes, so its wedges share a few cache lines.
-    """
+    @classmethod
+    def across(
+        cls, left_sizes: np.ndarray, lefts: np.ndarray, right_sizes: np.ndarray, rights: np.ndarray
+    ) -> "Wedges":
+        """Every member of a left list with all of the right list of the same number."""
+        starts = bounds_of(right_sizes)[:-1]
+        return cls(lefts, np.repeat(starts, left_sizes), np.repeat(right_sizes, left_sizes), rights)
 
-    FILTER_BYTES_PER_EDGE = 4
-
-    def __init__(self, middles: np.ndarray, highs: np.ndarray):
-        self._size = 2 ** len(middles).bit_length()
-        self.filter = np.zeros(self._size * self.FILTER_BYTES_PER_EDGE + 256, np.uint8)
-        offsets, bits = self.filter_bits(highs)
-        np.bitwise_or.at(self.filter, self.filter_starts(middles) + offsets, bits)
-        keys = np.sort(self._buckets(middles, highs) << 32 | np.arange(len(middles)))
-        self._bounds = bounds_of(np.bincount(keys >> 32, minlength=self._size)).astype(np.int32)
-        self._ends = np.column_stack([middles, highs]).take(keys & 0xFFFFFFFF, axis=0)
-
-    def filter_starts(self, middles: np.ndarray) -> np.ndarray:
-        return _hashed(middles).view(np.int64) >> 8 & self._size * self.FILTER_BYTES_PER_EDGE - 1
-
-    @staticmethod
-    def filter_bits(highs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How far from its middle's start the byte of each edge lies, and its bit in that byte."""
-        folded = highs ^ highs >> 32 if highs.itemsize > 4 else highs
-        hashes = folded.astype(np.uint32) * np.uint32(0x9E3779B1)
-        return (hashes >> 24).astype(np.uint8), 1 << ((hashes >> 21).astype(np.uint8) & 7)
-
-    def holds(self, middles: np.ndarray, highs: np.ndarray) -> np.ndarray:
-        buckets = self._buckets(middles, highs)
-        place, stop = self._bounds.take(buckets), self._bounds.take(buckets + 1)
-        found, pending = np.zeros(len(buckets), bool), np.arange(len(buckets))
-        while (more := np.flatnonzero((place < stop) & ~found.take(pending))).size:
-            pending, place, stop = pending.take(more), place.take(more), stop.take(more)
-            middle, high = self._ends.take(place, axis=0).T
-            found[pending] = (middle == middles.take(pending)) & (high == highs.take(pending))
-            place += 1
-        return found
-
-    def _buckets(self, middles: np.ndarray, highs: np.ndarray) -> np.ndarray:
-        return scramble(_hashed(middles) + highs.astype(np.uint64)).view(np.int64) & self._size - 1
-
-
-def close_wedges(
-    batches: Iterable[pa.RecordBatch], by: Sequence[str], listed: bool, masked: bool
-) -> Iterator[pa.RecordBatch]:
-    """The triangles of one piece, from its mail sorted by ``by`` and ``is_probe``.
-
-    If ``listed``, a row is ``(by..., first, second, middle, high)``, where the first two are the
-    labels of the edges from the lowest corner. Otherwise it is ``(by..., first, second,
-    triangles)``. If ``masked``, both are the bits that the labels share, and must not be 0.
+
+class EdgeSet:
+    """Sorted edges between unsigned 32-bit names, behind a Bloom filter that spares most searches.
+
+    All filter words of one left end are adjacent, so its wedges share a cache line or two.
     """
-    letters = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
-    for _, graph_letters in groupby(letters, lambda letter: [letter[name][0] for name in by]):
-        own, edges = [], None
-        for letter in graph_letters:
-            content = pickle.loads(letter["content"][0].as_buffer())
-            if not letter["is_probe"][0].as_py():
-                own.append(content)
+
+    def __init__(self, lefts: np.ndarray, rights: np.ndarray):
+        self._edges = paired(_spread(lefts), rights)
+        self._edges.sort()
+        self._shift = 32 - len(lefts).bit_length()
+        self._filter = np.zeros((1 << 32 - self._shift) + 16, np.uint32)
+        for first in range(0, len(lefts), WEDGE_BATCH):
+            spread, some_rights = unpaired(self._edges[first : first + WEDGE_BATCH])
+            bits = _filter_bits(some_rights)
+            words = self._blocks(spread) + _word_in_block(bits)
+            # Of several edges in one word, an assignment takes only one.
+            while words.size:
+                self._filter[words] |= bits
+                lost = np.flatnonzero(self._filter.take(words) & bits != bits)
+                words, bits = words.take(lost), bits.take(lost)
+
+    def closing(self, wedges: Wedges) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The places in ``lefts`` and in ``rights`` of the wedges whose ends an edge joins."""
+        for left, right in joined(self._likely(wedges), SEARCH_BATCH):
+            wanted = paired(_spread(wedges.lefts.take(left)), wedges.rights.take(right))
+            order = np.argsort(wanted)
+            wanted = wanted.take(order)
+            nearest = self._edges.take(np.searchsorted(self._edges, wanted), mode="clip")
+            closed = order[nearest == wanted]
+            yield left.take(closed), right.take(closed)
+
+    def _likely(self, wedges: Wedges) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Left ends with equally many partners are filtered together, as the columns of a matrix."""
+        order = grouped_order(wedges.sizes)
+        starts, sizes = wedges.starts.take(order), wedges.sizes.take(order)
+        blocks = self._blocks(_spread(wedges.lefts.take(order)))
+        right_bits = _filter_bits(wedges.rights)
+        for first, stop in pairwise(run_bounds(sizes)):
+            if not (size := sizes[first]):
                 continue
-            if own:
-                own, edges = [], _EdgeSet(*map(np.concatenate, zip(*own)))
-            for found in _closed(Probes(*content), edges, masked) if edges else ():
-                found = found if listed else _tallied(found)
-                graph = {name: pa.repeat(letter[name][0], len(found["first"])) for name in by}
-                yield pa.record_batch(graph | {n: v.astype(np.int64) for n, v in found.items()})
-
-
-def _closed(probes: Probes, edges: _EdgeSet, masked: bool) -> Iterator[dict[str, np.ndarray]]:
-    entries, labels, all_places, all_tails = probes
-    labels = np.zeros(len(entries), np.int8) if labels is None else labels
-    offsets, bits = edges.filter_bits(entries)
-    for first, stop in pairwise(run_bounds(bounds_of(all_tails)[:-1] // WEDGE_BATCH)):
-        places, tails = all_places[first:stop].astype(np.int64), all_tails[first:stop]
-        high = ranges(places + 1, tails)
-        spots = np.repeat(edges.filter_starts(entries.take(places)), tails)
-        spots += offsets.take(high)
-        likely = edges.filter.take(spots) & bits.take(high) != 0
-        if masked:
-            likely &= np.repeat(labels.take(places), tails) & labels.take(high) != 0
-        kept = np.flatnonzero(likely)
-        middle = np.repeat(places, np.diff(np.searchsorted(kept, bounds_of(tails))))
-        ends = np.array([middle, high.take(kept)])
-        ends = ends.compress(edges.holds(*entries.take(ends)), axis=1)
-        if ends.size:
-            sides = labels.take(ends)
-            columns = [*(sides & sides[::-1] if masked else sides), *entries.take(ends)]
-            yield dict(zip(("first", "second", "middle", "high"), columns))
-
-
-def _tallied(found: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    first, second = found["first"], found["second"]
-    order = np.lexsort((first, second))
-    bounds = run_bounds(first[order], second[order])
-    heads = order[bounds[:-1]]
-    return {"first": first[heads], "second": second[heads], "triangles": np.diff(bounds)}
+            steps, width = np.arange(size)[:, None], -(-WEDGE_BATCH // size)
+            for start in range(first, stop, width):
+                some = slice(start, min(start + width, stop))
+                right = starts[some] + steps
+                bits = right_bits.take(right, mode="wrap")
+                words = self._filter.take(blocks[some] + _word_in_block(bits), mode="wrap")
+                likely = np.flatnonzero(words & bits == bits)
+                yield order[some].take(likely % right.shape[1]), right.take(likely)
+
+    def _blocks(self, spread_lefts: np.ndarray) -> np.ndarray:
+        return spread_lefts.astype(np.int64) >> self._shift & -16
+
+
+def _spread(names: np.ndarray) -> np.ndarray:
+    return names * np.uint32(0x9E3779B1)
+
+
+def _filter_bits(rights: np.ndarray) -> np.ndarray:
+    mixed = rights * np.uint32(0x85EBCA6B)
+    mixed = _spread(mixed ^ mixed >> 15)
+    return np.bitwise_or.reduce([1 << (mixed >> shift & 31) for shift in (27, 22, 17, 12)])
+
+
+def _word_in_block(bits: np.ndarray) -> np.ndarray:
+    return _spread(bits) >> 28

@@ -13,7 +13,7 @@ from tritally.functions.hashing import DEFAULT_SEED, seeded_hash
 from tritally.functions.numeric import total
 from tritally.operators.aggregation import groups_of, side_by_side, stack
 from tritally.operators.graph import canonical_edges, ordered_edges
-from tritally.operators.ranked_graph import RankedGraph
+from tritally.operators.subgraphs import subgraph_triangles
 from tritally.operators.triangles import SIDES
 from tritally.settings import require_positive
 
@@ -24,8 +24,10 @@ def _bucket(buckets: int, seed: int) -> Column:
 
 
 def _found_per_bucket(edges: DataFrame, buckets: int, seed: int, by: Sequence[str]) -> DataFrame:
-    dealt = ordered_edges(edges, by).select("*", _bucket(buckets, seed))
-    return RankedGraph(dealt, [*by, "bucket"]).triangle_totals()
+    bucket, keys = _bucket(buckets, seed), [*by, "bucket"]
+    number = F.col("bucket").cast("long") + F.hash(F.lit(0), *by)
+    found = subgraph_triangles(ordered_edges(edges, by), keys, lambda e: e.select("*", bucket), number)
+    return found.groupBy(*keys).agg(F.sum("triangles").alias("triangles"))
 
 
 def bucket_edges(edges: DataFrame, buckets: int, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -7,9 +7,9 @@ first member of the hash family; the others make one run per member.
 See Pagh and Tsourakakis, "Colorful triangle counting and a MapReduce implementation" (2012).
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
-from operator import add, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from tritally.functions.numeric import sort_three, total
 from tritally.operators.aggregation import groups_of, side_by_side, stack
 from tritally.operators.graph import complete_edges, edge_ends, ordered_edges
 from tritally.operators.ranked_graph import RankedGraph
+from tritally.operators.subgraphs import subgraph_triangles
 from tritally.operators.triangles import CORNERS, list_triangles, triangle_count
 from tritally.settings import require_positive
 
@@ -28,9 +29,6 @@ TRIPLE = ("c1", "c2", "c3")
 # A filter spells out this many runs. Beyond that its code would be too long for the JIT compiler.
 COMPILED_RUNS = 12
 
-# This many runs share one pass, each as a bit of a 64-bit integer.
-MASK_BITS = 62
-
 
 def _color(vertex: str, colors: int, hashes: HashFamily) -> Column:
     require_positive(colors=colors)
@@ -85,37 +83,70 @@ def replicate_edges(edges: DataFrame, colors: int, hashes: HashFamily) -> DataFr
     return copies.select(*sort_three(["src_color", "dst_color", "third"], TRIPLE), "src", "dst")
 
 
+def color_classes(colors: int, hashes: HashFamily) -> Callable[[DataFrame], DataFrame]:
+    """A transformation that repeats each edge for every run in which its ends share a color.
+
+    The added ``class`` is ``colors`` times the run's position, counted from 0, plus that color.
+    """
+    ends = F.col("src"), F.col("dst")
+
+    def class_in(member: Column) -> Column:
+        color, other = (hashes.slot(member, end, colors) for end in ends)
+        return F.when(color == other, member["position"].cast("long") * colors + color)
+
+    members = hashes.members()
+    if len(hashes) <= COMPILED_RUNS:
+        runs = (class_in(members[position]) for position in range(len(hashes)))
+        classes = F.stack(F.lit(len(hashes)), *runs).alias("class")
+    else:
+        classes = F.explode(F.transform(members, class_in)).alias("class")
+    return lambda edges: edges.select("*", classes).where("class IS NOT NULL")
+
+
+def _class_counts(
+    edges: DataFrame, colors: int, hashes: HashFamily, by: Sequence[str] = ()
+) -> DataFrame:
+    """Partial counts ``(by..., run, color, edges, triangles)`` of the classes that have an edge."""
+    require_positive(colors=colors)
+    deal, number = color_classes(colors, hashes), F.col("class") + F.hash(F.lit(0), *by)
+    return subgraph_triangles(edges, [*by, "class"], deal, number).select(
+        *by,
+        hashes.members()["j"][F.expr(f"int(class DIV {colors})")].alias("run"),
+        F.expr(f"int(class % {colors}) AS color"),
+        "edges",
+        "triangles",
+    )
+
+
+def triangles_per_class(edges: DataFrame, colors: int, hashes: HashFamily) -> DataFrame:
+    """``(run, color, edges, triangles)``: the distinct edges and the triangles of every class."""
+    found = _class_counts(edges, colors, hashes)
+    palette = edges.sparkSession.range(colors).select(every_run(hashes), F.expr("int(id) AS color"))
+    sums = (total(name).alias(name) for name in ("edges", "triangles"))
+    return stack([palette, found]).groupBy("run", "color").agg(*sums)
+
+
 def triangles_per_color(edges: DataFrame, colors: int, hashes: HashFamily) -> DataFrame:
     """The triangles within each color, 0 if none: ``(color, triangles)``."""
-    found = (
-        list_triangles(monochrome_edges(edges, colors, hashes))
-        .groupBy(_color("v1", colors, hashes).alias("color"))
-        .agg(F.count("*").alias("triangles"))
-    )
-    palette = edges.sparkSession.range(colors).selectExpr("int(id) AS color")
-    return side_by_side([palette, found], ["color"]).fillna({"triangles": 0})
+    return triangles_per_class(edges, colors, hashes[:1]).select("color", "triangles")
 
 
 def _found_per_triple(edges: DataFrame, colors: int, hashes: HashFamily) -> DataFrame:
-    return triple_tallies(RankedGraph(edges, min_pieces=colors), colors, hashes, TRIPLE)
+    require_positive(colors=colors)
+    return triple_tallies(RankedGraph(edges, min_colors=colors), colors, hashes, TRIPLE)
 
 
 def triple_tallies(
     graph: RankedGraph, colors: int, hashes: HashFamily, names: Sequence[str]
 ) -> DataFrame:
-    """``(by..., names..., triangles)`` for each sorted triple of colors that has a triangle."""
-    require_positive(colors=colors)
-
-    def color_pair(*ends: Column) -> Column:
-        lower, higher = (hashes.slot(hashes.first(), end, colors).cast("long") for end in ends)
-        return lower * colors + higher
+    """``(by..., names..., triangles)`` for each sorted triple of colors that has a triangle.
 
-    corners = (f"first DIV {colors}", f"first % {colors}", f"second % {colors}")
-    colored = graph.tallies(color_pair).withColumns(
-        {name: F.expr(f"int({color})") for name, color in zip(CORNERS, corners)}
-    )
-    triples = colored.groupBy(*graph.by, *sort_three(CORNERS, names))
-    return triples.agg(F.sum("triangles").alias("triangles"))
+    Triangles are summed up in the task that finds them, and never shuffled.
+    """
+    corners = ("low", "one", "other")
+    colored = graph.corners().withColumns({name: _color(name, colors, hashes) for name in corners})
+    triples = colored.groupBy(*graph.by, *sort_three(corners, names))
+    return triples.agg(F.count("*").alias("triangles"))
 
 
 def triangles_per_color_triple(edges: DataFrame, colors: int, hashes: HashFamily) -> DataFrame:
@@ -148,45 +179,19 @@ def triangle_trials(
 ) -> DataFrame:
     """One estimate per run, zeros included: ``(by..., run, estimate)``.
 
-    All runs share one set of shuffles. Exact runs all agree, so the graph is counted once.
+    All runs share one scan and one shuffle, in which each has one edge in ``colors``. Exact runs
+    all agree, so the graph is counted once.
     """
     require_positive(colors=colors)
     if method not in METHODS:
         raise ValueError(f"method must be one of {METHODS}, got {method!r}")
     if method == "exact":
-        counted = triangle_count(edges, by)
+        counted = triangle_count(edges, by, min_colors=colors)
         return counted.select(*by, every_run(hashes), F.col("triangles").alias("estimate"))
-    waves = (hashes[first : first + MASK_BITS] for first in range(0, len(hashes), MASK_BITS))
-    found = [_found_per_run(edges, colors, wave, by) for wave in waves]
+    found = _class_counts(edges, colors, hashes, by)
     runs = groups_of(edges, by).select(*by, every_run(hashes))
     estimate = (total("triangles") * colors**2).alias("estimate")
-    return stack([runs, *found]).groupBy(*by, "run").agg(estimate)
-
-
-def _found_per_run(
-    edges: DataFrame, colors: int, hashes: HashFamily, by: Sequence[str]
-) -> DataFrame:
-    """Partial counts ``(by..., run, triangles)``. Each edge carries one bit per run that has it."""
-
-    def runs_with(one: Column, other: Column) -> Column:
-        def bit(member: Column) -> Column:
-            same = hashes.slot(member, one, colors) == hashes.slot(member, other, colors)
-            return same.cast("long") * F.pow(2, member["position"]).cast("long")
-
-        members = hashes.members()
-        bits = reduce(add, (bit(members[run]) for run in range(len(hashes[:COMPILED_RUNS]))))
-        if len(hashes) <= COMPILED_RUNS:
-            return bits
-        others = F.slice(members, COMPILED_RUNS + 1, len(hashes))
-        return F.aggregate(others, bits, lambda so_far, member: so_far + bit(member))
-
-    sample = RankedGraph(color_sample(edges, colors, hashes), by)
-    return (
-        sample.tallies(runs_with, masked=True)
-        .select("*", F.posexplode(hashes.members()["j"]).alias("_bit", "run"))
-        .where("getbit(first, _bit) = 1")
-        .select(*by, "run", "triangles")
-    )
+    return stack([runs, found]).groupBy(*by, "run").agg(estimate)
 
 
 def approx_triangles_by_color(

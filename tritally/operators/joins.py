@@ -127,6 +127,7 @@ class Lookup:
             rows = table.select(F.struct("*").alias("row"))
             size, weight = rows.agg(F.count("*"), F.zeroifnull(F.sum(sum(terms)))).first()
         self.size = table.count() if size is None else size
+        weight += 8 * len(table.columns) * self.size
         self.is_broadcast = (
             self.size <= BROADCAST_ROWS.of(spark) and weight <= BROADCAST_BYTES.of(spark)
         )

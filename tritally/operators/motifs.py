@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tritally.functions.numeric import choose, total, wide_product
+from tritally.functions.numeric import choose, sort_three, total, wide_product
 from tritally.operators.aggregation import groups_of, stack
 from tritally.operators.graph import degrees
-from tritally.operators.joins import Lookup, tails
+from tritally.operators.joins import Lookup
 from tritally.operators.ranked_graph import RankedGraph
-from tritally.operators.triangles import triangle_sides
+from tritally.operators.subgraphs import subgraph_triangles
+from tritally.operators.triangles import CORNERS, triangle_sides
 from tritally.sources.scratch import materialize
 
 # For each shape, densest first, how many copies of it every denser shape contains.
@@ -35,7 +36,9 @@ def four_vertex_motifs(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     graph = RankedGraph(edges, by)
     vertices = materialize(degrees(graph.edges(), by))
-    sides = triangle_sides(graph.triangles(), by).withColumn("support", F.lit(1))
+    corners = materialize(graph.corners())
+    triangles = corners.select(*by, *sort_three(["low", "one", "other"], CORNERS))
+    sides = triangle_sides(triangles, by).withColumn("support", F.lit(1))
     supported = stack([graph.edges(), sides]).groupBy(*by, "src", "dst")
     supported = Lookup(vertices, "vertex", *by).attach(
         materialize(supported.agg(total("support").alias("support"))),
@@ -56,7 +59,7 @@ def four_vertex_motifs(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             choose(support, 2).alias("diamond"),
         ),
         opposite.where("count > 1").select(*by, choose(F.col("count"), 2).alias("cycle")),
-        _cliques(graph),
+        _cliques(corners, by),
     ]
     sums = stack(partial_counts).groupBy(*by).agg(*(total(s).alias(s) for s in COPIES_WITHIN))
     counts = sums.withColumn("tailed_triangle", F.col("tailed_triangle") / 2)
@@ -66,10 +69,11 @@ def four_vertex_motifs(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return counts.unpivot(list(by), list(COPIES_WITHIN), "motif", "occurrences")
 
 
-def _cliques(graph: RankedGraph) -> DataFrame:
-    """Partial counts of ``clique``: a list is narrowed by those of two of its members in turn."""
-    shared = graph.lists.select(*graph.by, F.col("forward").alias("shared"))
-    for _ in range(2):
-        members = graph.with_lists(tails(shared, "shared", "vertex", "later", *graph.by))
-        shared = members.select(*graph.by, F.array_intersect("later", "forward").alias("shared"))
-    return shared.select(*graph.by, F.size("shared").alias("clique"))
+def _cliques(corners: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Partial counts of ``clique``, which is a triangle within the list of its lowest vertex.
+
+    The edges within a list are the triangles of its vertex, so only triangles are shuffled.
+    """
+    within_lists = corners.withColumnsRenamed({"one": "src", "other": "dst"})
+    found = subgraph_triangles(within_lists, [*by, "low"])
+    return found.select(*by, F.col("triangles").alias("clique"))

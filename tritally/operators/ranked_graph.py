@@ -2,28 +2,27 @@
 
 Vertices are ranked by degree, and each edge is stored once, at its lower-ranked end. Those
 *forward lists* are short even at hubs: a vertex has at most about ``sqrt(2m)`` neighbors that
-outrank it. A triangle ``low < middle < high`` is then found exactly once, where ``low``'s list
-meets that of ``middle``.
+outrank it. A triangle is then found exactly once, as two members of its lowest corner's list that
+an edge joins. ``routing`` tells how those meet.
 
-The vertices are divided into pieces, and a list travels once to each piece that holds any of its
-middles. So it is never sent more often than there are pieces, and wedges are never shuffled.
+A *giant*, a vertex with more edges than a whole piece, would overload the pieces of its color. Its
+triangles are found apart, by intersecting the giants next to either end of each edge.
 
 See Suri and Vassilvitskii, "Counting triangles and the curse of the last reducer" (2011).
 """
 
-import math
-from collections.abc import Callable, Sequence
-from functools import cached_property, partial
+from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tritally.functions.closing import MAIL_COLUMNS, close_wedges, send_lists
 from tritally.functions.numeric import sort_three, total
+from tritally.operators.aggregation import stack
 from tritally.operators.graph import edge_ends, ordered_edges
 from tritally.operators.joins import HotKeys, Lookup, tails
-from tritally.settings import BROADCAST_ROWS, HOT_KEY_ROWS, PIECE_EDGES
+from tritally.operators.routing import Routing
+from tritally.settings import BROADCAST_ROWS, HOT_KEY_ROWS
 from tritally.sources.scratch import materialize
 
 # Every order of the vertices gives the same triangles; a rough one is as fast as the exact one.
@@ -35,15 +34,6 @@ RANKING_SHARE = 1 / 16
 # The cutoff is the first of these that leaves few enough hubs to broadcast.
 HUB_CUTOFFS = (32, 64, 128, 256)
 
-# A smaller graph is still spread over the cores, unless that leaves fewer edges than this to each.
-SMALLEST_PIECE = 40_000
-
-# Building lists takes several times the memory per edge that holding them does.
-SENDERS_PER_PIECE = 4
-
-# An integer for each edge, from its lower-ranked and its higher-ranked end.
-EdgeLabel = Callable[[Column, Column], Column]
-
 
 class RankedGraph:
     """A simple undirected graph whose vertices are ranked.
@@ -53,15 +43,15 @@ class RankedGraph:
 
     Attributes:
         by: the columns that tell separate graphs apart.
+        routing: how the graph is cut into pieces.
     """
 
-    def __init__(self, edges: DataFrame, by: Sequence[str] = (), min_pieces: int = 1):
-        """More than the necessary pieces take less memory each, and more shuffling."""
-        spark = edges.sparkSession
+    def __init__(self, edges: DataFrame, by: Sequence[str] = (), min_colors: int = 1):
+        """More than the necessary colors give smaller pieces, for more shuffling."""
         self.by = list(by)
         self._keys = ["vertex", *by]
         self._pairs = pairs = ordered_edges(edges, by)
-        self._hubs = _Hubs(pairs)
+        self._hubs = _Hubs(pairs, by)
         if self._hubs.hot_count > 1:
             # Only an edge between two hot vertices can be repeated too often for one task.
             between_hubs, others = self._hubs.hot.separate(pairs, "src", "dst")
@@ -74,11 +64,9 @@ class RankedGraph:
             F.least("src_degree", "dst_degree").alias("vertex_weight"),
             F.greatest("src_degree", "dst_degree").alias("neighbor_weight"),
         )
-        rows = self._hubs.edge_rows
-        busy_cores = min(spark.sparkContext.defaultParallelism, rows // SMALLEST_PIECE)
-        full_pieces = rows / PIECE_EDGES.of(spark)
-        self.pieces = max(min_pieces, busy_cores, math.ceil(full_pieces))
-        self._senders = max(self.pieces, math.ceil(SENDERS_PER_PIECE * full_pieces))
+        sizes = self._hubs.edge_rows, self._hubs.largest_graph
+        self.routing = Routing.plan(edges.sparkSession, *sizes, min_colors)
+        self._has_giants = self._hubs.highest > self.routing.task_edges
 
     @cached_property
     def lists(self) -> DataFrame:
@@ -119,57 +107,66 @@ class RankedGraph:
         ends = below.union(between).select(*self.by, "one", F.explode("forward").alias("other"))
         return ordered_edges(ends.withColumnsRenamed({"one": "src", "other": "dst"}), self.by)
 
-    def mail(self, label: EdgeLabel | None = None) -> DataFrame:
-        """What the pieces send each other: ``(by..., piece, is_probe, content)``."""
-        edges = self._oriented.repartition(self._senders, *self._keys)
-        if label:
-            edges = edges.withColumn("label", label(F.col("vertex"), F.col("neighbor")))
-        hot_rows = HOT_KEY_ROWS.of(edges.sparkSession)
-        send = partial(send_lists, by=self.by, pieces=self.pieces, hot_rows=hot_rows)
-        return edges.mapInArrow(send, self._schema(MAIL_COLUMNS))
+    def parcels(self) -> list[DataFrame]:
+        """The rows that each level of a count shuffles."""
+        return self.routing.levels(self._without_giants(), self.by, listed=False)
 
-    def _schema(self, columns: str) -> StructType:
-        return StructType([*self._pairs.select(*self.by).schema, *StructType.fromDDL(columns)])
+    def piece_counts(self) -> DataFrame:
+        """Partial ``(by..., left_color, right_color, edges, triangles)``; nothing is listed.
 
-    def _closed(self, label: EdgeLabel | None, listed: bool, masked: bool = False) -> DataFrame:
-        details = "middle long, high long" if listed else "triangles long"
-        return (
-            self.mail(label)
-            .repartitionById(self.pieces, "piece")
-            .sortWithinPartitions(*self.by, "is_probe")
-            .mapInArrow(
-                partial(close_wedges, by=self.by, listed=listed, masked=masked),
-                self._schema(f"first long, second long, {details}"),
-            )
-        )
+        The edges and triangles at giants have no colors.
+        """
+        counts = self.routing.counts(self._without_giants(), self.by)
+        if not self._has_giants:
+            return counts
+        edges = self._giants.table.select(*self.by, F.size("giants").alias("edges"))
+        triangles = self._shared_giants().select(*self.by, F.size("shared").alias("triangles"))
+        return stack([counts, edges, triangles]).fillna(0, ["edges", "triangles"])
+
+    def corners(self) -> DataFrame:
+        """Each triangle once: ``(by..., low, one, other)``, where ``low`` ranks lowest."""
+        corners = self.routing.corners(self._without_giants(), self.by)
+        if not self._has_giants:
+            return corners
+        return corners.union(self._shared_giants().withColumn("shared", F.explode("shared")))
+
+    def _without_giants(self) -> DataFrame:
+        if not self._has_giants:
+            return self._oriented
+        return self._oriented.where(F.col("neighbor_weight") <= self.routing.task_edges)
 
-    def _corners(self) -> DataFrame:
-        return self._closed(lambda lower, _: lower, listed=True).withColumnRenamed("first", "low")
+    @cached_property
+    def _giants(self) -> Lookup:
+        """The ``giants`` in each forward list that has any."""
+        to_giants = self._oriented.where(F.col("neighbor_weight") > self.routing.task_edges)
+        lists = to_giants.groupBy(*self._keys).agg(F.collect_set("neighbor").alias("giants"))
+        return Lookup(materialize(lists), *self._keys)
+
+    def _shared_giants(self) -> DataFrame:
+        """Edges ``(by..., low, one, shared)``, with the giants that are in the lists of both."""
+        edges = self._oriented.select(*self._keys, "neighbor").repartition(*self._keys).distinct()
+        sides = edges.join(self._giants.table.hint("merge"), self._keys).withColumnsRenamed(
+            {"vertex": "low", "neighbor": "vertex", "giants": "own"}
+        )
+        return self._giants.join(sides).select(
+            *self.by, "low", F.expr("vertex AS one"), F.expr("array_intersect(own, giants) shared")
+        )
 
     def triangles(self) -> DataFrame:
         """Each triangle once: ``(by..., v1, v2, v3)`` with ``v1 < v2 < v3``."""
-        in_order = sort_three(["low", "middle", "high"], ["v1", "v2", "v3"])
-        return self._corners().select(*self.by, *in_order)
-
-    def tallies(self, label: EdgeLabel | None = None, masked: bool = False) -> DataFrame:
-        """Partial counts ``(by..., first, second, triangles)``, without listing any triangle.
-
-        ``first`` and ``second`` are the labels of the two sides at a triangle's lowest corner. If
-        ``masked``, labels are sets of bits: both columns hold the bits that the two sides share,
-        and a wedge whose sides share none is not even looked up.
-        """
-        return self._closed(label, listed=False, masked=masked)
+        in_order = sort_three(["low", "one", "other"], ["v1", "v2", "v3"])
+        return self.corners().select(*self.by, *in_order)
 
     def triangle_totals(self) -> DataFrame:
-        """``(by..., triangles)``. A group without a triangle has no row."""
-        return self.tallies().groupBy(*self.by).agg(total("triangles").alias("triangles"))
+        """``(by..., triangles)``. A group without an edge has no row."""
+        return self.piece_counts().groupBy(*self.by).agg(total("triangles").alias("triangles"))
 
     def vertex_triangles(self) -> DataFrame:
         """``(by..., vertex, degree, triangles)`` for every vertex."""
         ends = edge_ends(self._pairs.distinct(), self.by).withColumn("is_corner", F.lit(False))
-        corner = F.explode(F.array("low", "middle", "high"))
+        corner = F.explode(F.array("low", "one", "other"))
         return (
-            ends.union(self._corners().select(*self.by, corner, F.lit(True)))
+            ends.union(self.corners().select(*self.by, corner, F.lit(True)))
             .groupBy(*self.by, "vertex")
             .agg(F.expr("count_if(NOT is_corner) degree"), F.expr("count_if(is_corner) triangles"))
         )
@@ -181,21 +178,30 @@ class _Hubs:
     Attributes:
         degrees: the estimated ``degree`` of each ``vertex`` above the cutoff.
         hot_count: how many of them have more rows than one task should take.
+        highest: the highest of them.
         edge_rows: the estimated number of all rows.
+        largest_graph: that of the rows of the largest graph.
     """
 
-    def __init__(self, pairs: DataFrame):
+    def __init__(self, pairs: DataFrame, by: Sequence[str]):
         spark = pairs.sparkSession
-        # Every row also counts for the null vertex, which so gets the number of rows.
-        ends = pairs.sample(RANKING_SHARE, 0).selectExpr("explode(array(src, dst, NULL)) AS vertex")
-        estimates = ends.groupBy("vertex").agg(F.ceil(F.count("*") / RANKING_SHARE).alias("degree"))
-        estimates = materialize(estimates.where(f"degree > {HUB_CUTOFFS[0]}"))
+        # Every row also counts for its graph, which so gets its number of rows as a degree.
+        counted = F.posexplode(F.array("src", "dst", F.xxhash64(F.lit(0), *by)))
+        estimates = materialize(
+            pairs.sample(RANKING_SHARE, 0)
+            .select(counted.alias("place", "vertex"))
+            .groupBy("vertex", F.expr("place < 2 AS is_end"))
+            .agg(F.ceil(F.count("*") / RANKING_SHARE).alias("degree"))
+            .where(f"degree > {HUB_CUTOFFS[0]} OR NOT is_end")
+        )
         limits = (*HUB_CUTOFFS, HOT_KEY_ROWS.of(spark))
-        self.edge_rows, *sizes, self.hot_count = estimates.selectExpr(
-            "coalesce(max(degree), 0)",
-            *(f"count(vertex) FILTER (WHERE degree > {limit})" for limit in limits),
-        ).first()
-        self._table = estimates.where("vertex IS NOT NULL")
+        figures = estimates.selectExpr(
+            "zeroifnull(max(degree) FILTER (WHERE is_end))",
+            *(f"zeroifnull({fold}(degree) FILTER (WHERE NOT is_end))" for fold in ("sum", "max")),
+            *(f"count_if(is_end AND degree > {limit})" for limit in limits),
+        )
+        self.highest, self.edge_rows, self.largest_graph, *sizes, self.hot_count = figures.first()
+        self._table = estimates.where("is_end").drop("is_end")
         choices, limit = list(zip(HUB_CUTOFFS, sizes)), BROADCAST_ROWS.of(spark)
         cutoff, size = next((choice for choice in choices if choice[1] <= limit), choices[0])
         self.degrees = Lookup(self._table.where(f"degree > {cutoff}"), "vertex", size=size)

@@ -74,8 +74,8 @@ def triangle_count_report(
 
     Returns ``(dataset, edges, bad_lines, colors, runs, method, triangles)``. With flag 0 that is
     the median of ``runs`` colorings. With flag 1 it is the exact count, computed once since all
-    runs would agree. The graph is then counted in at least ``colors`` pieces: more of them take
-    less memory each and more shuffling, and give the same count.
+    runs would agree. The graph is then counted in one piece per pair of ``colors``, or of more
+    where memory or idle cores call for it. Each edge is shuffled at most once per color.
     """
     if exact_flag not in (0, 1):
         raise ValueError(f"exact_flag must be 0 or 1, got {exact_flag!r}")
@@ -83,7 +83,7 @@ def triangle_count_report(
     with scratch_scope(spark):
         files = _EdgeFiles(spark, path, skip_bad_lines)
         if exact_flag:
-            in_pieces = partial(triangle_count, min_pieces=colors)
+            in_pieces = partial(triangle_count, min_colors=colors)
             method, counts = "exact", files.measure(in_pieces, "exact count")
         else:
             by_color = partial(approx_triangles_by_color, colors=colors, hashes=hashes)

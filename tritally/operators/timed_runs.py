@@ -14,8 +14,8 @@ from tritally.operators.aggregation import stack
 from tritally.operators.coloring import (
     METHODS,
     TRIPLE,
-    monochrome_edges,
     replicate_edges,
+    triangles_per_class,
     triple_tallies,
 )
 from tritally.operators.graph import canonical_edges
@@ -29,6 +29,10 @@ RUN_SCHEMA = (
     "method string, colors int, run bigint, max_piece_edges bigint, max_piece_triangles bigint,"
     " triangles bigint, elapsed_ms double"
 )
+PROFILE_SCHEMA = (
+    "min_colors int, colors int, pieces bigint, levels int, most_parcels bigint,"
+    " ids_per_edge double, largest_piece bigint, triangles bigint"
+)
 
 
 def timed_triangle_runs(
@@ -62,16 +66,43 @@ def mean_times(runs: DataFrame) -> DataFrame:
     return runs.groupBy("method", "colors").agg(F.avg("elapsed_ms").alias("mean_elapsed_ms"))
 
 
+def shuffle_profile(edges: DataFrame, choices: Sequence[int]) -> DataFrame:
+    """Count exactly with at least each number of colors, and measure what that moves and holds.
+
+    Returns one row of ``PROFILE_SCHEMA`` each: the colors and pieces that were used, the levels of
+    routing, the most rows that any task wrote, the vertex ids that all levels shuffled per distinct
+    edge, and the edges of the largest piece. The edges at giant vertices are in no piece.
+    """
+    for colors in choices:
+        require_positive(colors=colors)
+    spark, rows = edges.sparkSession, []
+    for colors in choices:
+        with scratch_scope(spark):
+            graph = RankedGraph(edges, min_colors=colors)
+            sizes = F.count("*").alias("parcels"), F.expr("sum(size(ids) + size(wide_ids)) AS ids")
+            tasks = [level.groupBy(F.spark_partition_id()).agg(*sizes) for level in graph.parcels()]
+            sums = (F.sum(name).alias(name) for name in ("edges", "triangles"))
+            pieces = graph.piece_counts().groupBy("left_color", "right_color").agg(*sums)
+            figures = stack([*tasks, pieces]).selectExpr(
+                "zeroifnull(max(parcels))",
+                "zeroifnull(try_divide(sum(ids), sum(edges)))",
+                "zeroifnull(max(edges) FILTER (WHERE left_color IS NOT NULL))",
+                "zeroifnull(sum(triangles))",
+            )
+            routing = graph.routing
+            layout = routing.colors, routing.pieces, len(routing.shades)
+            rows.append((colors, *layout, *figures.first()))
+    return spark.createDataFrame(rows, PROFILE_SCHEMA)
+
+
 def _one_run(simple: DataFrame, method: str, colors: int, hashes: HashFamily) -> tuple[int, ...]:
     """The most edges and the most triangles of a piece, and the count that the run arrives at."""
     if method == "approx":
-        piece, scale, pieces = ["color"], colors**2, monochrome_edges(simple, colors, hashes)
-        owned = RankedGraph(pieces, piece).triangle_totals()
+        scale, pieces = colors**2, triangles_per_class(simple, colors, hashes[:1])
     else:
-        piece, scale, pieces = TRIPLE, 1, replicate_edges(simple, colors, hashes)
-        found = triple_tallies(RankedGraph(pieces, piece), colors, hashes, ("x", "y", "z"))
-        owned = found.where("x = c1 AND y = c2 AND z = c3")
-    figures = stack([pieces.groupBy(*piece).count(), owned]).agg(
-        F.max("count"), F.max("triangles"), F.sum("triangles") * scale
-    )
+        copies = replicate_edges(simple, colors, hashes)
+        found = triple_tallies(RankedGraph(copies, TRIPLE), colors, hashes, ("x", "y", "z"))
+        sizes = copies.groupBy(*TRIPLE).agg(F.count("*").alias("edges"))
+        scale, pieces = 1, stack([sizes, found.where("x = c1 AND y = c2 AND z = c3")])
+    figures = pieces.agg(F.max("edges"), F.max("triangles"), F.sum("triangles") * scale)
     return tuple(figure or 0 for figure in figures.first())

@@ -17,9 +17,9 @@ CORNERS = ("v1", "v2", "v3")
 SIDES = {"side1": ("v2", "v3"), "side2": ("v1", "v3"), "side3": ("v1", "v2")}
 
 
-def triangle_count(edges: DataFrame, by: Sequence[str] = (), min_pieces: int = 1) -> DataFrame:
+def triangle_count(edges: DataFrame, by: Sequence[str] = (), min_colors: int = 1) -> DataFrame:
     """The exact number of triangles of each graph, 0 if none: ``(by..., triangles)``."""
-    totals = RankedGraph(edges, by, min_pieces).triangle_totals()
+    totals = RankedGraph(edges, by, min_colors).triangle_totals()
     if not by:
         return totals
     return side_by_side([groups_of(edges, by), totals], by).fillna({"triangles": 0})

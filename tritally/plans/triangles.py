@@ -82,6 +82,14 @@ def triangles_per_color(spark: SparkSession, data_dir: str, *, colors: int = COL
     return coloring.triangles_per_color(read_graph(spark, data_dir), colors, hashes)
 
 
+def triangles_per_color_class(
+    spark: SparkSession, data_dir: str, *, colors: int = COLORS, runs: int = RUNS
+) -> DataFrame:
+    """Show the edges and triangles of every color in every run: what the estimates rest on."""
+    hashes = read_hashes(spark, data_dir, runs)
+    return coloring.triangles_per_class(read_graph(spark, data_dir), colors, hashes)
+
+
 def triangles_per_bucket(
     spark: SparkSession, data_dir: str, *, buckets: int = COLORS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -195,6 +203,13 @@ def timed_triangle_runs(
     return timed
 
 
+def triangle_shuffle_profile(
+    spark: SparkSession, data_dir: str, *, colors: Sequence[int] = (4, 8, 16)
+) -> DataFrame:
+    """Measure how more colors trade the size of the exact count's pieces against its shuffle."""
+    return timed_runs.shuffle_profile(read_graph(spark, data_dir), colors)
+
+
 def copurchase_triangles(
     spark: SparkSession, data_dir: str, *, colors: int = COLORS, runs: int = RUNS
 ) -> DataFrame:

@@ -48,6 +48,16 @@ TRIANGLES_PER_COLOR = f"""
     SELECT i::INT AS color, count(found.color) AS triangles
     FROM range(4) palette(i) LEFT JOIN found ON found.color = i GROUP BY i"""
 
+TRIANGLES_PER_COLOR_CLASS = f"""
+    WITH {graph()}, {coefficients(5)},
+    found AS (
+        SELECT j, {slot("src", 4)} AS color, 1 AS edges, 0 AS triangles
+        FROM simple, hashes WHERE color = {slot("dst", 4)}
+        UNION ALL SELECT j, {slot("v1", 4)}, 0, 1 FROM listed, hashes WHERE {single_color(4)}
+        UNION ALL SELECT j, i::INT, 0, 0 FROM hashes, range(4) palette(i))
+    SELECT j AS run, color, sum(edges)::BIGINT AS edges, sum(triangles)::BIGINT AS triangles
+    FROM found GROUP BY ALL"""
+
 TRIANGLES_PER_COLOR_TRIPLE = f"""
     WITH {graph()}, {coefficients(1)},
     found AS (

@@ -53,7 +53,7 @@ class Limit:
 # Most rows of a table that is broadcast; larger tables are joined through a shuffle.
 BROADCAST_ROWS = Limit("spark.tritally.broadcastRows", 1_000_000)
 
-# Most bytes of strings, arrays or filter bits that are broadcast at once.
+# Most bytes of a table or filter that is broadcast.
 BROADCAST_BYTES = Limit("spark.tritally.broadcastBytes", 64 << 20)
 
 # Rows of one join key beyond which the key is split over several tasks.
