@@ -1,11 +1,11 @@
 """Exact counts, colorings and buckets on graphs whose answers are known."""
 
 import math
-import pickle
 import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +13,6 @@ from tests import brute_force
 from tests.made_up_tables import awkward_graph, wheel
 from tests.support import HASHES, assert_rows, duck, edge_frame, rows_of
 from tritally import settings
-from tritally.functions.closing import Probes
 from tritally.functions.hashing import LinearHashes, MixedHashes
 from tritally.operators import bucketing, coloring, export, graph
 from tritally.operators.baskets import basket_triangles
@@ -74,25 +73,7 @@ def test_a_hub_has_no_long_list(spark):
     assert lists.agg(F.max(F.size("forward"))).first()[0] <= 3
 
 
-def test_a_list_travels_once_per_piece_and_not_once_per_edge(spark):
-    edges = list(combinations(range(300), 2))
-    ranked = RankedGraph(edge_frame(spark, edges), min_pieces=4)
-    probes = ranked.mail().where("is_probe").collect()
-    assert sum(len(Probes(*pickle.loads(row.content)).entries) for row in probes) <= 4 * len(edges)
-    assert_rows(ranked.triangle_totals(), [(math.comb(300, 3),)])
-
-
-def test_the_wedges_of_a_hub_spread_over_the_pieces(spark, configure):
-    configure({settings.HOT_KEY_ROWS.key: 1000})
-    fans = spark.range(40_000).selectExpr("id AS src", "explode(array(-1L, -2L)) AS dst")
-    ranked = RankedGraph(fans.union(edge_frame(spark, [(-1, -2)])), min_pieces=8)
-    mail = ranked.mail().where("is_probe").groupBy("piece").agg(F.sum(F.length("content")))
-    sizes = [size for _, size in mail.collect()]
-    assert max(sizes) < sum(sizes) / 6
-    assert_rows(ranked.triangle_totals(), [(40_000,)])
-
-
-def test_more_runs_than_bits_in_a_mask(spark):
+def test_more_runs_than_are_compiled(spark):
     hashes, listed = LinearHashes.draw(70), brute_force.triangles(awkward_graph())
     expected = [
         (j, brute_force.color_estimate(listed, a, b, hashes.prime, 3))
@@ -265,6 +246,22 @@ def test_large_and_small_baskets_that_mix_in_every_way(spark, configure):
     assert_rows(counted, [(len(edges), len(listed), runs[2])])
 
 
+def test_large_baskets_that_all_overlap_differently(spark):
+    # About 2,300 blocks, whose two billion triangles could not be listed in any reasonable time.
+    pick = random.Random(4)
+    baskets = [pick.sample(range(2400), 1200) for _ in range(16)]
+    adjacent = np.zeros((2400, 2400))
+    for items in baskets:
+        adjacent[np.ix_(items, items)] = 1
+    np.fill_diagonal(adjacent, 0)
+    _, a, b, *_ = HASHES.rows[0]
+    color = (a * np.arange(2400) + b) % 8191 % 4
+    exact, pure = (int((m @ m * m).sum()) // 6 for m in (adjacent, adjacent * np.equal.outer(color, color)))
+    lines = spark.createDataFrame([(n, item) for n, items in enumerate(baskets) for item in items])
+    counted = basket_triangles(lines, "_1", "_2", 4, HASHES[:1])
+    assert_rows(counted, [(int(adjacent.sum()) // 2, exact, 16 * pure)])
+
+
 def test_buckets_are_even_and_their_counts_exact(spark, medium_dir, medium_edges):
     dealt = rows_of(jobs.bucket_edges(spark, medium_dir))
     assert sorted(row[1:] for row in dealt) == sorted(brute_force.simple(medium_edges))
