@@ -8,9 +8,12 @@ from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.streaming import DataStreamWriter
 
 from tests.support import HASHES, assert_matches_sql, assert_rows, rows_of
 from tritally.functions.calendar import HOUR
@@ -20,7 +23,7 @@ from tritally.plans.catalog import JOBS
 from tritally.plans.defaults import LEFT, RIGHT
 from tritally.sources.store import Store
 from tritally.sources.streams import (
-    as_stream,
+    Archive,
     read_item_stream,
     socket_lines,
     stream_table,
@@ -243,6 +246,30 @@ def test_a_report_stops_at_its_threshold(spark, small_dir, tmp_path):
     assert_matches_sql(all_at_once.report(), small_dir, statement)
 
 
+def test_a_replay_reads_each_row_group_where_it_lies_and_writes_no_line(
+    spark, tmp_path, monkeypatch, caplog
+):
+    caplog.set_level("INFO", "tritally")
+    lines = {"batch_id": [n // 100 for n in range(4000)], "raw_line": list(map(str, range(4000)))}
+    pq.write_table(pa.table(lines), archive := tmp_path / "a,b.parquet", row_group_size=100)
+    written, queries = [], []
+    write, start = DataFrameWriter.parquet, DataStreamWriter.start
+    monkeypatch.setattr(
+        DataFrameWriter, "parquet", lambda w, path: written.extend(w._df.columns) or write(w, path)
+    )
+    monkeypatch.setattr(DataStreamWriter, "start", lambda w: queries.append(start(w)) or queries[-1])
+    job = StreamFrequencyReport(spark, str(tmp_path / "state"), HASHES, 4, 0, 9, threshold=1450)
+    job.replay(archive, deliveries=3)
+
+    assert_rows(job.deliveries(), [(n, 5 * n, 5 * n + 4, 5, 500, 500 * n + 500) for n in range(3)])
+    assert "item" in written and "raw_line" not in written
+    assert len([message for message in caplog.messages if message.startswith("commit")]) == 3
+    # The last query is stopped at the threshold, possibly before it reports.
+    for query in queries[:-1]:
+        (source,) = query.recentProgress[0].sources
+        assert archive.stem[-1] + ".parquet" in source.description and source.numInputRows <= 500
+
+
 @pytest.mark.parametrize(("threshold", "admitted"), [(4, 1), (5, 2), (100, 3)])
 def test_the_crossing_batch_is_kept_whole(spark, tmp_path, caplog, threshold, admitted):
     caplog.set_level("INFO", "tritally")
@@ -291,12 +318,13 @@ def test_the_socket_report_reads_its_source_live(spark, small_dir, tmp_path, mon
 
 def test_only_an_admitted_bad_line_fails_a_strict_report(spark, tmp_path):
     lines = spark.createDataFrame([(1, "3"), (1, "4"), (2, "x")], "batch_id long, raw_line string")
+    lines.write.parquet(archive := str(tmp_path / "archive"))
     early = StreamFrequencyReport(spark, str(tmp_path / "early"), HASHES, 4, 1, 5, threshold=2)
-    early.run(as_stream(lines))
+    early.run(Archive(spark, archive, early.ARCHIVE_COLUMNS).stream())
     assert rows_of(early.report())[0][:4] == (2, 2, 2, 4)
     late = StreamFrequencyReport(spark, str(tmp_path / "late"), HASHES, 4, 1, 5, threshold=3)
     with pytest.raises(StreamingQueryException, match="batch 2 has 1 bad item line"):
-        late.replay(lines, deliveries=1)
+        late.replay(archive, deliveries=1)
     assert late.items_seen == 0
     with pytest.raises(PySparkException, match="bad item line: 'x'"):
         read_item_stream(lines).count()
@@ -343,6 +371,6 @@ def test_state_is_laid_out_by_its_size_and_the_session_stays_as_it_was(
 
 
 def test_state_that_spark_keeps_cannot_move_to_another_stream(spark, tmp_path):
-    lines = spark.sql("SELECT 1L AS batch_id, '12' AS raw_line")
+    lines = text_lines(spark, tmp_path)
     with pytest.raises(ValueError, match="a single stream only"):
-        RunningFrequencies(spark, str(tmp_path), LEFT, RIGHT).run(as_stream(lines), source="other")
+        RunningFrequencies(spark, str(tmp_path), LEFT, RIGHT).run(lines, source="other")

@@ -95,6 +95,9 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument(
         "--idle-seconds", type=_positive, default=math.inf, help="end a live stream that is silent"
     )
+    stream.add_argument(
+        "--deliveries", type=_positive, default=DELIVERIES, help="commits in which to replay"
+    )
     source = stream.add_mutually_exclusive_group(required=True)
     source.add_argument("--socket", type=_address, metavar="HOST:PORT", help="a live text socket")
     source.add_argument("--watch", metavar="PATH", help="a folder where text files keep arriving")
@@ -158,8 +161,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.socket:
         job.run_socket(*args.socket, args.idle_seconds)
     elif args.archive:
-        lines = spark.read.schema("batch_id bigint, raw_line string").parquet(args.archive)
-        job.replay(lines, DELIVERIES)
+        job.replay(args.archive, args.deliveries)
     else:
         job.run(text_lines(spark, args.watch or args.text), bool(args.watch), args.idle_seconds)
     return job.report()

@@ -11,7 +11,7 @@ from tritally.plans.defaults import DELIVERIES, DEPTH, LEFT, RIGHT, WIDTH
 from tritally.settings import require_positive
 from tritally.sources.scratch import scratch_path
 from tritally.sources.streams import stream_table
-from tritally.sources.tables import read_graph, read_hashes, read_items, read_table
+from tritally.sources.tables import read_graph, read_hashes, read_items, read_table, table_path
 from tritally.streaming.admission import DEFAULT_THRESHOLD, BatchAdmission, StreamFrequencyReport
 from tritally.streaming.frequencies import (
     HourlyMoments,
@@ -42,7 +42,7 @@ def stream_frequency_report(
     job = StreamFrequencyReport(
         spark, path, hashes, width, left, right, threshold, skip_bad_lines=True
     )
-    job.replay(read_table(spark, data_dir, "stream_lines").drop("line_id"), deliveries)
+    job.replay(table_path(data_dir, "stream_lines"), deliveries)
     return job.report()
 
 
@@ -77,12 +77,29 @@ def stream_batch_admission(
     output: str | None = None,
 ) -> DataFrame:
     """Log the batches of ``stream_lines`` until a threshold is reached, by default half of it."""
-    lines = read_table(spark, data_dir, "stream_lines").select("batch_id")
+    return _admitted(spark, data_dir, threshold, deliveries, output).batches()
+
+
+def stream_replay_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: int | None = None,
+    deliveries: int = 4,
+    output: str | None = None,
+) -> DataFrame:
+    """Replay ``stream_lines`` in place like that, and show what each of its commits admitted."""
+    return _admitted(spark, data_dir, threshold, deliveries, output).deliveries()
+
+
+def _admitted(
+    spark: SparkSession, data_dir: str, threshold: int | None, deliveries: int, output: str | None
+) -> BatchAdmission:
     if threshold is None:
-        threshold = max((lines.count() + 1) // 2, 1)
+        threshold = max((read_table(spark, data_dir, "stream_lines").count() + 1) // 2, 1)
     job = BatchAdmission(spark, output or scratch_path(spark, "batch-log"), threshold)
-    job.replay(lines, deliveries)
-    return job.batches()
+    job.replay(table_path(data_dir, "stream_lines"), deliveries)
+    return job
 
 
 def item_stream_ingest(

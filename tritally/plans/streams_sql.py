@@ -32,6 +32,14 @@ STREAM_BATCH_ADMISSION = f"""
     SELECT * FROM batches
     WHERE items_seen - batch_size < (SELECT (count(*) + 1) // 2 FROM stream_lines)"""
 
+STREAM_REPLAY_DELIVERIES = f"""
+    WITH admitted AS ({STREAM_BATCH_ADMISSION}),
+    quarter AS (SELECT ((count(*) + 1) // 2 + 3) // 4 AS size FROM stream_lines)
+    SELECT row_number() OVER (ORDER BY min(batch_id)) - 1 AS delivery,
+        min(batch_id) AS first_batch, max(batch_id) AS last_batch, count(*) AS batches,
+        sum(batch_size)::BIGINT AS lines, max(items_seen) AS items_seen
+    FROM admitted, quarter GROUP BY (items_seen - batch_size) // size"""
+
 ITEM_STREAM_INGEST = f"WITH {_LINES} SELECT DISTINCT * FROM parsed WHERE item IS NOT NULL"
 
 RUNNING_FREQUENCIES = f"""

@@ -1,12 +1,14 @@
 """Streaming sources: a socket, a folder of text files, and archived tables."""
 
+import re
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tritally.functions.parsing import evaluated_once, or_fail, parse_item
 from tritally.settings import require_positive
 from tritally.sources.files import Location
-from tritally.sources.scratch import scratch_path
 from tritally.sources.tables import SCHEMAS, table_path
 
 # By default a micro-batch gives each core about one scan task, so that a failure loses little.
@@ -26,6 +28,26 @@ def text_lines(spark: SparkSession, path: str, **options: object) -> DataFrame:
     return spark.readStream.schema("raw_line string").options(**options).text(str(path))
 
 
+@dataclass(frozen=True)
+class Archive:
+    """A Parquet file or folder that is read where it lies, as a table or as a stream."""
+
+    spark: SparkSession
+    path: str
+    schema: str
+
+    def table(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+    def stream(self, **options: object) -> DataFrame:
+        """Without any options, all files make one micro-batch."""
+        path = self.path
+        if Location(self.spark, path).is_file():
+            # The file source takes a folder or a pattern, so a lone file is named by a pattern.
+            path = re.sub("[^/]+$", lambda name: "{" + name[0].replace(",", r"\,") + "}", path)
+        return self.spark.readStream.schema(self.schema).options(**options).parquet(path)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, trigger_bytes: int | None = None
 ) -> DataFrame:
@@ -36,12 +58,8 @@ def stream_table(
     if trigger_bytes is None:
         trigger_bytes = TRIGGER_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     require_positive(trigger_bytes=trigger_bytes)
-    path = table_path(data_dir, name)
-    if Location(spark, path).is_file():
-        # The file source takes a folder or a pattern, so a lone file is named by a pattern.
-        path = table_path(data_dir, "{" + name + "}")
-    reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.option("maxBytesPerTrigger", trigger_bytes).parquet(path)
+    archive = Archive(spark, table_path(data_dir, name), SCHEMAS[name])
+    return archive.stream(maxBytesPerTrigger=trigger_bytes)
 
 
 def read_item_stream(lines: DataFrame, skip_bad_lines: bool = False) -> DataFrame:
@@ -52,10 +70,3 @@ def read_item_stream(lines: DataFrame, skip_bad_lines: bool = False) -> DataFram
         checked = or_fail(item, item.isNotNull(), "bad item line", line)
         parsed = parsed.withColumn("item", evaluated_once(checked))
     return parsed.where(item.isNotNull()).drop("raw_line")
-
-
-def as_stream(rows: DataFrame) -> DataFrame:
-    """Copy rows to a scratch folder and return it as a stream of one micro-batch."""
-    folder = scratch_path(rows.sparkSession, "delivery")
-    rows.write.parquet(folder)
-    return rows.sparkSession.readStream.schema(rows.schema).parquet(folder)

@@ -16,7 +16,7 @@ from tritally.operators.reports import FREQUENCY_REPORT
 from tritally.settings import require_positive
 from tritally.sources.scratch import materialize, scratch_scope
 from tritally.sources.store import Table
-from tritally.sources.streams import as_stream, socket_lines
+from tritally.sources.streams import Archive, socket_lines
 from tritally.streaming.job import StreamJob, new_source
 
 log = logging.getLogger(__name__)
@@ -36,7 +36,10 @@ class BatchAdmission(StreamJob):
     whole, and the job then stops for good.
     """
 
-    LOG = Table("batches", "batch_id bigint, batch_size bigint, items_seen bigint")
+    LOG = Table("batches", "batch_id bigint, batch_size bigint, items_seen bigint, delivery bigint")
+
+    # What the job reads of an archive.
+    ARCHIVE_COLUMNS = "batch_id bigint"
 
     def __init__(
         self, spark: SparkSession, path: str, threshold: int = DEFAULT_THRESHOLD, **parameters
@@ -58,19 +61,39 @@ class BatchAdmission(StreamJob):
 
     def batches(self) -> DataFrame:
         """The admitted batches: ``(batch_id, batch_size, items_seen)``."""
-        return self.store.read(self.LOG)
+        return self.store.read(self.LOG).drop("delivery")
+
+    def deliveries(self) -> DataFrame:
+        """What each commit admitted, numbered from 0: the points that a restart can resume from.
+
+        Returns ``(delivery, first_batch, last_batch, batches, lines, items_seen)``.
+        """
+        return (
+            self.store.read(self.LOG)
+            .groupBy("delivery")
+            .agg(
+                F.min("batch_id").alias("first_batch"),
+                F.max("batch_id").alias("last_batch"),
+                F.count("*").alias("batches"),
+                F.sum("batch_size").alias("lines"),
+                F.max("items_seen").alias("items_seen"),
+            )
+        )
 
-    def replay(self, archive: DataFrame, deliveries: int) -> None:
-        """Consume a table as a stream of whole batches by ascending ``batch_id``.
+    def replay(self, path: str, deliveries: int) -> None:
+        """Consume a Parquet archive as a stream of whole batches by ascending ``batch_id``.
 
-        Each delivery is a filtered copy of one range of batches, so a huge batch stays spread
-        over tasks, and rows beyond the threshold are never copied. A later replay goes on after
-        the last admitted batch. It is refused if rows have meanwhile joined that batch or an
-        earlier one, because they would have changed what was admitted.
+        Nothing is copied. Each delivery streams the archive's own files with one range of batches
+        pushed into the scan, so a huge batch stays spread over tasks, and row groups outside the
+        range or beyond the threshold are skipped. A later replay goes on after the last admitted
+        batch. It is refused if rows have meanwhile joined that batch or an earlier one, because
+        they would have changed what was admitted.
         """
         require_positive(deliveries=deliveries)
+        archive = Archive(self.spark, str(path), self.ARCHIVE_COLUMNS)
         with scratch_scope(self.spark):
-            sizes = materialize(archive.groupBy("batch_id").agg(F.count("*").alias("batch_size")))
+            size = F.count("*").alias("batch_size")
+            sizes = materialize(archive.table().groupBy("batch_id").agg(size))
             if (last := self.store.marks.get("batch_id")) is not None:
                 passed = sizes.where(F.col("batch_id") <= last)
                 if late := passed.join(self.batches(), sizes.columns, "left_anti").first():
@@ -78,9 +101,8 @@ class BatchAdmission(StreamJob):
                 sizes = sizes.where(F.col("batch_id") > last)
             ranges = _batch_ranges(sizes, deliveries, self.rows_wanted())
         for first, last in ranges:
-            with scratch_scope(self.spark):
-                delivery = as_stream(archive.where(F.col("batch_id").between(first, last)))
-                self.run(delivery, source=new_source())
+            delivery = archive.stream().where(F.col("batch_id").between(first, last))
+            self.run(delivery, source=new_source())
 
     def _numbered(self, batch: DataFrame) -> DataFrame:
         if "batch_id" in batch.columns:
@@ -91,7 +113,9 @@ class BatchAdmission(StreamJob):
         """Log the admitted ones of batches ``(batch_id, size)``; return the last id, if any."""
         sizes = sizes.toDF("batch_id", "batch_size").selectExpr("*", "batch_size AS so_far")
         totals = running_totals(sizes, "batch_id", ["so_far"])
-        totals = totals.withColumn("items_seen", self.items_seen + F.col("so_far"))
+        totals = totals.withColumns(
+            {"items_seen": self.items_seen + F.col("so_far"), "delivery": F.lit(self.store.version)}
+        )
         admitted = self.store.append(
             self.LOG, totals.where(f"items_seen - batch_size < {self.threshold}")
         )
@@ -131,6 +155,7 @@ class StreamFrequencyReport(BatchAdmission):
 
     HISTOGRAM = Table("histogram", "item bigint, freq bigint", _add_frequencies)
     SKETCH = Table("sketch", CELL_SCHEMA, add_cells)
+    ARCHIVE_COLUMNS = "batch_id bigint, raw_line string"
 
     def __init__(
         self,

@@ -1,5 +1,6 @@
 """What all streaming jobs share: exactly-once commits, restarts and stopping."""
 
+import logging
 import math
 import time
 import uuid
@@ -13,6 +14,8 @@ from tritally.settings import session_options
 from tritally.sources.scratch import materialize, scratch_scope
 from tritally.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 MAIN_SOURCE = "main"
 LIVE_TRIGGER = "100 milliseconds"
 UNTIL_DRAINED = {"availableNow": True}
@@ -108,9 +111,11 @@ class StreamJob(ABC):
                 # Spark's own state still has to see the rows of a replayed micro-batch.
                 batch.write.format("noop").mode("append").save()
             else:
+                started = time.monotonic()
                 with scratch_scope(self.spark), self.store.transaction():
                     self.absorb(batch)
                     self.store.marks[position] = number
+                log.info("commit %d took %.2f s", self.store.version, time.monotonic() - started)
             done, give_up_at = self.rows_wanted() <= 0, time.monotonic() + idle_seconds
 
         writer = (
