@@ -1,35 +1,46 @@
 """A stored graph that grows, and tells which triangles some of its edges lie in."""
 
-from functools import reduce
-from operator import or_
-
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tritally.functions.numeric import sort_three
+from tritally.operators.aggregation import stack
 from tritally.operators.graph import arcs, degrees, edge_ends
 from tritally.operators.joins import Lookup
 from tritally.operators.triangles import CORNERS
+from tritally.settings import PIECE_EDGES, session_options
 from tritally.sources.scratch import materialize
 from tritally.sources.store import Store, Table
 
-# A lookup of up to this many rows names its vertices in the scan, which then skips other pages.
-NAMED_ROWS = 64
+# A scan names up to this many ranges of vertices, by which Parquet skips the pages of a file.
+SCAN_RANGES = 32
+
+FILE_NAME = "_metadata.file_name"
+FILE_ROWS_OPTION = "spark.sql.files.maxRecordsPerFile"
 
 
 def _summed_degrees(rows: DataFrame) -> DataFrame:
     return rows.groupBy("vertex").agg(F.sum("degree").alias("degree"))
 
 
+def _by_vertex(rows: DataFrame) -> DataFrame:
+    """Sorted by the first two columns, so that even a hub's rows spread over tasks."""
+    return rows.orderBy(*rows.columns[:2])
+
+
 class NeighborIndex:
     """Each vertex's neighbors and degree, as two append-only tables of a store.
 
-    Files are sorted by vertex. A lookup filters them in the scan, so whatever follows it works on
-    the rows that were asked for and not on the whole graph.
+    A file holds one range of vertices and at most ``PIECE_EDGES`` rows, and each commit notes
+    those ranges. A lookup that is small enough to broadcast opens only the files in which its
+    vertices lie, so its cost follows the update and not the graph.
     """
 
-    ARCS = Table("arcs", "vertex bigint, neighbor bigint, since bigint")
-    DEGREES = Table("degrees", "vertex bigint, degree bigint", _summed_degrees)
+    ARCS = Table("arcs", "vertex bigint, neighbor bigint, since bigint", _by_vertex)
+    DEGREES = Table(
+        "degrees", "vertex bigint, degree bigint", lambda rows: _by_vertex(_summed_degrees(rows))
+    )
 
     def __init__(self, store: Store):
         self._store = store
@@ -40,9 +51,23 @@ class NeighborIndex:
 
     def add_dated(self, edges: DataFrame) -> None:
         """Store edges with their date ``since``; one that ``was`` known under a later one moves."""
-        self._store.append(self.ARCS, arcs(edges, ["since"]).sortWithinPartitions("vertex"))
-        added = degrees(edges.where("was IS NULL"))
-        self._store.append(self.DEGREES, added.sortWithinPartitions("vertex"))
+        spark, noted = self._store.spark, self._store.marks.get("ranges", {})
+        added = {
+            self.ARCS: arcs(edges, ["since"]).select("vertex", "neighbor", "since"),
+            self.DEGREES: degrees(edges.where("was IS NULL")),
+        }
+        ranges, written = {}, []
+        for table, rows in added.items():
+            with session_options(spark, {FILE_ROWS_OPTION: PIECE_EDGES.of(spark)}):
+                self._store.append(table, _by_vertex(rows))
+            stored = self._store.read_unmerged(table)
+            names = _files(stored)
+            ranges |= {name: noted[name] for name in names if name in noted}
+            new_rows = _in_files(stored, [name for name in names if name not in noted])
+            written.append(new_rows.select(F.col(FILE_NAME).alias("file"), "vertex"))
+        spans = stack(written).groupBy("file").agg(F.array(F.min("vertex"), F.max("vertex")))
+        # That is one entry per file, like the listing that Spark keeps on the driver anyway.
+        self._store.marks["ranges"] = ranges | dict(spans.collect())
 
     def known(self, pairs: DataFrame) -> DataFrame:
         """``(src, dst, since)`` for those of some stored pairs that are edges."""
@@ -73,7 +98,28 @@ class NeighborIndex:
         """The table's rows joined with ``wanted`` on the columns that both have."""
         rows = self._store.read_unmerged(table)
         lookup = Lookup(wanted, *(name for name in wanted.columns if name in rows.columns))
-        if lookup.size <= NAMED_ROWS:
-            named = {vertex for (vertex,) in wanted.select("vertex").collect()}
-            rows = rows.where(reduce(or_, (F.col("vertex") == v for v in named), F.lit(False)))
+        if lookup.is_broadcast and self._store.has(table):
+            vertices = np.unique(wanted.select("vertex").toArrow()["vertex"])
+            ranges = self._store.marks["ranges"]
+            # A file without a range is empty.
+            names = [name for name in _files(rows) if name in ranges]
+            first, last = np.array([ranges[name] for name in names], np.int64).reshape(-1, 2).T
+            holds_any = np.searchsorted(vertices, first) < np.searchsorted(vertices, last, "right")
+            rows = _in_files(rows, np.compress(holds_any, names)).where(_covering(vertices))
         return lookup.join(rows)
+
+
+def _files(rows: DataFrame) -> list[str]:
+    return [path.rpartition("/")[2] for path in rows.inputFiles()]
+
+
+def _in_files(rows: DataFrame, names: list[str]) -> DataFrame:
+    return rows.where(f"""{FILE_NAME} IN ('{"', '".join(names)}')""")
+
+
+def _covering(vertices: np.ndarray) -> str:
+    """A condition that holds for some ascending vertices, and not in their widest gaps."""
+    gaps = np.diff(vertices).view(np.uint64)
+    stretches = np.split(vertices, np.sort(np.argsort(gaps)[1 - SCAN_RANGES :]) + 1)
+    tests = (f"vertex BETWEEN {some[0]}L AND {some[-1]}L" for some in stretches if some.size)
+    return " OR ".join(tests) or "false"

@@ -45,7 +45,7 @@ class _GrowingGraph(StreamJob):
     PUBLISHED: Table
 
     def __init__(self, spark: SparkSession, path: str, **parameters: object):
-        super().__init__(spark, path, layout=2, **parameters)
+        super().__init__(spark, path, layout=3, **parameters)
         self._index = NeighborIndex(self.store)
 
     def start(self, edges: DataFrame) -> None:
