@@ -93,3 +93,26 @@ def components(links) -> dict:
                 smallest[member] = start
                 pending.extend(adjacent[member])
     return smallest
+
+
+def maximal_cliques(edges) -> list[list]:
+    """Grow every clique by its larger common neighbors, and keep those that have none at all."""
+    adjacent, found = neighbors(edges), []
+    pending = [([vertex], others) for vertex, others in adjacent.items()]
+    while pending:
+        members, common = pending.pop()
+        if not common:
+            found.append(members)
+        pending += [([*members, v], common & adjacent[v]) for v in common if v > members[-1]]
+    return found
+
+
+def distances(edges) -> Counter:
+    """How many unordered pairs lie at each distance."""
+    adjacent, ordered = neighbors(edges), Counter()
+    for start in adjacent:
+        seen, front, hops = {start}, {start}, 0
+        while front := set().union(*map(adjacent.get, front)) - seen:
+            seen, hops = seen | front, hops + 1
+            ordered[hops] += len(front)
+    return Counter({hops: count // 2 for hops, count in ordered.items()})

@@ -35,6 +35,8 @@ SIZE_DEPENDENT = [
     "triangle_closing_suggestions",
     "edge_table_merge",
     "vertex_triangles_upsert",
+    "fake_vertex_purge",
+    "triangles_per_color_class",
     "frequency_moments_by_range",
     "heavy_changers",
     "signed_frequency_estimates",

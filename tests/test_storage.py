@@ -6,11 +6,13 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
-from tests.made_up_tables import wheel
+from tests import brute_force
+from tests.made_up_tables import awkward_graph, wheel
 from tests.support import assert_matches_sql, assert_rows, edge_frame
 from tritally.operators.neighbor_index import NeighborIndex
-from tritally.operators.stored import EdgeTable, VertexTriangleTable
-from tritally.plans.structure_sql import EDGE_TABLE_MERGE
+from tritally.operators.stored import EdgeTable, PurgeableGraph, VertexTriangleTable
+from tritally.plans.structure_sql import EDGE_TABLE_MERGE, FAKE_VERTEX_PURGE
+from tritally.settings import PIECE_EDGES
 from tritally.sources import store as store_module
 from tritally.sources.files import Location, OwnFiles
 from tritally.sources.scratch import RollingTable, materialize, scratch_scope, shared_folder
@@ -160,3 +162,50 @@ def test_a_new_edge_at_a_hub_meets_no_old_triangle(spark, both_plans, tmp_path):
         index.add(new)
     assert_rows(index.wedges(new), [(-1, 5, 0), (-1, -2, 0)])
     assert_rows(index.triangles_through(new), [(-1, 0, 5)])
+
+
+def test_an_update_opens_only_the_files_of_its_own_vertices(spark, configure, tmp_path):
+    configure({PIECE_EDGES.key: 20_000})
+    ladder = spark.range(200_000).selectExpr("id AS src", "explode(array(id + 1, id + 2)) AS dst")
+    store = Store(spark, str(tmp_path))
+    with store.transaction():
+        NeighborIndex(store).add(ladder)
+    # The 1,000 new edges lie in two places. Every file elsewhere is deliberately corrupted.
+    new = [(start + n, start + n + 3) for start in (30_100, 150_100) for n in range(500)]
+    files, intact = list((tmp_path / "arcs").rglob("*.parquet")), 0
+    for file in files:
+        vertices = set(pq.read_table(file)["vertex"].to_pylist())
+        if vertices.isdisjoint(end for edge in new for end in edge):
+            file.write_bytes(bytes(file.stat().st_size))
+        else:
+            intact += 1
+    assert intact <= len(files) / 10
+
+    index = NeighborIndex(store)
+    assert_rows(index.known(edge_frame(spark, new)), [])
+    with store.transaction():
+        index.add(edge_frame(spark, new))
+    nearby = [(v + n, v + n + step) for v, _ in new for n in range(-3, 7) for step in (1, 2)]
+    expected = brute_force.triangles(nearby + new) - brute_force.triangles(nearby)
+    assert_rows(index.triangles_through(edge_frame(spark, new)), expected)
+
+
+def test_lookups_find_the_files_that_a_compaction_wrote(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "PARTS_PER_GENERATION", 2)
+    store, edges = Store(spark, str(tmp_path)), sorted(brute_force.simple(awkward_graph()))
+    for part in range(2):
+        with store.transaction():
+            NeighborIndex(store).add(edge_frame(spark, edges[part::2]))
+    assert_rows(NeighborIndex(store).known(edge_frame(spark, edges)).drop("since"), edges)
+
+
+def test_purging_in_parts_and_again_gives_the_same_tables(spark, hostile_dir, tmp_path):
+    fakes = read_table(spark, hostile_dir, "vertex_labels").where("is_fake").toDF("vertex", "fake")
+    for part in ("vertex % 2 = 0", "true", "true"):
+        graph = PurgeableGraph(spark, str(tmp_path))
+        graph.start(read_graph(spark, hostile_dir))
+        graph.purge(fakes.where(part))
+    assert Store(spark, str(tmp_path)).version == 3
+    assert_matches_sql(graph.vertices(), hostile_dir, FAKE_VERTEX_PURGE)
+    gone = {row.vertex for row in fakes.collect()}
+    assert_rows(graph.edges(), filter(gone.isdisjoint, brute_force.simple(awkward_graph())))

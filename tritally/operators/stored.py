@@ -9,10 +9,11 @@ from tritally.functions.hashing import restore_family
 from tritally.functions.numeric import total
 from tritally.operators.aggregation import stack
 from tritally.operators.count_sketch import CountSketch
-from tritally.operators.graph import canonical_edges, edge_ends, ordered_edges
+from tritally.operators.graph import canonical_edges, degrees, edge_ends, ordered_edges
 from tritally.operators.joins import Lookup
 from tritally.operators.neighbor_index import NeighborIndex
 from tritally.operators.ranked_graph import RankedGraph
+from tritally.operators.triangles import CORNERS, list_triangles
 from tritally.sources.scratch import materialize, scratch_scope
 from tritally.sources.store import Store, Table
 
@@ -90,7 +91,7 @@ class VertexTriangleTable:
     )
 
     def __init__(self, spark: SparkSession, path: str):
-        self._store = Store(spark, path, {"kind": "VertexTriangleTable", "layout": 2})
+        self._store = Store(spark, path, {"kind": "VertexTriangleTable", "layout": 3})
         self._index = NeighborIndex(self._store)
 
     def start(self, edges: DataFrame) -> None:
@@ -125,6 +126,78 @@ class VertexTriangleTable:
         return self._store.read(self.COUNTS)
 
 
+class PurgeableGraph:
+    """A stored graph from which vertices can be deleted, with counts that follow.
+
+    Only the triangles among the deleted vertices and their neighbors are searched. Both tables
+    change in one commit, so an interrupted purge leaves the earlier state.
+    """
+
+    EDGES = Table("edges", "src bigint, dst bigint")
+    VERTICES = Table(
+        "vertices",
+        "vertex bigint, degree bigint, triangles bigint, lost_edges bigint, lost_triangles bigint",
+    )
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._store = Store(spark, path, {"kind": "PurgeableGraph"})
+
+    def start(self, edges: DataFrame) -> None:
+        """Write the graph and count it, unless the tables exist already."""
+        if self._store.version:
+            return
+        with scratch_scope(self._store.spark), self._store.transaction():
+            simple = self._store.append(self.EDGES, canonical_edges(edges))
+            counts = RankedGraph(simple).vertex_triangles()
+            intact = counts.selectExpr("*", "0 AS lost_edges", "0 AS lost_triangles")
+            self._store.append(self.VERTICES, intact)
+
+    def purge(self, vertices: DataFrame) -> None:
+        """Delete each ``vertex`` with its edges. Repeated and unknown ids change nothing."""
+        with scratch_scope(self._store.spark):
+            named = Lookup(materialize(vertices.select("vertex").distinct()), "vertex")
+            present = named.join(self.vertices(), "left_semi").selectExpr("vertex", "true AS gone")
+            gone = Lookup(materialize(present), "vertex")
+            if not gone.size:
+                return
+            edges = gone.attach(self.edges(), src="src", dst="dst")
+            cut = Lookup(materialize(degrees(edges.where("src_gone OR dst_gone"))), "vertex")
+            losses = Lookup(materialize(self._losses(gone, cut)), "vertex", size=cut.size)
+            corrected = (
+                losses.join(gone.join(self.vertices(), "left_anti"), "left")
+                .fillna(0, ["cut", "broken"])
+                .selectExpr(
+                    "vertex",
+                    "degree - cut AS degree",
+                    "triangles - broken AS triangles",
+                    "lost_edges + cut AS lost_edges",
+                    "lost_triangles + broken AS lost_triangles",
+                )
+            )
+            with self._store.transaction():
+                self._store.replace(self.VERTICES, corrected)
+                self._store.replace(self.EDGES, edges.where("(src_gone OR dst_gone) IS NULL"))
+
+    def edges(self) -> DataFrame:
+        """The remaining edges ``(src, dst)``, with ``src < dst``."""
+        return self._store.read(self.EDGES)
+
+    def vertices(self) -> DataFrame:
+        """``(vertex, degree, triangles, lost_edges, lost_triangles)``; losses are since the start."""
+        return self._store.read(self.VERTICES)
+
+    def _losses(self, gone: Lookup, cut: Lookup) -> DataFrame:
+        """``(vertex, cut, broken)``: the edges and the triangles that each vertex loses."""
+        flagged = cut.attach(self.edges(), src="src", dst="dst")
+        nearby = materialize(flagged.dropna().select("src", "dst"))
+        triangles = gone.attach(list_triangles(nearby), **{corner: corner for corner in CORNERS})
+        corners = triangles.where("v1_gone OR v2_gone OR v3_gone").selectExpr(
+            "explode(array(v1, v2, v3)) AS vertex", "1 AS broken"
+        )
+        sums = total("degree").alias("cut"), total("broken").alias("broken")
+        return stack([cut.table, corners]).groupBy("vertex").agg(*sums)
+
+
 def save_sketches(sketch: CountSketch, path: str, replace_by: Sequence[str] = ()) -> None:
     """Save sketches with their width and coefficients; a folder that has others refuses them.
 

@@ -2,8 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tritally.operators import clustering, cohesion, components, learning, neighbors
-from tritally.operators.stored import EdgeTable, VertexTriangleTable
+from tritally.operators import (
+    cliques,
+    clustering,
+    cohesion,
+    components,
+    distances,
+    learning,
+    neighbors,
+)
+from tritally.operators.stored import EdgeTable, PurgeableGraph, VertexTriangleTable
 from tritally.plans.defaults import COLORS, DEPTH, WIDTH
 from tritally.sources.scratch import scratch_path
 from tritally.sources.tables import read_graph, read_hashes, read_table
@@ -95,6 +103,18 @@ def triangle_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.triangle_communities(read_graph(spark, data_dir))
 
 
+def maximal_cliques(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the tight groups behind the triangles: cliques that no further vertex can join."""
+    return cliques.maximal_cliques(read_graph(spark, data_dir))
+
+
+def degrees_of_separation(
+    spark: SparkSession, data_dir: str, *, sources: int = distances.SOURCES
+) -> DataFrame:
+    """Estimate the share of connected pairs within each number of hops: is it a small world?"""
+    return distances.degrees_of_separation(read_graph(spark, data_dir), sources)
+
+
 def edge_table_merge(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Keep a table of distinct edges current with the deliveries in ``edge_arrivals``."""
     table = EdgeTable(spark, output or scratch_path(spark, "edge-table"))
@@ -113,6 +133,15 @@ def vertex_triangles_upsert(
     return table.read()
 
 
+def fake_vertex_purge(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Delete the accounts that any verdict calls fake from a stored graph, and mend its counts."""
+    graph = PurgeableGraph(spark, output or scratch_path(spark, "purged-graph"))
+    graph.start(read_graph(spark, data_dir))
+    verdicts = read_table(spark, data_dir, "vertex_labels")
+    graph.purge(verdicts.where("is_fake").selectExpr("vertex_id AS vertex"))
+    return graph.vertices()
+
+
 def link_prediction(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Learn which pairs in ``link_labels`` become edges; the model is saved to ``output``."""
     pairs = read_table(spark, data_dir, "link_labels")

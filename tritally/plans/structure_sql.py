@@ -105,3 +105,13 @@ VERTEX_TRIANGLES_UPSERT = f"""
     SELECT vertex, count(corner) FILTER (since IS NULL) AS triangles_before,
         count(corner) AS triangles_after
     FROM degrees LEFT JOIN corners ON corner = vertex GROUP BY vertex"""
+
+FAKE_VERTEX_PURGE = f"""
+    WITH fakes AS (SELECT vertex_id FROM vertex_labels WHERE is_fake),
+    honest AS (FROM graph_edges WHERE src NOT IN (FROM fakes) AND dst NOT IN (FROM fakes)),
+    earlier AS (WITH {graph()} FROM per_vertex),
+    later AS (WITH {graph("honest")} FROM per_vertex)
+    SELECT vertex, coalesce(later.degree, 0) AS degree, coalesce(later.triangles, 0) AS triangles,
+        earlier.degree - coalesce(later.degree, 0) AS lost_edges,
+        earlier.triangles - coalesce(later.triangles, 0) AS lost_triangles
+    FROM earlier LEFT JOIN later USING (vertex) WHERE vertex NOT IN (FROM fakes)"""
