@@ -38,6 +38,10 @@ def dense(spark):
     return materialize(edge_frame(spark, DENSE)), brute_force.triangles(DENSE)
 
 
+def as_tuples(batches) -> list[tuple]:
+    return [tuple(row.values()) for batch in batches for row in batch.to_pylist()]
+
+
 def shuffled(batches) -> list[pa.RecordBatch]:
     table = pa.Table.from_batches(list(batches))
     return table.sort_by([(name, "ascending") for name in parcels.ADDRESS]).to_batches(3)
@@ -52,7 +56,7 @@ def test_any_levels_and_any_ranking_find_each_triangle_once(edges, levels, pick)
     sent = shuffled(parcels.send([oriented], [], levels[0], listed=True))
     for level, shades in enumerate(levels[1:], start=1):
         sent = shuffled(parcels.relay(sent, [], shades, level))
-    listed = [tuple(r.values()) for batch in parcels.list_pieces(sent, []) for r in batch.to_pylist()]
+    listed = as_tuples(parcels.list_pieces(sent, []))
     assert sorted(tuple(sorted(row)) for row in listed) == sorted(brute_force.triangles(edges))
     assert all(row[0] == min(row, key=rank.get) for row in listed)
     counts = pa.Table.from_batches(list(parcels.count_pieces(sent, [])))
@@ -65,7 +69,7 @@ def test_graphs_that_share_a_task_and_their_ids_stay_apart(several):
     rows = [(str(n % 2), n // 2, *edge) for n, edges in enumerate(several) for edge in edges * 2]
     rows.sort(key=lambda row: row[2:])
     batch = pa.record_batch(list(map(list, zip(*rows))), ["name", "number", "src", "dst"])
-    found = [tuple(r.values()) for b in count_whole([batch], ["name", "number"]) for r in b.to_pylist()]
+    found = as_tuples(count_whole([batch], ["name", "number"]))
     assert sorted(found) == sorted(
         (str(n % 2), n // 2, len(edges), len(brute_force.triangles(edges)))
         for n, edges in enumerate(several)

@@ -111,7 +111,10 @@ def test_plans_stay_in_the_jvm_and_shuffle_no_more_than_needed(spark, small_dir,
     assert not any(node in plan for node in ("Python", "Arrow", "Cartesian", "NestedLoop"))
 
 
-def test_a_triangle_count_shuffles_edges_once_and_lists_once(spark, small_dir, monkeypatch):
+def test_a_triangle_count_shuffles_edges_once_and_lists_once(
+    spark, configure, small_dir, monkeypatch
+):
+    configure({settings.PIECE_EDGES.key: 2000})
     written = []
 
     def note_plan(rows, path):
@@ -119,7 +122,7 @@ def test_a_triangle_count_shuffles_edges_once_and_lists_once(spark, small_dir, m
         return write_table(rows, path)
 
     monkeypatch.setattr("tritally.sources.scratch.write_table", note_plan)
-    plan = executed_plan(triangle_count(read_graph(spark, small_dir), min_colors=2))
+    plan = executed_plan(triangle_count(read_graph(spark, small_dir)))
     # The others are the degrees of a sample, and the final sum.
     assert [text.count("- Exchange ") for text in (*written, plan)] == [1, 3]
     assert not any(node in plan for node in ("EvalPython", "Cartesian", "NestedLoop"))

@@ -254,10 +254,17 @@ def test_a_replay_reads_each_row_group_where_it_lies_and_writes_no_line(
     pq.write_table(pa.table(lines), archive := tmp_path / "a,b.parquet", row_group_size=100)
     written, queries = [], []
     write, start = DataFrameWriter.parquet, DataStreamWriter.start
-    monkeypatch.setattr(
-        DataFrameWriter, "parquet", lambda w, path: written.extend(w._df.columns) or write(w, path)
-    )
-    monkeypatch.setattr(DataStreamWriter, "start", lambda w: queries.append(start(w)) or queries[-1])
+
+    def noting_columns(writer, path):
+        written.extend(writer._df.columns)
+        write(writer, path)
+
+    def noting_query(writer):
+        queries.append(start(writer))
+        return queries[-1]
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_columns)
+    monkeypatch.setattr(DataStreamWriter, "start", noting_query)
     job = StreamFrequencyReport(spark, str(tmp_path / "state"), HASHES, 4, 0, 9, threshold=1450)
     job.replay(archive, deliveries=3)
 

@@ -256,7 +256,8 @@ def test_large_baskets_that_all_overlap_differently(spark):
     np.fill_diagonal(adjacent, 0)
     _, a, b, *_ = HASHES.rows[0]
     color = (a * np.arange(2400) + b) % 8191 % 4
-    exact, pure = (int((m @ m * m).sum()) // 6 for m in (adjacent, adjacent * np.equal.outer(color, color)))
+    sampled = adjacent * np.equal.outer(color, color)
+    exact, pure = (int((matrix @ matrix * matrix).sum()) // 6 for matrix in (adjacent, sampled))
     lines = spark.createDataFrame([(n, item) for n, items in enumerate(baskets) for item in items])
     counted = basket_triangles(lines, "_1", "_2", 4, HASHES[:1])
     assert_rows(counted, [(int(adjacent.sum()) // 2, exact, 16 * pure)])

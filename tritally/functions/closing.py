@@ -70,7 +70,7 @@ class EdgeSet:
             yield left.take(closed), right.take(closed)
 
     def _likely(self, wedges: Wedges) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Left ends with equally many partners are filtered together, as the columns of a matrix."""
+        """Left ends with equally many partners are filtered together, as a matrix."""
         order = grouped_order(wedges.sizes)
         starts, sizes = wedges.starts.take(order), wedges.sizes.take(order)
         blocks = self._blocks(_spread(wedges.lefts.take(order)))

@@ -24,9 +24,9 @@ def _bucket(buckets: int, seed: int) -> Column:
 
 
 def _found_per_bucket(edges: DataFrame, buckets: int, seed: int, by: Sequence[str]) -> DataFrame:
-    bucket, keys = _bucket(buckets, seed), [*by, "bucket"]
+    pairs, bucket, keys = ordered_edges(edges, by), _bucket(buckets, seed), [*by, "bucket"]
     number = F.col("bucket").cast("long") + F.hash(F.lit(0), *by)
-    found = subgraph_triangles(ordered_edges(edges, by), keys, lambda e: e.select("*", bucket), number)
+    found = subgraph_triangles(pairs, keys, lambda rows: rows.select("*", bucket), number)
     return found.groupBy(*keys).agg(F.sum("triangles").alias("triangles"))
 
 

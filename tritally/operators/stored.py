@@ -183,7 +183,7 @@ class PurgeableGraph:
         return self._store.read(self.EDGES)
 
     def vertices(self) -> DataFrame:
-        """``(vertex, degree, triangles, lost_edges, lost_triangles)``; losses are since the start."""
+        """``(vertex, degree, triangles, lost_edges, lost_triangles)``, lost since the start."""
         return self._store.read(self.VERTICES)
 
     def _losses(self, gone: Lookup, cut: Lookup) -> DataFrame:

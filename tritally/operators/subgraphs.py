@@ -102,7 +102,7 @@ def count_whole(batches: Iterable[pa.RecordBatch], by: Sequence[str]) -> Iterato
 def _count_together(graph: np.ndarray, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
     """The edges and the triangles of graphs numbered from 0, treated as one disjoint union."""
     ids, graphs = ShortIds(src, dst), graph[-1] + 1
-    ends, vertices = pd.factorize(np.concatenate([paired(graph, ids.encode(e)) for e in (src, dst)]))
+    ends, vertices = pd.factorize(np.hstack([paired(graph, ids.encode(end)) for end in (src, dst)]))
     _, by_degree = unpaired(np.sort(paired(np.bincount(ends), np.arange(len(vertices)))))
     rank = np.empty(len(vertices), np.uint32)
     rank[by_degree] = np.arange(len(vertices))

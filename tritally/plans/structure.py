@@ -133,7 +133,9 @@ def vertex_triangles_upsert(
     return table.read()
 
 
-def fake_vertex_purge(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def fake_vertex_purge(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Delete the accounts that any verdict calls fake from a stored graph, and mend its counts."""
     graph = PurgeableGraph(spark, output or scratch_path(spark, "purged-graph"))
     graph.start(read_graph(spark, data_dir))
