@@ -12,8 +12,9 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import corpus_database, prose, table
 from tests.support import assert_rows
-from tritally.llm import jobs, suffix_arrays
+from tritally.llm import jobs, repeats, suffix_arrays
 from tritally.llm.repeats import remove_repeats
+from tritally.settings import TILE_ROWS
 
 repetitive = st.lists(st.sampled_from([b"a", b"b", b"\0", b"\xff", b"ab" * 30]), min_size=1)
 
@@ -94,6 +95,35 @@ def test_overlapping_excerpts_across_many_shards(spark, both_plans, window, shar
     assert_rows(found, brute_force(rows, window))
 
 
+@pytest.fixture
+def merged_per_anchor(monkeypatch):
+    """The number of suffixes that each anchor brings to the merge."""
+    sizes, merged = [], repeats._merged
+
+    def counting(suffixes, *arguments):
+        sizes.extend(count for _, count in suffixes.groupBy("anchor").count().collect())
+        return merged(suffixes, *arguments)
+
+    monkeypatch.setattr(repeats, "_merged", counting)
+    return sizes
+
+
+@pytest.mark.parametrize("line_bytes", [95, 195, 400])
+def test_a_line_in_every_text_crowds_no_merge(spark, configure, merged_per_anchor, line_bytes):
+    configure({TILE_ROWS.key: 40})
+    line = prose(100, 0)[:line_bytes]
+    rows = [(n, f"{prose(40, n)}\n{line}\n{prose(40, n + 5000)}") for n in range(1, 1001)]
+    assert_rows(remove_repeats(table(spark, rows), shard_bytes=2048), brute_force(rows, 200))
+    assert max(merged_per_anchor, default=0) <= 40 and sum(merged_per_anchor) < 10 * len(rows)
+
+
+def test_a_row_that_is_repeated_in_many_shards_is_merged_twice(spark, merged_per_anchor):
+    rows = [(1, prose(300, 1))] * 2000
+    found = remove_repeats(table(spark, rows), shard_bytes=8192)
+    assert_rows(found, brute_force(rows[:2], 200) * 1000)
+    assert set(merged_per_anchor) == {2}
+
+
 def test_an_empty_table(spark):
     assert_rows(remove_repeats(table(spark, [])), [])
 

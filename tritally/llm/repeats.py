@@ -9,8 +9,13 @@ the lowest hash. Equal windows have equal anchors at equal offsets, and neighbor
 share theirs. An anchor that occurs once in the corpus can be part of no repeat. The suffixes of
 all others leave their shards as sorted runs, meet by anchor, and are merged by binary search.
 Hashes only decide where suffixes meet; every match is established on the bytes.
+
+An anchor within a very common line would bring too many suffixes together. Its windows are then
+grouped by how far before it they start. The windows of one group have a longer stretch of bytes in
+common, which becomes their anchor, and so on until every anchor is rare enough for the one merge.
 """
 
+import math
 import zlib
 from collections.abc import Iterator
 from functools import partial
@@ -19,18 +24,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tritally.functions.arrays import bounds_of, owners, run_bounds, scramble
 from tritally.llm import suffix_arrays
 from tritally.llm.batches import Batches, chunks, flat_bytes, split_bytes, unbroken
 from tritally.llm.frames import document_key, join_groups, text_of
-from tritally.settings import HOT_KEY_ROWS
+from tritally.operators.aggregation import stack
+from tritally.settings import TILE_ROWS
 from tritally.sources.scratch import materialize, result_only
 
 ANCHOR_BYTES = 32
 
+# The windows of a crowded anchor are cut into this many groups at a time.
+REFINEMENT = 4
+
 # Byte positions from ``start`` up to but excluding ``stop``.
 SPANS = "array<struct<start: int, stop: int>>"
 # The suffix at position ``at`` anchors the windows starting ``near`` to ``far`` bytes before it.
@@ -53,7 +62,8 @@ def remove_repeats(
 
     A null text is empty, and texts shorter than ``min_bytes`` stay whole. A text longer than
     ``shard_bytes`` is spread over overlapping shards. Null is an id like any other. A repeated row
-    is a second occurrence of its text, and comes back each time. An empty table gives no rows.
+    is a second occurrence of its text, and comes back each time. Other columns are ignored, and an
+    empty table gives no rows.
     """
     if not ANCHOR_BYTES <= min_bytes <= shard_bytes <= suffix_arrays.MAX_BYTES // 3:
         most = suffix_arrays.MAX_BYTES // 3
@@ -83,42 +93,91 @@ def remove_repeats(
 def _repeats_across_shards(texts: DataFrame, indexed: DataFrame, window: int) -> DataFrame:
     """``(doc, start, stop)`` for the anchored windows that equal another one."""
     anchors = indexed.select("doc", "shard", F.inline("anchors"))
-    shared = materialize(anchors.groupBy("anchor").count().where("count > 1"))
-    crowded = F.col("count") > HOT_KEY_ROWS.of(texts.sparkSession)
-    request = F.struct(*anchors.drop("doc").columns, crowded.alias("crowded"))
+    counts = _shared(anchors, "anchor")
+    suffixes = _with_texts(join_groups(anchors, counts, ["anchor"], "count"), texts, window)
+    crowded = F.col("count") > TILE_ROWS.of(texts.sparkSession)
+    width = REFINEMENT ** math.ceil(math.log(window - ANCHOR_BYTES + 2, REFINEMENT))
+    ready, copies = [], []
+    while width > 1 and not counts.where(crowded).isEmpty():
+        suffixes, width = materialize(suffixes), width // REFINEMENT
+        ready.append(suffixes.where(~crowded))
+        refined, twins = _collapsed(_refined(suffixes.where(crowded), window, width))
+        copies.append(twins.selectExpr("doc", "at - far AS start", f"at - near + {window} AS stop"))
+        counts = _shared(refined, "anchor")
+        suffixes = join_groups(refined, counts, ["anchor"], "count")
+    doc = texts.select("doc").schema.toDDL()
+    return stack([_merged(stack([*ready, suffixes]).drop("count"), doc, window), *copies])
+
+
+def _shared(rows: DataFrame, key: str) -> DataFrame:
+    return materialize(rows.groupBy(key).count().where("count > 1"))
+
+
+def _with_texts(anchors: DataFrame, texts: DataFrame, window: int) -> DataFrame:
+    """Add the bytes of each anchor's windows as ``text``.
+
+    A row that is repeated in many shards is fetched once. Its suffixes go on twice, which is enough
+    for them to find each other.
+    """
+    origin = F.struct("shard", "rank")
+    suffix = [name for name in anchors.columns if name not in ("doc", "shard", "rank")]
+    twice = F.array_repeat(F.min(origin), F.least(F.count("*"), F.lit(2)).cast("int"))
     requests = materialize(
-        join_groups(anchors, shared, ["anchor"], "count")
+        anchors.groupBy("doc", *suffix)
+        .agg(twice.alias("origins"))
+        .select("*", F.inline("origins"))
         .groupBy("doc")
-        .agg(F.collect_list(request).alias("requests"))
+        .agg(F.collect_list(F.struct("shard", "rank", *suffix)).alias("requests"))
     )
-    suffixes = (
-        texts.join(requests.hint("merge"), "doc")
+    return (
+        texts.dropDuplicates(["doc"])
+        .join(requests.hint("merge"), "doc")
         .select("doc", "text", F.inline("requests"))
         .withColumn("text", F.expr(f"substring(text, at - far + 1, far + {window})"))
     )
-    doc = texts.select("doc").schema.toDDL()
-    merged = (
-        suffixes.where("NOT crowded")
-        .drop("crowded")
-        .repartition("anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(partial(_merge_shards, window=window), f"{doc}, start int, stop int")
+
+
+def _refined(suffixes: DataFrame, window: int, width: int) -> DataFrame:
+    """Cut the windows into groups of ``width`` starts, each anchored on the bytes it shares."""
+    nearest = F.col("group") * width
+    farthest = F.least(nearest + width - 1, F.lit(window - ANCHOR_BYTES))
+    near, far = F.greatest("near", nearest), F.least("far", farthest)
+
+    def around(before: Column, after: Column) -> Column:
+        return F.substring("text", F.col("far") - before + 1, before + after)
+
+    groups = F.expr(f"explode(sequence(int(near DIV {width}), int(far DIV {width}))) AS group")
+    return suffixes.select("*", groups).select(
+        "doc",
+        "shard",
+        "rank",
+        "at",
+        F.xxhash64(F.lit(width), "group", around(nearest, window - farthest)).alias("anchor"),
+        near.alias("near"),
+        far.alias("far"),
+        around(far, window - near).alias("text"),
     )
-    if shared.where(crowded).isEmpty():
-        return merged
-    return merged.union(_count_windows(suffixes.where("crowded"), window))
 
 
-def _count_windows(suffixes: DataFrame, window: int) -> DataFrame:
-    """Split anchors with too many suffixes for one task into their windows, and count those."""
-    windows = materialize(
-        suffixes.selectExpr("*", "explode(sequence(near, far)) AS back").selectExpr(
-            "doc", "at - back AS start", f"substring(text, far - back + 1, {window}) AS text"
-        )
+def _collapsed(suffixes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One of the suffixes that have the very same windows, and all that have such a twin."""
+    # The numbers are stored before any use, so a repeated task cannot change them under a reader.
+    numbered = materialize(suffixes.withColumn("number", F.monotonically_increasing_id()))
+    same = ["anchor", "near", "far", "text"]
+    twins = numbered.groupBy(*same).agg(F.min("number").alias("first"), F.count("*").alias("twins"))
+    marked = materialize(
+        join_groups(numbered, materialize(twins.where("twins > 1")), same, "twins", "left")
+    )
+    firsts = marked.where("(number > first) IS NOT TRUE").select(*suffixes.columns)
+    return firsts, marked.where("twins > 1")
+
+
+def _merged(suffixes: DataFrame, doc: str, window: int) -> DataFrame:
+    return (
+        suffixes.repartition("anchor")
+        .sortWithinPartitions("anchor")
+        .mapInArrow(partial(_merge_shards, window=window), f"{doc}, start int, stop int")
     )
-    repeated = materialize(windows.groupBy("text").count().where("count > 1"))
-    found = join_groups(windows, repeated, ["text"], "count")
-    return found.selectExpr("doc", "start", f"start + {window} AS stop")
 
 
 def _index_shards(batches: Batches, window: int, size: int) -> Iterator[pa.RecordBatch]:
