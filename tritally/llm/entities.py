@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Common given names by script and gender. They are what is detected and what surrogates come from.
+# Common given names by script and gender. They hint at a person, and surrogates come from them.
 GIVEN_NAMES = {
     ("Latin", "female"): """Alice Anna Barbara Camille Carmen Charlotte Claire Claudia Elena
         Elizabeth Emily Emma Fatima Hannah Helen Isabel Jane Jennifer Jessica Julia Karen Laura
@@ -21,13 +21,12 @@ GIVEN_NAMES = {
     ("Greek", "male"): "Ανδρέας Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Χρήστος".split(),
 }
 
-# Forms of address, after which capitalized words are a name.
-TITLES = "Dr Frau Herr Miss Mlle Mme Mr Mrs Ms Prof Señor Señora Sr Sra Г-жа Г-н".split()
-
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _HEXTET = "[0-9a-fA-F]{1,4}"
 KEY_PREFIX = "(?:AKIA|ASIA|gh[pousr]_|sk-|xox[abp]-)"
 SECRET_LABEL = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?[=:] ?["']?"""
+CARD_LABEL = r"(?i:amex|cards?|carte|(?:kredit)?karte|mastercard|tarjeta|visa)\b[\p{Ll} #.:]{1,20}"
+TIMESTAMP = r"^(?:19|20)\d\d(?:0[1-9]|1[0-2])(?:[0-2]\d|3[01])(?:[01]\d|2[0-3])[0-5]\d[0-5]\d"
 
 # The layout of each kind of entity. Where two match at one place, the earlier one wins.
 PATTERNS = {
@@ -38,46 +37,57 @@ PATTERNS = {
     "ipv4": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)",
     "ipv6": rf"(?:{_HEXTET}:){{2}}(?:(?:{_HEXTET}:){{5}}{_HEXTET}"
     rf"|(?:{_HEXTET}:){{0,4}}(?::{_HEXTET}){{1,5}})(?!\w)",
-    # Any sixteen digits, even with a wrong check digit; other lengths only for the large networks.
-    "card": r"(?:\d{16}|\d{4}(?:[ -]\d{4}){3}|[2-6]\d{12,18}|3\d{3}[ -]\d{6}[ -]\d{5})(?!\d)",
+    "card": rf"(?:{CARD_LABEL})?"
+    r"(?:\d{16}|\d{4}(?:[ -]\d{4}){3}|[2-6]\d{12,18}|3\d{3}[ -]\d{6}[ -]\d{5})(?!\d)",
     "ssn": r"\d{3}-\d{2}-\d{4}(?!\d)",
-    "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)"
+    "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-]|[2-9]\d\d )\d{3}[ .-]\d{4}(?!\d)"
     r"|\+\d(?:[ ().-]{0,2}\d){7,14}(?!\.?\d)",
 }
 
-# The start of a mention that is no part of the entity: a secret's label, a country calling code.
-LEAD_INS = {"secret": f"^{SECRET_LABEL}", "phone": r"^(?:\+\d{1,3}(?=\D)|\+[17]|\+\d\d|1(?=\D))"}
+# The start of a mention that is no part of the entity: a label, or a country calling code.
+LEAD_INS = {
+    "secret": f"^{SECRET_LABEL}",
+    "card": f"^{CARD_LABEL}",
+    "phone": r"^(?:\+\d{1,3}(?=\D)|\+[17]|\+\d\d|1(?=\D))",
+}
 
 # Entities that are their digits, however they are punctuated, and those in which case matters.
 NUMBERS = ("card", "ssn", "phone")
 CASE_SENSITIVE = ("secret", "key")
 
-_WORD_START = r"(?<![\p{L}\p{N}])"
-_NAME = r"\p{Lu}['’]?\p{L}{1,30}+(?:-\p{Lu}\p{L}{1,30}+)?(?![\p{L}\p{N}])"
-_ALL_GIVEN = [name for names in GIVEN_NAMES.values() for name in names]
-_GIVEN = f"(?:{'|'.join(_ALL_GIVEN)})"
-_TITLED = rf"(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}+"
-_FULL_NAME = f"(?:{_GIVEN} (?={_GIVEN} ))?{_NAME}(?: {_NAME})?"
-# A name follows a title, or is a known given name and what follows that.
-PERSON = rf"(?=\p{{Lu}}){_WORD_START}(?:{_TITLED}|(?={_GIVEN} {_NAME}))({_FULL_NAME})"
+WORD_START = r"(?<![\p{L}\p{N}])"
+LAYOUTS = f"{WORD_START}(?:{'|'.join(PATTERNS.values())})"
 
+# Every layout holds one of these, and they are much quicker to look for.
+LAYOUT_HINT = "[0-9@=:]|A[KS]IA"
 
-def mention_pattern(text: Column) -> Column:
-    """The pattern of all mentions in a text: the fixed layouts, and each word of its names."""
-    people = F.array_distinct(F.regexp_extract_all(text, F.lit(PERSON), 1))
-    words = F.transform(people, lambda name: F.split(F.concat_ws(" ", name, F.upper(name)), " "))
-    # In descending order, a double-barreled name is tried before its first half.
-    words = F.sort_array(F.array_distinct(F.flatten(words)), asc=False)
-    names = F.transform(words, lambda word: F.concat(word, F.lit(r"(?![\p{L}\p{N}])")))
-    layouts = F.lit(f"{_WORD_START}(?:{'|'.join(PATTERNS.values())}")
-    return F.concat(F.concat_ws("|", layouts, names), F.lit(")"))
+
+def is_given_name(word: Column) -> Column:
+    known = ", ".join(f"'{name.lower()}'" for names in GIVEN_NAMES.values() for name in names)
+    return F.array_contains(F.expr(f"array({known})"), F.lower(word))
 
 
 def kind_of(mention: Column) -> Column:
     """A key of ``PATTERNS``, or ``given`` for a known given name, or ``name`` for any other."""
     layouts = (F.when(mention.rlike(f"^(?:{layout})$"), kind) for kind, layout in PATTERNS.items())
-    is_given = F.lower(mention).isin([name.lower() for name in _ALL_GIVEN])
-    return F.coalesce(*layouts, F.when(is_given, "given").otherwise("name"))
+    return F.coalesce(*layouts, F.when(is_given_name(mention), "given").otherwise("name"))
+
+
+def with_check_digit(number: Column) -> Column:
+    """A string of digits with its last one set so that it passes the Luhn check."""
+    body = F.left(number, F.length(number) - 1)
+    doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
+    terms = F.transform(
+        F.split(F.reverse(body), "").cast("array<int>"),
+        lambda digit, place: F.when(place % 2 == 0, doubled[digit]).otherwise(digit),
+    )
+    total = F.aggregate(terms, F.lit(0), lambda so_far, term: so_far + term)
+    return F.concat(body, F.pmod(-total, 10).cast("string"))
+
+
+def is_card(label: Column, digits: Column) -> Column:
+    """Whether a number of a card's layout is called one, or else checks out and is no time."""
+    return (label != "") | (with_check_digit(digits) == digits) & ~digits.rlike(TIMESTAMP)
 
 
 def lead_in(kind: Column, mention: Column) -> Column:

@@ -1,7 +1,7 @@
 """DataFrame steps that several corpus operators share."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +25,18 @@ def document_key(id_column: str, text_column: str) -> Column:
     return F.struct(F.col(id_column).alias("id"), F.xxhash64(text_of(text_column)).alias("version"))
 
 
+def scattered(
+    items: Column, place: Callable[[Column], Column], value: Callable[[Column], Column]
+) -> Column:
+    """An array with each item's value at its place, and null between. Places must be ascending."""
+
+    def up_to(item: Column, index: Column) -> Column:
+        between = place(item) - F.zeroifnull(place(F.get(items, index - 1)) + 1)
+        return F.concat(F.array_repeat(F.lit(None), between), F.array(value(item)))
+
+    return F.flatten(F.transform(items, up_to))
+
+
 def join_groups(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, how: str = "inner"
 ) -> DataFrame:

@@ -3,12 +3,14 @@
 import hashlib
 import string
 from collections.abc import Callable
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tritally.llm import entities
-from tritally.llm.frames import document_key, join_groups
+from tritally.functions.parsing import evaluated_once
+from tritally.llm import entities, people
+from tritally.llm.frames import document_key, join_groups, scattered
 from tritally.operators.aggregation import stack
 from tritally.sources.scratch import materialize, result_only
 
@@ -45,6 +47,9 @@ def replace_personal_data(
 ) -> DataFrame:
     """Replace names, e-mail and IP addresses, phone, card and social security numbers and secrets.
 
+    ``people`` tells how names are found; the rest is found by its layout. A number is a card's only
+    if a word before it says so, or if it passes the Luhn check.
+
     Each entity gets a surrogate of its own type, drawn from the secret ``key`` and the entity. A
     given name becomes another of its gender and script, and other names keep their script and
     gendered ending. Numbers keep their punctuation, card numbers pass the Luhn check, and secrets
@@ -56,48 +61,74 @@ def replace_personal_data(
     scratch tables that hold real entities are deleted before this returns.
 
     Returns ``(id, text, entities)`` for every row, with the number of mentions replaced. Texts are
-    searched whole; null, empty and clean ones come back unchanged. Where patterns tie, the order
-    of ``entities.PATTERNS`` decides. Null ids and repeated rows are treated like any others. An
-    empty table gives no rows.
+    searched whole; null, empty and clean ones come back unchanged, and only those with a
+    candidate are shuffled. Where patterns tie, the order of ``entities.PATTERNS`` decides. Null ids
+    and repeated rows are treated like any others. Other columns are ignored, and an empty table
+    gives no rows.
     """
     if not key:
         raise ValueError("the key must not be empty")
     texts = docs.select(
         document_key(id_column, text_column).alias("doc"), F.col(text_column).alias("text")
     )
+    text = F.col("text")
+    has_run = text.rlike(people.RUN)
+    is_suspect = text.rlike(entities.LAYOUT_HINT) & text.rlike(entities.LAYOUTS) | has_run
     with result_only(docs.sparkSession) as keep:
-        mentions = materialize(_mentions(texts))
+        suspects = materialize(texts.where(is_suspect).withColumn("has_run", has_run))
+        names = people.name_words(suspects.where("has_run"), texts)
+        mentions = materialize(_mentions(suspects, names))
         found = materialize(mentions.groupBy("kind", "value").count())
         assigned = _assign(found, hashlib.sha256(key.encode()).hexdigest())
         edit = F.struct("number", F.concat("lead_in", _spelled_alike()).alias("replacement"))
-        edits = keep(
+        edits = (
             join_groups(mentions, assigned, ["kind", "value"], "count")
             .groupBy("doc")
-            .agg(F.sort_array(F.collect_set(edit))["replacement"].alias("replacements"))
+            .agg(F.sort_array(F.collect_set(edit)).alias("edits"))
         )
-    text = F.col("text")
-    gaps = F.split(text, entities.mention_pattern(text))
-    rewritten = F.zip_with(gaps, "replacements", lambda gap, new: F.concat_ws("", gap, new))
-    is_clean = F.col("replacements").isNull()
-    # The edits grow with the corpus, so they are never broadcast.
-    return texts.join(edits.hint("merge"), "doc", "left").select(
-        F.col("doc.id").alias(id_column),
-        F.when(is_clean, text).otherwise(F.array_join(rewritten, "")).alias(text_column),
-        F.coalesce(F.array_size("replacements"), F.lit(0)).alias("entities"),
-    )
+        # The edits grow with the corpus, so they are never broadcast.
+        rewritten = keep(_rewritten(suspects.join(materialize(edits).hint("merge"), "doc", "left")))
+    clean = texts.where(text.isNull() | ~is_suspect).select("doc.id", "text", F.lit(0))
+    return rewritten.union(clean).toDF(id_column, text_column, "entities")
+
+
+def _by_pattern(apply: Callable[[str], Column]) -> Column:
+    """Apply a text's pattern: the layouts and, if it has a run, any capitalized word."""
+    with_words = f"{entities.LAYOUTS}|{entities.WORD_START}{people.CAPITALIZED}"
+    return F.when(F.col("has_run"), apply(with_words)).otherwise(apply(entities.LAYOUTS))
+
 
+def _matches() -> Column:
+    return _by_pattern(lambda pattern: F.regexp_extract_all("text", F.lit(pattern), 0))
 
-def _mentions(texts: DataFrame) -> DataFrame:
-    """One row per mention, with its ``number`` in the text and the entity that it names."""
-    text, mention, kind = F.col("text"), F.col("mention"), F.col("kind")
-    found = F.regexp_extract_all(text, entities.mention_pattern(text), 0)
+
+def _mentions(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """One row per match that names an entity, with its ``number`` among its text's matches."""
+    mention, kind, value = F.col("word"), F.col("kind"), F.col("value")
+    matches = materialize(texts.select("doc", F.posexplode(_matches()).alias("number", "word")))
+    is_word = mention.rlike(f"^{people.CAPITALIZED}$") & ~mention.rlike(entities.LAYOUTS)
+    named = matches.where(is_word).join(names.hint("merge"), ["doc", "word"], "left_semi")
     return (
-        texts.select("doc", F.posexplode(found).alias("number", "mention"))
-        .withColumn("kind", entities.kind_of(mention))
-        .withColumn("lead_in", entities.lead_in(kind, mention))
+        named.unionByName(matches.where(~is_word))
+        .withColumn("kind", evaluated_once(entities.kind_of(mention)))
+        .withColumn("lead_in", evaluated_once(entities.lead_in(kind, mention)))
         .withColumn("spelling", F.substr(mention, F.length("lead_in") + 1))
-        .withColumn("value", entities.identity(kind, F.col("spelling")))
-        .drop("mention")
+        .withColumn("value", evaluated_once(entities.identity(kind, F.col("spelling"))))
+        .where(F.when(kind == "card", entities.is_card(F.col("lead_in"), value)).otherwise(True))
+        .drop("word")
+    )
+
+
+def _rewritten(texts: DataFrame) -> DataFrame:
+    """``(id, text, entities)`` after the ``edits``, in time linear in a text's length."""
+    replacements = scattered(F.col("edits"), itemgetter("number"), itemgetter("replacement"))
+    mentions = F.zip_with(replacements, _matches(), lambda new, old: F.coalesce(new, old))
+    gaps = _by_pattern(lambda pattern: F.split("text", pattern))
+    parts = F.zip_with(gaps, mentions, lambda gap, mention: F.concat_ws("", gap, mention))
+    return texts.select(
+        "doc.id",
+        F.when(F.isnull("edits"), F.col("text")).otherwise(F.array_join(parts, "")).alias("text"),
+        F.zeroifnull(F.array_size("edits")).alias("entities"),
     )
 
 
@@ -143,13 +174,14 @@ def _with_candidates(found: DataFrame, key: str, attempt: int) -> DataFrame:
         .otherwise(_scrambled(loosened, seed, OPAQUE))
     )
     surrogate = F.col("surrogate")
+    checked = entities.with_check_digit(surrogate)
     inner_length = F.length(value) - F.length("start") - F.length("end")
     return (
         found.withColumns({"start": kept(KEPT_START), "end": kept(KEPT_END)})
         .withColumn("core", F.substr(value, F.length("start") + 1, inner_length))
         .withColumn("seed", F.sha2(F.concat_ws(" ", F.lit(f"{key} {attempt}"), kind, core), 256))
         .withColumn("surrogate", F.concat("start", drawn, "end"))
-        .withColumn("surrogate", F.when(kind == "card", _luhn(surrogate)).otherwise(surrogate))
+        .withColumn("surrogate", F.when(kind == "card", checked).otherwise(surrogate))
         .select(*found.columns, "surrogate")
     )
 
@@ -200,18 +232,6 @@ def _ipv4_address(address: Column, seed: Column, same_widths: bool) -> Column:
     return F.array_join(F.transform(F.split(address, r"\."), octet).cast("array<string>"), ".")
 
 
-def _luhn(number: Column) -> Column:
-    """The number with its last digit set so that it passes the Luhn check."""
-    body = F.left(number, F.length(number) - 1)
-    doubled = F.lit([0, 2, 4, 6, 8, 1, 3, 5, 7, 9])
-    terms = F.transform(
-        F.split(F.reverse(body), "").cast("array<int>"),
-        lambda digit, place: F.when(place % 2 == 0, doubled[digit]).otherwise(digit),
-    )
-    total = F.aggregate(terms, F.lit(0), lambda so_far, term: so_far + term)
-    return F.concat(body, F.pmod(-total, 10).cast("string"))
-
-
 def _spelled_alike() -> Column:
     """The ``surrogate`` with the punctuation or the capitals of a mention's ``spelling``."""
     kind, spelling, surrogate = F.col("kind"), F.col("spelling"), F.col("surrogate")
