@@ -119,7 +119,8 @@ def brute_force(rows, expected=()) -> tuple[list, list]:
 def random_rows(conv_id: int, size: int) -> list[tuple]:
     pick = random.Random(conv_id)
     roles = pick.choices(["user", "assistant", "system", "tool"], [4, 4, 2, 1], k=size)
-    texts = (pick.choice([f"Turn {n}.", f"Turn {n}?", f"Cut {n}", "Again.", ""]) for n in range(size))
+    forms = pick.choices(["Turn {}.", "Turn {}?", "Cut {}", "Again.", ""], k=size)
+    texts = map(str.format, forms, range(size))
     return [(conv_id, pick.randrange(2 * size), *turn) for turn in zip(roles, texts)]
 
 
@@ -136,7 +137,8 @@ def test_the_pruned_search_of_these_tests_equals_the_exhaustive_one():
 
 
 def test_every_short_conversation_and_many_longer_ones(spark):
-    kinds = [*product(["system", "user", "assistant", "tool"], ["Fine {}.", "Cut {}"]), ("user", "")]
+    roles = ["system", "user", "assistant", "tool"]
+    kinds = [*product(roles, ["Fine {}.", "Cut {}"]), ("user", "")]
     shapes = [shape for size in range(1, 4) for shape in product(kinds, repeat=size)]
     rows = [
         (-1 - number, turn, role, text.format(turn))

@@ -67,7 +67,7 @@ class Layout:
         return mixed & self.shard_words - 1, bits
 
     def inserts(self, hashes: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        """A task's share of both filters in sparse form: each slot once or, if it repeats, twice."""
+        """A task's share of both filters in sparse form: its slots, each at most twice."""
         batches = (pa.record_batch({"hash": some}) for some in hashes)
         for batch in gathered(batches, INSERT_BYTES):
             held = batch["hash"].to_numpy()

@@ -159,7 +159,7 @@ def _whole_segments(rows: DataFrame) -> DataFrame:
 def _cut_segments(rows: DataFrame, segment_bytes: int) -> DataFrame:
     """Bounded segments of long conversations, numbered in order but with gaps."""
     # The task that a row comes from lets the sort split even a mass of identical rows.
-    in_order = rows.withColumn("task", F.spark_partition_id()).orderBy("conversation", *TURN, "task")
+    in_order = rows.withColumn("task", F.spark_partition_id()).sort("conversation", *TURN, "task")
     placed = materialize(in_order.withColumn("place", F.monotonically_increasing_id()))
     alike = ["conversation", "role", "text"]
     copies = placed.groupBy(*alike).agg(F.min("place").alias("first"), F.count("*").alias("copies"))
@@ -297,13 +297,15 @@ def _summaries(solved: DataFrame) -> DataFrame:
     def is_legal(before: Column, role: Column) -> Column:
         return F.concat(F.left(before, F.lit(1)), F.left(role, F.lit(1))).isin(LEGAL_NEIGHBORS)
 
-    wide = "decimal(21)"
-    holes = with_previous("turn", lambda last, turn: F.greatest(turn.cast(wide) - last - 1, F.lit(0)))
+    def wide(number: Column) -> Column:
+        return number.cast("decimal(21)")
+
+    holes = with_previous("turn", lambda last, turn: F.greatest(wide(turn) - last - 1, F.lit(0)))
     lines = F.transform(_repaired(), lambda turn: F.concat_ws(":", turn["role"], turn["text"]))
     return solved.select(
         *KEY,
         "position",
-        F.aggregate(holes, F.lit(0).cast(wide), lambda n, more: (n + more).cast(wide)).alias("gaps"),
+        F.aggregate(holes, wide(F.lit(0)), lambda n, more: wide(n + more)).alias("gaps"),
         *(count(F.col("turns.fault"), fault).alias(name) for name, fault in FAULTS.items()),
         count(with_previous("role", is_legal), False).alias("illegal"),
         "path.cost",

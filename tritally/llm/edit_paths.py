@@ -39,7 +39,7 @@ FINAL_COSTS = [NEVER, NEVER, NEVER, 0]
 # Segments are solved in slabs of about this many turns.
 SLAB_TURNS = 1 << 16
 
-PATH_TYPE = "struct<cost: long, exit: int, steps: array<struct<edit: string, row: int, state: int>>>"
+PATH_TYPE = "cost long, exit int, steps array<struct<edit: string, row: int, state: int>>"
 
 
 class _Trellis(NamedTuple):

@@ -20,7 +20,7 @@ from tritally.functions.arrays import bounds_of, owners
 from tritally.functions.numeric import total
 from tritally.llm.batches import Batches, chunks, prefer_small_batches, string_hashes
 from tritally.llm.bloom import INSERTS_COLUMNS, Layout, TwiceFilter
-from tritally.llm.frames import document_key, join_groups, valid_text_of
+from tritally.llm.frames import document_key, join_groups, scattered, valid_text_of
 from tritally.operators.joins import Lookup
 from tritally.settings import BROADCAST_BYTES
 from tritally.sources.scratch import materialize, result_only
@@ -90,7 +90,8 @@ def suspect_lines(texts: DataFrame, min_chars: int = 1) -> DataFrame:
         return scan(texts, _probed, SUSPECT_COLUMNS, layout=twice.layout, words=words)
     cells = materialize(scan(texts, _cells, "line int, word long, mask long", layout=twice.layout))
     hits = Lookup(twice.table, "word").join(cells).where("bits & mask = mask")
-    return scan(Lookup(materialize(_per_document(hits)), "doc").join(texts), _named, SUSPECT_COLUMNS)
+    named = Lookup(materialize(_per_document(hits)), "doc")
+    return scan(named.join(texts), _named, SUSPECT_COLUMNS)
 
 
 def _confirmed(suspects: DataFrame, min_documents: int, keep_first: bool) -> DataFrame:
@@ -114,12 +115,7 @@ def _line_count(text: Column) -> Column:
 
 def _without(text: Column, lines: Column) -> Column:
     """A text without the lines of some ascending numbers, in time linear in its length."""
-
-    def up_to(line: Column, index: Column) -> Column:
-        staying = line - F.coalesce(F.get(lines, index - 1) + 1, F.lit(0))
-        return F.array_append(F.array_repeat(F.lit(False), staying), True)
-
-    goes = F.flatten(F.transform(lines, up_to))
+    goes = scattered(lines, place=lambda line: line, value=F.isnotnull)
     left = F.zip_with(F.split(text, "\n"), goes, lambda line, go: F.when(go, None).otherwise(line))
     return F.array_join(left, "\n")
 
