@@ -20,7 +20,14 @@ from pyspark.sql.types import StructType
 
 from tritally.llm.batches import CHUNK_BYTES, Batches, chunks
 from tritally.llm.frames import document_key, join_groups, text_of
-from tritally.llm.warc_format import WarcError, gzip_member, header_block, read_records, sha1_label
+from tritally.llm.warc_format import (
+    MAX_HEADER_BYTES,
+    WarcError,
+    gzip_member,
+    header_block,
+    read_records,
+    sha1_label,
+)
 from tritally.operators.joins import Lookup
 from tritally.settings import require_positive
 from tritally.sources.files import Location
@@ -60,7 +67,8 @@ def write_warc(
 
     The payload is the whole html in UTF-8, and empty for null. A null address is ``about:blank``,
     and characters that no URI may hold are percent-encoded. Rows without an id are left out, and
-    a repeated row gives the same record each time. An empty table gives an empty folder.
+    a repeated row gives the same record each time. Other columns are ignored, and an empty table
+    gives an empty folder.
     """
     require_positive(file_bytes=file_bytes)
     rows = pages.where(F.col(id_column).isNotNull()).select(
@@ -141,7 +149,13 @@ def _page_record(
     return gzip_member(headers, block, level)
 
 
-def read_warc(spark: SparkSession, path: str, *, skip_damaged: bool = False) -> DataFrame:
+def read_warc(
+    spark: SparkSession,
+    path: str,
+    *,
+    skip_damaged: bool = False,
+    max_header_bytes: float = MAX_HEADER_BYTES,
+) -> DataFrame:
     """One row per record of the ``.warc.gz`` files under ``path``.
 
     A task reads a file front to back, inflates one gzip member per record, frames the block by its
@@ -150,7 +164,8 @@ def read_warc(spark: SparkSession, path: str, *, skip_damaged: bool = False) ->
     Returns ``(file, offset, size, headers, http_headers, payload, error)``, where ``offset`` and
     ``size`` locate the member, followed by ``record_type``, ``url`` and ``payload_digest``. Header
     names are in lower case, and an absent header is null. A damaged record fails the job; with
-    ``skip_damaged`` it is a row with an ``error``. Empty files and folders give no rows.
+    ``skip_damaged`` it is a row with an ``error``. Headers beyond ``max_header_bytes`` count as
+    damage, which guards against foreign archives. Empty files and folders give no rows.
     """
     reader = spark.read.options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
     files = reader.format("binaryFile").load(path).select("path", "content")
@@ -163,7 +178,7 @@ def read_warc(spark: SparkSession, path: str, *, skip_damaged: bool = False) ->
         rows, held = [], 0
         for file, stream in _opened(batches):
             with stream:
-                for record in read_records(stream):
+                for record in read_records(stream, max_header_bytes):
                     if record.error and not skip_damaged:
                         raise WarcError(f"{file} at byte {record.offset}: {record.error}")
                     rows.append({"file": file, **vars(record)})

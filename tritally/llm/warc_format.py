@@ -85,17 +85,17 @@ class _Members:
         self._pending = seen[found:] if found >= 0 else b""
 
 
-def read_records(stream: BinaryIO) -> Iterator[Record]:
+def read_records(stream: BinaryIO, max_header_bytes: float = MAX_HEADER_BYTES) -> Iterator[Record]:
     """The records of a seekable stream in order, holding one of them in memory at a time.
 
-    A member with a wrong checksum, length or digest gives a record with an ``error``, and reading
-    goes on with the next member.
+    A member with a wrong checksum, length or digest, or with headers that outgrow the limit, gives
+    a record with an ``error``, and reading goes on with the next member.
     """
     members = _Members(stream)
     while members.start_next():
         record = Record(members.position())
         try:
-            record.headers, block = _read_frame(members)
+            record.headers, block = _read_frame(members, max_header_bytes)
             record.http_headers, record.payload = _verified_content(record.headers, block)
         except (WarcError, zlib.error) as error:
             record.error = str(error)
@@ -104,10 +104,10 @@ def read_records(stream: BinaryIO) -> Iterator[Record]:
         yield record
 
 
-def _read_frame(members: _Members) -> tuple[dict[str, str], bytes]:
+def _read_frame(members: _Members, max_header_bytes: float) -> tuple[dict[str, str], bytes]:
     start = b""
     while BLANK_LINE not in start:
-        if len(start) > MAX_HEADER_BYTES or not (more := members.read(READ_BYTES)):
+        if len(start) > max_header_bytes or not (more := members.read(len(start) or READ_BYTES)):
             raise WarcError("the record's headers do not end")
         start += more
     head, _, rest = start.partition(BLANK_LINE)
