@@ -2,12 +2,13 @@
 
 from itertools import product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import DOCUMENT_COLUMNS, prose, table
 from tests.support import assert_rows
-from tritally.llm import jobs, markup
+from tritally.llm import jobs, language_model, markup
 from tritally.llm.language_id import identify_languages
 from tritally.llm.language_model import TextModel
 from tritally.llm.tables import read_table
@@ -99,6 +100,44 @@ def test_ties_go_to_the_first_language_and_are_not_accepted(spark):
     assert_rows(found, [(n, "aa", 0.5, "aa", False) for n in (1, 2)])
 
 
+def test_stray_and_surplus_labels_are_left_out_of_the_model(spark, monkeypatch):
+    strays = ["".join(letters) for letters in product("klmnopq", repeat=3)]
+    labels = ["en"] * 2000 + ["de"] * 30 + ["fr"] * 20 + strays
+    docs = table(spark, [(0, "some text", label, None) for label in labels], DOCUMENT_COLUMNS)
+    assert len(strays) > language_model.MAX_LANGUAGES
+    assert TextModel.fit(docs).languages == ("de", "en", "fr")
+    monkeypatch.setattr(language_model, "MAX_LANGUAGES", 2)
+    assert TextModel.fit(docs).languages == ("de", "en")
+
+
+def test_the_posterior_equals_its_formula_row_by_row(spark, model):
+    hosts = ["a.x.com", "b.x.com", "a.y.com", "a.y.de", "a.z.de"]
+    texts = [SHARED, prose(2, 1, "de"), prose(30, 2), prose(1, 3), "", prose(9, 4, "de")]
+    rows = [(n, texts[n % 6], [None, "de", "en"][n % 7 % 3], hosts[n % 5]) for n in range(41)]
+    docs = table(spark, rows, DOCUMENT_COLUMNS)
+    shares = np.array([s for _, s in sorted(model.likelihoods(docs["doc_id", "text"]).collect())])
+    corpus = (shares.sum(axis=0) + 1) / (len(rows) + 3)
+    tag, host = (np.array([row[column] for row in rows]) for column in (2, 3))
+    domain, suffix = (np.array([name.split(".", cuts)[-1] for name in host]) for cuts in (1, 2))
+
+    def leaning(hint: str, trust: float) -> np.ndarray:
+        hinted = np.array(model.classes) == hint
+        return (1 - trust) * corpus + trust * hinted if hinted.any() else corpus
+
+    def shrunk(others: np.ndarray, parent: np.ndarray) -> np.ndarray:
+        return (shares[others].sum(axis=0) + 5 * parent) / (others.sum() + 5)
+
+    expected, row = [], np.arange(len(rows))
+    for n in row:
+        prior = leaning(suffix[n], 0.7)
+        for outer, inner in [(suffix, domain), (domain, host), (host, row)]:
+            prior = shrunk((outer == outer[n]) & (inner != inner[n]), prior)
+        odds = shrunk((tag == tag[n]) & (row != n), leaning(tag[n], 0.9)) / corpus if tag[n] else 1
+        posterior = shares[n] * prior * odds
+        expected.append((n, model.classes[posterior.argmax()], max(posterior) / sum(posterior)))
+    assert_rows(identify(spark, model, rows).select("doc_id", "language", "confidence"), expected)
+
+
 def test_empty_tables(spark, model):
     assert_rows(identify(spark, model, []), [])
     untrained = TextModel.fit(table(spark, [], DOCUMENT_COLUMNS))

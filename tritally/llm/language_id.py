@@ -59,8 +59,8 @@ def identify_languages(
 
     Null and empty texts, texts without letters and texts in no language of the model are ``und``.
     Rows without an address form one host, and a null tag adds nothing. Ties go to the language
-    first in the alphabet. Null keys and repeated rows are scored like any others. An empty table
-    gives no rows.
+    first in the alphabet. Null keys and repeated rows are scored like any others. Other columns
+    are ignored, and an empty table gives no rows.
     """
     if smoothing <= 0:
         raise ValueError(f"smoothing must be positive, got {smoothing!r}")

@@ -21,6 +21,10 @@ BUCKET_BITS = 17
 # With half a megabyte of weights per language, this bounds what is collected and broadcast.
 MAX_LANGUAGES = 256
 
+# A label is stray if it has fewer texts than this, and under this share of the commonest one's.
+STRAY_TEXTS = 20
+STRAY_SHARE = 0.001
+
 SPACE = ord(" ")
 # Lower-case ASCII letters and the bytes of other scripts stay; all else becomes a space.
 LETTERS = np.array([b if b >= 128 or chr(b).islower() else SPACE for b in range(256)], np.uint8)
@@ -68,8 +72,9 @@ class TextModel:
     ) -> "TextModel":
         """Count the grams of about ``examples_per_language`` whole texts of each label.
 
-        The texts are chosen by hash. Rows without a label are not used; without any label there
-        are no languages, and every text is undetermined.
+        The texts are chosen by hash. Rows without a label are not used, nor are stray labels and
+        those beyond the ``MAX_LANGUAGES`` commonest; their texts are later judged like any others.
+        Without any label there are no languages, and every text is undetermined.
         """
         require_positive(examples_per_language=examples_per_language)
         prefer_small_batches(examples.sparkSession)
@@ -77,13 +82,14 @@ class TextModel:
             primary_language(F.col(label_column)).alias("label"),
             valid_text_of(text_column).alias("text"),
         ).where(F.col("label") != UNDETERMINED)
-        sizes = dict(sorted(labeled.groupBy("label").count().limit(MAX_LANGUAGES + 1).collect()))
-        if len(sizes) > MAX_LANGUAGES:
-            raise ValueError(f"{label_column} names more than {MAX_LANGUAGES} languages")
+        labels = labeled.groupBy("label").count().orderBy(F.desc("count"), "label")
+        commonest = dict(labels.take(MAX_LANGUAGES))
+        least = min(STRAY_TEXTS, STRAY_SHARE * max(commonest.values(), default=0))
+        sizes = {label: size for label, size in sorted(commonest.items()) if size >= least}
         counts = np.zeros((len(sizes), 2**BUCKET_BITS))
         if sizes:
             number = (F.array_position(F.lit(list(sizes)), F.col("label")) - 1).cast("int")
-            draw = F.pmod(F.xxhash64("text"), F.lit(list(sizes.values()))[number])
+            draw = F.pmod(F.xxhash64("text"), F.get(F.lit(list(sizes.values())), number))
             found = (
                 labeled.where(draw < examples_per_language)
                 .select(number.alias("language"), "text")
