@@ -1,5 +1,6 @@
 """The co-trained classifier, judged on labels that it has not seen."""
 
+import math
 import random
 
 import numpy as np
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import DOCUMENT_COLUMNS, prose, table
 from tests.support import assert_rows, rows_of
-from tritally.llm import jobs
-from tritally.llm.logistic import Logistic
+from tritally.llm import jobs, quality
+from tritally.llm.logistic import Logistic, softened
 from tritally.llm.quality import score_quality
 from tritally.llm.tables import read_table
 from tritally.llm.text_features import content_features
@@ -57,6 +58,39 @@ def test_metadata_teaches_the_content_view_a_kind_of_junk_that_has_no_label(spar
     assert content_score(rounds=2) < 0.2 < 0.5 < content_score(rounds=0)
 
 
+def test_one_round_equals_co_training_row_by_row(spark):
+    rows = [(n, shouted(n) if n % 3 else prose(40, n), "en", f"s{n % 3}") for n in range(400)]
+    docs, truth = table(spark, rows, DOCUMENT_COLUMNS), np.arange(400) % 3 == 0
+    described = sorted(quality._features(docs, ["source"], "doc_id", "text").collect())
+    slots = [np.eye(quality.METADATA_SLOTS)[row.metadata[0]] for row in described]
+    views = {"content": np.array([row.content for row in described]), "metadata": np.array(slots)}
+    held = [n for n in range(300) if described[n].text_hash % quality.FOLDS == 0]
+    seed = [(n, truth[n]) for n in range(300) if n not in held]
+
+    def log_odds(view: str, lessons: list[tuple]) -> np.ndarray:
+        numbers, labels = map(np.array, zip(*lessons))
+        model = Logistic.fit(views[view][numbers], labels, quality.PENALTIES[view])
+        return model.calibrated(views[view][held], truth[held]).log_odds(views[view])
+
+    def surest(view: str) -> list[tuple]:
+        best = {}
+        for n, odds in list(enumerate(log_odds(view, seed)))[300:]:
+            lanes = math.ceil(30 * (101 if odds > 0 else 201) / 302)
+            lane, row = (odds > 0, described[n].text_hash % lanes), described[n].content
+            if abs(odds) >= math.log(0.95 / 0.05):
+                best[lane] = max(best.get(lane, ()), (abs(odds), row, n))
+        return [(n, label) for (label, _), (*_, n) in best.items()]
+
+    taught = {"content": surest("metadata"), "metadata": surest("content")}
+    odds = np.column_stack([log_odds(view, seed + taught[view]) for view in views])
+    combined = Logistic.fit(odds[held], softened(truth[held]), 1.0).log_odds(odds)
+    labels = table(spark, enumerate(truth[:300].astype(int).tolist()), LABEL_COLUMNS)
+    scored = score_quality(docs, labels, ["source"], rounds=1, labels_per_round=30)
+    scores = np.array([row[1:4] for row in rows_of(scored)])
+    assert all(taught.values())
+    assert np.allclose(np.log(scores / (1 - scores)), np.column_stack([odds, combined]), atol=0.01)
+
+
 def test_odd_rows_and_labels(spark, cluster_plans):
     rows = [(n, shouted(n) if n % 2 else prose(40, n), None, None) for n in range(80)]
     odd = [(100, None), (101, ""), (102, shouted(1) * 3000), *[(103, prose(40, 103))] * 2]

@@ -33,7 +33,7 @@ def exact_duplicates(
 
     A null text is empty, and all empty texts are copies. A text of any length is hashed whole.
     Rows without an id are left out. A repeated row counts in ``group_size`` each time, and comes
-    back each time with the same verdict. An empty table gives no rows.
+    back each time with the same verdict. Other columns are ignored; an empty table gives no rows.
     """
     texts = docs.where(F.col(id_column).isNotNull()).select(
         document_key(id_column, text_column).alias("doc"), text_of(text_column).alias("text")

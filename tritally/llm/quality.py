@@ -72,7 +72,8 @@ def score_quality(
     Texts count whole, whatever their length; a null or empty one has a ``quality_score`` of 0.
     Null metadata is a category of its own. Null labels are ignored, several labels of one document
     are decided by majority, and a tie leaves it unlabeled. Without labels, all odds are even. Null
-    ids and repeated rows are scored like any others. An empty table gives no rows.
+    ids and repeated rows are scored like any others. Other columns are ignored, and an empty table
+    gives no rows.
     """
     require_positive(labels_per_round=labels_per_round, max_labeled=max_labeled)
     if not metadata or rounds < 0 or not 0.5 < min_confidence < 1:
