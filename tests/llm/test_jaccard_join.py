@@ -99,6 +99,30 @@ def test_classes_alone_skip_pairs_but_still_find_every_outsider(spark):
     assert_rows(JaccardJoin(table(spark, rows), tile_texts=4).classes(), expected)
 
 
+def shipped_texts(join: JaccardJoin) -> int:
+    return join._units(join._every_seat()).count()
+
+
+def test_texts_that_only_share_boilerplate_travel_about_once(spark):
+    def with_boilerplate(count: int) -> list[tuple]:
+        own = (" ".join(f"w{n}x{k}" for k in range(25)) for n in range(count))
+        rows = list(enumerate(f"{prose(120, 1)} {text}" for text in own))
+        return [*rows, (-1, f"{rows[0][1]} more"), (-2, f"{rows[1][1]} more")]
+
+    few, many = (JaccardJoin(table(spark, with_boilerplate(n)), tile_texts=16) for n in (400, 1600))
+    assert shipped_texts(many) <= min(5 * shipped_texts(few), 2 * 1600)
+    assert_rows(few.classes_with_links(), expected_classes(with_boilerplate(400)))
+
+
+def test_a_group_of_near_copies_is_verified_once_and_not_in_every_band(spark):
+    rows = [(n, edited(words(150, 1), 1 + n % 2, n)) for n in range(512)]
+    join = JaccardJoin(table(spark, rows), tile_texts=64)
+    assert shipped_texts(join) < 2 * len(rows) * (len(rows) // 64)
+    expected = expected_classes(rows)
+    assert_rows(join.classes_with_links(), expected)
+    assert_rows(join.classes(), [row[:3] for row in expected])
+
+
 def test_an_empty_table(spark):
     assert_rows(JaccardJoin(table(spark, [])).classes_with_links(), [])
 

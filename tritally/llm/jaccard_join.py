@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tritally.functions.kernels import component_roots
 from tritally.llm.batches import Batches, chunks, groups, prefer_small_batches, to_lists, to_matrix
+from tritally.llm.buckets import BUCKET, Buckets, seated
 from tritally.llm.frames import document_key, join_groups, valid_text_of
 from tritally.llm.minhash import Banding, Shingles
 from tritally.operators.components import component_labels
@@ -17,14 +18,9 @@ from tritally.operators.joins import Lookup
 from tritally.settings import require_positive
 from tritally.sources.scratch import materialize
 
-BUCKET = ["band", "bucket"]
-
 # Two tiles of a bucket, or one tile with itself: what a task verifies at a time.
 UNIT = [*BUCKET, "low_tile", "high_tile"]
 
-# A tile holds about this many n-grams at most, however few texts that is.
-TILE_GRAMS = 250_000
-
 # Results of many small units are sent on together, in batches of about this many rows.
 RESULT_ROWS = 10_000
 
@@ -40,11 +36,13 @@ class JaccardJoin:
     Only band hashes are shuffled to find the buckets, and then only the texts of shared buckets.
     No bucket is capped: one of more than ``tile_texts`` is cut into tiles, and each pair of tiles
     is verified separately. A pair belongs to the first band in which it meets, so it counts once.
+    ``Buckets`` tells how such crowded buckets are first thinned out and merged, losing no pair.
 
     Words are what ASCII white space separates, in lower case, and texts count whole whatever
     their length. A text with too few words is a single n-gram, and so similar to its copies only.
     Null and empty texts are copies of each other. Rows without an id are left out, and a repeated
-    row is a copy that comes back each time. An empty table gives no rows.
+    row is a copy that comes back each time. Other columns are ignored, and an empty table gives no
+    rows.
     """
 
     def __init__(
@@ -92,7 +90,8 @@ class JaccardJoin:
             )
             .withColumn("member", F.monotonically_increasing_id())
         )
-        self._small, self._tiled = _shared_buckets(self._classes, tile_texts)
+        buckets = Buckets(self._classes, texts, gram_words, threshold, tile_texts)
+        self._small, self._tiled, self._crowds = buckets.small, buckets.tiled, buckets.crowds
 
     def copies(self) -> DataFrame:
         """``(id, representative)`` for every row: the smallest id with the same words."""
@@ -143,40 +142,43 @@ class JaccardJoin:
         return self._named(self._classes, labels)
 
     def _every_seat(self) -> DataFrame:
-        """A seat puts a ``member`` in a ``tile`` of a bucket, to meet its first ``tiles`` tiles."""
-        seats = self._small.unionByName(self._tiled)
-        return seats.withColumn("tile", F.pmod(F.xxhash64("member", "band"), "tiles"))
+        """Seats at which all pairs meet that could be similar."""
+        tiled = seated(self._tiled, F.col("core"), F.col("core_share"))
+        return self._small.withColumn("tile", F.lit(0)).unionByName(tiled)
 
     def _outsiders_first(self, labels: DataFrame) -> DataFrame:
-        """Seats at which the members outside a large bucket's largest class meet everyone."""
+        """Seats at which the members outside a large bucket's largest class meet everyone.
+
+        Where its core texts are fewer, those do instead.
+        """
         labeled = self._tiled.join(labels, "member", "left")
         labeled = materialize(labeled.withColumn("label", F.coalesce("label", "member")))
-        shares = (
+        split = materialize(
             labeled.groupBy(*BUCKET, "label")
             .count()
             .groupBy(*BUCKET)
             .agg(F.sum("count").alias("size"), F.max(F.struct("count", "label")).alias("largest"))
+            .where("largest.count < size")
+            .withColumn("outer_share", F.expr("(size - largest.count) / size"))
         )
-        split = materialize(shares.where("largest.count < size"))
-        outer_tiles = F.expr("ceil(tiles * (size - largest.count) / size)")
-        is_outsider, draw = F.expr("label != largest.label"), F.xxhash64("member")
-        inner_tile = outer_tiles + F.pmod(draw, F.expr("ceil(tiles * largest.count / size)"))
-        return join_groups(labeled, split, BUCKET, "size").select(
-            "member",
-            *BUCKET,
-            F.when(is_outsider, F.pmod(draw, outer_tiles)).otherwise(inner_tile).alias("tile"),
-            F.when(is_outsider, F.col("tiles") + 1).otherwise(outer_tiles).alias("tiles"),
-        )
+        leads = F.expr("if(core_share < outer_share, core, label != largest.label)")
+        share = F.least("core_share", "outer_share")
+        return seated(join_groups(labeled, split, BUCKET, "size"), leads, share)
 
     def _units(self, seats: DataFrame) -> DataFrame:
         """The texts of the seated members, once for each unit and sorted by unit."""
         seat = F.struct(*BUCKET, "tile", "tiles")
-        seated = seats.groupBy("member").agg(F.collect_list(seat).alias("seats"))
-        seated = materialize(self._classes.drop("fingerprint").join(seated, "member"))
-        wanted = Lookup(seated.select("doc"), "doc")
+        placed = seats.groupBy("member").agg(F.collect_list(seat).alias("seats"))
+        placed = materialize(
+            self._classes.drop("fingerprint")
+            .join(placed, "member")
+            .join(self._crowds, "member", "left")
+            .withColumn("bands", F.array_prepend("bands", F.coalesce("crowd", "member")))
+        )
+        wanted = Lookup(placed.select("doc"), "doc")
         return (
             wanted.join(self._texts, "left_semi")
-            .join(seated.hint("merge"), "doc")
+            .join(placed.hint("merge"), "doc")
             .dropDuplicates(["doc"])
             .select("member", "doc.id", "copies", "bands", "text", F.inline("seats"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
@@ -216,29 +218,6 @@ class JaccardJoin:
         return joined.select(F.col("id").alias(self._id_column), *values)
 
 
-def _shared_buckets(classes: DataFrame, tile_texts: int) -> tuple[DataFrame, DataFrame]:
-    """``(member, band, bucket, tiles)`` in the shared buckets of one tile, and in larger ones."""
-    entries = classes.selectExpr("member", "grams", "posexplode(bands) AS (band, bucket)")
-    tiles = F.ceil(F.greatest(F.col("size") / tile_texts, F.col("grams") / TILE_GRAMS))
-    shared = materialize(
-        entries.groupBy(*BUCKET)
-        .agg(F.count("*").alias("size"), F.sum("grams").alias("grams"))
-        .where("size > 1")
-        .select(*BUCKET, "size", F.least(tiles, "size").alias("tiles"))
-    )
-    entries = materialize(join_groups(entries.drop("grams"), shared, BUCKET, "size").drop("size"))
-    # Near copies meet in most bands. Of buckets with the same members, the first is enough.
-    small = (
-        entries.where("tiles = 1")
-        .groupBy(F.struct(*BUCKET, "tiles").alias("place"))
-        .agg(F.sort_array(F.collect_list("member")).alias("members"))
-        .groupBy("members")
-        .agg(F.min("place").alias("place"))
-        .select(F.explode("members").alias("member"), "place.*")
-    )
-    return small, entries.where("tiles > 1")
-
-
 def _components(linked: DataFrame) -> DataFrame:
     forest = linked.selectExpr("member AS src", "root AS dst").where("src != dst")
     return component_labels(forest).toDF("member", "label")

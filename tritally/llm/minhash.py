@@ -57,10 +57,7 @@ class Shingles:
             hashlib.sha256(words[first:stop]).digest()[:16]
             for first, stop in pairwise(self._words.bounds)
         ]
-        grams = np.zeros(len(self._starts), np.uint64)
-        for word in sliding_window_view(np.insert(words, self._padding, 0), self._size).T:
-            grams = scramble(grams + word.take(self._starts))
-        grams = grams.astype(np.uint32)
+        grams = self._hashed(words).astype(np.uint32)
 
         shape = (banding.bands, banding.rows, 2)
         draws = np.random.default_rng(seed).integers(2**32, size=shape, dtype=np.uint32) | 1
@@ -74,6 +71,20 @@ class Shingles:
                 bands[band] = scramble(bands[band] + lowest)
         return fingerprints, bands.T.view(np.int64)
 
+    def sole_holders(self) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of each distinct n-gram, and the one text that has it, or -1 if several do."""
+        grams = self._hashed(self._words.hashes()).view(np.int64)
+        order = np.argsort(grams)
+        heads, text = run_bounds(grams.take(order))[:-1], self._text.take(order)
+        first, last = np.minimum.reduceat(text, heads), np.maximum.reduceat(text, heads)
+        return grams[order[heads]], np.where(first == last, first, -1)
+
+    def _hashed(self, words: np.ndarray) -> np.ndarray:
+        grams = np.zeros(len(self._starts), np.uint64)
+        for word in sliding_window_view(np.insert(words, self._padding, 0), self._size).T:
+            grams = scramble(grams + word.take(self._starts))
+        return grams
+
     def similarities(self, left: slice, right: slice) -> np.ndarray:
         """The exact Jaccard similarity of every ``left`` text with every ``right`` one."""
         codes = np.insert(self._words.codes, self._padding, -1)
