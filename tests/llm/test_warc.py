@@ -1,5 +1,6 @@
 """Archives survive a round trip exactly, and damage is noticed."""
 
+import base64
 import gzip
 import hashlib
 import io
@@ -136,3 +137,18 @@ def test_the_job_matches_its_sql(spark, medium_dir):
     expected = corpus_database(medium_dir).sql(jobs_sql.WARC_ROUND_TRIP)
     assert found.columns == expected.columns
     assert_rows(found, expected.fetchall())
+
+
+def test_the_job_reads_back_whatever_it_wrote(spark, tmp_path):
+    rows = [(1, "é" * 200_000, "same"), (2, "é" * 300_000, "same"), (3, None, None), (4, "u", "")]
+    table(spark, rows, COLUMNS).write.parquet(f"{tmp_path}/pages.parquet")
+    expected, first = [], {}
+    for page_id, _, html in rows:
+        payload = (html or "").encode()
+        original = first.setdefault(payload, page_id)
+        kind = ("response", None) if original == page_id else ("revisit", original)
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        expected.append((page_id, len(payload), digest, *kind))
+    assert_rows(jobs.warc_round_trip(spark, str(tmp_path), output=f"{tmp_path}/out"), expected)
+    guarded = read_warc(spark, f"{tmp_path}/out", skip_damaged=True, max_header_bytes=100_000)
+    assert guarded.where("error IS NOT NULL").count() == 2

@@ -1,5 +1,6 @@
 """Ready-made corpus jobs ``(spark, data_dir)``, each applying one operator to a whole table."""
 
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,7 +70,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str, *, output: str | None =
     write_warc(read_table(spark, data_dir, "pages"), output)
     headers, is_revisit = F.col("headers"), F.col("record_type") == "revisit"
     stated_bytes = F.col("http_headers")["content-length"].cast("long")
-    return read_warc(spark, output).select(
+    return read_warc(spark, output, max_header_bytes=math.inf).select(
         headers["warc-page-id"].cast("long").alias("page_id"),
         F.when(is_revisit, stated_bytes).otherwise(F.length("payload")).alias("payload_bytes"),
         F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
