@@ -108,6 +108,26 @@ def test_every_capacity_holds(lengths, fit):
     valid_sequences(zip(*fit.place(np.array(lengths, int)), lengths), fit)
 
 
+@given(st.lists(st.integers(1, 16), max_size=40), st.sampled_from(["dot", "norm"]))
+def test_placement_equals_trying_every_sequence(lengths, rule):
+    # With powers of two throughout, doubles are exact and ties are true ties.
+    fit, capacity = BestFit(16, 4, 0.5, rule, (1, 0.25, 0.125)), (16, 4, 128)
+    sequences, expected = [], []
+    for length in lengths:
+        choices = []
+        for number, held in enumerate([*pieces, length] for pieces in sequences):
+            used = sum(held), len(held), sum(n * n for n in held)
+            free = [1 - amount / most for amount, most in zip(used, capacity)]
+            demand = [amount / most for amount, most in zip((length, 1, length**2), capacity)]
+            terms = zip(fit.weights, free, demand if rule == "dot" else free)
+            choices += [(sum(map(math.prod, terms)), number)] * (min(free) >= 0)
+        _, chosen = min(choices, default=(0, len(sequences)))
+        sequences += [[]] * (chosen == len(sequences))
+        expected.append((chosen, sum(sequences[chosen])))
+        sequences[chosen].append(length)
+    assert list(zip(*fit.place(np.array(lengths, int)))) == expected
+
+
 @pytest.mark.parametrize("rule", ["dot", "norm"])
 @pytest.mark.parametrize(
     ("options", "chosen"),

@@ -57,11 +57,13 @@ def nearest_neighbors(spark: SparkSession, data_dir: str, *, k: int = 5) -> Data
 def best_fit_packing(
     spark: SparkSession, data_dir: str, *, tokenizer_path: str | None = None
 ) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2048 tokens, and its checksum."""
+    """Where each piece of each document lies in sequences of 2048 tokens, and its checksum.
+
+    A sequence also holds at most 256 documents, so texts of under 8 tokens leave it partly empty.
+    """
     docs = read_table(spark, data_dir, "documents")
-    pieces = pack_documents(docs, tokenizer_path or default_tokenizer())
-    checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
+    pieces = pack_documents(docs, tokenizer_path or default_tokenizer(), digest=F.crc32)
+    return pieces.withColumnRenamed("token_ids", "ids_crc32")
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

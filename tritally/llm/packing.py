@@ -1,6 +1,6 @@
 """Packing tokenized documents into training sequences by vector best-fit."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,14 +8,14 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tritally.functions.arrays import bounds_of, owners
 from tritally.llm.batches import BATCH_BYTES, Batches, chunks, prefer_small_batches, split_bytes
 from tritally.llm.frames import valid_text_of
 from tritally.llm.tokenizing import Encoder
-from tritally.settings import require_positive
+from tritally.settings import require_positive, shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -73,6 +73,7 @@ def pack_documents(
     *,
     end_id: int = 0,
     pool_pieces: int = 8192,
+    digest: Callable[[Column], Column] | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -80,14 +81,15 @@ def pack_documents(
 
     Only documents longer than a sequence are cut, into full pieces and a rest. Pieces are hashed
     into pools of up to about ``pool_pieces``, so all pools have the same mix of lengths and a very
-    long document spreads over many. Each task packs one pool, longest piece first.
+    long document spreads over many. A task packs its pools in turn, longest piece first.
 
     Returns ``(id, piece, start, length, token_ids, sequence_id, offset)`` for every piece, with
-    the ids as little-endian unsigned 32-bit integers. ``assemble_sequences`` joins them up.
+    the ids as little-endian unsigned 32-bit integers. ``assemble_sequences`` joins them up. Where
+    only the layout is wanted, the ``digest`` of a piece's ids takes their place before the shuffle.
 
     Null and empty texts are one piece holding ``end_id``. Pieces of equal length are placed by
-    ascending id. Rows without an id are left out, and a repeated row is packed each time. An empty
-    table gives no rows.
+    ascending id. Rows without an id are left out, and a repeated row is packed each time. Other
+    columns are ignored, and an empty table gives no rows.
     """
     require_positive(pool_pieces=pool_pieces)
     prefer_small_batches(docs.sparkSession)
@@ -98,6 +100,8 @@ def pack_documents(
     pools = (most_pieces or 0) // pool_pieces + 1
     pool = F.pmod(F.xxhash64("id", "piece"), pools).cast("int")
     pieces = _cut_into_pieces(texts, tokenizer_path, fit.tokens, end_id).withColumn("pool", pool)
+    if digest:
+        pieces = pieces.withColumn("token_ids", digest(F.col("token_ids")))
 
     def pack_pool(rows: pa.Table) -> pa.Table:
         ties = [(name, "ascending") for name in ("id", "piece", "token_ids")]
@@ -107,7 +111,8 @@ def pack_documents(
         return rows.append_column("offset", [offset])
 
     schema = f"{pieces.schema.toDDL()}, sequence_id bigint, offset bigint"
-    packed = pieces.repartitionById(pools, "pool").groupBy("pool").applyInArrow(pack_pool, schema)
+    tasks = min(pools, shuffle_partitions(docs.sparkSession))
+    packed = pieces.repartitionById(tasks, "pool").groupBy("pool").applyInArrow(pack_pool, schema)
     return packed.drop("pool").withColumnRenamed("id", id_column)
 
 
