@@ -40,6 +40,25 @@ def check_draws(rows, draws, budget: float, max_epochs: float) -> dict:
     return weights
 
 
+def scanned_exponent(rows, target: float, oversampling: float, min_gain: float = 0) -> float:
+    """Step down from 1 until the entropy is met, or the next step would repeat too much."""
+    totals = Counter()
+    for _, source, text in rows:
+        totals[source] += len((text or "").encode().split()) + 1
+
+    def weights(exponent: float) -> list[float]:
+        powers = [total**exponent for total in sorted(totals.values())]
+        return [power / sum(powers) for power in powers]
+
+    def entropy(exponent: float) -> float:
+        return -sum(weight * math.log(weight, len(totals)) for weight in weights(exponent))
+
+    exponent, target = 1.0, max(target, 1 - (1 - min_gain) * (1 - entropy(1)))
+    while entropy(exponent) < target and weights(exponent)[0] / weights(1)[0] < oversampling:
+        exponent -= 1e-4
+    return exponent
+
+
 def test_bisection_meets_the_entropy_or_stops_at_the_repetition_limit():
     assert SIZES.entropy(SIZES.exponent(0.8, math.inf)) == pytest.approx(0.8)
     limited = SIZES.exponent(0.8, 3)
@@ -67,6 +86,16 @@ def test_with_one_epoch_nothing_repeats(spark):
     draws = mixture.collect()
     check_draws(SKEWED, draws, budget=0.5, max_epochs=1)
     assert len({draw.doc_id for draw in draws}) == len(draws) and 0 < draws[0].exponent < 1
+    assert draws[0].exponent == pytest.approx(scanned_exponent(SKEWED, 0.999, 2), abs=1e-3)
+
+
+def test_a_stretched_budget_reads_the_smallest_source_whole(spark):
+    options = {"budget": 0.1, "stretch": True, "max_epochs": 1, "target_entropy": 0.9}
+    draws = temperature_mixture(table(spark, SKEWED, COLUMNS), **options).collect()
+    assert draws[0].exponent == pytest.approx(scanned_exponent(SKEWED, 0.9, 10), abs=1e-3)
+    given, drawn = Counter(row[1] for row in SKEWED), Counter(draw.source for draw in draws)
+    shares = sorted(drawn[source] / given[source] for source in given)
+    assert shares[0] < 0.5 and shares[1] > 0.9 and shares[-1] == 1
 
 
 def test_odd_rows(spark):
@@ -92,4 +121,11 @@ def test_the_job_runs_without_python(spark, medium_dir):
     rows = corpus_database(medium_dir).sql("SELECT doc_id, source, text FROM documents").fetchall()
     mixture = jobs.source_mixing(spark, medium_dir)
     assert is_native(mixture)
-    check_draws(rows, mixture.collect(), budget=1, max_epochs=4)
+    check_draws(rows, draws := mixture.collect(), budget=1, max_epochs=4)
+    assert draws[0].exponent == pytest.approx(scanned_exponent(rows, 0.999, 4, 0.75), abs=1e-3)
+
+
+def test_a_least_gain_binds_where_the_sources_are_nearly_even(spark):
+    rows = [(n, f"s{n % 2}", "x") for n in range(999)]
+    mixture = temperature_mixture(table(spark, rows, COLUMNS), min_gain=0.75)
+    assert mixture.first().exponent == pytest.approx(0.5, abs=1e-3)

@@ -44,8 +44,8 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A corpus's worth of draws in which no source dominates or is read over four times."""
-    return temperature_mixture(read_table(spark, data_dir, "documents"))
+    """A corpus's worth of draws with sources far more even, and none read over four times."""
+    return temperature_mixture(read_table(spark, data_dir, "documents"), min_gain=0.75)
 
 
 def nearest_neighbors(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:

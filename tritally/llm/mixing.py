@@ -59,7 +59,9 @@ def temperature_mixture(
     docs: DataFrame,
     *,
     budget: float = 1.0,
+    stretch: bool = False,
     target_entropy: float = 0.999,
+    min_gain: float = 0.0,
     max_epochs: float = 4.0,
     block_documents: int = 128,
     seed: int = 0,
@@ -71,12 +73,16 @@ def temperature_mixture(
     """Draw ``budget`` times the corpus's tokens, with source weights ``share ** exponent``.
 
     The exponent is lowered from 1 by bisection until the weights have ``target_entropy`` (1 means
-    equal weights), but no further than where a source would be read ``max_epochs`` times.
+    equal weights) and have closed ``min_gain`` of the corpus's own gap to 1, but no further than
+    where a source would be read ``max_epochs`` times. With ``stretch``, the budget is then raised
+    until the smallest source is read that often. With one epoch, that keeps all but the surplus of
+    the larger sources, and sources that are even enough lose nothing.
 
     A source's documents are hashed into blocks of about ``block_documents``. Each epoch reads the
     blocks in a new keyed permutation, and reading stops before the first document that would
     exceed the source's quota. So no quota is exceeded or missed by a whole document, and no
-    document is drawn again before all others of its source were.
+    document is drawn again before all others of its source were. A source whose first document
+    exceeds its quota is not drawn at all.
 
     Returns ``(id, source, epoch, tokens, position, weight, exponent)`` for every draw. Sorting by
     ``position``, which lies in [0, 1), interleaves the sources at their weights.
@@ -84,11 +90,12 @@ def temperature_mixture(
     A document has its words plus an end mark as tokens, whatever its length, unless ``tokens``
     says otherwise; it has at least one, so null and empty texts are drawn like others. Null is a
     source of its own. Rows without an id are left out, and each repeat of a row is a document.
-    Sources of equal size get equal weights. An empty table gives no rows.
+    Sources of equal size get equal weights. Other columns are ignored, and an empty table gives no
+    rows.
     """
     require_positive(block_documents=block_documents)
-    if not 0 < budget <= max_epochs or not 0 <= target_entropy <= 1:
-        raise ValueError("need 0 < budget <= max_epochs and 0 <= target_entropy <= 1")
+    if not (0 < budget <= max_epochs and 0 <= target_entropy <= 1 and 0 <= min_gain <= 1):
+        raise ValueError("need 0 < budget <= max_epochs, and an entropy and a gain from 0 to 1")
     if tokens is None:
         tokens = F.regexp_count(text_of(text_column), F.lit(r"\S+")) + 1
     rows = materialize(
@@ -102,7 +109,10 @@ def temperature_mixture(
         rows.groupBy("source").agg(F.sum("tokens").alias("total"), F.count("*").alias("documents"))
     )
     sizes = SourceSizes(dict(totals.groupBy("total").count().collect()))
+    target_entropy = max(target_entropy, min_gain + (1 - min_gain) * sizes.entropy(1))
     exponent = sizes.exponent(target_entropy, max_epochs / budget)
+    if stretch and sizes.sources:
+        budget = max_epochs / sizes.oversampling(exponent)
     weight = F.try_divide(F.pow("total", exponent), F.lit(sizes.mass(exponent)))
     quota = F.least(F.round(weight * budget * sizes.mass(1)), F.col("total") * max_epochs)
     block_bits = F.ceil(F.log2(F.ceil(F.col("documents") / block_documents)))
