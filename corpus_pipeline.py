@@ -23,9 +23,6 @@ from tritally.llm.tables import read_table
 from tritally.session import build_session
 from tritally.sources.scratch import RollingTable, scratch_scope
 
-# The share of the cleaned corpus's tokens that the mixture draws, without repeating a document.
-MIXTURE_BUDGET = 0.8
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are not clearly in a language of the folder's ``documents`` table.
@@ -48,9 +45,18 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return keep_documents(docs, JaccardJoin(docs).classes().where("doc_id = class_id"))
 
 
-def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the large sources. Null is a source, and a null or empty text counts one token."""
-    return keep_documents(docs, temperature_mixture(docs, budget=MIXTURE_BUDGET, max_epochs=1))
+def balance_sources(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, *, min_share: float = 0.5
+) -> DataFrame:
+    """Drop what the larger sources have beyond their weights; even sources lose nothing.
+
+    The mixture is the largest that repeats no document. Its weights are evened out only as far as
+    leaves ``min_share`` of the tokens, so one tiny source cannot shrink all others to its size.
+    Null is a source, and a null or empty text counts one token. A source that is a single document
+    above its weight goes whole.
+    """
+    mixture = temperature_mixture(docs, budget=min_share, stretch=True, max_epochs=1)
+    return keep_documents(docs, mixture)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
