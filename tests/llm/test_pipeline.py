@@ -51,3 +51,32 @@ def check_empty_table(spark, folder: str, name: str) -> None:
 @pytest.mark.parametrize("name", STAGES)
 def test_an_empty_table(concurrently, spark, folder, name):
     concurrently(check_empty_table, spark, folder)
+
+
+@pytest.mark.parametrize("size", [1, 1000])
+def test_even_sources_lose_nothing(spark, folder, size):
+    rows = [(n, prose(20, n), "en", f"s{n % 2}") for n in range(size)]
+    docs = table(spark, rows, DOCUMENT_COLUMNS)
+    assert STAGES["source_mixing"](spark, docs, folder).count() == size
+
+
+STRAIGHT_IN = [(1, None, None, None), (2, "", "en", None), *[(3, prose(60, 3), "en", None)] * 2]
+STRAIGHT_IN += [(4, prose(150_000, 4), "en", None), NAMELESS]
+LEFT_OF_THOSE = {
+    "language_id": [3, 4],
+    "exact_dedup": [1, 3, 4],
+    "ngram_jaccard_join": [1, 3, 4],
+    "source_mixing": [1, 2, 3, 4],
+    "best_fit_packing": [1, 2, 3, 3, 4],
+}
+
+
+def check_odd_rows(spark, folder: str, name: str) -> None:
+    left = STAGES[name](spark, table(spark, STRAIGHT_IN, DOCUMENT_COLUMNS), folder)
+    firsts = left.where("piece = 0") if name == "best_fit_packing" else left
+    assert ids(firsts.collect()) == LEFT_OF_THOSE[name]
+
+
+@pytest.mark.parametrize("name", STAGES)
+def test_each_stage_meets_odd_rows_itself(concurrently, spark, folder, name):
+    concurrently(check_odd_rows, spark, folder)
