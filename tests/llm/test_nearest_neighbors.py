@@ -1,6 +1,7 @@
 """The k-means tree search against brute force."""
 
 import math
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -72,6 +73,32 @@ def test_odd_vectors_take_no_part_and_few_candidates_all_come_back(spark):
     assert_rows(found, brute_force(good, good, 5))
 
 
+def test_each_length_is_searched_apart(spark):
+    flat = {0: [1.0, 0.0], 1: [1.0, 1.0], 2: [0.0, 1.0], 3: [-1.0, 0.5]}
+    deep = {50: [1.0, 2.0, 3.0], 51: [3.0, 2.0, 1.0]}
+    vectors = table(spark, [*flat.items(), *deep.items(), (100, [1.0])], COLUMNS)
+    found = calibrated_search(vectors, vectors.where("vec_id % 50 = 0"), 5)
+    assert_rows(found[found.columns[:4]], brute_force(flat, [0], 5) + brute_force(deep, [50], 5))
+
+
+def test_ten_times_the_vectors_take_under_twice_the_candidates(spark):
+    def candidates_per_query(count: int) -> float:
+        random = np.random.default_rng(count)
+        units = random.normal(random.normal(size=(count // 100, 16)).repeat(100, axis=0), 0.1)
+        units /= np.linalg.norm(units, axis=1, keepdims=True)
+        rows, step = table(spark, enumerate(units.tolist()), COLUMNS), count // 200
+        index, queries = VectorIndex(rows, sample_rows=2000), rows.where(f"vec_id % {step} = 0")
+        visits, _ = index.calibrate(queries, 5, 0.9)
+        nearest = np.argsort(-units[::step] @ units.T)[:, 1:6]
+        truth = [(n * step, 0, other) for n, others in enumerate(nearest) for other in others]
+        assert recall(rows_of(index.search(queries, 5, visits)), truth) >= 0.9
+        assert index.leaf_sizes.max() <= 96
+        visited = (list(islice(index.tree.best_bins(unit), visits)) for unit in units[::step])
+        return np.mean([index.leaf_sizes[leaves].sum() for leaves in visited])
+
+    assert candidates_per_query(100_000) < 2 * candidates_per_query(10_000)
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0] * 5000)]])
 def test_without_candidates_there_are_no_rows(spark, rows):
     vectors = table(spark, rows, COLUMNS)

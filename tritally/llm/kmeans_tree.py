@@ -2,11 +2,13 @@
 
 import heapq
 from collections.abc import Iterator
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 
 LLOYD_STEPS = 10
+MIN_SAMPLED_LEAF = 48
 
 
 class KMeansTree(NamedTuple):
@@ -21,27 +23,52 @@ class KMeansTree(NamedTuple):
     leaf: np.ndarray
 
     @classmethod
-    def fit(cls, units: np.ndarray, branching: int, leaf_rows: int, seed: int) -> "KMeansTree":
-        """Split unit vectors until a node has at most ``leaf_rows`` of them, or only equal ones."""
+    def fit(
+        cls, units: np.ndarray, branching: int, leaf_rows: int, seed: int, total: int = 0
+    ) -> "KMeansTree":
+        """Split unit vectors until a node has at most ``leaf_rows`` of them, or only equal ones.
+
+        If they are a sample of ``total`` vectors, a leaf gets its share of that, though not so few
+        that its center would mean nothing.
+        """
+        if total:
+            leaf_rows = max(leaf_rows * len(units) // total, min(leaf_rows, MIN_SAMPLED_LEAF))
         random = np.random.default_rng(seed)
-        centers, children, leaves = [np.zeros(units.shape[1])], {}, {}
+        centers, children = [np.zeros(units.shape[1])], {}
         pending = [(0, units)]
         while pending:
             node, rows = pending.pop()
             parts = _clusters(rows, min(branching, -(-len(rows) // leaf_rows)), random)
             if len(parts) < 2:
-                leaves[node] = len(leaves)
                 continue
             children[node] = len(centers), len(centers) + len(parts)
             for center, members in parts:
                 pending.append((len(centers), members))
                 centers.append(center)
-        nodes = range(len(centers))
-        return cls(
-            np.array(centers),
-            np.array([children.get(node, (0, 0)) for node in nodes]),
-            np.array([leaves.get(node, -1) for node in nodes]),
-        )
+        spans = [children.get(node, (0, 0)) for node in range(len(centers))]
+        return cls.numbered(np.array(centers), np.array(spans))
+
+    def grafted(self, subtrees: dict[int, "KMeansTree"]) -> "KMeansTree":
+        """The tree in which some leaves have become the roots of their subtrees."""
+        centers, children, size = [self.centers], [self.children.copy()], len(self.centers)
+        node_of = np.argsort(self.leaf)[-self.leaf_count() :]
+        for leaf, subtree in sorted(subtrees.items()):
+            children[0][node_of[leaf]] = subtree.children[0] + size - 1
+            children.append(subtree.children[1:] + size - 1)
+            centers.append(subtree.centers[1:])
+            size += len(subtree.centers) - 1
+        return self.numbered(np.concatenate(centers), np.concatenate(children))
+
+    @classmethod
+    def numbered(cls, centers: np.ndarray, children: np.ndarray) -> "KMeansTree":
+        """The tree of these nodes, of which those without children are the leaves."""
+        leaf, pending, numbers = np.full(len(centers), -1), [0], count()
+        while pending:
+            below = range(*children[node := pending.pop()])
+            pending += below
+            if not below:
+                leaf[node] = next(numbers)
+        return cls(centers, children, leaf)
 
     def leaf_count(self) -> int:
         return int(self.leaf.max()) + 1
@@ -75,14 +102,14 @@ class KMeansTree(NamedTuple):
 
 
 def _clusters(
-    rows: np.ndarray, count: int, random: np.random.Generator
+    rows: np.ndarray, wanted: int, random: np.random.Generator
 ) -> list[tuple[np.ndarray, np.ndarray]]:
     """The center and the members of each non-empty cluster."""
-    if count < 2:
+    if wanted < 2:
         return []
     # Seeds are drawn among distinct vectors, so that many copies of one cannot take them all.
     distinct = np.unique((rows * random.normal(size=rows.shape[1])).sum(1), return_index=True)[1]
-    centers = rows[random.permutation(distinct)[:count]]
+    centers = rows[random.permutation(distinct)[:wanted]]
     for _ in range(LLOYD_STEPS):
         sums = np.eye(len(centers))[(rows @ centers.T).argmax(axis=1)].T @ rows
         lengths = np.linalg.norm(sums, axis=1, keepdims=True)

@@ -1,27 +1,33 @@
 """Approximate nearest neighbors by cosine, on a hierarchical k-means tree."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tritally.functions.arrays import bounds_of, run_bounds
 from tritally.llm.batches import Batches, groups, to_matrix
 from tritally.llm.frames import bounded_sample
 from tritally.llm.kmeans_tree import KMeansTree
-from tritally.operators.aggregation import top_rows
-from tritally.settings import require_positive
+from tritally.operators.aggregation import stack, top_rows
+from tritally.settings import BROADCAST_BYTES, require_positive, shuffle_partitions
 from tritally.sources.scratch import materialize
 
 # Queries are scored against a shelf this many at a time.
 QUERY_BLOCK = 512
 
+# A leaf is refitted when it holds this many times the vectors that it is meant for.
+OVERFULL = 2
+
+# A refit can multiply the leaves by hundreds. More would only chase vectors that are nearly equal.
+REFITS = 4
+
 # Matrix products round a cosine differently from one place to the next, by far less than this.
 ROUNDING = 1e-12
 
@@ -36,19 +42,25 @@ class Calibration(NamedTuple):
 class VectorIndex:
     """Every vector of a table, filed under a leaf of a k-means tree.
 
-    The tree is fitted on at most ``sample_rows`` vectors chosen by hash, with up to ``leaf_rows``
-    of them per leaf; that bounds all that is collected or broadcast. For the search, leaves lie on
-    shelves of about ``shelf_rows`` vectors. Small leaves share a shelf and large ones spread over
-    many, so a task holds little even where a third of the vectors are equal.
+    The top of the tree is fitted on at most ``sample_rows`` vectors chosen by hash. Leaves that
+    get far more than ``leaf_rows`` are refitted into subtrees on the executors, each on such a
+    sample of its own, and so on. The tree therefore grows with the table and a leaf does not,
+    up to about ``BROADCAST_BYTES`` of centers; beyond that, leaves get larger.
+
+    For the search, leaves lie on shelves of about ``shelf_rows`` vectors. Small leaves share a
+    shelf and large ones spread over many, so a task holds little even where a third of the vectors
+    are equal.
 
-    Vectors that are null or zero, hold a null or non-finite component, have another length than
-    most, or lack an id take no part, as queries or as candidates. Repeated rows count once.
+    An index holds the vectors of one ``dimension``, by default the commonest. Vectors that are null
+    or zero, hold a null or non-finite component, or lack an id take no part, as queries or as
+    candidates. Repeated rows count once, and other columns are ignored.
     """
 
     def __init__(
         self,
         vectors: DataFrame,
         *,
+        dimension: int | None = None,
         branching: int = 16,
         leaf_rows: int = 48,
         sample_rows: int = 32_768,
@@ -62,34 +74,26 @@ class VectorIndex:
         )
         spark = vectors.sparkSession
         self._id_column, self._vector_column, self._seed = id_column, vector_column, seed
-        lengths = self._usable(vectors).groupBy(F.size("vector").alias("length")).count()
-        commonest = lengths.orderBy(F.desc("count"), "length").first()
-        self.dimension = dimension = commonest.length if commonest else 1
+        if dimension is None:
+            dimension = next(iter(_lengths(vectors, id_column, vector_column)), 1)
+        self.dimension = dimension
         rows = self._conforming(vectors)
+        # A leaf ends up about half full, and inner nodes add a few centers more.
+        most_leaves = max(BROADCAST_BYTES.of(spark) // (8 * dimension) // 3, 1)
+        leaf_rows = max(leaf_rows, math.ceil((total := rows.count()) / most_leaves))
+        fit = partial(KMeansTree.fit, branching=branching, leaf_rows=leaf_rows, seed=seed)
 
         sample = bounded_sample(rows, "id", sample_rows, seed).toArrow()["vector"]
-        self.tree = KMeansTree.fit(_units(sample, dimension), branching, leaf_rows, seed)
-        self._shared_tree = shared = spark.sparkContext.broadcast(tuple(self.tree))
-
-        def file_under_leaves(batches: Batches) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                leaves = KMeansTree(*shared.value).leaves_of(_units(batch["vector"], dimension))
-                yield batch.append_column("leaf", pa.array(leaves))
-
-        schema = f"{rows.schema.toDDL()}, leaf int"
-        filed = materialize(rows.distinct().mapInArrow(file_under_leaves, schema))
-        self._leaf_sizes = np.zeros(self.tree.leaf_count(), np.int64)
-        for leaf, size in filed.groupBy("leaf").count().collect():
-            self._leaf_sizes[leaf] = size
-        self._first_shelf, self._shelf_count = _shelve(self._leaf_sizes, shelf_rows)
-        layout = pa.table(
-            [np.arange(len(self._leaf_sizes)), self._first_shelf, self._shelf_count],
-            ["leaf", "first_shelf", "shelves"],
-        )
-        shelf = F.col("first_shelf") + F.pmod(F.xxhash64("id"), "shelves")
-        self._shelved = filed.join(F.broadcast(spark.createDataFrame(layout)), "leaf").select(
-            shelf.alias("shelf"), "id", "vector", "leaf"
-        )
+        filed = self._file_under(fit(_units(sample, dimension), total=total), rows.distinct())
+        for _ in range(REFITS):
+            if not (subtrees := self._refitted(filed, fit, OVERFULL * leaf_rows, sample_rows)):
+                break
+            filed = self._file_under(self.tree.grafted(subtrees), filed.drop("leaf"))
+        self._first_shelf, self._shelf_count = _shelve(self.leaf_sizes, shelf_rows)
+        shelves = {"first_shelf": self._first_shelf, "shelves": self._shelf_count}
+        layout = _per_leaf(spark, leaf=np.arange(len(self.leaf_sizes)), **shelves)
+        shelf = (F.col("first_shelf") + F.pmod(F.xxhash64("id"), "shelves")).alias("shelf")
+        self._shelved = filed.join(layout, "leaf").select(shelf, "id", "vector", "leaf")
 
     def calibrate(
         self, queries: DataFrame, k: int, recall: float, sample_queries: int = 256
@@ -104,13 +108,16 @@ class VectorIndex:
         sample = bounded_sample(self._conforming(queries), "id", sample_queries, self._seed + 1)
         sample = materialize(sample)
         asked = sample.toArrow()
-        turn_of_leaf = {
-            query: np.argsort(list(self.tree.best_bins(unit))) + 1
-            for query, unit in zip(asked["id"].to_pylist(), _units(asked["vector"], self.dimension))
-        }
-        truth = self._nearest(sample, k, self.tree.leaf_count()).select("query_id", "leaf")
-        turns = np.array([turn_of_leaf[query][leaf] for query, leaf in truth.collect()])
-        if not turns.size:
+        truth = self._nearest(sample, k, self.tree.leaf_count())
+        leaves_of = dict(truth.groupBy("query_id").agg(F.collect_list("leaf")).collect())
+        turns = []
+        for query, unit in zip(asked["id"].to_pylist(), _units(asked["vector"], self.dimension)):
+            missing = leaves_of.pop(query, [])
+            for turn, leaf in enumerate(self.tree.best_bins(unit), start=1):
+                turns += [turn] * missing.count(leaf)
+                if not (missing := [other for other in missing if other != leaf]):
+                    break
+        if not turns:
             return Calibration(1, 1.0)
         needed = min(1.0, recall + 2 * math.sqrt(recall * (1 - recall) / len(turns)))
         recall_by_visits = np.cumsum(np.bincount(turns)) / len(turns)
@@ -128,25 +135,55 @@ class VectorIndex:
             "query_id", F.col("place").alias("rank"), F.col("id").alias(self._id_column), "score"
         )
 
-    def _usable(self, table: DataFrame) -> DataFrame:
-        def is_finite(x: Column) -> Column:
-            return F.abs(x) < math.inf
-
-        return table.select(
-            F.col(self._id_column).alias("id"),
-            F.col(self._vector_column).cast("array<double>").alias("vector"),
-        ).where(
-            F.col("id").isNotNull()
-            & F.forall("vector", is_finite)
-            & F.exists("vector", lambda x: x != 0)
-        )
+    def _file_under(self, tree: KMeansTree, rows: DataFrame) -> DataFrame:
+        """Adopt a tree, and store the rows with their ``leaf`` in it."""
+        self.tree, dimension = tree, self.dimension
+        self._shared_tree = shared = rows.sparkSession.sparkContext.broadcast(tuple(tree))
+
+        def add_leaves(batches: Batches) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                leaves = KMeansTree(*shared.value).leaves_of(_units(batch["vector"], dimension))
+                yield batch.append_column("leaf", pa.array(leaves))
+
+        filed = materialize(rows.mapInArrow(add_leaves, f"{rows.schema.toDDL()}, leaf int"))
+        sizes = filed.groupBy("leaf").count().toArrow()
+        self.leaf_sizes = np.zeros(tree.leaf_count(), np.int64)
+        self.leaf_sizes[sizes["leaf"].to_numpy()] = sizes["count"].to_numpy()
+        return filed
+
+    def _refitted(
+        self, filed: DataFrame, fit: Callable[..., KMeansTree], full: int, sample_rows: int
+    ) -> dict[int, KMeansTree]:
+        """A subtree for each leaf of over ``full`` vectors, unless its sample cannot be split."""
+        dimension, leaves = self.dimension, np.flatnonzero(self.leaf_sizes > full)
+        if not leaves.size:
+            return {}
+
+        def refit(rows: pa.Table) -> pa.Table:
+            units = _units(rows.sort_by("id")["vector"], dimension)
+            tree = fit(units, total=rows["size"][0].as_py())
+            nodes = {"centers": [tree.centers.ravel()], "children": [tree.children.ravel()]}
+            return pa.table({"leaf": rows["leaf"][:1], **nodes})
+
+        sizes = _per_leaf(filed.sparkSession, leaf=leaves, size=self.leaf_sizes[leaves])
+        draw = F.pmod(F.xxhash64(F.lit(self._seed), "leaf", "id"), "size")
+        samples = filed.join(sizes, "leaf").where(draw < sample_rows).groupBy("leaf")
+        trees = samples.applyInArrow(refit, "leaf int, centers array<double>, children array<long>")
+        return {
+            leaf.as_py(): KMeansTree.numbered(
+                centers.values.to_numpy().reshape(-1, dimension),
+                children.values.to_numpy().reshape(-1, 2),
+            )
+            for leaf, centers, children in zip(*trees.where("size(children) > 2").toArrow())
+        }
 
     def _conforming(self, table: DataFrame) -> DataFrame:
-        return self._usable(table).where(F.size("vector") == self.dimension)
+        usable = _usable(table, self._id_column, self._vector_column)
+        return usable.where(F.size("vector") == self.dimension)
 
     def _nearest(self, queries: DataFrame, k: int, leaf_visits: int) -> DataFrame:
         require_positive(k=k, leaf_visits=leaf_visits)
-        shared, dimension, sizes = self._shared_tree, self.dimension, self._leaf_sizes
+        shared, dimension, sizes = self._shared_tree, self.dimension, self.leaf_sizes
         first_shelf, shelf_count = self._first_shelf, self._shelf_count
 
         def route(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -167,7 +204,7 @@ class VectorIndex:
         routes = f"{queries.schema.toDDL()}, first_shelf long, shelves long, leaves array<int>"
         shelves = F.expr("explode(sequence(first_shelf, first_shelf + shelves - 1)) AS shelf")
         # A query is few bytes and much work, so adaptive execution must not merge these tasks.
-        tasks = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_partitions(queries.sparkSession)
         routed = queries.repartition(tasks, "id").distinct().mapInArrow(route, routes)
         probes = routed.select(shelves, "id", "vector", "leaves")
         id_type = queries.schema["id"].dataType.simpleString()
@@ -185,16 +222,48 @@ class VectorIndex:
 
 
 def calibrated_search(
-    vectors: DataFrame, queries: DataFrame, k: int, recall: float = 0.95, **index_options
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int,
+    recall: float = 0.95,
+    *,
+    id_column: str = "vec_id",
+    vector_column: str = "embedding",
+    **index_options,
 ) -> DataFrame:
     """Index ``vectors``, calibrate for ``recall`` and search; ``VectorIndex`` has the details.
 
+    Each length that a query has gets an index of its own, since only equal lengths have a cosine.
     The result of ``search`` is followed by ``leaf_visits`` and the ``calibrated_recall``.
     """
-    index = VectorIndex(vectors, **index_options)
-    visits, reached = index.calibrate(queries, k, recall)
-    figures = {"leaf_visits": F.lit(visits), "calibrated_recall": F.lit(reached)}
-    return index.search(queries, k, visits).withColumns(figures)
+    found, columns = [], {"id_column": id_column, "vector_column": vector_column}
+    for dimension in _lengths(queries, **columns) or [1]:
+        index = VectorIndex(vectors, dimension=dimension, **columns, **index_options)
+        visits, reached = index.calibrate(queries, k, recall)
+        figures = {"leaf_visits": F.lit(visits), "calibrated_recall": F.lit(reached)}
+        found.append(index.search(queries, k, visits).withColumns(figures))
+    return stack(found)
+
+
+def _usable(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
+    return table.select(
+        F.col(id_column).alias("id"), F.col(vector_column).cast("array<double>").alias("vector")
+    ).where(
+        F.col("id").isNotNull()
+        & F.forall("vector", lambda x: F.abs(x) < math.inf)
+        & F.exists("vector", lambda x: x != 0)
+    )
+
+
+def _lengths(table: DataFrame, id_column: str, vector_column: str) -> list[int]:
+    """The lengths of the usable vectors, commonest first."""
+    lengths = _usable(table, id_column, vector_column).groupBy(F.size("vector").alias("length"))
+    return [row.length for row in lengths.count().orderBy(F.desc("count"), "length").collect()]
+
+
+def _per_leaf(spark: SparkSession, **columns: np.ndarray) -> DataFrame:
+    """A table to broadcast; it is smaller than the tree."""
+    return F.broadcast(spark.createDataFrame(pa.table(columns)))
 
 
 def _units(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
@@ -217,6 +286,8 @@ def _shelve(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _visited_leaves(order: Iterator[int], sizes: np.ndarray, visits: int, rows: int) -> np.ndarray:
     """The first ``visits`` leaves, or as many as hold ``rows`` vectors, in ascending order."""
+    if visits >= len(sizes):
+        return np.arange(len(sizes), dtype=np.int32)
     leaves = []
     for leaf in order:
         leaves.append(leaf)
