@@ -65,7 +65,9 @@ def audit_sources(
         .withColumn("group", F.monotonically_increasing_id())
     )
     numbers = groups.drop("bytes").withColumn("language", F.min("group").over(in_language))
-    grouped = Lookup(numbers, "lang", "source").join(texts).select("language", "group", "text")
+    # Numbered in the scan, a document gets the same number when a lost task is computed again.
+    texts = texts.withColumn("document", F.monotonically_increasing_id())
+    grouped = Lookup(numbers, "lang", "source").join(texts).drop("lang", "source")
     counts = materialize(term_counts(grouped, groups.agg(total("bytes")).first()[0], min_documents))
 
     sources = materialize(_with_totals(numbers, counts))

@@ -17,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tritally.functions.arrays import bounds_of, owners, ranges, run_bounds
 from tritally.llm.batches import (
@@ -50,9 +49,10 @@ def term_counts(texts: DataFrame, text_bytes: int, min_documents: int) -> DataFr
     """Count the terms that stand in ``min_documents`` rows of their language.
 
     ``texts`` has a non-null ``text``, of ``text_bytes`` in all, and numbers from 0 up for its
-    ``language`` and its ``group``, which lies within one language. Returns ``(group, term,
-    occurrences, in_language, leads)`` wherever a group has such a term. ``in_language`` are the
-    term's occurrences in all groups of the language, exactly one of which ``leads``.
+    ``document``, its ``language`` and its ``group``, which lies within one language.
+
+    Returns ``(group, term, occurrences, in_language, leads)`` wherever a group has such a term.
+    ``in_language`` are its occurrences in all groups of the language, of which one ``leads``.
     """
     prefer_small_batches(texts.sparkSession)
     tasks = shuffle_partitions(texts.sparkSession)
@@ -62,8 +62,7 @@ def term_counts(texts: DataFrame, text_bytes: int, min_documents: int) -> DataFr
     def by_bucket(rows: DataFrame) -> DataFrame:
         return rows.repartitionById(tasks, "bucket").sortWithinPartitions("bucket")
 
-    numbered = texts.withColumn("document", F.monotonically_increasing_id())
-    by_chunk = by_bucket(numbered.mapInArrow(partial(_count_chunks, **options), BUCKET_COLUMNS))
+    by_chunk = by_bucket(texts.mapInArrow(partial(_count_chunks, **options), BUCKET_COLUMNS))
     by_term = by_bucket(by_chunk.mapInArrow(partial(_count_terms, **options), BUCKET_COLUMNS))
     return by_term.mapInArrow(
         partial(_widespread_terms, named=min_documents),
