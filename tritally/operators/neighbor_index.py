@@ -24,11 +24,6 @@ def _summed_degrees(rows: DataFrame) -> DataFrame:
     return rows.groupBy("vertex").agg(F.sum("degree").alias("degree"))
 
 
-def _by_vertex(rows: DataFrame) -> DataFrame:
-    """Sorted by the first two columns, so that even a hub's rows spread over tasks."""
-    return rows.orderBy(*rows.columns[:2])
-
-
 class NeighborIndex:
     """Each vertex's neighbors and degree, as two append-only tables of a store.
 
@@ -37,10 +32,10 @@ class NeighborIndex:
     vertices lie, so its cost follows the update and not the graph.
     """
 
-    ARCS = Table("arcs", "vertex bigint, neighbor bigint, since bigint", _by_vertex)
-    DEGREES = Table(
-        "degrees", "vertex bigint, degree bigint", lambda rows: _by_vertex(_summed_degrees(rows))
+    ARCS = Table(
+        "arcs", "vertex bigint, neighbor bigint, since bigint", sort_by=("vertex", "neighbor")
     )
+    DEGREES = Table("degrees", "vertex bigint, degree bigint", _summed_degrees, ("vertex",))
 
     def __init__(self, store: Store):
         self._store = store
@@ -53,13 +48,13 @@ class NeighborIndex:
         """Store edges with their date ``since``; one that ``was`` known under a later one moves."""
         spark, noted = self._store.spark, self._store.marks.get("ranges", {})
         added = {
-            self.ARCS: arcs(edges, ["since"]).select("vertex", "neighbor", "since"),
+            self.ARCS: arcs(edges, ["since"]),
             self.DEGREES: degrees(edges.where("was IS NULL")),
         }
         ranges, written = {}, []
         for table, rows in added.items():
             with session_options(spark, {FILE_ROWS_OPTION: PIECE_EDGES.of(spark)}):
-                self._store.append(table, _by_vertex(rows))
+                self._store.append(table, rows)
             stored = self._store.read_unmerged(table)
             names = _files(stored)
             ranges |= {name: noted[name] for name in names if name in noted}

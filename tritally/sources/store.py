@@ -36,6 +36,7 @@ class Table:
     name: str
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
+    sort_by: tuple[str, ...] = ()
 
 
 class Store:
@@ -175,7 +176,8 @@ class Store:
         if self._superseded is None:
             raise RuntimeError("a store can be written only inside transaction()")
         folder = self._files.new_folder(f"{self.path}/{table.name}", "part")
-        rows.to(self._scan(table, []).schema).write.parquet(folder)
+        rows = rows.to(self._scan(table, []).schema)
+        (rows.sort(*table.sort_by) if table.sort_by else rows).write.parquet(folder)
         if table.merge is None and Location(self.spark, folder).size() >= LARGE_PART_BYTES:
             generation = None
         part = {"folder": self._relative(folder), "generation": generation}
