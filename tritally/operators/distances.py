@@ -30,7 +30,7 @@ from tritally.sources.scratch import RollingTable, materialize
 SOURCES = 2048
 
 # The search ends when no more than this share of all pairs is still to be found.
-LEFT_OVER = 0.002
+LEFT_OVER = 0.01
 
 # Small worlds are done after this many hops. What is not has long chains.
 SHALLOW_HOPS = 12
