@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from tritally.llm.entities import WORD_START, is_given_name
 from tritally.llm.frames import join_groups
-from tritally.operators.aggregation import stack
-from tritally.operators.joins import Lookup
 from tritally.sources.scratch import materialize
 
 # Forms of address, after which capitalized words are a name.
@@ -86,10 +84,11 @@ def _distinct_matches(pattern: str) -> Column:
 
 def _spellings(candidates: DataFrame, corpus: DataFrame) -> DataFrame:
     """How often each candidate word stands ``in_runs``, and ``in_lower_case`` in the corpus."""
-    in_runs = materialize(candidates.groupBy("lower").agg(F.count("*").alias("in_runs")))
-    wanted = Lookup(in_runs.select("lower"), "lower")
-    words = corpus.select(F.explode(F.split("text", r"\P{L}+")).alias("lower"))
-    if wanted.is_broadcast:
-        words = wanted.join(words, "left_semi")
-    counts = F.expr("sum(in_runs) AS in_runs"), F.expr("count_if(in_runs IS NULL) AS in_lower_case")
-    return materialize(stack([in_runs, words]).groupBy("lower").agg(*counts).where("in_runs > 0"))
+    words = corpus.select(F.explode(F.split("text", r"\P{L}+")).alias("lower"), F.lit(0))
+    return materialize(
+        candidates.selectExpr("lower", "1 AS in_run")
+        .union(words)
+        .groupBy("lower")
+        .agg(F.sum("in_run").alias("in_runs"), F.expr("sum(1 - in_run) AS in_lower_case"))
+        .where("in_runs > 0")
+    )
