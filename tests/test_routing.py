@@ -147,8 +147,10 @@ def test_the_profile_shows_pieces_shrink_faster_than_the_shuffle_grows(spark, de
     assert few.most_parcels == 2 * 10 and many.most_parcels <= 2 * MAX_SHADES**2
 
 
-def test_runs_of_few_colors_take_one_shuffle_and_a_share_of_the_wedges(spark, dense):
+def test_runs_of_few_colors_take_one_shuffle_and_a_share_of_the_wedges(spark, dense, monkeypatch):
     edges, hashes = dense[0], MixedHashes.draw(5)
+    # Without its checkpoint, the whole job shows in one plan.
+    monkeypatch.setattr("tritally.operators.subgraphs.checkpoint", lambda counts: counts)
     plan = executed_plan(coloring.triangle_trials(edges, 4, hashes))
     # The other one adds up the counts.
     assert plan.count("- Exchange ") == 2 and "Join" not in plan

@@ -27,6 +27,7 @@ from tritally.functions.arrays import (
     unpaired,
 )
 from tritally.functions.closing import EdgeSet, Wedges
+from tritally.functions.numeric import total
 from tritally.functions.parcels import CLOSED_IDS
 from tritally.operators.graph import ordered_edges
 from tritally.operators.joins import Lookup
@@ -62,10 +63,10 @@ def subgraph_triangles(
     rows, largest = (size or 0 for size in sizes.agg(F.sum("_rows"), F.max("_rows")).first())
     # No task should be left with more than a few cores' share of all the work.
     limit = min(most, max(SMALLEST_PIECE, 3 * rows / cores))
-    waves = math.ceil(2 * rows / most / cores)
-    tasks = max(min(waves * cores, 4 * rows // min(most, SMALLEST_PIECE)), 1)
 
-    def whole(subgraphs: DataFrame) -> DataFrame:
+    def whole(subgraphs: DataFrame, size: int) -> DataFrame:
+        waves = math.ceil(2 * size / most / cores)
+        tasks = max(min(waves * cores, 4 * size // min(most, SMALLEST_PIECE)), 1)
         task = F.pmod(F.hash(*by) if number is None else number, tasks).cast("int")
         schema = StructType([subgraphs.schema[name] for name in by])
         counts = subgraphs.repartitionById(tasks, task).mapInArrow(
@@ -76,10 +77,13 @@ def subgraph_triangles(
 
     dealt = ordered_edges(deal(edges), by)
     if largest <= limit:
-        return whole(dealt)
-    large = Lookup(checkpoint(sizes.where(F.col("_rows") > limit).select(*by)), *by)
+        return whole(dealt, rows)
+    too_large = checkpoint(sizes.where(F.col("_rows") > limit))
+    count, large_rows = too_large.agg(F.count("*"), total("_rows")).first()
+    large = Lookup(too_large.select(*by), *by, size=count)
     in_pieces = RankedGraph(large.join(dealt, "left_semi"), by).piece_counts()
-    return whole(large.join(dealt, "left_anti")).union(in_pieces.select(*by, "edges", "triangles"))
+    others = whole(large.join(dealt, "left_anti"), rows - large_rows)
+    return others.union(in_pieces.select(*others.columns))
 
 
 def count_whole(batches: Iterable[pa.RecordBatch], by: Sequence[str]) -> Iterator[pa.RecordBatch]:

@@ -88,7 +88,7 @@ def stream_replay_deliveries(
     deliveries: int = 4,
     output: str | None = None,
 ) -> DataFrame:
-    """Replay ``stream_lines`` in place like that, and show what each of its commits admitted."""
+    """Replay ``stream_lines`` in place up to a threshold, and show what each commit admitted."""
     return _admitted(spark, data_dir, threshold, deliveries, output).deliveries()
 
 
