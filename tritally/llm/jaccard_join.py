@@ -15,7 +15,7 @@ from tritally.llm.frames import document_key, join_groups, valid_text_of
 from tritally.llm.minhash import Banding, Shingles
 from tritally.operators.components import component_labels
 from tritally.operators.joins import Lookup
-from tritally.settings import require_positive
+from tritally.settings import require_positive, shuffle_partitions
 from tritally.sources.scratch import materialize
 
 # Two tiles of a bucket, or one tile with itself: what a task verifies at a time.
@@ -176,6 +176,9 @@ class JaccardJoin:
             .withColumn("bands", F.array_prepend("bands", F.coalesce("crowd", "member")))
         )
         wanted = Lookup(placed.select("doc"), "doc")
+        # The units of a bucket are few and heavy, so they go to the tasks in turn.
+        tasks = shuffle_partitions(seats.sparkSession)
+        turn = F.hash(*BUCKET) + F.expr("high_tile * (high_tile + 1) DIV 2 + low_tile")
         return (
             wanted.join(self._texts, "left_semi")
             .join(placed.hint("merge"), "doc")
@@ -186,7 +189,7 @@ class JaccardJoin:
             .withColumn("high_tile", F.greatest("tile", "other"))
             .withColumn("is_high", F.col("tile") > F.col("other"))
             .drop("tile", "tiles", "other")
-            .repartition(*UNIT)
+            .repartitionById(tasks, F.pmod(turn, tasks).cast("int"))
             .sortWithinPartitions(*UNIT, "is_high")
         )
 
