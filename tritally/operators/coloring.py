@@ -88,19 +88,12 @@ def color_classes(colors: int, hashes: HashFamily) -> Callable[[DataFrame], Data
 
     The added ``class`` is ``colors`` times the run's position, counted from 0, plus that color.
     """
-    ends = F.col("src"), F.col("dst")
-
-    def class_in(member: Column) -> Column:
-        color, other = (hashes.slot(member, end, colors) for end in ends)
-        return F.when(color == other, member["position"].cast("long") * colors + color)
-
-    members = hashes.members()
-    if len(hashes) <= COMPILED_RUNS:
-        runs = (class_in(members[position]) for position in range(len(hashes)))
-        classes = F.stack(F.lit(len(hashes)), *runs).alias("class")
-    else:
-        classes = F.explode(F.transform(members, class_in)).alias("class")
-    return lambda edges: edges.select("*", classes).where("class IS NOT NULL")
+    member, members = F.col("_member"), F.explode(hashes.members())
+    color, other = (hashes.slot(member, F.col(end), colors) for end in ("src", "dst"))
+    number = (member["position"].cast("long") * colors + color).alias("class")
+    return lambda edges: (
+        edges.withColumn("_member", members).where(color == other).select(*edges.columns, number)
+    )
 
 
 def _class_counts(
