@@ -15,10 +15,11 @@ from tests import brute_force
 from tests.made_up_tables import HIGHEST, LOWEST, awkward_graph
 from tests.support import HASHES, assert_rows, edge_frame, executed_plan
 from tritally.functions import parcels
+from tritally.functions.bundles import BUNDLE_COLUMNS, BUNDLED_EDGES, bundle, bundle_sizes, unbundle
 from tritally.functions.hashing import MixedHashes
 from tritally.operators import coloring
 from tritally.operators.ranked_graph import RankedGraph
-from tritally.operators.routing import MAX_SHADES, Routing
+from tritally.operators.routing import MAX_SHADES, Routing, per_graph
 from tritally.operators.subgraphs import count_whole, subgraph_triangles
 from tritally.operators.timed_runs import shuffle_profile
 from tritally.settings import BROADCAST_ROWS, HOT_KEY_ROWS, PIECE_EDGES
@@ -69,13 +70,39 @@ def test_graphs_that_share_a_task_and_their_ids_stay_apart(several):
     rows = [(str(n % 2), n // 2, *edge) for n, edges in enumerate(several) for edge in edges * 2]
     rows.sort(key=lambda row: row[2:])
     batch = pa.record_batch(list(map(list, zip(*rows))), ["name", "number", "src", "dst"])
-    found = as_tuples(count_whole([batch], ["name", "number"]))
+    by, senders = ["name", "number"], (batch[: len(rows) // 2], batch[len(rows) // 2 :])
+    found = as_tuples(count_whole([sent for own in senders for sent in bundle([own], by)], by))
     assert sorted(found) == sorted(
         (str(n % 2), n // 2, len(edges), len(brute_force.triangles(edges)))
         for n, edges in enumerate(several)
     )
 
 
+@given(st.lists(st.tuples(st.integers(0, 3), *[st.sampled_from(IDS)] * 2), min_size=1))
+@settings(deadline=None)
+def test_bundles_give_back_every_edge_with_its_graph(rows):
+    batch = pa.record_batch(list(map(list, zip(*rows))), ["graph", "src", "dst"])
+    bundles = pa.Table.from_batches(bundle([batch], ["graph"]))
+    names = bundles["graph"].to_numpy()
+    assert dict(zip(names, bundle_sizes(bundles))) == Counter(row[0] for row in rows)
+    assert sorted(zip(*unbundle(bundles, names))) == sorted(rows)
+
+
+def test_a_huge_graph_leaves_a_task_in_bounded_bundles():
+    ids = np.arange(10_000)
+    batches = [pa.record_batch({"graph": ids * 0, "src": ids, "dst": ids + 1})] * 100
+    sizes = bundle_sizes(pa.Table.from_batches(bundle(batches, ["graph"])))
+    assert sizes.sum() == 100 * len(ids) and sizes.max() < BUNDLED_EDGES + len(ids)
+
+
+@pytest.mark.parametrize(("colors", "runs"), [(2, 3), (4, 5), (16, 5)])
+def test_an_estimate_shuffles_a_row_per_class_and_eight_bytes_per_kept_edge(dense, colors, runs):
+    dealt = coloring.color_classes(colors, MixedHashes.draw(runs))(dense[0].coalesce(1))
+    sent = per_graph(dealt, bundle, ["class"], BUNDLE_COLUMNS)
+    rows, volume = sent.selectExpr("count(*)", "sum(4 * size(ids) + 8 * size(wide_ids))").first()
+    assert rows == colors * runs and volume / len(DENSE) < 1.1 * 8 * runs / colors
+
+
 @pytest.mark.parametrize(("colors", "pieces"), [(2, 3), (5, 15), (10, 55), (20, 210), (45, 1225)])
 def test_messages_and_bytes_stay_bounded_as_the_pieces_multiply(spark, dense, colors, pieces):
     edges, listed = dense

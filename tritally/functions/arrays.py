@@ -57,6 +57,18 @@ def _drained(held: list) -> list[np.ndarray]:
     return fields
 
 
+def tables_of(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Consecutive batches, joined until they hold so many rows."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def sorted_distinct(values: np.ndarray) -> np.ndarray:
     """Like ``np.unique``, but several times faster on many integers."""
     values = np.sort(values)

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-from tritally.functions.arrays import bounds_of, dense_codes, ranges, run_bounds
+from tritally.functions.arrays import bounds_of, dense_codes, ranges, run_bounds, tables_of
 
 
 def component_roots(ends: np.ndarray, size: int) -> np.ndarray:
@@ -25,7 +25,7 @@ def pick_in_pieces(links: Iterable[pa.RecordBatch], piece_rows: int) -> Iterator
 
     A link is ``(src, dst, src_draw, dst_draw)``, and a piece is about ``piece_rows`` of them.
     """
-    for piece in _pieces(links, piece_rows):
+    for piece in tables_of(links, piece_rows):
         ids, ends = dense_codes(piece, "src", "dst")
         draws = np.empty(len(ids), np.int64)
         draws[ends] = [piece["src_draw"].to_numpy(), piece["dst_draw"].to_numpy()]
@@ -34,17 +34,6 @@ def pick_in_pieces(links: Iterable[pa.RecordBatch], piece_rows: int) -> Iterator
         yield pa.record_batch({"vertex": ids[order], "label": ids[picks], "draw": draws[picks]})
 
 
-def _pieces(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= rows:
-            yield pa.Table.from_batches(held)
-            held = []
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def settle_piece(
     batches: Iterable[pa.RecordBatch], members: Sequence[str], floor: int
 ) -> Iterator[pa.RecordBatch]:

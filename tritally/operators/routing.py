@@ -78,25 +78,25 @@ class Routing:
         """The parcels that each level shuffles, for edges ``(by..., vertex, neighbor)``."""
         edges = oriented.select(*by, "vertex", "neighbor").repartition(self.senders, "vertex", *by)
         send = partial(parcels.send, shades=self.shades[0], listed=listed)
-        sent = [_through(edges, send, by, parcels.PARCEL_COLUMNS)]
+        sent = [per_graph(edges, send, by, parcels.PARCEL_COLUMNS)]
         for level, shades in enumerate(self.shades[1:], start=1):
             colors = math.prod(self.shades[:level])
             lanes = math.ceil(self.senders / _shares(colors))
             arrived = _delivered(sent[-1], by, colors, lanes * _shares(colors), lanes)
             relay = partial(parcels.relay, shades=shades, level=level)
-            sent.append(_through(arrived, relay, by, parcels.PARCEL_COLUMNS))
+            sent.append(per_graph(arrived, relay, by, parcels.PARCEL_COLUMNS))
         return sent
 
     def counts(self, oriented: DataFrame, by: Sequence[str]) -> DataFrame:
         """Partial counts ``(by..., left_color, right_color, edges, triangles)`` of the pieces."""
         arrived = _delivered(self.levels(oriented, by, False)[-1], by, self.colors, self.closers)
         columns = "left_color int, right_color int, edges long, triangles long"
-        return _through(arrived, parcels.count_pieces, by, columns)
+        return per_graph(arrived, parcels.count_pieces, by, columns)
 
     def corners(self, oriented: DataFrame, by: Sequence[str]) -> DataFrame:
         """Each triangle once: ``(by..., low, one, other)``, where ``low`` ranks lowest."""
         arrived = _delivered(self.levels(oriented, by, True)[-1], by, self.colors, self.closers)
-        return _through(arrived, parcels.list_pieces, by, "low long, one long, other long")
+        return per_graph(arrived, parcels.list_pieces, by, "low long, one long, other long")
 
 
 def _shares(colors: int) -> int:
@@ -117,6 +117,7 @@ def _delivered(
     return dealt.sortWithinPartitions(*by, *parcels.ADDRESS)
 
 
-def _through(rows: DataFrame, function: Callable, by: Sequence[str], columns: str) -> DataFrame:
+def per_graph(rows: DataFrame, function: Callable, by: Sequence[str], columns: str) -> DataFrame:
+    """Map batches through ``function(batches, by)``, which gives rows ``(by..., columns...)``."""
     schema = StructType([*(rows.schema[name] for name in by), *StructType.fromDDL(columns)])
     return rows.mapInArrow(partial(function, by=list(by)), schema)

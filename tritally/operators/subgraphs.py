@@ -1,23 +1,22 @@
 """Triangle counts of many subgraphs, most of which are small enough for one task each.
 
 The color classes and buckets of the estimates are such subgraphs. Sent whole to a task, one needs
-a single shuffle, no copies of its edges and no table of degrees, which is why sampling pays even
-with few colors. Those that turn out too large are cut into pieces like any other graph.
+a single shuffle of bundled edges, no copies of them and no table of degrees, which is why sampling
+pays even with few colors. Those that turn out too large are cut into pieces like any other graph.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tritally.functions.arrays import (
     ShortIds,
+    bounds_of,
     group_codes,
     grouped_order,
     paired,
@@ -26,13 +25,14 @@ from tritally.functions.arrays import (
     sorted_distinct,
     unpaired,
 )
+from tritally.functions.bundles import BUNDLE_COLUMNS, bundle, bundle_sizes, unbundle
 from tritally.functions.closing import EdgeSet, Wedges
 from tritally.functions.numeric import total
 from tritally.functions.parcels import CLOSED_IDS
 from tritally.operators.graph import ordered_edges
 from tritally.operators.joins import Lookup
 from tritally.operators.ranked_graph import RankedGraph
-from tritally.operators.routing import SMALLEST_PIECE
+from tritally.operators.routing import SMALLEST_PIECE, per_graph
 from tritally.settings import PIECE_EDGES, session_options
 from tritally.sources.scratch import checkpoint
 
@@ -68,12 +68,9 @@ def subgraph_triangles(
         waves = math.ceil(2 * size / most / cores)
         tasks = max(min(waves * cores, 4 * size // min(most, SMALLEST_PIECE)), 1)
         task = F.pmod(F.hash(*by) if number is None else number, tasks).cast("int")
-        schema = StructType([subgraphs.schema[name] for name in by])
-        counts = subgraphs.repartitionById(tasks, task).mapInArrow(
-            partial(count_whole, by=list(by)), schema.add("edges", "long").add("triangles", "long")
-        )
+        bundles = per_graph(subgraphs, bundle, by, BUNDLE_COLUMNS).repartitionById(tasks, task)
         with session_options(spark, UNMEASURED_BATCHES):
-            return checkpoint(counts)
+            return checkpoint(per_graph(bundles, count_whole, by, "edges long, triangles long"))
 
     dealt = ordered_edges(deal(edges), by)
     if largest <= limit:
@@ -87,25 +84,25 @@ def subgraph_triangles(
 
 
 def count_whole(batches: Iterable[pa.RecordBatch], by: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """``(by..., edges, triangles)`` of the graphs whose rows, with ``src < dst``, are all here."""
+    """``(by..., edges, triangles)`` of the graphs whose bundles, with ``src < dst``, are here."""
     if not (batches := list(batches)):
         return
-    table = pa.Table.from_batches(batches)
-    codes, src, dst = group_codes(table, by), table["src"].to_numpy(), table["dst"].to_numpy()
-    order, sizes = grouped_order(codes), np.bincount(codes)
-    figures = [
-        _count_together(codes.take(rows) - graphs.start, src.take(rows), dst.take(rows))
-        for graphs, rows in ((g, order[places]) for g, places in slabs(sizes, CLOSED_IDS))
-    ]
+    bundles = pa.Table.from_batches(batches)
+    order = grouped_order(codes := group_codes(bundles, by))
+    bundles, codes, figures = bundles.take(order), codes.take(order), []
+    bounds = run_bounds(codes)
+    for graphs, _ in slabs(np.diff(bounds_of(bundle_sizes(bundles))[bounds]), CLOSED_IDS):
+        rows = slice(bounds[graphs.start], bounds[graphs.stop])
+        figures.append(_count_together(*unbundle(bundles[rows], codes[rows] - int(graphs.start))))
     edges, triangles = np.concatenate(figures, axis=1)
-    names = table.select(by).take(order[np.cumsum(sizes) - 1])
+    names = bundles.select(by).take(bounds[:-1])
     counts = names.append_column("edges", [edges]).append_column("triangles", [triangles])
     yield from counts.to_batches()
 
 
 def _count_together(graph: np.ndarray, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
     """The edges and the triangles of graphs numbered from 0, treated as one disjoint union."""
-    ids, graphs = ShortIds(src, dst), graph[-1] + 1
+    ids, graphs = ShortIds(src, dst), graph.max() + 1
     ends, vertices = pd.factorize(np.hstack([paired(graph, ids.encode(end)) for end in (src, dst)]))
     _, by_degree = unpaired(np.sort(paired(np.bincount(ends), np.arange(len(vertices)))))
     rank = np.empty(len(vertices), np.uint32)
