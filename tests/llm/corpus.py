@@ -41,6 +41,12 @@ def prose(count: int, seed: int, language: str = "en") -> str:
     return " ".join(words(count, seed, language))
 
 
+def noise(length: int, seed: int) -> str:
+    """Deliberately garbled text, of characters that Unicode and ASCII rules treat differently."""
+    characters = "aAzZ@[`{9 \n\n\n\t\r\x0b\x0c\x00\x1c\x7f\x85\xa0\u2028\u212aİéÉ\U0001f600"
+    return "".join(random.Random(seed).choices(characters, k=length))
+
+
 def table(spark: SparkSession, rows, schema: str = "doc_id bigint, text string") -> DataFrame:
     """The rows as two Parquet files, with extra columns of every clashing name."""
     columns, rows = StructType.fromDDL(schema), list(rows)

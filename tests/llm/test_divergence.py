@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import DOCUMENT_COLUMNS, corpus_database, prose, table
+from tests.llm.corpus import DOCUMENT_COLUMNS, corpus_database, noise, prose, table
 from tests.support import assert_rows
 from tritally.llm import divergence, jobs, jobs_sql, term_counts
 from tritally.llm.divergence import audit_sources
@@ -64,6 +64,12 @@ def test_odd_rows(spark, min_documents):
     assert_rows(found, brute_force(ODD_ROWS, min_documents))
 
 
+def test_only_ascii_separates_terms_and_changes_case(spark):
+    rows = [(n, noise(n % 50, n), noise(1, n % 3), noise(2, n % 7)) for n in range(1500)]
+    found = audit_sources(table(spark, rows, DOCUMENT_COLUMNS).repartition(5))
+    assert_rows(found, brute_force(rows))
+
+
 def test_many_tiles_and_slices_with_a_hot_source(spark, cluster_plans, monkeypatch):
     monkeypatch.setattr(divergence, "TILE_SOURCES", 4)
     monkeypatch.setattr(divergence, "SLICE_TERMS", 40)

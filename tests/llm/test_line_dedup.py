@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import corpus_database, prose, table
+from tests.llm.corpus import corpus_database, noise, prose, table
 from tests.support import assert_rows
 from tritally.llm import bloom, jobs, jobs_sql
 from tritally.llm.line_dedup import drop_repeated_lines, suspect_lines
@@ -58,6 +58,12 @@ def test_odd_rows(spark, options):
     assert_rows(found, brute_force(ODD_ROWS, **options))
 
 
+def test_only_ascii_ends_lines_is_stripped_and_changes_case(spark):
+    rows = [(n, noise(n % 50, n)) for n in range(1500)]
+    found = drop_repeated_lines(table(spark, rows).repartition(5), min_documents=10)
+    assert_rows(found, brute_force(rows, 10))
+
+
 def test_a_filter_too_large_to_broadcast_and_a_line_in_every_document(spark, cluster_plans):
     rows = [(n, f"Home\nown {n}\nshared {n % 90}\nhome") for n in range(100, 300)] + ODD_ROWS[:-2]
     assert_rows(drop_repeated_lines(table(spark, rows), min_documents=3), brute_force(rows, 3))
