@@ -1,7 +1,9 @@
 """Scratch space, atomic commits and the tables that are updated in place."""
 
 from itertools import combinations
+from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -103,6 +105,19 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_only_a_shared_folder_of_our_own_making_goes_at_exit(tmp_path, monkeypatch):
+    monkeypatch.setattr("atexit.register", register := Mock())
+    context = Mock(master="local[2]", getCheckpointDir=lambda: None)
+    given, made = (
+        Path(shared_folder(SimpleNamespace(conf=conf, sparkContext=context)))
+        for conf in ({"spark.checkpoint.dir": str(tmp_path)}, {})
+    )
+    assert made.exists()
+    for (clean_up, *arguments), options in register.call_args_list:
+        clean_up(*arguments, **options)
+    assert given.exists() and not made.exists()
+
+
 def test_deliveries_merge_in_any_order_and_only_once(spark, hostile_dir, tmp_path):
     arrivals = read_table(spark, hostile_dir, "edge_arrivals")
     for deliveries in ("batch_id > 1", "batch_id >= 0", "true", "true"):
