@@ -1,59 +1,35 @@
-"""Cores and trusses: the dense parts of a graph that remain when weak parts are peeled away.
+"""Cores and trusses: the dense parts of a graph that remain when weak parts are peeled away."""
 
-Both are one problem. *Elements* (vertices, or edges) lie in *cells* (edges, or triangles), and an
-element's number is the largest ``k`` for which it has ``k`` cells whose members all reach ``k``.
-Every value starts at the element's cell count and is lowered until that holds everywhere. The
-outcome is the same in whatever order values are lowered.
-
-A change can only undermine nearby elements of a similar value. So the elements are divided into
-pieces of about ``PIECE_ROWS`` cells, by band of values and by zone of the graph. In each step, a
-task runs the cascades of one piece to their end, and only the changed values are exchanged.
-
-See Sariyüce, Seshadhri and Pinar, "Local algorithms for hierarchical dense subgraph discovery"
-(2018).
-"""
-
-import logging
-from functools import partial
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tritally.functions.kernels import settle_piece
 from tritally.operators.aggregation import stack
-from tritally.operators.components import zone_labels
-from tritally.operators.graph import canonical_edges, degrees, ordered_edges
-from tritally.operators.joins import Lookup
+from tritally.operators.graph import canonical_edges, ordered_edges
+from tritally.operators.peeling import UNREACHABLE, peeling_numbers
 from tritally.operators.ranked_graph import RankedGraph
-from tritally.operators.triangles import SIDES, number_sides
-from tritally.settings import PIECE_ROWS
-from tritally.sources.scratch import RollingTable, materialize, result_only
+from tritally.sources.scratch import materialize, result_only
 
-log = logging.getLogger(__name__)
-
-# A core number this high would take more than 10^18 edges.
-UNREACHABLE = 2**31 - 1
-
-# Two bands for each doubling of a value up to that one.
-BANDS = 62
+# A side begins with its lower-ranked end, so the edges of a hub lie with its many neighbors.
+RANKED_SIDES = (("src", "dst"), ("src", "apex"), ("dst", "apex"))
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:
     """``(vertex, core)``: the largest ``k`` with the vertex in a subgraph of least degree ``k``."""
     with result_only(edges.sparkSession) as keep:
-        simple = materialize(canonical_edges(edges))
-        start = materialize(degrees(simple).toDF("id", "value"))
-        return keep(_peeling_numbers(simple, start).toDF("vertex", "core"))
+        links = materialize(canonical_edges(edges)).withColumn("strength", F.lit(1))
+        with peeling_numbers(links, (("src",), ("dst",))) as numbers:
+            return keep(numbers.selectExpr("src AS vertex", "value AS core"))
 
 
 def truss_numbers(edges: DataFrame) -> DataFrame:
     """``(src, dst, truss)``: the largest ``k`` whose ``k_truss`` holds the edge, at least 2."""
-    with result_only(edges.sparkSession) as keep:
-        sides, triangles = number_sides(RankedGraph(edges))
-        numbers = _peeling_numbers(triangles, sides.selectExpr("id", "support AS value"))
+    with (
+        result_only(edges.sparkSession) as keep,
+        peeling_numbers(_fans(edges), RANKED_SIDES, _triangles) as numbers,
+    ):
         return keep(
-            stack([ordered_edges(edges), sides.join(numbers, "id")])
+            stack([ordered_edges(edges), ordered_edges(numbers, ["value"])])
+            .repartition("src", "dst")
             .groupBy("src", "dst")
             .agg(F.expr("coalesce(max(value), 0) + 2 AS truss"))
         )
@@ -67,138 +43,26 @@ def k_truss(edges: DataFrame, k: int) -> DataFrame:
     """
     if k < 3:
         raise ValueError(f"k must be at least 3, got {k}")
-    with result_only(edges.sparkSession) as keep:
-        sides, triangles = number_sides(RankedGraph(edges))
-        start = sides.selectExpr("id", f"if(support < {k - 2}, {k - 3}, {k - 2}) AS value")
-        strong = materialize(_peeling_numbers(triangles, start).where(f"value = {k - 2}"))
-        intact = Lookup(strong, "id").attach(triangles, **{side: side for side in SIDES}).dropna()
-        support = intact.select(F.explode(F.array(*SIDES)).alias("id")).groupBy("id").count()
-        return keep(sides.join(support, "id").selectExpr("src", "dst", "count AS support"))
-
-
-def _peeling_numbers(cells: DataFrame, start: DataFrame) -> DataFrame:
-    """The final ``(id, value)`` of every element; each column of stored ``cells`` is a member's id.
-
-    The cells carry their members' values, so a step joins them with the changed values only.
-    """
-    spark, members = cells.sparkSession, cells.columns
-    as_members = {member: member for member in members}
-    piece_rows, state = PIECE_ROWS.of(spark), RollingTable(spark)
-    values = [start.selectExpr("id", f"int(least(value, {UNREACHABLE})) AS value")]
-    cells = Lookup(_with_zones(values[0], cells, piece_rows), "id").attach(cells, **as_members)
-    cells = state.advance(cells.withColumn("previous_level", F.lit(UNREACHABLE)))
-    while layers := _shaken_layers(cells, members, piece_rows):
-        # No value can fall below the lowest cell that has just sunk, so lower ones are settled.
-        floor = min(layer.lowest for layer in layers)
-        values.append(materialize(_settle(cells, members, layers, floor)))
-        changed = Lookup(values[-1].withColumnRenamed("value", "new"), "id")
-        if not changed.size:
-            break
-        lowered = {f"{m}_value": F.coalesce(f"{m}_new", f"{m}_value") for m in members}
-        cells = state.advance(
-            changed.attach(cells.where(_level(members) > floor), **as_members)
-            .withColumns(lowered | {"previous_level": _level(members)})
-            .select(*cells.columns)
-        )
-    log.info("peeling took %d steps", len(values) - 1)
-    return stack(values).groupBy("id").agg(F.min("value").alias("value"))
-
-
-def _with_zones(elements: DataFrame, cells: DataFrame, piece_rows: int) -> DataFrame:
-    """Add a ``zone`` that neighboring elements share. What fits one piece is one zone."""
-    first, *others = members = cells.columns
-    if cells.count() * len(members) <= piece_rows:
-        return elements.withColumn("zone", F.lit(0))
-    links = cells.select(F.col(first).alias("src"), F.explode(F.array(*others)).alias("dst"))
-    weights = cells.select(F.explode(F.array(*members)).alias("vertex")).groupBy("vertex").count()
-    zones = zone_labels(links, materialize(weights.toDF("vertex", "weight")), piece_rows)
-    return materialize(elements.join(zones.selectExpr("vertex AS id", "hash(label) AS zone"), "id"))
-
-
-def _level(members: list[str]) -> Column:
-    return F.least(*(f"{member}_value" for member in members))
-
-
-def _band(value: str) -> Column:
-    return F.expr(f"int(2 * log2({value}))")
-
-
-def _is_shaken(value: str) -> Column:
-    """Whether the cell has just stopped backing a member of this value."""
-    return F.expr(f"level < {value} AND {value} <= previous_level")
-
-
-class _Layer(NamedTuple):
-    """Consecutive ``bands`` that share their ``pieces``, and the ``lowest`` sunken level."""
-
-    bands: list[int]
-    pieces: int
-    lowest: int
-
-
-def _shaken_layers(cells: DataFrame, members: list[str], piece_rows: int) -> list[_Layer]:
-    """The layers that have lost backing. Small bands share a piece, and a large one has several."""
-    values = F.explode(F.array(*(f"{member}_value" for member in members))).alias("value")
-    lowest = F.min(F.when(_is_shaken("value"), F.col("level")).otherwise(UNREACHABLE))
-    per_band = (
-        cells.select(_level(members).alias("level"), "previous_level", values)
-        .groupBy(_band("value"))
-        .agg(F.count("*").alias("rows"), lowest)
+    enough = min(k - 2, UNREACHABLE)
+    with (
+        result_only(edges.sparkSession) as keep,
+        peeling_numbers(_fans(edges), RANKED_SIDES, _triangles, (enough - 1, enough)) as numbers,
+    ):
+        strong = ordered_edges(numbers.where(F.col("value") == enough), ["backing"])
+        return keep(strong.selectExpr("src", "dst", "backing AS support"))
+
+
+def _fans(edges: DataFrame) -> DataFrame:
+    """Stored ``(src, dst, apexes, strength)``: the triangles by their two lowest-ranked corners."""
+    return materialize(
+        RankedGraph(edges)
+        .ranked_corners()
+        .toDF("src", "dst", "apex")
+        .repartition("src")
+        .groupBy("src", "dst")
+        .agg(F.collect_list("apex").alias("apexes"), F.count("*").alias("strength"))
     )
-    stacked, room = [], 0
-    for band in sorted(per_band.collect()):
-        if band.rows > room:
-            stacked.append([])
-            room = piece_rows
-        stacked[-1].append(band)
-        room -= band.rows
-    layers = (
-        _Layer(list(bands), -(-sum(rows) // piece_rows), min(levels))
-        for bands, rows, levels in (zip(*layer) for layer in stacked)
-    )
-    return [layer for layer in layers if layer.lowest < UNREACHABLE]
-
 
-def _settle(cells: DataFrame, members: list[str], layers: list[_Layer], floor: int) -> DataFrame:
-    """One step's changes ``(id, value)`` in the shaken layers."""
-    counts, firsts, piece_count = [0] * BANDS, [0] * BANDS, 0
-    for layer in layers:
-        for band in layer.bands:
-            counts[band], firsts[band] = layer.pieces, piece_count
-        piece_count += layer.pieces
-    counts, firsts = (F.expr(f"array{tuple(numbers)}") for numbers in (counts, firsts))
 
-    def piece_of(member: str) -> Column:
-        band = _band(f"{member}_value")
-        is_open = (counts[band] > 0) & (F.col(f"{member}_value") > floor)
-        return F.when(is_open, firsts[band] + F.pmod(f"{member}_zone", counts[band]))
-
-    # A cell goes to each piece of its members, on behalf of the first member that lies there.
-    visits = []
-    for place, member in enumerate(members):
-        earlier = " OR ".join(["false", *(f"{member}_piece = {m}_piece" for m in members[:place])])
-        visits.append(f"if({earlier}, NULL, {member}_piece), {member}, {member}_value")
-    rows = (
-        cells.withColumns({f"{m}_piece": piece_of(m) for m in members} | {"level": _level(members)})
-        .selectExpr("*", f"stack({len(members)}, {', '.join(visits)}) AS (piece, own, own_value)")
-        .where("piece IS NOT NULL")
-        .selectExpr(
-            "piece",
-            "level",
-            "previous_level",
-            *(f"if({m}_piece = piece, {m}, own) AS {m}" for m in members),
-            *(f"if({m}_piece = piece, {m}_value, own_value) AS {m}_value" for m in members),
-        )
-    )
-    if piece_count > len(layers):
-        shaken = rows.where(F.greatest(*(_is_shaken(f"{member}_value") for member in members)))
-        rows = Lookup(shaken.select("piece").distinct(), "piece", size=piece_count).join(rows)
-    # Cells with one member in the piece are merely counted per level, which keeps a hub small.
-    rows = rows.drop("previous_level")
-    is_border = F.greatest(*members) == F.least(*members)
-    counted = rows.where(is_border).groupBy(*rows.columns).count()
-    return (
-        counted.union(rows.where(~is_border).withColumn("count", F.lit(1)))
-        .repartitionById(piece_count, "piece")
-        .mapInArrow(partial(settle_piece, members=members, floor=floor), "id long, value int")
-    )
+def _triangles(fans: DataFrame) -> DataFrame:
+    return fans.withColumn("apex", F.explode("apexes"))

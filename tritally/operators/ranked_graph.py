@@ -130,6 +130,19 @@ class RankedGraph:
             return corners
         return corners.union(self._shared_giants().withColumn("shared", F.explode("shared")))
 
+    def ranked_corners(self) -> DataFrame:
+        """Each triangle once: ``(by..., low, middle, high)`` in the order of rank."""
+        weights, corners = self._hubs.degrees, self.corners()
+        corners = corners if weights.is_broadcast else materialize(corners)
+        weighted = weights.attach(corners, one="one", other="other")
+        in_order = "one_degree < other_degree OR one_degree = other_degree AND one < other"
+        return weighted.fillna(0, ["one_degree", "other_degree"]).select(
+            *self.by,
+            "low",
+            F.expr(f"if({in_order}, one, other) AS middle"),
+            F.expr(f"if({in_order}, other, one) AS high"),
+        )
+
     def _without_giants(self) -> DataFrame:
         if not self._has_giants:
             return self._oriented
