@@ -39,3 +39,15 @@ def test_a_truss_is_peeled_without_shuffling_its_triangles_again(spark, configur
     expected = [(*edge, support) for edge, support in brute_force.k_truss(edges, 4).items()]
     assert_rows(cohesion.k_truss(edge_frame(spark, edges), 4), expected)
     assert_cells_stay_in_place(step_plans)
+
+
+def test_edges_with_more_triangles_than_a_piece_holds(spark, configure, step_plans):
+    configure({PIECE_ROWS.key: 100})
+    hubs = [-3, -2, -1]
+    edges = [*combinations(hubs, 2), *((hub, fan) for hub in hubs for fan in range(55))]
+    edges += [(0, 1), (1, 2), (0, 2), (3, 4), (-1, 70), (-2, 70)]
+    numbers, backbone = brute_force.truss_numbers(edges), brute_force.k_truss(edges, 4)
+    table = edge_frame(spark, edges)
+    assert_rows(cohesion.truss_numbers(table), [(*edge, n) for edge, n in numbers.items()])
+    assert_rows(cohesion.k_truss(table, 4), [(*edge, n) for edge, n in backbone.items()])
+    assert_cells_stay_in_place(step_plans)
