@@ -21,7 +21,7 @@ from tritally.operators import coloring
 from tritally.operators.ranked_graph import RankedGraph
 from tritally.operators.routing import MAX_SHADES, Routing, per_graph
 from tritally.operators.subgraphs import count_whole, subgraph_triangles
-from tritally.operators.timed_runs import shuffle_profile
+from tritally.operators.timed_runs import shuffle_profile, timed_triangle_runs
 from tritally.settings import BROADCAST_ROWS, HOT_KEY_ROWS, PIECE_EDGES
 from tritally.sources.scratch import materialize
 
@@ -199,3 +199,25 @@ def test_a_subgraph_too_large_for_a_task_is_cut_into_pieces(spark, configure):
     ]
     sums = counts.groupBy("g").agg(F.sum("edges"), F.sum("triangles"), F.count("*") > 1)
     assert_rows(sums, expected)
+
+
+@pytest.mark.parametrize(("colors", "piece_edges"), [(1, 10_000), (3, 10_000), (2, 100)])
+def test_a_timed_exact_run_sends_each_edge_once_to_its_colors(
+    spark, configure, monkeypatch, colors, piece_edges
+):
+    configure({PIECE_EDGES.key: piece_edges})
+    sent, relayed = [], Routing._relayed
+
+    def note_parcels(routing, first, by):
+        sent.append(first.where("NOT is_lists").collect())
+        return relayed(routing, first, by)
+
+    monkeypatch.setattr(Routing, "_relayed", note_parcels)
+    edges = brute_force.simple([*combinations(IDS, 2), *(e for e in DENSE if max(e) < 40)])
+    run = timed_triangle_runs(edge_frame(spark, edges), [colors], HASHES[:1], ["exact"])
+    assert run.first().triangles == len(brute_force.triangles(edges))
+    _, a, b, *_ = HASHES.rows[0]
+    (rows,), held = sent, Counter()
+    for row in rows:
+        held[row.left_color, row.right_color] += len(row.ids + row.wide_ids) // 2
+    assert held == Counter(brute_force.colorings(edges, a, b, 8191, colors))

@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tritally.functions.arrays import (
     ShortIds,
@@ -26,6 +27,7 @@ from tritally.functions.arrays import (
     scramble,
     slabs,
     sorted_distinct,
+    tables_of,
     unpaired,
 )
 from tritally.functions.closing import EdgeSet, Wedges
@@ -45,6 +47,9 @@ PARCEL_COLUMNS = (
 SPLIT_IDS = 1 << 18
 CLOSED_IDS = 1 << 19
 
+# Stored lists are read this many at a time.
+READ_LISTS = 1 << 15
+
 NOTHING = np.empty(0, np.int32)
 
 
@@ -66,14 +71,17 @@ class Parcel(NamedTuple):
 
     def split(self, shades: int, level: int) -> Iterator["Parcel"]:
         """One parcel for each pair of shades that gets anything."""
+        return self.split_by(shades, *(_shade(v, shades, level) for v in (self.lefts, self.rights)))
+
+    def split_by(self, shades: int, *given: np.ndarray) -> Iterator["Parcel"]:
+        """Like ``split``, with the shades of ``lefts`` and of ``rights`` given."""
         split = self._split_lists if self.is_lists else self._split_edges
-        for (left, right), content in split(shades, level):
+        for (left, right), content in split(shades, *given):
             colors = self.left_color * shades + left, self.right_color * shades + right
             yield Parcel(*colors, self.is_lists, *content)
 
-    def _split_edges(self, shades: int, level: int) -> Iterator[tuple]:
+    def _split_edges(self, shades: int, left: np.ndarray, right: np.ndarray) -> Iterator[tuple]:
         lefts, rights = self.lefts, self.rights
-        left, right = _shade(lefts, shades, level), _shade(rights, shades, level)
         if self.left_color == self.right_color:
             swap = (lefts ^ rights) * (left > right)
             lefts, rights = lefts ^ swap, rights ^ swap
@@ -84,13 +92,13 @@ class Parcel(NamedTuple):
             content = NOTHING, NOTHING, lefts.take(edges), NOTHING, rights.take(edges)
             yield divmod(int(pair[edges[0]]), shades), content
 
-    def _split_lists(self, shades: int, level: int) -> Iterator[tuple]:
+    def _split_lists(self, shades: int, *given: np.ndarray) -> Iterator[tuple]:
         """A list goes only to the pieces in which it has a wedge."""
-        lefts = _by_shade(self.left_sizes, self.lefts, shades, level)
+        lefts = _by_shade(self.left_sizes, self.lefts, shades, given[0])
         if one_color := self.left_color == self.right_color:
             rights, pairs = lefts, combinations_with_replacement(range(shades), 2)
         else:
-            rights = _by_shade(self.right_sizes, self.rights, shades, level)
+            rights = _by_shade(self.right_sizes, self.rights, shades, given[1])
             pairs = product(range(shades), repeat=2)
         for left, right in pairs:
             if one_color and left == right:
@@ -118,8 +126,9 @@ def _shade(ids: np.ndarray, shades: int, level: int) -> np.ndarray:
     return (draws >> 32).view(np.int64) * shades >> 32
 
 
-def _by_shade(sizes: np.ndarray, members: np.ndarray, shades: int, level: int) -> list[_Lists]:
-    shade = _shade(members, shades, level)
+def _by_shade(
+    sizes: np.ndarray, members: np.ndarray, shades: int, shade: np.ndarray
+) -> list[_Lists]:
     cells = shade * len(sizes) + owners(bounds_of(sizes))
     counts = np.bincount(cells, minlength=shades * len(sizes)).reshape(shades, -1)
     parts = np.split(members.take(grouped_order(shade)), np.cumsum(counts.sum(axis=1))[:-1])
@@ -141,6 +150,26 @@ def send(batches: Batches, by: Sequence[str], shades: int, listed: bool) -> Batc
             yield _to_batch(graph, [*edges.split(shades, 0), *forward.split(shades, 0)])
 
 
+def send_colored(batches: Batches, colors: int) -> Batches:
+    """The first parcels, from lists ``(vertex, color, forward, colors)`` of one graph."""
+    for table in tables_of(batches, READ_LISTS):
+        sizes = pc.list_value_length(table["forward"]).to_numpy()
+        for lists, _ in slabs(sizes, SPLIT_IDS):
+            lows, owner = table["vertex"][lists].to_numpy(), owners(bounds_of(sizes[lists]))
+            high, shade = (
+                pc.list_flatten(table[name][lists]).to_numpy() for name in ("forward", "colors")
+            )
+            order = np.argsort(paired(owner, ShortIds(high).encode(high)))
+            high, shade = high.take(order), shade.take(order).astype(np.int64)
+            low, own = lows.take(owner), table["color"][lists].to_numpy().take(owner)
+            in_order = low.view(np.uint64) < high.view(np.uint64)
+            smaller, larger = np.where(in_order, [low, high], [high, low])
+            edges = Parcel(0, 0, False, lefts=smaller, rights=larger)
+            edges = edges.split_by(colors, *np.where(in_order, [own, shade], [shade, own]))
+            forward = Parcel(0, 0, True, lows, sizes[lists], high).split_by(colors, shade)
+            yield _to_batch({}, [*edges, *forward])
+
+
 def relay(batches: Batches, by: Sequence[str], shades: int, level: int) -> Batches:
     """Join the sorted parcels of many senders, and split them for the next level."""
     for graph, parcel in _merged(batches, by, SPLIT_IDS, SPLIT_IDS):

@@ -126,19 +126,17 @@ def triangles_per_color(edges: DataFrame, colors: int, hashes: HashFamily) -> Da
 
 def _found_per_triple(edges: DataFrame, colors: int, hashes: HashFamily) -> DataFrame:
     require_positive(colors=colors)
-    return triple_tallies(RankedGraph(edges, min_colors=colors), colors, hashes, TRIPLE)
+    return triple_tallies(RankedGraph(edges, min_colors=colors).corners(), colors, hashes)
 
 
-def triple_tallies(
-    graph: RankedGraph, colors: int, hashes: HashFamily, names: Sequence[str]
-) -> DataFrame:
-    """``(by..., names..., triangles)`` for each sorted triple of colors that has a triangle.
+def triple_tallies(found: DataFrame, colors: int, hashes: HashFamily) -> DataFrame:
+    """``(c1, c2, c3, triangles)`` for each sorted triple of colors that has a triangle.
 
-    Triangles are summed up in the task that finds them, and never shuffled.
+    Triangles ``(low, one, other)`` are summed up in the task that finds them, and never shuffled.
     """
     corners = ("low", "one", "other")
-    colored = graph.corners().withColumns({name: _color(name, colors, hashes) for name in corners})
-    triples = colored.groupBy(*graph.by, *sort_three(corners, names))
+    colored = found.withColumns({name: _color(name, colors, hashes) for name in corners})
+    triples = colored.groupBy(*sort_three(corners, TRIPLE))
     return triples.agg(F.count("*").alias("triangles"))
 
 

@@ -11,10 +11,10 @@ triangles are found apart, by intersecting the giants next to either end of each
 See Suri and Vassilvitskii, "Counting triangles and the curse of the last reducer" (2011).
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tritally.functions.numeric import sort_three, total
@@ -125,7 +125,27 @@ class RankedGraph:
 
     def corners(self) -> DataFrame:
         """Each triangle once: ``(by..., low, one, other)``, where ``low`` ranks lowest."""
-        corners = self.routing.corners(self._without_giants(), self.by)
+        return self._with_giants(self.routing.corners(self._without_giants(), self.by))
+
+    def loaded(self) -> Callable[[int, Callable[[Column], Column]], DataFrame]:
+        """Store the lists of a single graph, to search it under many colorings.
+
+        Returns a function from a number of colors and a vertex's color to ``corners``. The pieces
+        that it searches are those of that coloring.
+        """
+        by_vertex = self._without_giants().repartition(self.routing.senders, "vertex")
+        forward = F.sort_array(F.collect_set("neighbor")).alias("forward")
+        lists = materialize(by_vertex.groupBy("vertex").agg(forward))
+
+        def corners(colors: int, color: Callable[[Column], Column]) -> DataFrame:
+            colored = lists.withColumns(
+                {"color": color(F.col("vertex")), "colors": F.transform("forward", color)}
+            )
+            return self._with_giants(self.routing.colored_corners(colored, colors))
+
+        return corners
+
+    def _with_giants(self, corners: DataFrame) -> DataFrame:
         if not self._has_giants:
             return corners
         return corners.union(self._shared_giants().withColumn("shared", F.explode("shared")))

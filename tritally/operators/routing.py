@@ -12,7 +12,7 @@ those, and address its finer pieces. As copies are made on the way, the early le
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +32,8 @@ SMALLEST_PIECE = 40_000
 # Building lists takes several times the memory per edge that holding edges does.
 SENDERS_PER_PIECE = 4
 
+CORNER_COLUMNS = "low long, one long, other long"
+
 
 @dataclass(frozen=True)
 class Routing:
@@ -55,16 +57,11 @@ class Routing:
         per_task = min(most, max(SMALLEST_PIECE, math.ceil(rows / cores)))
         needed = math.ceil(math.sqrt(2 * largest / per_task)) if largest > per_task else 1
         colors = max(needed, min(min_colors, math.isqrt(largest)))
-        levels, shades = 1, []
-        while MAX_SHADES**levels < colors:
-            levels += 1
-        for left in range(levels, 0, -1):
-            missing = math.ceil(colors / math.prod(shades))
-            shades.insert(0, next(n for n in range(1, MAX_SHADES + 1) if n**left >= missing))
+        shades = _shades_for(colors)
         worthwhile = max(_shares(needed), math.ceil(rows / min(most, SMALLEST_PIECE)))
         closers = max(min(_shares(math.prod(shades)), worthwhile), math.ceil(rows / per_task))
         senders = math.ceil(rows / min(per_task, math.ceil(most / SENDERS_PER_PIECE)))
-        return cls(tuple(shades), max(senders, 1), closers, per_task)
+        return cls(shades, max(senders, 1), closers, per_task)
 
     @property
     def colors(self) -> int:
@@ -78,7 +75,10 @@ class Routing:
         """The parcels that each level shuffles, for edges ``(by..., vertex, neighbor)``."""
         edges = oriented.select(*by, "vertex", "neighbor").repartition(self.senders, "vertex", *by)
         send = partial(parcels.send, shades=self.shades[0], listed=listed)
-        sent = [per_graph(edges, send, by, parcels.PARCEL_COLUMNS)]
+        return self._relayed(per_graph(edges, send, by, parcels.PARCEL_COLUMNS), by)
+
+    def _relayed(self, first: DataFrame, by: Sequence[str]) -> list[DataFrame]:
+        sent = [first]
         for level, shades in enumerate(self.shades[1:], start=1):
             colors = math.prod(self.shades[:level])
             lanes = math.ceil(self.senders / _shares(colors))
@@ -96,7 +96,30 @@ class Routing:
     def corners(self, oriented: DataFrame, by: Sequence[str]) -> DataFrame:
         """Each triangle once: ``(by..., low, one, other)``, where ``low`` ranks lowest."""
         arrived = _delivered(self.levels(oriented, by, True)[-1], by, self.colors, self.closers)
-        return per_graph(arrived, parcels.list_pieces, by, "low long, one long, other long")
+        return per_graph(arrived, parcels.list_pieces, by, CORNER_COLUMNS)
+
+    def colored_corners(self, lists: DataFrame, colors: int) -> DataFrame:
+        """``corners`` of lists ``(vertex, color, forward, colors)``, in pieces of those colors.
+
+        Where this routing has more colors, relays refine the given ones to as many.
+        """
+        finer = _shades_for(math.ceil(self.colors / colors)) if self.colors > colors else ()
+        routing = replace(self, shades=(colors, *finer))
+        send = partial(parcels.send_colored, colors=colors)
+        sent = routing._relayed(lists.mapInArrow(send, parcels.PARCEL_COLUMNS), ())[-1]
+        arrived = _delivered(sent, (), routing.colors, self.closers)
+        return per_graph(arrived, parcels.list_pieces, (), CORNER_COLUMNS)
+
+
+def _shades_for(colors: int) -> tuple[int, ...]:
+    """The shades of the fewest levels that give at least so many colors."""
+    levels, shades = 1, []
+    while MAX_SHADES**levels < colors:
+        levels += 1
+    for left in range(levels, 0, -1):
+        missing = math.ceil(colors / math.prod(shades))
+        shades.insert(0, next(n for n in range(1, MAX_SHADES + 1) if n**left >= missing))
+    return tuple(shades)
 
 
 def _shares(colors: int) -> int:
