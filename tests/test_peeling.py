@@ -51,3 +51,11 @@ def test_edges_with_more_triangles_than_a_piece_holds(spark, configure, step_pla
     assert_rows(cohesion.truss_numbers(table), [(*edge, n) for edge, n in numbers.items()])
     assert_rows(cohesion.k_truss(table, 4), [(*edge, n) for edge, n in backbone.items()])
     assert_cells_stay_in_place(step_plans)
+
+
+def test_cores_around_vertices_with_more_edges_than_a_piece_holds(spark, configure, step_plans):
+    configure({PIECE_ROWS.key: 200})
+    edges = [*SPARSE, (-1, -2), *((hub, fan) for hub in (-1, -2) for fan in range(40, 150))]
+    expected = brute_force.core_numbers(edges).items()
+    assert_rows(cohesion.core_numbers(edge_frame(spark, edges)), expected)
+    assert_cells_stay_in_place(step_plans)
