@@ -23,7 +23,7 @@ from tritally.operators import clustering, cohesion, components, motifs, neighbo
 from tritally.operators.ranked_graph import RankedGraph
 from tritally.plans import structure as jobs
 from tritally.plans.structure_sql import VERTEX_CLUSTERING
-from tritally.settings import PIECE_ROWS
+from tritally.settings import PIECE_ROWS, TILE_ROWS
 
 small_graphs = st.lists(st.tuples(st.integers(-9, 9), st.integers(-9, 9)), max_size=90).map(
     lambda edges: sorted(brute_force.simple([*edges, (20, 21)]))
@@ -208,3 +208,18 @@ def test_one_piece_that_holds_everything_settles_to_the_core_numbers(edges):
         cells |= {member: ids, f"{member}_value": [degree[vertex] for vertex in ids]}
     (changes,) = settle_piece([pa.record_batch(cells)], ["src", "dst"], floor=0)
     assert degree | dict(zip(*changes.to_pydict().values())) == brute_force.core_numbers(edges)
+
+
+@pytest.mark.parametrize(("hub_degree", "listings"), [(1000, 0), (6, 1)])
+def test_triangles_are_listed_only_for_pairs_of_two_hubs(
+    spark, configure, monkeypatch, hub_degree, listings
+):
+    configure({TILE_ROWS.key: hub_degree})
+    listed, corners = [], RankedGraph.corners
+    monkeypatch.setattr(RankedGraph, "corners", lambda graph: listed.append(1) or corners(graph))
+    adjacent = brute_force.neighbors(awkward_graph())
+    pairs = list(combinations(sorted([*adjacent, 12345]), 2))
+    expected = [(u, v, shared) for u, v in pairs for shared in adjacent[u] & adjacent[v]]
+    tables = edge_frame(spark, awkward_graph()), edge_frame(spark, pairs)
+    assert_rows(neighbors.PairNeighborhoods(*tables).shared(), expected)
+    assert len(listed) == listings

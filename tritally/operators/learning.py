@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tritally.operators.aggregation import stack
 from tritally.operators.clustering import vertex_clustering
-from tritally.operators.graph import canonical_edges, degrees, ordered_edges
+from tritally.operators.graph import ordered_edges
 from tritally.operators.joins import Lookup
 from tritally.operators.neighbors import PairNeighborhoods
 from tritally.sources.scratch import materialize, write_figures
@@ -49,9 +49,8 @@ def link_measures(edges: DataFrame, pairs: DataFrame) -> DataFrame:
     They are the ends' degrees, ``is_edge``, and the common neighbors counted plainly
     (``common``), by inverse log degree (``adamic_adar``) and by inverse degree (``allocation``).
     """
-    simple = materialize(canonical_edges(edges))
-    degree = Lookup(materialize(degrees(simple)), "vertex")
-    hoods = PairNeighborhoods(simple, pairs)
+    hoods = PairNeighborhoods(edges, pairs)
+    degree = hoods.degrees
     # Decimal sums do not depend on row order, so equal inputs give equal measures.
     measures = (
         stack([hoods.pairs, degree.attach(hoods.shared(), neighbor="neighbor")])

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tritally.functions.numeric import square, total
 from tritally.operators.aggregation import stack
-from tritally.operators.graph import canonical_edges, degrees, ordered_edges
+from tritally.operators.graph import arcs, canonical_edges, degrees, ordered_edges
 from tritally.operators.joins import Lookup, co_members, large_groups
 from tritally.operators.ranked_graph import RankedGraph
 from tritally.operators.triangles import Surroundings, attach_sides
-from tritally.settings import require_positive
+from tritally.settings import TILE_ROWS, require_positive
 from tritally.sources.scratch import materialize
 
 # A pair must have met at up to this many neighbors before its full lists are compared.
@@ -19,15 +19,19 @@ MAX_SIGHTINGS = 4
 class PairNeighborhoods:
     """What a graph says about given vertex pairs, whether or not they are adjacent.
 
-    The pairs join the graph as provisional edges and their triangles are listed. The shared
-    neighbors of two hubs are so found at those neighbors, and no hub's list is ever expanded.
+    The neighbors of a pair's lower-degree end are looked up at its other end. Pairs of two hubs,
+    with more than ``TILE_ROWS`` neighbors each, instead join the graph as provisional edges whose
+    triangles are listed. Their shared neighbors are so found at those neighbors, and no hub's list
+    is ever expanded.
 
     Attributes:
         pairs: the distinct pairs ``(src, dst, is_edge)`` with ``src < dst``.
+        degrees: the ``degree`` of each ``vertex``.
     """
 
     def __init__(self, edges: DataFrame, pairs: DataFrame):
-        self._edges = ordered_edges(edges)
+        self._edges = materialize(canonical_edges(edges))
+        self.degrees = Lookup(materialize(degrees(self._edges)), "vertex")
         asked = Lookup(materialize(canonical_edges(pairs)), "src", "dst")
         adjacent = asked.join(self._edges, "left_semi").withColumn("seen", F.lit(True))
         self.pairs = materialize(
@@ -35,12 +39,35 @@ class PairNeighborhoods:
             .groupBy("src", "dst")
             .agg((F.count("seen") > 0).alias("is_edge"))
         )
-        self._lookup = Lookup(self.pairs, "src", "dst", size=asked.size)
+        self._size = asked.size
 
     def shared(self) -> DataFrame:
-        """``(src, dst, neighbor)`` for every vertex adjacent to both ends of a pair."""
-        widened = self._edges.union(self.pairs.where("NOT is_edge").drop("is_edge"))
-        triangles = attach_sides(Surroundings(self.pairs).triangles(widened), self._lookup)
+        """Stored ``(src, dst, neighbor)`` for every vertex adjacent to both ends of a pair."""
+        pairs = materialize(self.degrees.attach(self.pairs, src="src", dst="dst").dropna())
+        two_hubs = F.least("src_degree", "dst_degree") > TILE_ROWS.of(pairs.sparkSession)
+        found = [self._looked_up(pairs.where(~two_hubs))]
+        hub_pairs = Lookup(pairs.where(two_hubs).select(*self.pairs.columns), "src", "dst")
+        if hub_pairs.size:
+            found.append(self._in_triangles(hub_pairs))
+        return materialize(stack(found))
+
+    def _looked_up(self, pairs: DataFrame) -> DataFrame:
+        probes = pairs.selectExpr(
+            "if(src_degree <= dst_degree, src, dst) AS vertex",
+            "if(src_degree <= dst_degree, dst, src) AS other",
+        )
+        wedges = Lookup(probes, "vertex", size=self._size).join(arcs(self._edges))
+        closing = materialize(wedges.where("neighbor != other")).withColumns(
+            {"src": F.least("neighbor", "other"), "dst": F.greatest("neighbor", "other")}
+        )
+        closed = Lookup(self._edges, "src", "dst").join(closing, "left_semi")
+        return closed.selectExpr(
+            "least(vertex, other) AS src", "greatest(vertex, other) AS dst", "neighbor"
+        )
+
+    def _in_triangles(self, pairs: Lookup) -> DataFrame:
+        widened = self._edges.union(pairs.table.where("NOT is_edge").drop("is_edge"))
+        triangles = attach_sides(Surroundings(pairs.table).triangles(widened), pairs)
         # A side's flag is null if nobody asked about it, and then the side is a real edge.
         return (
             triangles.selectExpr(
@@ -56,7 +83,7 @@ class PairNeighborhoods:
 
     def onto(self, rows: DataFrame, measures: DataFrame) -> DataFrame:
         """Join a table with one row per distinct pair onto rows that have ``src < dst``."""
-        return Lookup(measures, "src", "dst", size=self._lookup.size).join(rows)
+        return Lookup(measures, "src", "dst", size=self._size).join(rows)
 
 
 def pair_common_neighbors(edges: DataFrame, pairs: DataFrame) -> DataFrame:
