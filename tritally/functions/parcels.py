@@ -6,7 +6,7 @@ its colors some shades, and so addresses its content to finer pieces.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import combinations_with_replacement, groupby, pairwise, product
+from itertools import chain, combinations_with_replacement, groupby, pairwise, product
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -45,7 +45,7 @@ PARCEL_COLUMNS = (
 
 # Lists are split, and closed, about this many ids at a time.
 SPLIT_IDS = 1 << 18
-CLOSED_IDS = 1 << 19
+CLOSED_IDS = 1 << 17
 
 # Stored lists are read this many at a time.
 READ_LISTS = 1 << 15
@@ -136,12 +136,16 @@ def _by_shade(
 
 
 def send(batches: Batches, by: Sequence[str], shades: int, listed: bool) -> Batches:
-    """The first parcels, from all rows ``(by..., vertex, neighbor)`` of some lower-ranked ends."""
-    for graph, lows, highs in _separate_graphs(list(batches), by):
+    """The first parcels, from all rows ``(by..., vertex, neighbor)`` of some lower-ranked ends.
+
+    The rows must be sorted by ``vertex``, so that only a few lists are held at a time.
+    """
+    stretches = (_separate_graphs(edges, by) for edges in _whole_lists(batches))
+    for graph, lows, highs in chain.from_iterable(stretches):
         ids = ShortIds(lows, highs)
         lows, highs = unpaired(sorted_distinct(paired(ids.encode(lows), ids.encode(highs))))
         sizes = np.diff(run_bounds(lows))
-        for lists, places in slabs(sizes, SPLIT_IDS):
+        for lists, places in slabs(sizes, 2 * SPLIT_IDS):
             low, high = lows[places], highs[places]
             smaller, larger = ids.decode(np.minimum(low, high)), ids.decode(np.maximum(low, high))
             named = ids.decode(low[bounds_of(sizes[lists])[:-1]]) if listed else NOTHING
@@ -205,7 +209,8 @@ def _closings(batches: Batches, by: Sequence[str]) -> Iterator[tuple[Graph, Parc
     for graph, parcel in _merged(batches, by, np.inf, CLOSED_IDS):
         piece, closed = (graph, parcel.left_color, parcel.right_color), ()
         if not parcel.is_lists:
-            held, ids = piece, ShortIds(parcel.lefts, parcel.rights)
+            # The former piece's edges are let go before the next ones are indexed.
+            held, ids, edges = piece, ShortIds(parcel.lefts, parcel.rights), None
             edges = EdgeSet(ids.encode(parcel.lefts), ids.encode(parcel.rights))
         elif piece == held:
             sides = parcel.left_sizes, ids.encode(parcel.lefts)
@@ -217,10 +222,20 @@ def _closings(batches: Batches, by: Sequence[str]) -> Iterator[tuple[Graph, Parc
         yield graph, parcel, closed
 
 
-def _separate_graphs(batches: list[pa.RecordBatch], by: Sequence[str]) -> Iterator[tuple]:
-    if not batches:
-        return
-    edges = pa.Table.from_batches(batches)
+def _whole_lists(batches: Batches) -> Iterator[pa.Table]:
+    """Stretches of about ``SPLIT_IDS`` sorted rows that do not part the rows of a ``vertex``."""
+    unfinished = []
+    for table in tables_of(batches, SPLIT_IDS):
+        unfinished.append(table)
+        vertices = table["vertex"].to_numpy()
+        if len(table) >= SPLIT_IDS and (last := np.searchsorted(vertices, vertices[-1])):
+            yield pa.concat_tables([*unfinished[:-1], table[:last]])
+            unfinished = [table[last:]]
+    if unfinished:
+        yield pa.concat_tables(unfinished)
+
+
+def _separate_graphs(edges: pa.Table, by: Sequence[str]) -> Iterator[tuple]:
     ends = edges["vertex"].to_numpy(), edges["neighbor"].to_numpy()
     if not by:
         yield {}, *ends

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tritally.functions import parcels
+from tritally.llm.batches import prefer_small_batches
 from tritally.settings import PIECE_EDGES
 
 # A level gives each color at most this many shades, so no task addresses over a hundred pieces.
@@ -29,7 +30,11 @@ MAX_SHADES = 10
 # A smaller graph is still spread over the cores, unless that leaves fewer edges than this to each.
 SMALLEST_PIECE = 40_000
 
-# Building lists takes several times the memory per edge that holding edges does.
+# A task closes its pieces one after the other, and holds only about this many edges at a time.
+# Pieces get larger only where they would otherwise need a fourth level.
+HELD_EDGES = 1 << 20
+
+# Sorting edges into lists takes several times the memory per edge that their parcels do.
 SENDERS_PER_PIECE = 4
 
 CORNER_COLUMNS = "low long, one long, other long"
@@ -39,7 +44,7 @@ CORNER_COLUMNS = "low long, one long, other long"
 class Routing:
     """Into how many ``shades`` each level splits a color, and the tasks at either end.
 
-    A closing task is meant to hold ``task_edges``. No vertex should have more edges than that.
+    A closing task is meant to take ``task_edges``. No vertex should have more edges than that.
     """
 
     shades: tuple[int, ...]
@@ -56,10 +61,12 @@ class Routing:
         most, cores = PIECE_EDGES.of(spark), spark.sparkContext.defaultParallelism
         per_task = min(most, max(SMALLEST_PIECE, math.ceil(rows / cores)))
         needed = math.ceil(math.sqrt(2 * largest / per_task)) if largest > per_task else 1
-        colors = max(needed, min(min_colors, math.isqrt(largest)))
+        small = math.ceil(math.sqrt(2 * largest / HELD_EDGES)) if largest > HELD_EDGES else 1
+        colors = max(needed, min(small, MAX_SHADES**3), min(min_colors, math.isqrt(largest)))
         shades = _shades_for(colors)
         worthwhile = max(_shares(needed), math.ceil(rows / min(most, SMALLEST_PIECE)))
-        closers = max(min(_shares(math.prod(shades)), worthwhile), math.ceil(rows / per_task))
+        fewest = math.ceil(rows / per_task)
+        closers = max(min(_shares(math.prod(shades)), worthwhile, 2 * cores), fewest)
         senders = math.ceil(rows / min(per_task, math.ceil(most / SENDERS_PER_PIECE)))
         return cls(shades, max(senders, 1), closers, per_task)
 
@@ -74,6 +81,7 @@ class Routing:
     def levels(self, oriented: DataFrame, by: Sequence[str], listed: bool) -> list[DataFrame]:
         """The parcels that each level shuffles, for edges ``(by..., vertex, neighbor)``."""
         edges = oriented.select(*by, "vertex", "neighbor").repartition(self.senders, "vertex", *by)
+        edges = edges.sortWithinPartitions("vertex")
         send = partial(parcels.send, shades=self.shades[0], listed=listed)
         return self._relayed(per_graph(edges, send, by, parcels.PARCEL_COLUMNS), by)
 
@@ -131,6 +139,7 @@ def _delivered(
     sent: DataFrame, by: Sequence[str], colors: int, tasks: int, lanes: int = 1
 ) -> DataFrame:
     """Deal the pieces to the tasks in turn, each over some ``lanes``, with edges before lists."""
+    prefer_small_batches(sent.sparkSession)
     left, right = (F.col(name).cast("long") for name in ("left_color", "right_color"))
     doubled = F.when(left == right, colors * (colors - 1) + left)
     load = F.shiftright(doubled.otherwise(right * (right - 1) + 2 * left), 1)
