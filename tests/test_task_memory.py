@@ -1,10 +1,13 @@
 """What one task holds in Python does not grow with the graph."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tritally.functions import parcels
+from tritally.functions.kernels import pick_in_pieces
 from tritally.operators.routing import Routing
 
 
@@ -21,3 +24,17 @@ def test_a_sender_sends_whole_lists_before_it_has_read_all_rows():
     assert unread > 100
     sizes = np.concatenate([batch["left_sizes"].flatten() for batch in (first, *sent)])
     assert np.array_equal(sizes, np.full(200_000, 7))
+
+
+def test_labeling_a_piece_of_scattered_links_takes_little_memory():
+    size = 250_000
+    src, dst = np.random.default_rng(0).integers(2 * size, size=(2, 3 * size))
+    links = pa.table({"src": src, "dst": dst, "src_draw": -src, "dst_draw": -dst})
+    tracemalloc.start()
+    try:
+        for picks in pick_in_pieces(links.to_batches(10_000), size):
+            assert np.all(picks["label"].to_numpy() >= picks["vertex"].to_numpy())
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak / size < 100

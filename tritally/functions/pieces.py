@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 
 from tritally.functions.arrays import (
     bounds_of,
+    dense_codes,
     grouped_order,
     paired,
     ranges,
@@ -111,8 +112,8 @@ def build_piece(batches: Iterable[pa.RecordBatch], members: Members) -> Iterator
 def _elements(cells: pa.Table, members: Members) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys of one or two vertices, ascending, and each member's index into them."""
     columns = sorted({name for member in members for name in member})
-    codes, ids = pd.factorize(np.concatenate([cells[c].to_numpy() for c in columns]), sort=True)
-    codes = dict(zip(columns, codes.astype(np.int32).reshape(len(columns), -1)))
+    ids, codes = dense_codes(cells, *columns)
+    codes = dict(zip(columns, codes))
     if len(members[0]) == 1:
         return ids[None], np.stack([codes[name] for (name,) in members])
     keys = np.concatenate([paired(codes[one], codes[other]) for one, other in members])
