@@ -9,6 +9,7 @@ import pytest
 from tritally.functions import parcels
 from tritally.functions.kernels import pick_in_pieces
 from tritally.operators.routing import Routing
+from tritally.operators.subgraphs import subgraph_triangles
 
 
 @pytest.mark.parametrize("rows", [4 * 10**7, 24 * 10**7, 10**11])
@@ -38,3 +39,12 @@ def test_labeling_a_piece_of_scattered_links_takes_little_memory():
     finally:
         tracemalloc.stop()
     assert peak / size < 100
+
+
+def test_a_subgraph_beyond_a_million_edges_is_not_held_whole(spark, monkeypatch):
+    # With one core, nothing but its size speaks against sending it to a single task.
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    strip = spark.range(700_000).selectExpr("0 g", "id src", "explode(array(id + 1, id + 2)) dst")
+    counts = subgraph_triangles(strip, ["g"])
+    held, *totals = counts.selectExpr("max(edges)", "sum(edges)", "sum(triangles)").first()
+    assert held < 1.1e6 and totals == [1_400_000, 699_999]
