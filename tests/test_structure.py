@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.made_up_tables import awkward_graph
-from tests.support import assert_rows, duck, edge_frame, rows_of
+from tests.support import assert_rows, duck, edge_frame, executed_plan, rows_of
 from tritally.functions.kernels import pick_in_pieces, settle_piece
 from tritally.functions.numeric import choose
 from tritally.operators import clustering, cohesion, components, motifs, neighbors
@@ -223,3 +223,12 @@ def test_triangles_are_listed_only_for_pairs_of_two_hubs(
     tables = edge_frame(spark, awkward_graph()), edge_frame(spark, pairs)
     assert_rows(neighbors.PairNeighborhoods(*tables).shared(), expected)
     assert len(listed) == listings
+
+
+def test_suggestions_shuffle_lists_and_not_the_pairs_in_them(spark, both_plans):
+    adjacent = brute_force.neighbors(awkward_graph())
+    found = neighbors.closing_suggestions(edge_frame(spark, awkward_graph()), 3)
+    assert not re.search(r"hashpartitioning\(src#\w+, dst#", executed_plan(found))
+    apart = [(u, v) for u, v in combinations(sorted(adjacent), 2) if v not in adjacent[u]]
+    counted = [(u, v, len(adjacent[u] & adjacent[v])) for u, v in apart]
+    assert_rows(found, [row for row in counted if row[2] >= 3])

@@ -116,21 +116,28 @@ def closing_suggestions(edges: DataFrame, min_common: int) -> DataFrame:
     lists = eligible.join(graph.lists, "left_semi").toDF("one", "higher")
 
     nominated, sightings = nominations(lists, min_common)
+    nominated = graph.in_rank_order(nominated, "src", "dst")
+    fans = [
+        graph.low_fans(eligible).selectExpr("*", "1L AS lower", "0L AS higher"),
+        nominated.selectExpr("src AS one", "array(dst) AS forward", "0L AS lower", "1L AS higher"),
+    ]
+    # Pairs are formed, counted and checked for an edge in the task of their lower-ranked end.
     candidates = (
-        stack([graph.low_wedges(eligible).withColumn("lower", F.lit(1)), nominated])
-        .groupBy("src", "dst")
-        .agg(total("lower").alias("lower"), F.count("*").alias("sightings"))
+        graph.gathered(stack(fans), "lower", "higher")
+        .groupBy("one", "other")
+        .agg(F.sum("lower").alias("lower"), F.expr("sum(lower + higher) AS sightings"))
         .where(f"sightings >= {sightings}")
+        .join(eligible.table.toDF("one").hint("merge"), "one", "left_semi")
+        .join(graph.lists.toDF("one", "own").hint("merge"), "one", "left")
+        .selectExpr("one", "other AS vertex", "lower", "coalesce(own, array()) AS own")
+        .where(f"lower + size(own) >= {min_common} AND NOT array_contains(own, vertex)")
     )
-    for end in ("src", "dst"):
-        with_list = graph.with_lists(candidates.withColumn("vertex", F.col(end)), "left")
-        candidates = with_list.selectExpr(
-            *candidates.columns, f"coalesce(forward, array()) AS {end}_list"
-        )
     return (
-        candidates.where("NOT array_contains(src_list, dst) AND NOT array_contains(dst_list, src)")
+        graph.with_lists(candidates, "left")
         .selectExpr(
-            "src", "dst", "lower + size(array_intersect(src_list, dst_list)) AS common_neighbors"
+            "least(one, vertex) AS src",
+            "greatest(one, vertex) AS dst",
+            "lower + size(array_intersect(own, coalesce(forward, array()))) AS common_neighbors",
         )
         .where(f"common_neighbors >= {min_common}")
     )

@@ -22,7 +22,7 @@ from tritally.operators.aggregation import stack
 from tritally.operators.graph import edge_ends, ordered_edges
 from tritally.operators.joins import HotKeys, Lookup, tails
 from tritally.operators.routing import Routing
-from tritally.settings import BROADCAST_ROWS, HOT_KEY_ROWS
+from tritally.settings import BROADCAST_ROWS, HOT_KEY_ROWS, shuffle_partitions
 from tritally.sources.scratch import materialize
 
 # Every order of the vertices gives the same triangles; a rough one is as fast as the exact one.
@@ -90,22 +90,40 @@ class RankedGraph:
             return self._hubs.hot.join(rows, self.lists, self._keys, how, hot_on=["vertex"])
         return rows.join(self.lists.hint("merge"), self._keys, how)
 
+    def low_fans(self, starts: Lookup | None = None) -> DataFrame:
+        """The pairs of ``low_wedges`` as rows ``(by..., one, forward)``, where ``one`` ranks lower.
+
+        With ``starts``, a pair may be left out unless that table holds both of its vertices.
+        """
+        below = tails(self.lists.drop("vertex"), "forward", "one", "forward", *self.by)
+        started = self.lists if starts is None else starts.join(self.lists, "left_semi")
+        steps = started.select(*self.by, F.expr("vertex AS one"), F.expr("explode(forward) vertex"))
+        return below.union(self.with_lists(steps).select(*below.columns))
+
     def low_wedges(self, starts: Lookup | None = None) -> DataFrame:
         """``(by..., src, dst)`` once per common neighbor that does not outrank both of them.
 
         These are about as few as the wedges that close triangles. With ``starts``, a pair may be
         left out unless that table holds both of its vertices.
         """
+        ends = self.low_fans(starts).select(*self.by, "one", F.explode("forward").alias("other"))
+        return ordered_edges(ends.withColumnsRenamed({"one": "src", "other": "dst"}), self.by)
 
-        def started(lists: DataFrame) -> DataFrame:
-            kept = lists if starts is None else starts.join(lists, "left_semi")
-            return kept.select(*self.by, F.col("vertex").alias("one"), "forward")
+    def gathered(self, fans: DataFrame, *counters: str) -> DataFrame:
+        """Rows ``(by..., one, forward, counters...)``, shuffled by ``one`` and then exploded.
 
-        below = started(tails(self.lists.drop("vertex"), "forward", "vertex", "forward", *self.by))
-        steps = started(self.lists).select(*self.by, "one", F.explode("forward").alias("vertex"))
-        between = self.with_lists(steps).select(*below.columns)
-        ends = below.union(between).select(*self.by, "one", F.explode("forward").alias("other"))
-        return ordered_edges(ends.withColumnsRenamed({"one": "src", "other": "dst"}), self.by)
+        The added ``other`` outranks ``one``. A hub has many rows but few such pairs, so its
+        counters are summed up before.
+        """
+        pair, other = [*self.by, "one", "other"], F.explode("forward")
+        if self._hubs.hot_count:
+            at_hubs, fans = self._hubs.hot.separate(fans, "one")
+            sums = (F.sum(name).alias(name) for name in counters)
+            summed = at_hubs.withColumn("other", other).groupBy(*pair).agg(*sums)
+            fans = stack([fans, summed.withColumn("forward", F.array("other")).drop("other")])
+        # An explicit partition count keeps adaptive execution from merging these potent rows.
+        dealt = fans.repartition(shuffle_partitions(fans.sparkSession), *self.by, "one")
+        return dealt.withColumn("other", other).select(*pair, *counters)
 
     def parcels(self) -> list[DataFrame]:
         """The rows that each level of a count shuffles."""
@@ -152,15 +170,20 @@ class RankedGraph:
 
     def ranked_corners(self) -> DataFrame:
         """Each triangle once: ``(by..., low, middle, high)`` in the order of rank."""
-        weights, corners = self._hubs.degrees, self.corners()
-        corners = corners if weights.is_broadcast else materialize(corners)
-        weighted = weights.attach(corners, one="one", other="other")
-        in_order = "one_degree < other_degree OR one_degree = other_degree AND one < other"
-        return weighted.fillna(0, ["one_degree", "other_degree"]).select(
-            *self.by,
-            "low",
-            F.expr(f"if({in_order}, one, other) AS middle"),
-            F.expr(f"if({in_order}, other, one) AS high"),
+        ranked = self.in_rank_order(self.corners(), "one", "other")
+        return ranked.withColumnsRenamed({"one": "middle", "other": "high"})
+
+    def in_rank_order(self, rows: DataFrame, one: str, other: str) -> DataFrame:
+        """The rows, with the vertices of two columns swapped wherever ``one`` ranks higher."""
+        weights = self._hubs.degrees
+        stored = rows if weights.is_broadcast else materialize(rows)
+        in_order = f"one_degree < other_degree OR one_degree = other_degree AND {one} < {other}"
+        swapped = {a: F.expr(f"if({in_order}, {a}, {b})") for a, b in ((one, other), (other, one))}
+        return (
+            weights.attach(stored, one=one, other=other)
+            .fillna(0, ["one_degree", "other_degree"])
+            .withColumns(swapped)
+            .select(*rows.columns)
         )
 
     def _without_giants(self) -> DataFrame:
