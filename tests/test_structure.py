@@ -21,6 +21,7 @@ from tritally.functions.kernels import pick_in_pieces, settle_piece
 from tritally.functions.numeric import choose
 from tritally.operators import clustering, cohesion, components, motifs, neighbors
 from tritally.operators.ranked_graph import RankedGraph
+from tritally.operators.routing import CORNER_COLUMNS
 from tritally.plans import structure as jobs
 from tritally.plans.structure_sql import VERTEX_CLUSTERING
 from tritally.settings import PIECE_ROWS, TILE_ROWS
@@ -232,3 +233,19 @@ def test_suggestions_shuffle_lists_and_not_the_pairs_in_them(spark, both_plans):
     apart = [(u, v) for u, v in combinations(sorted(adjacent), 2) if v not in adjacent[u]]
     counted = [(u, v, len(adjacent[u] & adjacent[v])) for u, v in apart]
     assert_rows(found, [row for row in counted if row[2] >= 3])
+
+
+def test_edge_support_searches_its_triangles_once(spark, cluster_plans, monkeypatch):
+    found, corners = spark.sparkContext.accumulator(0), RankedGraph.corners
+
+    def counted(batches):
+        for batch in batches:
+            found.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(
+        RankedGraph, "corners", lambda graph: corners(graph).mapInArrow(counted, CORNER_COLUMNS)
+    )
+    supported = clustering.edge_triangle_support(edge_frame(spark, awkward_graph())).collect()
+    assert found.value == len(brute_force.triangles(awkward_graph()))
+    assert Counter({row[:2]: row[2] for row in supported}) == brute_force.support(awkward_graph())

@@ -11,7 +11,7 @@ from tritally.functions.numeric import total, wide_product
 from tritally.operators.aggregation import side_by_side, stack
 from tritally.operators.coloring import approx_triangles_by_color
 from tritally.operators.count_sketch import CountSketch
-from tritally.operators.graph import arcs, canonical_edges, degrees, edge_ends
+from tritally.operators.graph import arcs, canonical_edges, degrees, edge_ends, ordered_edges
 from tritally.operators.joins import Lookup
 from tritally.operators.ranked_graph import RankedGraph
 from tritally.operators.triangles import triangle_sides
@@ -51,15 +51,16 @@ def edge_triangle_support(edges: DataFrame) -> DataFrame:
     ``support`` counts the neighbors that both ends share, and ``overlap`` is their share of all
     other vertices adjacent to either end.
     """
-    graph = RankedGraph(edges)
-    supported = (
-        stack([graph.edges(), triangle_sides(graph.triangles()).withColumn("support", F.lit(1))])
+    sides = triangle_sides(RankedGraph(edges).triangles()).withColumn("support", F.lit(1))
+    # The counts are stored, because a join beyond the broadcast limit reads its rows twice.
+    supported = materialize(
+        stack([ordered_edges(edges), sides])
         .groupBy("src", "dst")
         .agg(total("support").alias("support"))
     )
     overlap = F.expr("if(support > 0, support / (src_degree + dst_degree - 2 - support), 0)")
     return (
-        Lookup(materialize(degrees(graph.edges())), "vertex")
+        Lookup(materialize(degrees(supported)), "vertex")
         .attach(supported, src="src", dst="dst")
         .select("src", "dst", "support", overlap.alias("overlap"))
     )
