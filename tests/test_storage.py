@@ -1,5 +1,6 @@
 """Scratch space, atomic commits and the tables that are updated in place."""
 
+import re
 from itertools import combinations
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,7 +11,7 @@ import pytest
 
 from tests import brute_force
 from tests.made_up_tables import awkward_graph, wheel
-from tests.support import assert_matches_sql, assert_rows, edge_frame
+from tests.support import assert_matches_sql, assert_rows, edge_frame, executed_plan
 from tritally.operators.neighbor_index import NeighborIndex
 from tritally.operators.stored import EdgeTable, PurgeableGraph, VertexTriangleTable
 from tritally.plans.structure_sql import EDGE_TABLE_MERGE, FAKE_VERTEX_PURGE
@@ -205,6 +206,19 @@ def test_an_update_opens_only_the_files_of_its_own_vertices(spark, configure, tm
     assert_rows(index.triangles_through(edge_frame(spark, new)), expected)
 
 
+def test_a_large_lookup_shuffles_one_direction_of_the_edges_in_question(
+    spark, cluster_plans, tmp_path
+):
+    store = Store(spark, str(tmp_path))
+    index, asked = NeighborIndex(store), edge_frame(spark, [(1, 2), (3, 2), (4, 3), (1, 4)])
+    with store.transaction():
+        index.add(edge_frame(spark, [(1, 2), (2, 3)]))
+        index.add_dated(edge_frame(spark, [(3, 4)]).selectExpr("*", "7L AS since", "NULL AS was"))
+    assert_rows(index.known(asked), [(1, 2, None), (3, 2, None), (4, 3, 7)])
+    assert re.search(r"vertex#\w+ <= neighbor#", executed_plan(index.known(asked)))
+    assert_rows(index.known(asked, dated=True), [(4, 3, 7)])
+
+
 def test_lookups_find_the_files_that_a_compaction_wrote(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store_module, "PARTS_PER_GENERATION", 2)
     store, edges = Store(spark, str(tmp_path)), sorted(brute_force.simple(awkward_graph()))

@@ -102,8 +102,7 @@ class _GrowingGraph(StreamJob):
         """The triangles whose batch those edges change, with their own ``since`` and ``was``."""
         triangles = materialize(self._index.triangles_through(news))
         dated = materialize(
-            self._index.known(materialize(triangle_sides(triangles).distinct()))
-            .where("since IS NOT NULL")
+            self._index.known(materialize(triangle_sides(triangles).distinct()), dated=True)
             .join(news.selectExpr("src", "dst", "was", "was IS NULL new"), ["src", "dst"], "left")
             .withColumn("was", F.coalesce("was", "since"))
         )
