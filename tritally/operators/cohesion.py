@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tritally.operators.aggregation import stack
-from tritally.operators.graph import canonical_edges, ordered_edges
+from tritally.operators.graph import ordered_edges
 from tritally.operators.peeling import UNREACHABLE, peeling_numbers
 from tritally.operators.ranked_graph import RankedGraph
-from tritally.sources.scratch import materialize, result_only
+from tritally.operators.zones import LinkBlocks
+from tritally.sources.scratch import result_only
 
 # A side begins with its lower-ranked end, so the edges of a hub lie with its many neighbors.
 RANKED_SIDES = (("src", "dst"), ("src", "apex"), ("dst", "apex"))
@@ -16,7 +17,9 @@ RANKED_SIDES = (("src", "dst"), ("src", "apex"), ("dst", "apex"))
 def core_numbers(edges: DataFrame) -> DataFrame:
     """``(vertex, core)``: the largest ``k`` with the vertex in a subgraph of least degree ``k``."""
     with result_only(edges.sparkSession) as keep:
-        links = materialize(canonical_edges(edges)).withColumn("strength", F.lit(1))
+        graph = RankedGraph(edges)
+        rows = graph.ranked_rows().toDF("src", "dst")
+        links = LinkBlocks.of(rows, graph.edge_rows, has_repeats=True)
         with peeling_numbers(links, (("src",), ("dst",))) as numbers:
             return keep(numbers.selectExpr("src AS vertex", "value AS core"))
 
@@ -25,7 +28,7 @@ def truss_numbers(edges: DataFrame) -> DataFrame:
     """``(src, dst, truss)``: the largest ``k`` whose ``k_truss`` holds the edge, at least 2."""
     with (
         result_only(edges.sparkSession) as keep,
-        peeling_numbers(_fans(edges), RANKED_SIDES, _triangles) as numbers,
+        peeling_numbers(_triangles(edges), RANKED_SIDES) as numbers,
     ):
         return keep(
             stack([ordered_edges(edges), ordered_edges(numbers, ["value"])])
@@ -46,23 +49,13 @@ def k_truss(edges: DataFrame, k: int) -> DataFrame:
     enough = min(k - 2, UNREACHABLE)
     with (
         result_only(edges.sparkSession) as keep,
-        peeling_numbers(_fans(edges), RANKED_SIDES, _triangles, (enough - 1, enough)) as numbers,
+        peeling_numbers(_triangles(edges), RANKED_SIDES, (enough - 1, enough)) as numbers,
     ):
         strong = ordered_edges(numbers.where(F.col("value") == enough), ["backing"])
         return keep(strong.selectExpr("src", "dst", "backing AS support"))
 
 
-def _fans(edges: DataFrame) -> DataFrame:
-    """Stored ``(src, dst, apexes, strength)``: the triangles by their two lowest-ranked corners."""
-    return materialize(
-        RankedGraph(edges)
-        .ranked_corners()
-        .toDF("src", "dst", "apex")
-        .repartition("src")
-        .groupBy("src", "dst")
-        .agg(F.collect_list("apex").alias("apexes"), F.count("*").alias("strength"))
-    )
-
-
-def _triangles(fans: DataFrame) -> DataFrame:
-    return fans.withColumn("apex", F.explode("apexes"))
+def _triangles(edges: DataFrame) -> LinkBlocks:
+    """The triangles ``(src, dst, apex)``, as links between their two lowest-ranked corners."""
+    graph = RankedGraph(edges)
+    return LinkBlocks.of(graph.ranked_corners().toDF("src", "dst", "apex"), graph.edge_rows)

@@ -34,8 +34,8 @@ from tritally.functions.kernels import settle_piece
 from tritally.functions.numeric import total
 from tritally.functions.pieces import Members
 from tritally.operators.aggregation import running_totals, stack
-from tritally.operators.components import zone_labels
 from tritally.operators.joins import Lookup
+from tritally.operators.zones import LinkBlocks, zone_labels
 from tritally.settings import PIECE_ROWS
 from tritally.sources.scratch import materialize
 
@@ -44,38 +44,39 @@ log = logging.getLogger(__name__)
 # A core number this high would take more than 10^18 edges.
 UNREACHABLE = 2**31 - 1
 
+# A step spends less on most pieces than on starting a task, so a task takes several in turn.
+PIECES_PER_TASK = 8
+
 REPORT = from_arrow_schema(pieces.REPORT)
 PLACE = ("first", "spread")
 
 
 @contextmanager
 def peeling_numbers(
-    links: DataFrame,
-    members: Members,
-    cells_of: Callable[[DataFrame], DataFrame] = lambda links: links,
-    limits: tuple[int, int] = (0, UNREACHABLE),
+    links: LinkBlocks, members: Members, limits: tuple[int, int] = (0, UNREACHABLE)
 ) -> Iterator[DataFrame]:
     """The ``value`` of every element, and as ``backing`` the number of its cells that reach it.
 
-    A row ``(src, dst, strength, ...)`` of stored ``links`` stands for so many cells, which
-    ``cells_of`` lists. Each of the ``members`` names the one or two vertex columns of an element of
-    a cell, and begins with ``src`` or ``dst``. Values are held within ``limits``. The result has
+    Each of the ``members`` names the one or two vertex columns of an element of a cell of
+    ``links``, and begins with ``src`` or ``dst``. Values are held within ``limits``. The result has
     the key columns of the first member, and reads caches that end with the block.
     """
-    spark, keys = links.sparkSession, list(members[0])
-    placed, piece_count, giants = _place(links, members, cells_of)
-    dealt = _deal(cells_of(placed), members, giants).repartitionById(piece_count, "piece")
+    placed, piece_count, giants = _place(links, members)
+    spark, keys = placed.sparkSession, list(members[0])
+    cores = spark.sparkContext.defaultParallelism
+    tasks = min(piece_count, cores * -(-piece_count // (cores * PIECES_PER_TASK)))
+    dealt = _deal(placed, members, giants).repartitionById(piece_count, "piece")
     built = dealt.mapInArrow(partial(pieces.build_piece, members=members), pieces.PIECE_COLUMNS)
 
     def cached(rows: DataFrame, caches: ExitStack) -> DataFrame:
-        rows = rows.repartitionById(piece_count, "piece").persist(StorageLevel.DISK_ONLY)
+        rows = rows.repartitionById(tasks, "piece").persist(StorageLevel.DISK_ONLY)
         caches.callback(rows.unpersist)
         rows.count()
         return rows
 
     def per_piece(function: Callable, schema: StructType | str, *unused: str) -> DataFrame:
         news = report.where("gaps IS NOT NULL").select("piece", "sender", "count", "gaps", "values")
-        news = news.repartitionById(piece_count, "piece").groupBy("piece")
+        news = news.repartitionById(tasks, "piece").groupBy("piece")
         both = held.drop(*unused).groupBy("piece").cogroup(news)
         return both.applyInArrow(lambda row, changes: function(row, changes), schema)
 
@@ -112,41 +113,35 @@ def peeling_numbers(
         yield numbers.union(giants.numbers(report)) if giants else numbers
 
 
-def _place(
-    links: DataFrame, members: Members, cells_of: Callable[[DataFrame], DataFrame]
-) -> tuple[DataFrame, int, "_Giants | None"]:
-    """The links with the pieces of either end, the number of pieces, and the giants, if any.
+def _place(links: LinkBlocks, members: Members) -> tuple[DataFrame, int, "_Giants | None"]:
+    """The cells with the pieces of either end, the number of pieces, and the giants, if any.
 
     The elements that begin with a vertex lie in ``spread`` pieces from its ``first`` one on.
     """
-    piece_rows = PIECE_ROWS.of(links.sparkSession)
-    rows = links.agg(total("strength")).first()[0] * len(members)
+    cells, rows = links.cells(), links.cell_count * len(members)
+    piece_rows = PIECE_ROWS.of(cells.sparkSession)
     if rows <= piece_rows:
         alone = (f"{n} {end}_{c}" for end in ("src", "dst") for n, c in enumerate(PLACE))
-        return links.selectExpr("*", *alone), 1, None
+        return cells.selectExpr("*", *alone), 1, None
     # Zones are laid end to end and cut into shares. The last zone of a share may be as large again.
     share, at_src = -(-piece_rows // 2), sum(member[0] == "src" for member in members)
-    weights = materialize(
-        links.selectExpr("*", "explode(array(src, dst)) AS vertex")
-        .groupBy("vertex")
-        .agg(F.expr(f"sum(strength * if(vertex = src, {at_src}L, {len(members) - at_src})) weight"))
-    )
+    weights = materialize(links.weights(at_src, len(members) - at_src))
     zoned = materialize(zone_labels(links, weights, share).join(weights, "vertex"))
     zones = zoned.groupBy("label").agg(F.sum("weight").alias("size"))
     zones = materialize(zones.withColumn("number", F.monotonically_increasing_id()))
     places = running_totals(zones.withColumn("end", F.col("size")), "number", ["end"]).selectExpr(
         "label", f"int((end - size) DIV {share}) AS first", f"int(ceil(size / {share})) AS spread"
     )
-    places = Lookup(materialize(zoned.join(places, "label").select("vertex", *PLACE)), "vertex")
-    heavy, giants = Lookup(places.table.where("spread > 1").select("vertex"), "vertex"), None
+    places = Lookup(materialize(places), "label").join(zoned).select("vertex", *PLACE)
+    heavy, giants = Lookup(weights.where(f"weight > {share}").select("vertex"), "vertex"), None
     if heavy.size:
         keys = members[0]
-        elements = stack([cells_of(links).select(*member).toDF(*keys) for member in members])
+        elements = stack([cells.select(*member).toDF(*keys) for member in members])
         at_heavy = heavy.join(elements.withColumn("vertex", F.col(keys[0])), "left_semi")
         # There are no more of them than there are pieces.
         if found := at_heavy.groupBy(*keys).count().where(f"count > {share}").collect():
-            giants = _Giants(cells_of(links), members, found)
-    return places.attach(links, src="src", dst="dst"), -(-rows // share), giants
+            giants = _Giants(cells, members, found)
+    return links.cells_with(places), -(-rows // share), giants
 
 
 def _deal(cells: DataFrame, members: Members, giants: "_Giants | None") -> DataFrame:

@@ -43,6 +43,7 @@ class RankedGraph:
 
     Attributes:
         by: the columns that tell separate graphs apart.
+        edge_rows: the estimated number of rows, repeats included.
         routing: how the graph is cut into pieces.
     """
 
@@ -64,7 +65,8 @@ class RankedGraph:
             F.least("src_degree", "dst_degree").alias("vertex_weight"),
             F.greatest("src_degree", "dst_degree").alias("neighbor_weight"),
         )
-        sizes = self._hubs.edge_rows, self._hubs.largest_graph
+        self.edge_rows = self._hubs.edge_rows
+        sizes = self.edge_rows, self._hubs.largest_graph
         self.routing = Routing.plan(edges.sparkSession, *sizes, min_colors)
         self._has_giants = self._hubs.highest > self.routing.task_edges
 
@@ -84,6 +86,10 @@ class RankedGraph:
         """Each edge once, stored: ``(by..., src, dst)`` with ``src < dst``."""
         return self._simple
 
+    def ranked_rows(self) -> DataFrame:
+        """``(by..., low, high)``: each row with its ends in the order of rank. Repeats may stay."""
+        return self._oriented.select(*self.by, F.expr("vertex AS low"), F.expr("neighbor AS high"))
+
     def with_lists(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join each row's ``vertex`` with its ``forward`` list, splitting the rows of hubs."""
         if self._hubs.hot_count:
