@@ -1,12 +1,16 @@
 """Cores and trusses of graphs that span several pieces."""
 
 import random
+from functools import partial
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests import brute_force
 from tests.support import assert_rows, edge_frame, executed_plan
+from tritally.functions import pieces
 from tritally.operators import cohesion
 from tritally.settings import PIECE_ROWS
 from tritally.sources.scratch import write_table
@@ -59,3 +63,19 @@ def test_cores_around_vertices_with_more_edges_than_a_piece_holds(spark, configu
     expected = brute_force.core_numbers(edges).items()
     assert_rows(cohesion.core_numbers(edge_frame(spark, edges)), expected)
     assert_cells_stay_in_place(step_plans)
+
+
+def test_a_fallen_value_goes_only_to_pieces_that_it_can_lower():
+    homes = {"home0": [0] * 8, "home1": [1] * 4 + [2] * 4}
+    star = pa.record_batch({"piece": [0] * 8, "src": [0] * 8, "dst": range(1, 9)} | homes)
+    row = pa.Table.from_batches(pieces.build_piece([star], (("src",), ("dst",))))
+    advance = partial(pieces.advance_piece, row, giant_values=np.int32([]), limits=(0, 99))
+    first = advance(pieces.REPORT.empty_table(), is_first=True, save=False).to_pylist()
+    assert {told["piece"]: told["values"] for told in first} == {0: [8], 1: [8], 2: [8]}
+
+    news = [told for told in first if told["piece"] == 0] + [
+        {"piece": 0, "sender": sender, "count": 4, "gaps": [0, 1, 1, 1], "values": [value] * 4}
+        for sender, value in ((1, 4), (2, 5))
+    ]
+    second = advance(pa.Table.from_pylist(news, pieces.REPORT), is_first=False, save=False)
+    assert {r["piece"]: r["values"] for r in second.to_pylist() if r["piece"]} == {2: [4]}

@@ -75,6 +75,19 @@ class Piece(NamedTuple):
         rows = np.flatnonzero(chosen[self.mates].any(axis=0)).astype(np.int32)
         return np.searchsorted(self.bounds, rows, "right") - 1, self.mates[:, rows]
 
+    def places_to_tell(self, fallen: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """The places in ``shared`` at which a fallen element has a mate with a higher value.
+
+        Values only fall, so it goes on backing all other mates, and their pieces need no news.
+        """
+        sizes = self.bounds[fallen + 1] - self.bounds[fallen]
+        mates = self.mates.take(ranges(self.bounds[fallen], sizes), axis=1)
+        own = np.broadcast_to(np.repeat(fallen, sizes), mates.shape)
+        higher = (mates >= self.size + len(self.giants)) & (values[mates] > values[own[0]])
+        home = self.homes[np.searchsorted(self.home_starts, mates[higher], "right") - 1]
+        shared = paired(np.repeat(self.receivers, np.diff(self.shared_bounds)), self.shared)
+        return np.searchsorted(shared, sorted_distinct(paired(home, own[higher])))
+
 
 PIECE_COLUMNS = "piece int, slots int, " + ", ".join(f"{n} binary" for n in (*Piece._fields, "ids"))
 
@@ -149,11 +162,13 @@ def advance_piece(
         pending = sorted_distinct(own[values[mates].min(axis=0) < values[own]])
     _lower(piece, values, pending, limits[0])
 
-    places = np.flatnonzero((values < before)[piece.shared])
+    places = piece.places_to_tell(np.flatnonzero((values < before)[: piece.size]), values)
     changes = values[piece.shared[places]]
     reports = [_changes(piece.receivers, piece.shared_bounds, places, changes)]
     if save:
-        reports.append(pa.table({"piece": [number], "saved": [values.tobytes()]}))
+        # Laid out byte by byte, the upper bytes of small values compress to almost nothing.
+        by_byte = values.view(np.uint8).reshape(-1, 4).T
+        reports.append(pa.table({"piece": [number], "saved": [by_byte.tobytes()]}))
     else:
         places = np.flatnonzero(values < saved)
         reports.append(_changes([number], np.array([0, len(values)]), places, values[places]))
@@ -179,7 +194,7 @@ def _unpacked(row: pa.Table, name: str, kind: type = np.int32) -> np.ndarray:
 
 def _saved_values(row: pa.Table, cap: int) -> np.ndarray:
     if "saved" in row.column_names:
-        return _unpacked(row, "saved")
+        return _unpacked(row, "saved", np.uint8).reshape(4, -1).T.ravel().view(np.int32)
     return np.full(row["slots"][0].as_py(), cap, np.int32)
 
 
