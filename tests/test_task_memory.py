@@ -4,6 +4,7 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from tritally.functions import parcels
@@ -41,6 +42,21 @@ def test_labeling_a_piece_of_scattered_links_takes_little_memory():
     assert peak / size < 100
 
 
+def test_labeling_lets_go_of_the_links_that_it_has_read():
+    rows, start, held = 1000, pa.total_allocated_bytes(), []
+
+    def links():
+        for first in range(0, 150 * rows, rows):
+            src = pa.array(range(first, first + rows))
+            dst = pc.add(src, 1)
+            yield pa.record_batch({"src": src, "dst": dst, "src_draw": src, "dst_draw": dst})
+            held.append(pa.total_allocated_bytes() - start)
+
+    labels = [picks["label"].unique().to_pylist() for picks in pick_in_pieces(links(), 50 * rows)]
+    assert labels == [[0], [50 * rows], [100 * rows]]
+    assert max(held) < 5 * 16 * rows
+
+
 def test_a_subgraph_beyond_a_million_edges_is_not_held_whole(spark, monkeypatch):
     # With one core, nothing but its size speaks against sending it to a single task.
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
